@@ -1,0 +1,113 @@
+"""Expected fares and expected numbers of flights."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farewind.execution import materialize
+from farewind.operators.filters import filter_service_days
+from farewind.operators.joins import lookup_join
+from farewind.operators.keyed import first_per_key, nulls_last
+from farewind.plans.lookups import ROUTE, carrier, departure_date, lowest_prices, routed_flights, with_route_ends
+from farewind.schemas import FLIGHT_KEY
+
+_SERVICE = (*ROUTE, "carrier")
+_WEEK = 7
+
+
+def economy_flights(flights: DataFrame, fares: DataFrame) -> DataFrame:
+    """Each flight once, with one of its routes and ``actual_price``, its lowest positive economy fare or null."""
+    routes = flights.select(*FLIGHT_KEY, "origin", F.col("arrival_city").alias("city_code"))
+    prices = lowest_prices(fares.where("cabin = 'ECONOMY' AND price > 0")).withColumnRenamed("price", "actual_price")
+    distinct = first_per_key(routes, FLIGHT_KEY, nulls_last("city_code", "origin"))
+    return distinct.join(prices, list(FLIGHT_KEY), "left").select("*", carrier(), departure_date())
+
+
+def fare_model(examples: DataFrame, points: DataFrame, cutoff: date) -> DataFrame:
+    """Estimate the fare of each of the :func:`economy_flights` from ``cutoff`` on.
+
+    The log fare is the level of a carrier on a route plus a weekday effect. Both are medians over days, so that
+    neither a holiday peak nor a mistyped price moves them. A new carrier gets its route's level, a new route one from
+    its length, and a flight without a known length the overall level.
+    """
+    training = examples.where((F.col("departure_date") < cutoff) & F.col("actual_price").isNotNull())
+    levels, weekdays = _fit_levels(training)
+    route_levels = levels.groupBy(*ROUTE).agg(F.avg("level").alias("route_level"))
+
+    upcoming = examples.where(F.col("departure_date") >= cutoff).withColumn("weekday", F.weekday("departure_date"))
+    for table, keys in ((levels, _SERVICE), (route_levels, ROUTE), (weekdays, ["weekday"])):
+        upcoming = lookup_join(upcoming, table, keys, "left")
+    level = F.coalesce("level", "route_level", _level_by_length(with_route_ends(route_levels, points, "left")))
+    predicted = F.exp(level + F.coalesce("weekday_effect", F.lit(0.0)))
+    return with_route_ends(upcoming, points, "left").select(*FLIGHT_KEY, "actual_price", predicted.alias("predicted_price"))
+
+
+def departure_forecast(flights: DataFrame, cutoff: date, weeks: int) -> DataFrame:
+    """Expected and actual flights per destination for the week from ``cutoff``.
+
+    Timetables repeat weekly, so a day is expected to match the median of the same weekday in the last ``weeks``, as
+    far as history reaches. One short or swollen load among them does not move a median.
+    """
+    routed = routed_flights(flights).select("city_code", *FLIGHT_KEY, departure_date())
+    past = routed.where(F.col("departure_date") < cutoff)
+    destinations = past.groupBy("city_code").agg(F.min("departure_date").alias("first_day"))
+
+    days = [cutoff + timedelta(days=offset) for offset in range(-weeks * _WEEK, _WEEK)]
+    recent = filter_service_days(routed, "departure_sched_time", days).distinct()
+    calendars = (
+        recent.groupBy("city_code", "departure_date")
+        .count()
+        .groupBy("city_code")
+        .agg(F.map_from_entries(F.collect_list(F.struct("departure_date", "count"))).alias("calendar"))
+    )
+
+    def flights_on(day: Column) -> Column:
+        return F.coalesce(F.try_element_at("calendar", day), F.lit(0))
+
+    targets = (
+        destinations.withColumn("history_start", destinations.select(F.min("first_day")).scalar())
+        .join(calendars, "city_code", "left")
+        .withColumn("departure_date", F.explode(F.lit(days[-_WEEK:])))
+    )
+    same_weekdays = F.array(*(F.date_sub("departure_date", back * _WEEK) for back in range(1, weeks + 1)))
+    on_record = F.filter(same_weekdays, lambda day: day >= F.col("history_start"))
+    return targets.select(
+        "city_code",
+        "departure_date",
+        flights_on(F.col("departure_date")).alias("actual_flights"),
+        F.coalesce(_median_of(F.transform(on_record, flights_on)), F.lit(0.0)).alias("predicted_flights"),
+    )
+
+
+def _fit_levels(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split log fares into a ``level`` per carrier and route and a ``weekday_effect``."""
+    log_price = F.avg(F.log(F.col("actual_price").cast("double"))).alias("log_price")
+    cells = materialize(training.groupBy(*_SERVICE, "departure_date").agg(log_price))
+    rough_levels = cells.groupBy(*_SERVICE).agg(F.avg("log_price").alias("level"))
+    deviations = lookup_join(cells, rough_levels, _SERVICE).groupBy("departure_date")
+    days = materialize(deviations.agg(F.avg(F.col("log_price") - F.col("level")).alias("day_effect")))
+    adjusted = F.col("log_price") - F.coalesce("day_effect", F.lit(0.0))
+    # Each median runs over at most one value per calendar day.
+    levels = lookup_join(cells, days, ["departure_date"], "left").groupBy(*_SERVICE).agg(F.median(adjusted).alias("level"))
+    weekdays = days.groupBy(F.weekday("departure_date").alias("weekday"))
+    return materialize(levels), weekdays.agg(F.median("day_effect").alias("weekday_effect"))
+
+
+def _level_by_length(routes: DataFrame) -> Column:
+    """A line through the known routes' levels by log ``distance_km``, kept within the levels seen."""
+    length = F.log1p("distance_km")
+    fit = routes.agg(
+        F.regr_intercept("route_level", length),
+        F.regr_slope("route_level", length),
+        F.min("route_level"),
+        F.avg("route_level"),
+        F.max("route_level"),
+    ).first()
+    intercept, slope, lowest, overall, highest = (F.lit(figure).cast("double") for figure in fit)
+    return F.least(F.greatest(F.coalesce(intercept + slope * length, overall), lowest), highest)
+
+
+def _median_of(values: Column) -> Column:
+    ordered, last = F.sort_array(values), F.size(values) - 1
+    return (F.get(ordered, F.floor(last / 2).cast("int")) + F.get(ordered, F.ceil(last / 2).cast("int"))) / 2

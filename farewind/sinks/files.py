@@ -1,0 +1,53 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same from any working directory."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
