@@ -22,13 +22,16 @@ def first_broken(rules: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(broken, name) for name, broken in rules.items()), F.lit(None).cast("string"))
 
 
-def check_constraints(rows: DataFrame, spec: TableSpec) -> None:
-    """Count the violations of each rule in one pass, and raise :class:`ConstraintError` if there are any."""
+def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per ``rule`` of the table with the number of ``violations`` among ``rows``, from one pass."""
     rules = broken_rules(spec)
-    if not rules:
-        return
-    counts = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items())).first()
-    if violations := {name: count for name, count in counts.asDict().items() if count}:
+    counts = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
+    return counts.unpivot([], list(rules), "rule", "violations")
+
+
+def check_constraints(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise :class:`ConstraintError` if any of ``rows`` breaks a rule of the table."""
+    if broken_rules(spec) and (violations := dict(count_violations(rows, spec).where("violations > 0").collect())):
         raise ConstraintError(f"rows for {spec.name} break its constraints: {violations}")
 
 

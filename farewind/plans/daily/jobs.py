@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewind.execution import run_together
+from farewind.execution import cached, run_together
 from farewind.functions.times import service_day
 from farewind.operators.columns import stack
 from farewind.plans.loads import feeds
@@ -38,11 +38,11 @@ def daily_run(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     day = service_day(run_time)
-    with feeds.landed_schedule(warehouse) as landed:
+    with cached(feeds.landed_schedule(warehouse)) as pages:
         run_together(
             spark,
-            lambda: feeds.load_flights(warehouse, landed),
-            lambda: feeds.load_fares(warehouse, landed),
+            lambda: feeds.load_flights(warehouse, pages),
+            lambda: feeds.load_fares(warehouse, pages),
             lambda: feeds.load_weather(warehouse, warehouse.read(FORECAST_RESPONSES)),
             lambda: feeds.load_rates(warehouse, warehouse.read(RATE_RESPONSES)),
         )

@@ -53,6 +53,13 @@ def cheapest_destinations(
     return picks.cheapest_destinations(*read_tables(spark, data_dir, warehouse_dir, FLIGHTS, FARES), count)
 
 
+def return_trip_fares(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, min_nights: int = 2, max_nights: int = 7
+) -> DataFrame:
+    """Price the cheapest trip there and back for each route and outbound day, staying the given number of nights."""
+    return picks.return_trip_fares(*read_tables(spark, data_dir, warehouse_dir, FLIGHTS, FARES), min_nights, max_nights)
+
+
 def getaway_frontier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For each origin and day, find the dry destinations that no other beats on both fare and warmth."""
     tables = read_tables(spark, data_dir, warehouse_dir, FLIGHTS, FARES, WEATHER_VERSIONS, CITY_CODES)

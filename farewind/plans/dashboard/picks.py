@@ -29,6 +29,27 @@ def cheapest_destinations(flights: DataFrame, fares: DataFrame, count: int) -> D
     )
 
 
+def return_trip_fares(flights: DataFrame, fares: DataFrame, min_nights: int, max_nights: int) -> DataFrame:
+    """Per route and outbound day, the return day within the allowed stay that makes the trip cheapest, or the first."""
+    prices = route_day_prices(flights, fares)
+    returns = prices.select(
+        F.col("city_code").alias("origin"),
+        F.col("origin").alias("city_code"),
+        F.col("departure_date").alias("return_date"),
+        F.col("price").alias("return_price"),
+        F.explode(F.sequence(F.lit(min_nights), F.lit(max_nights), F.lit(1))).alias("nights"),
+    )
+    trip = [*ROUTE, "departure_date"]
+    options = returns.withColumn("departure_date", F.date_sub("return_date", "nights"))
+    return prices.join(first_per_key(options, trip, ["return_price", "nights"]), trip).select(
+        *trip,
+        "return_date",
+        F.col("price").alias("outbound_price"),
+        "return_price",
+        F.try_add("price", "return_price").alias("total_price"),
+    )
+
+
 def getaway_frontier(flights: DataFrame, fares: DataFrame, weather: DataFrame, city_codes: DataFrame) -> DataFrame:
     """The dry destinations for which no other is both as cheap and as warm, and better in one of the two."""
     forecasts = newest_forecasts(weather.drop("weather_condition", "min_temp"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from farewind.execution import run_together, scratch_path
 from farewind.operators.columns import stack
 from farewind.operators.filters import preview
-from farewind.plans.feeds import requests
-from farewind.plans.feeds.landing import Poller, next_id
+from farewind.plans.feeds import landing, requests
 from farewind.schemas import (
+    CATALOG_PAGES,
+    CSV_LINES,
     FORECAST_RESPONSES,
     LOCATIONS,
     OFFER_RESPONSES,
@@ -19,7 +20,7 @@ from farewind.schemas import (
     SCHEDULE_PAGES,
 )
 from farewind.settings import HOME_AIRPORT
-from farewind.sources import forecasts, offers, rates, schedule
+from farewind.sources import catalogs, csv_lines, forecasts, offers, rates, schedule
 from farewind.sources.fetch import Fetcher
 from farewind.sources.responses import explode_items
 from farewind.warehouse import Warehouse, read_tables
@@ -44,32 +45,37 @@ def fetch_feed_responses(
     Pass the input folder as ``landing_dir`` to feed the loads; without one, responses land in a trial folder.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    poller = Poller(fetcher, Warehouse(spark, landing_dir or scratch_path(spark, "landing")))
-
-    def poll_flights() -> dict[str, DataFrame]:
-        named = spark.range(1).select(F.explode(F.lit(list(origins)).cast("array<string>")).alias("origin"))
-        airports = warehouse.read_or_empty(SCHEDULE_PAGES).select("origin").union(named).distinct()
-        batch_id = F.lit(next_id(poller.landing, SCHEDULE_PAGES, "batch_id"))
-        pages = poller.land_schedule(airports.withColumn("batch_id", batch_id))
-        return {SCHEDULE_PAGES.name: pages, OFFER_RESPONSES.name: poller.land(OFFER_RESPONSES, _fare_requests(pages))}
+    poller = landing.Poller(fetcher, Warehouse(spark, landing_dir or scratch_path(spark, "landing")))
+    named = spark.range(1).select(F.explode(F.lit(list(origins)).cast("array<string>")).alias("origin"))
+    airports = warehouse.read_or_empty(SCHEDULE_PAGES).select("origin").union(named)
+    (pages, offered), forecast, quoted = run_together(
+        spark,
+        lambda: poller.poll_flights(airports),
+        lambda: poller.poll_weather(warehouse.read(LOCATIONS), forecast_batches),
+        poller.poll_rates,
+    )
+    feeds = (SCHEDULE_PAGES.name, OFFER_RESPONSES.name, FORECAST_RESPONSES.name, RATE_RESPONSES.name)
+    return stack("feed", dict(zip(feeds, (pages, offered, forecast, quoted))))
 
-    def poll_weather() -> dict[str, DataFrame]:
-        batch_id = F.pmod(F.xxhash64("lat", "lon"), forecast_batches) + next_id(poller.landing, FORECAST_RESPONSES, "batch_id")
-        points = warehouse.read(LOCATIONS).select("lat", "lon").distinct()
-        asked = points.withColumns({"batch_id": batch_id, "request": requests.format_key(F.col("lat"), F.col("lon"))})
-        return {FORECAST_RESPONSES.name: poller.land(FORECAST_RESPONSES, asked)}
 
-    def poll_rates() -> dict[str, DataFrame]:
-        asked = spark.range(1).select(F.lit(offers.SEARCH_TERMS["currency_code"]).alias("currency_code"))
-        return {RATE_RESPONSES.name: poller.land(RATE_RESPONSES, asked)}
+def land_csv_files(spark: SparkSession, data_dir: str, *, csv_dir: str) -> DataFrame:
+    """Add the new files under ``csv_dir/kind=<kind>/load_date=<date>/`` to the input as numbered lines, and return them.
 
-    flight_feeds, weather_feed, rate_feed = run_together(spark, poll_flights, poll_weather, poll_rates)
-    return stack("feed", flight_feeds | weather_feed | rate_feed)
+    The kinds are ``flights`` and ``fares`` for staged files, and ``city_codes`` and ``locations`` for uploads.
+    """
+    return landing.land_csv_files(Warehouse(spark, data_dir), csv_dir)
 
 
 def fare_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Plan the fare lookups: one request per schedule run and destination served on the day of its first flight."""
-    return _fare_requests(*read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES))
+    (pages,) = read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES)
+    return offers.plan_fare_requests(schedule.decode_schedule(pages))
+
+
+def lookup_offers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List each planned fare request with its attempts and offers, so that unanswered ones can be sent again."""
+    (responses,) = read_tables(spark, data_dir, warehouse_dir, OFFER_RESPONSES)
+    return requests.answered_fare_requests(fare_requests(spark, data_dir, warehouse_dir), responses)
 
 
 def forecast_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -83,6 +89,12 @@ def flatten_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return schedule.flatten_flights(schedule.decode_schedule(pages)).drop("fetched_at", "page_offset")
 
 
+def scan_flight_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show each schedule run as a load reads it: its identified flights, without superseded retries and stray pages."""
+    (pages,) = read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES)
+    return schedule.identified_flights(schedule.scan_flight_pages(schedule.decode_schedule(pages)))
+
+
 def flatten_offers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show every landed offer with both the traveler's price and the offer total, marking the malformed ones."""
     (responses,) = read_tables(spark, data_dir, warehouse_dir, OFFER_RESPONSES)
@@ -113,6 +125,27 @@ def clean_fx_quotes(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return rates.clean_fx_quotes(rates.decode_quotes(responses)).drop("fetched_at").withColumn("is_valid", is_valid)
 
 
+def expand_aliases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show which countries each landed quote label is loaded under, and how often, to review the alias list."""
+    (responses,) = read_tables(spark, data_dir, warehouse_dir, RATE_RESPONSES)
+    quotes = rates.clean_fx_quotes(rates.decode_quotes(responses)).where("label IS NOT NULL")
+    labels = quotes.groupBy("label").agg(F.count("*").alias("quotes"), F.max("exchange_date").alias("last_quoted"))
+    return rates.expand_aliases(labels).select("label", "country", "quotes", "last_quoted")
+
+
+def scan_catalog_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show the records of the airport, city and country catalogs, without superseded retries and stray pages."""
+    (pages,) = read_tables(spark, data_dir, warehouse_dir, CATALOG_PAGES)
+    return stack("endpoint", {name: catalogs.scan_catalog_pages(pages, name) for name in catalogs.CATALOG_FIELDS})
+
+
+def scan_staged_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show the staged flight and fare lines that can load, as typed rows with their file and line number."""
+    (lines,) = read_tables(spark, data_dir, warehouse_dir, CSV_LINES)
+    scans = {kind: csv_lines.scan_staged_csv(lines, kind) for kind in csv_lines.STAGED_KINDS}
+    return stack("kind", {kind: csv_lines.accepted_records(scanned) for kind, scanned in scans.items()})
+
+
 def preview_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, count: int = 10) -> DataFrame:
     """Show the first ``count`` departures that the schedule feed delivered, as they came."""
     (pages,) = read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES)
@@ -126,9 +159,3 @@ def preview_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         F.col("item.arrival.airport").alias("arrival_airport"),
     )
     return preview(listed, order, count).drop(*order)
-
-
-def _fare_requests(pages: DataFrame) -> DataFrame:
-    decoded = schedule.decode_schedule(pages)
-    used = schedule.scan_flight_pages(decoded, schedule.index_pages(decoded))
-    return offers.plan_fare_requests(schedule.identified_flights(used))

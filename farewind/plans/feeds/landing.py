@@ -1,4 +1,4 @@
-"""Polling the feeds and landing their responses."""
+"""Polling the feeds, and landing responses and files in the input folder."""
 
 from dataclasses import dataclass
 
@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from farewind.execution import materialize
 from farewind.functions.payloads import parse_payload
 from farewind.operators.columns import project_columns
-from farewind.schemas import SCHEDULE_PAGES, TableSpec
+from farewind.operators.joins import anti_join_existing
+from farewind.plans.feeds.requests import format_key
+from farewind.schemas import CSV_LINES, FORECAST_RESPONSES, OFFER_RESPONSES, RATE_RESPONSES, SCHEDULE_PAGES, TableSpec
 from farewind.settings import PAGE_SIZE
+from farewind.sources.csv_files import DELIVERY_KEY, number_lines, read_csv_files
 from farewind.sources.fetch import Fetcher
-from farewind.sources.schedule import RUN_KEY
+from farewind.sources.offers import SEARCH_TERMS, plan_fare_requests
+from farewind.sources.schedule import RUN_KEY, decode_schedule
 from farewind.warehouse import Warehouse
 
 
@@ -27,19 +31,41 @@ class Poller:
         first_id = next_id(self.landing, feed, "response_id")
         responses = self.fetcher.send(feed.name, requests)
         numbered = responses.withColumn("response_id", F.monotonically_increasing_id() + first_id)
-        project_columns(numbered, feed.columns).write.mode("append").parquet(self.landing.input_path(feed))
-        return self.landing.read(feed).where(F.col("response_id") >= first_id)
+        return _deliver(self.landing, feed, numbered).where(F.col("response_id") >= first_id)
 
-    def land_schedule(self, runs: DataFrame) -> DataFrame:
-        """Page through the schedule of each run, a ``batch_id`` and ``origin``, and return all its responses.
+    def poll_flights(self, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Page through the schedule of each ``origin``, then ask for its fares; return the pages and the offers.
 
         The first page announces the total, so the remaining pages of even the busiest origin are fetched side by side.
         """
-        pages = wave = self.land(SCHEDULE_PAGES, runs.withColumn("page_offset", F.lit(0)))
+        batch_id = next_id(self.landing, SCHEDULE_PAGES, "batch_id")
+        first_pages = airports.distinct().withColumns({"batch_id": F.lit(batch_id), "page_offset": F.lit(0)})
+        pages = wave = self.land(SCHEDULE_PAGES, first_pages)
         while not (requests := materialize(next_pages(wave))).isEmpty():
             wave = self.land(SCHEDULE_PAGES, requests)
             pages = pages.unionByName(wave)
-        return pages
+        return pages, self.land(OFFER_RESPONSES, plan_fare_requests(decode_schedule(pages)))
+
+    def poll_weather(self, locations: DataFrame, batches: int) -> DataFrame:
+        """Ask for the forecast of each distinct point, spreading the points over ``batches``."""
+        batch_id = F.pmod(F.xxhash64("lat", "lon"), batches) + next_id(self.landing, FORECAST_RESPONSES, "batch_id")
+        request = format_key(F.col("lat"), F.col("lon"))
+        points = locations.select("lat", "lon").distinct()
+        return self.land(FORECAST_RESPONSES, points.withColumns({"batch_id": batch_id, "request": request}))
+
+    def poll_rates(self) -> DataFrame:
+        """Ask for the current quotes, which all come in one response."""
+        currency = F.lit(SEARCH_TERMS["currency_code"]).alias("currency_code")
+        return self.land(RATE_RESPONSES, self.landing.spark.range(1).select(currency))
+
+
+def land_csv_files(landing: Warehouse, csv_dir: str) -> DataFrame:
+    """Append the lines of the files in ``csv_dir`` that have not landed before, and return those lines."""
+    spec = CSV_LINES.plus(file_path="string", modified_micros="bigint")
+    first_line_id = next_id(landing, spec, "line_id")
+    new = anti_join_existing(read_csv_files(landing.spark, csv_dir), landing.read_or_empty(spec), DELIVERY_KEY)
+    landed = _deliver(landing, spec, number_lines(new, next_id(landing, spec, "file_id"), first_line_id))
+    return landed.where(F.col("line_id") >= first_line_id).drop(*DELIVERY_KEY)
 
 
 def next_id(landing: Warehouse, spec: TableSpec, name: str) -> int:
@@ -64,3 +90,8 @@ def next_pages(wave: DataFrame) -> DataFrame:
     )
     offsets = F.sequence("next_offset", F.greatest("next_offset", "total"), F.lit(PAGE_SIZE))
     return runs.where(F.col("fewest_items") >= PAGE_SIZE).select(*RUN_KEY, F.explode(offsets).alias("page_offset"))
+
+
+def _deliver(landing: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    project_columns(rows, spec.columns).write.mode("append").parquet(landing.input_path(spec))
+    return landing.read(spec)

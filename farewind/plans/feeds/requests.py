@@ -1,10 +1,11 @@
-"""What the forecast feed should have been asked, and what it answered."""
+"""What the fare and forecast feeds should have been asked, and what they answered."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewind.functions.payloads import payload_length
 from farewind.operators.joins import lookup_join
+from farewind.sources.offers import REQUEST_KEY
 
 
 def format_key(lat: Column, lon: Column) -> Column:
@@ -29,3 +30,14 @@ def forecast_requests(locations: DataFrame, responses: DataFrame) -> DataFrame:
         F.coalesce("attempts", F.lit(0)).alias("attempts"),
         F.coalesce("answered", F.lit(False)).alias("answered"),
     )
+
+
+def answered_fare_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each planned fare request with its ``attempts``, whether one was readable, and the ``offers`` they held."""
+    polled = (
+        responses.withColumn("offers", payload_length(F.col("body"), "data"))
+        .groupBy(*REQUEST_KEY)
+        .agg(F.count("*").alias("attempts"), (F.count("offers") > 0).alias("answered"), F.sum("offers").alias("offers"))
+    )
+    matched = requests.select(*REQUEST_KEY).join(polled, list(REQUEST_KEY), "left")
+    return matched.fillna({"attempts": 0, "answered": False, "offers": 0})

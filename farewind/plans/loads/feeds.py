@@ -1,12 +1,10 @@
 """Loads of the four JSON feeds. Each writes its table and its report of refused input side by side."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from farewind.execution import cached, run_together
+from farewind.operators.joins import anti_join_existing
+from farewind.operators.keyed import first_per_key
 from farewind.schemas import (
     FARES,
     FLIGHTS,
@@ -32,40 +30,31 @@ REFUSED_FORECASTS = TableSpec("reports", "refused_forecasts", key=("response_id"
 REFUSED_QUOTES = TableSpec("reports", "refused_quotes", key=("response_id",))
 
 
-class LandedSchedule(NamedTuple):
-    """Decoded schedule pages and their index, which the flight and the fare load both work from."""
-
-    pages: DataFrame
-    page_index: DataFrame
-
-    def used_pages(self) -> DataFrame:
-        """The responses that make up each run."""
-        return schedule.scan_flight_pages(self.pages, self.page_index)
+def landed_schedule(warehouse: Warehouse) -> DataFrame:
+    """The decoded schedule pages. The flight and fare loads read them several times, so callers cache them."""
+    return schedule.decode_schedule(warehouse.read(SCHEDULE_PAGES))
 
 
-@contextmanager
-def landed_schedule(warehouse: Warehouse) -> Iterator[LandedSchedule]:
-    """The landed schedule, decoded once for the length of a block."""
-    with cached(schedule.decode_schedule(warehouse.read(SCHEDULE_PAGES))) as pages:
-        yield LandedSchedule(pages, schedule.index_pages(pages))
+def requested_offers(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """The decoded offer responses that answer a request planned from the schedule ``pages``."""
+    return offers.lookup_offers(offers.plan_fare_requests(pages), offers.decode_offers(warehouse.read(OFFER_RESPONSES)))
 
 
-def load_flights(warehouse: Warehouse, landed: LandedSchedule) -> None:
+def load_flights(warehouse: Warehouse, pages: DataFrame) -> None:
     """Append the first sighting of every flight that is not stored, and report unreadable and missing pages."""
     table = warehouse.ensure_table(FLIGHTS)
     run_together(
         warehouse.spark,
-        lambda: insert_new_keys(table, schedule.flight_rows(landed.used_pages()), ["provenance"]),
-        lambda: warehouse.quarantine(UNREADABLE_PAGES, unreadable_responses(landed.pages)),
-        lambda: warehouse.replace_table(MISSING_PAGES, schedule.missing_pages(landed.page_index)),
+        lambda: insert_new_keys(table, schedule.flight_rows(schedule.scan_flight_pages(pages)), ["provenance"]),
+        lambda: warehouse.quarantine(UNREADABLE_PAGES, unreadable_responses(pages)),
+        lambda: warehouse.replace_table(MISSING_PAGES, schedule.missing_pages(schedule.index_pages(pages))),
     )
 
 
-def load_fares(warehouse: Warehouse, landed: LandedSchedule, price_from: str = "price") -> None:
+def load_fares(warehouse: Warehouse, pages: DataFrame, price_from: str = "price") -> None:
     """Append the first offer for every fare that is not stored, among the answers to the schedule's requests."""
     table = warehouse.ensure_table(FARES)
-    requests = offers.plan_fare_requests(schedule.identified_flights(landed.used_pages()))
-    with cached(offers.lookup_offers(requests, offers.decode_offers(warehouse.read(OFFER_RESPONSES)))) as answers:
+    with cached(requested_offers(warehouse, pages)) as answers:
         run_together(
             warehouse.spark,
             lambda: insert_new_keys(table, offers.fare_rows(answers, price_from), ["provenance"]),
@@ -73,6 +62,12 @@ def load_fares(warehouse: Warehouse, landed: LandedSchedule, price_from: str = "
         )
 
 
+def pending_rows(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
+    """The rows that loading ``batch`` would add to the flight or fare table."""
+    firsts = first_per_key(batch, spec.key, ["provenance"])
+    return anti_join_existing(firsts, warehouse.read(spec), spec.key, spec.required).drop("provenance")
+
+
 def load_weather(warehouse: Warehouse, responses: DataFrame, refuse_by: str = "batch_id", zone: str = "UTC") -> None:
     """Upsert the valid forecasts of ``responses``; rows that share ``refuse_by`` load together or not at all."""
     history = warehouse.read_or_empty(WEATHER_VERSIONS)

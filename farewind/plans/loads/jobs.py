@@ -1,11 +1,11 @@
-"""Jobs that write the raw tables. Each returns its table as stored afterwards."""
+"""Jobs that write the raw tables. A load returns its table as stored afterwards."""
 
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewind.execution import run_together
+from farewind.execution import cached, run_together
 from farewind.functions.times import service_day
 from farewind.operators.columns import stack
 from farewind.plans.loads import csv_files, feeds, repairs
@@ -24,7 +24,7 @@ from farewind.schemas import (
 )
 from farewind.settings import DEFAULT_MART_RUN_TIME
 from farewind.sinks.merges import insert_new_keys
-from farewind.sources import csv_lines
+from farewind.sources import csv_lines, offers, schedule
 from farewind.warehouse import Warehouse
 
 
@@ -43,8 +43,8 @@ def load_locations(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def ingest_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the flights of the landed schedule pages that the history does not hold yet."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with feeds.landed_schedule(warehouse) as landed:
-        feeds.load_flights(warehouse, landed)
+    with cached(feeds.landed_schedule(warehouse)) as pages:
+        feeds.load_flights(warehouse, pages)
     return warehouse.read(FLIGHTS)
 
 
@@ -56,12 +56,28 @@ def ingest_fares(
     ``price_from`` is ``price`` for the first traveler's fare or ``offer_total`` for that of the whole party.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with feeds.landed_schedule(warehouse) as landed:
-        feeds.load_fares(warehouse, landed, price_from)
+    with cached(feeds.landed_schedule(warehouse)) as pages:
+        feeds.load_fares(warehouse, pages, price_from)
     return warehouse.read(FARES)
 
 
-def ingest_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, zone: str = "UTC") -> DataFrame:
+def pending_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show the flights that ``ingest_flights`` would add, and write nothing."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    batch = schedule.flight_rows(schedule.scan_flight_pages(feeds.landed_schedule(warehouse)))
+    return feeds.pending_rows(warehouse, FLIGHTS, batch)
+
+
+def pending_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Show the fares that ``ingest_fares`` would add, and write nothing."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    batch = offers.fare_rows(feeds.requested_offers(warehouse, feeds.landed_schedule(warehouse)))
+    return feeds.pending_rows(warehouse, FARES, batch)
+
+
+def ingest_weather(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, zone: str = "UTC"
+) -> DataFrame:
     """Merge the landed forecasts into the weather history, newest version winning; a bad row refuses its batch.
 
     Forecast days are dated in ``zone``.

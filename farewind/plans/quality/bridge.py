@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from farewind.execution import materialize
 from farewind.functions.text import plain_form
 from farewind.operators.columns import stack
+from farewind.operators.joins import lookup_join
 from farewind.operators.keyed import first_per_key
-from farewind.plans.lookups import PLACE, routed_flights, with_place
+from farewind.plans.lookups import PLACE, departure_date, join_location_city, lowest_prices, routed_flights, with_place
 from farewind.schemas import FLIGHT_KEY, FLIGHTS, LOCATIONS, RATES, WEATHER
 
 
@@ -26,6 +27,36 @@ def unmatched_places(
     return stack("source_table", unmatched).select("source_table", "country_code", "place", "lost_rows")
 
 
+def dashboard_coverage(
+    city_codes: DataFrame,
+    flights: DataFrame,
+    fares: DataFrame,
+    weather: DataFrame,
+    rates: DataFrame,
+    locations: DataFrame,
+) -> DataFrame:
+    """Per departure date, the flights and how many of them each lookup finds. A flight counts once per destination."""
+    arrivals = flights.select(*FLIGHT_KEY, F.col("arrival_city").alias("city_code")).distinct()
+    days = (
+        arrivals.join(lowest_prices(fares), list(FLIGHT_KEY), "left")
+        .groupBy(departure_date(), "city_code")
+        .agg(F.count("*").alias("flights"), F.count("price").alias("priced"))
+    )
+    forecast_days = weather.select(F.col("weather_date").alias("departure_date"), *PLACE).distinct()
+    found = {
+        "named": city_codes.select("city_code"),
+        "mapped": join_location_city(locations, city_codes).select("city_code"),
+        "with_weather": forecast_days.join(with_place(city_codes), list(PLACE)).select("departure_date", "city_code"),
+    }
+    for name, keys in found.items():
+        days = lookup_join(days, keys.distinct().withColumn(name, F.lit(True)), keys.columns, "left")
+    first_quotes = rates.groupBy(F.col("country").alias("country_kor")).agg(F.min("exchange_date").alias("since"))
+    quoted = city_codes.join(first_quotes, "country_kor").groupBy("city_code").agg(F.min("since").alias("since"))
+    rated = lookup_join(days, quoted, ["city_code"], "left").withColumn("with_rate", F.expr("since <= departure_date"))
+    shares = (F.sum(F.when(F.col(name), F.col("flights")).otherwise(0)).alias(name) for name in (*found, "with_rate"))
+    return rated.groupBy("departure_date").agg(F.sum("flights").alias("flights"), F.sum("priced").alias("priced"), *shares)
+
+
 def weather_city_suggestions(city_codes: DataFrame, locations: DataFrame) -> DataFrame:
     """For each bridge spelling that matches no location, the location of its country at the least edit distance.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farewind.operators.columns import stack
+from farewind.operators.constraints import count_violations
 from farewind.plans.quality import bridge, feeds, tables
 from farewind.schemas import (
     CATALOG_PAGES,
@@ -24,6 +25,7 @@ from farewind.sources import csv_lines, forecasts, schedule
 from farewind.warehouse import Warehouse, read_tables
 
 HISTORIES = (FLIGHTS, FARES, WEATHER_VERSIONS, RATE_VERSIONS)
+STORED_TABLES = (*HISTORIES, CITY_CODES, LOCATIONS)
 
 # Each feed with the top-level field that holds its records; the exchange feed's body is the array itself.
 FEED_ARRAYS = (
@@ -41,6 +43,12 @@ def schedule_page_audit(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return feeds.schedule_page_audit(schedule.index_pages(schedule.decode_schedule(pages)))
 
 
+def missing_schedule_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the stretches of page offsets that each schedule run lacks, so that they can be fetched again."""
+    (pages,) = read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES)
+    return schedule.missing_pages(schedule.index_pages(schedule.decode_schedule(pages)))
+
+
 def response_quality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the landed responses per feed and day by whether and how their bodies can be decoded."""
     read = Warehouse(spark, data_dir, warehouse_dir).read
@@ -54,11 +62,16 @@ def forecast_violations(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return feeds.forecast_violations(responses, flattened)
 
 
+def check_constraints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the rows of each stored table that lack a required value or exceed a text length."""
+    read = Warehouse(spark, data_dir, warehouse_dir).read
+    return stack("table_name", {spec.name: count_violations(read(spec), spec) for spec in STORED_TABLES})
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report how far each stored table breaks its declared but unenforced key."""
     read = Warehouse(spark, data_dir, warehouse_dir).read
-    specs = (*HISTORIES, CITY_CODES, LOCATIONS)
-    return stack("table_name", {spec.name: tables.duplicate_keys(read(spec), spec.key) for spec in specs})
+    return stack("table_name", {spec.name: tables.duplicate_keys(read(spec), spec.key) for spec in STORED_TABLES})
 
 
 def profile_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -73,6 +86,12 @@ def unmatched_places(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return bridge.unmatched_places(*sources)
 
 
+def dashboard_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count per day how many flights the dashboard can name, map, price, and show with weather and a rate."""
+    sources = read_tables(spark, data_dir, warehouse_dir, CITY_CODES, FLIGHTS, FARES, WEATHER, RATES, LOCATIONS)
+    return bridge.dashboard_coverage(*sources)
+
+
 def weather_city_suggestions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Suggest the closest known location name for each bridge spelling that matches no location."""
     return bridge.weather_city_suggestions(*read_tables(spark, data_dir, warehouse_dir, CITY_CODES, LOCATIONS))

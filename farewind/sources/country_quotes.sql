@@ -1,12 +1,4 @@
--- The quotes of wholly valid responses, once for each country that their label stands for.
-SELECT *, unnest(CASE label
-    WHEN '사우디' THEN ['사우디아라비아']
-    WHEN '위안화' THEN ['중국']
-    WHEN '덴마아크' THEN ['덴마크']
-    WHEN '말레이지아' THEN ['말레이시아']
-    WHEN '유로' THEN ['네덜란드', '스페인', '독일', '아일랜드', '포르투갈', '이탈리아', '프랑스', '오스트리아', '룩셈부르크']
-    ELSE [label] END) AS country
-FROM (
-    SELECT * FROM {{listed_quotes}}
-    QUALIFY bool_and(label IS NOT NULL AND exchange_rate IS NOT NULL) OVER (PARTITION BY response_id)
-)
+-- The quotes of wholly valid responses, per country.
+SELECT *
+FROM {{aliased_quotes}}
+QUALIFY bool_and(label IS NOT NULL AND exchange_rate IS NOT NULL) OVER (PARTITION BY response_id)

@@ -51,7 +51,7 @@ def scan_locations(lines: DataFrame) -> DataFrame:
 
 def accepted_records(scanned: DataFrame) -> DataFrame:
     """The typed fields of the lines that can load, with the place of each line."""
-    return scanned.where("reason IS NULL").select("record.*", *FILE_KEY, "line_no")
+    return scanned.where("reason IS NULL").select(*FILE_KEY, "line_no", "record.*")
 
 
 def rejected_lines(scanned: DataFrame) -> DataFrame:

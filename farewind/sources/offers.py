@@ -10,7 +10,7 @@ from farewind.operators.constraints import first_broken
 from farewind.operators.joins import lookup_join
 from farewind.schemas import FARES, MONEY
 from farewind.sources.responses import decode, explode_items, provenance, unreadable_responses
-from farewind.sources.schedule import RUN_KEY
+from farewind.sources.schedule import RUN_KEY, identified_flights, scan_flight_pages
 
 REQUEST_KEY = (*RUN_KEY, "destination", "departure_date")
 
@@ -43,9 +43,10 @@ def filter_first_row_day(destinations: DataFrame) -> DataFrame:
     return destinations.withColumn("first_day", first_day).where("departure_date = first_day").drop("first_day")
 
 
-def plan_fare_requests(flights: DataFrame) -> DataFrame:
-    """One request per run and destination served on the run's first day, from the run's identified flights."""
-    served = filter_first_row_day(distinct_destinations(flights)).where(F.col("destination").isNotNull())
+def plan_fare_requests(pages: DataFrame) -> DataFrame:
+    """From decoded schedule pages, one request per run and destination served on the day of the run's first flight."""
+    destinations = distinct_destinations(identified_flights(scan_flight_pages(pages)))
+    served = filter_first_row_day(destinations).where(F.col("destination").isNotNull())
     return served.select(*REQUEST_KEY, *(F.lit(value).alias(name) for name, value in SEARCH_TERMS.items()))
 
 

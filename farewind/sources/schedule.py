@@ -45,9 +45,9 @@ def index_pages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def scan_flight_pages(decoded: DataFrame, index: DataFrame) -> DataFrame:
-    """The responses that make up each run according to ``index``, without superseded retries and stray pages."""
-    return decoded.join(index.where("is_used").select("response_id"), "response_id", "left_semi")
+def scan_flight_pages(decoded: DataFrame) -> DataFrame:
+    """The responses that make up each run, without superseded retries and stray pages. ``decoded`` is read twice."""
+    return decoded.join(index_pages(decoded).where("is_used").select("response_id"), "response_id", "left_semi")
 
 
 def missing_pages(index: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def missing_pages(index: DataFrame) -> DataFrame:
     gaps = on_grid.unionByName(before_start).select(
         *RUN_KEY,
         (F.col("present") + PAGE_SIZE).alias("first_missing"),
-        F.coalesce(following - PAGE_SIZE, F.col("last_offset")).alias("last_missing"),
+        F.coalesce(following - PAGE_SIZE, F.floor(F.col("last_offset") / PAGE_SIZE) * PAGE_SIZE).alias("last_missing"),
     )
     return gaps.where(F.col("last_missing").isNull() | (F.col("first_missing") <= F.col("last_missing")))
 
