@@ -15,7 +15,8 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     """The haversine distance, which stays accurate for close points and takes the short way across the date line."""
     north_south = F.sin(F.radians(lat2 - lat1) / 2) ** 2
     east_west = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(F.radians(lon2 - lon1) / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(north_south + east_west, F.lit(1.0))))
+    haversine = north_south + east_west
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
 def cartesian_km(lat: Column, lon: Column) -> dict[str, Column]:

@@ -8,7 +8,7 @@ from farewind.execution import materialize
 from farewind.plans.fares import matching, prices
 from farewind.plans.lookups import ROUTE
 from farewind.schemas import CITY_CODES, FARES, FLIGHTS, OFFER_RESPONSES, RATE_VERSIONS
-from farewind.sources.offers import decode_offers, sound_offers
+from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
 from farewind.warehouse import read_tables
 
 
@@ -44,7 +44,7 @@ def fares_in_local_currency(spark: SparkSession, data_dir: str, warehouse_dir: s
 def fare_drift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how far the stored first-seen fares have drifted from the newest landed offers."""
     responses, fares = read_tables(spark, data_dir, warehouse_dir, OFFER_RESPONSES, FARES)
-    return matching.fare_drift(sound_offers(decode_offers(responses)), fares)
+    return matching.fare_drift(sound_offers(flatten_offers(decode_offers(responses))), fares)
 
 
 def carrier_fare_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

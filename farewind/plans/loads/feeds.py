@@ -51,14 +51,15 @@ def load_flights(warehouse: Warehouse, pages: DataFrame) -> None:
     )
 
 
-def load_fares(warehouse: Warehouse, pages: DataFrame, price_from: str = "price") -> None:
+def load_fares(warehouse: Warehouse, pages: DataFrame, party_total: bool = False) -> None:
     """Append the first offer for every fare that is not stored, among the answers to the schedule's requests."""
     table = warehouse.ensure_table(FARES)
     with cached(requested_offers(warehouse, pages)) as answers:
+        flattened = offers.flatten_offers(answers, party_total)
         run_together(
             warehouse.spark,
-            lambda: insert_new_keys(table, offers.fare_rows(answers, price_from), ["provenance"]),
-            lambda: warehouse.quarantine(REFUSED_OFFERS, offers.refused_offers(answers)),
+            lambda: insert_new_keys(table, offers.fare_rows(flattened), ["provenance"]),
+            lambda: warehouse.quarantine(REFUSED_OFFERS, offers.refused_offers(answers, flattened)),
         )
 
 

@@ -49,15 +49,15 @@ def ingest_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def ingest_fares(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, price_from: str = "price"
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, party_total: bool = False
 ) -> DataFrame:
     """Add first-seen fares for each schedule run's destinations; a stored price never changes.
 
-    ``price_from`` is ``price`` for the first traveler's fare or ``offer_total`` for that of the whole party.
+    The price is the first traveler's, or with ``party_total`` that of all travelers in the offer.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     with cached(feeds.landed_schedule(warehouse)) as pages:
-        feeds.load_fares(warehouse, pages, price_from)
+        feeds.load_fares(warehouse, pages, party_total)
     return warehouse.read(FARES)
 
 
@@ -71,8 +71,8 @@ def pending_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def pending_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show the fares that ``ingest_fares`` would add, and write nothing."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    batch = offers.fare_rows(feeds.requested_offers(warehouse, feeds.landed_schedule(warehouse)))
-    return feeds.pending_rows(warehouse, FARES, batch)
+    answers = feeds.requested_offers(warehouse, feeds.landed_schedule(warehouse))
+    return feeds.pending_rows(warehouse, FARES, offers.fare_rows(offers.flatten_offers(answers)))
 
 
 def ingest_weather(

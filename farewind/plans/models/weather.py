@@ -84,7 +84,8 @@ def climate_clusters(weather: DataFrame, kinds: int, seed: int) -> DataFrame:
         return places.withColumn("cluster_id", F.lit(0))
     scores = F.array(*(_standardised(name, *overall[name]) for name in _CLIMATE_MEASURES))
     features = places.withColumn("features", array_to_vector(scores))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(features)
+    # The default block solver fails when there are fewer distinct places than clusters.
+    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="cluster_id").fit(features)
     return model.transform(features).drop("features")
 
 

@@ -1,17 +1,12 @@
-WITH cells AS (
-    SELECT 'flight_history' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM flight_history) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'fare_history', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM fare_history) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'weather_history', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM weather_history) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'fx_history', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM fx_history) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+WITH flights AS (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] AS '\0' FROM flight_history),
+fares AS (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] AS '\0' FROM fare_history),
+weather AS (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] AS '\0' FROM weather_history),
+rates AS (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] AS '\0' FROM fx_history)
+SELECT table_name, name AS column_name, value[1] AS row_count, value[1] - value[2] AS null_count,
+       value[3] + least(null_count, 1) AS distinct_count
+FROM (
+    SELECT 'flight_history' AS table_name, * FROM (UNPIVOT flights ON COLUMNS(*))
+    UNION ALL SELECT 'fare_history', * FROM (UNPIVOT fares ON COLUMNS(*))
+    UNION ALL SELECT 'weather_history', * FROM (UNPIVOT weather ON COLUMNS(*))
+    UNION ALL SELECT 'fx_history', * FROM (UNPIVOT rates ON COLUMNS(*))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT row(if(cell = '-0.0', '0.0', cell))) AS distinct_count
-FROM cells
-GROUP BY ALL

@@ -60,8 +60,11 @@ def flight_number(segment: Column) -> Column:
     return F.concat(segment["carrierCode"], segment["number"])
 
 
-def flatten_offers(decoded: DataFrame) -> DataFrame:
-    """One row per offer, for its first segment and first traveler; ``reject_reason`` marks those that cannot load."""
+def flatten_offers(decoded: DataFrame, party_total: bool = False) -> DataFrame:
+    """One row per offer, for its first segment and first traveler; ``reject_reason`` marks those that cannot load.
+
+    ``price`` is that traveler's fare, or with ``party_total`` the same as ``offer_total``, that of all travelers.
+    """
     offer = F.col("item")
     segment = nested_first(offer, "itineraries", "segments")
     traveler = nested_first(offer, "travelerPricings")
@@ -72,7 +75,7 @@ def flatten_offers(decoded: DataFrame) -> DataFrame:
         *REQUEST_KEY,
         flight_number(segment).alias("flight_iata"),
         iso_prefix(segment["departure"]["at"]).alias("departure_sched_time"),
-        plain_decimal(traveler["price"]["total"], MONEY).alias("price"),
+        plain_decimal((offer if party_total else traveler)["price"]["total"], MONEY).alias("price"),
         plain_decimal(offer["price"]["total"], MONEY).alias("offer_total"),
         nested_first(traveler, "fareDetailsBySegment")["cabin"].alias("cabin"),
     )
@@ -84,23 +87,18 @@ def flatten_offers(decoded: DataFrame) -> DataFrame:
     return offers.withColumn("reject_reason", first_broken(faults))
 
 
-def sound_offers(decoded: DataFrame) -> DataFrame:
+def sound_offers(flattened: DataFrame) -> DataFrame:
     """The flattened offers that have a flight number, a valid departure time and a price."""
-    return flatten_offers(decoded).where(F.col("reject_reason").isNull()).drop("reject_reason")
-
+    return flattened.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
-def fare_rows(decoded: DataFrame, price_from: str = "price") -> DataFrame:
-    """Sound offers in the columns of the fare table, with their provenance.
 
-    ``price_from`` is ``price`` for the first traveler's fare or ``offer_total`` for that of the whole party.
-    """
-    fares = sound_offers(decoded).withColumns(
-        {"price": F.col(price_from), "created_date": F.col("departure_date").cast("string")}
-    )
+def fare_rows(flattened: DataFrame) -> DataFrame:
+    """The sound offers in the columns of the fare table, with their provenance."""
+    fares = sound_offers(flattened).withColumn("created_date", F.col("departure_date").cast("string"))
     return fares.select(*FARES.columns, provenance("offer_position"))
 
 
-def refused_offers(decoded: DataFrame) -> DataFrame:
+def refused_offers(decoded: DataFrame, flattened: DataFrame) -> DataFrame:
     """Malformed offers and unreadable responses with their ``reason``; the latter have no ``offer_position``."""
-    malformed = flatten_offers(decoded).withColumnRenamed("reject_reason", "reason").where("reason IS NOT NULL")
+    malformed = flattened.withColumnRenamed("reject_reason", "reason").where("reason IS NOT NULL")
     return malformed.unionByName(unreadable_responses(decoded), allowMissingColumns=True)

@@ -23,7 +23,7 @@ from farewind.schemas import (
     WEATHER,
 )
 from farewind.settings import DEFAULT_LOAD_RUN_TIME
-from farewind.sources.offers import decode_offers, sound_offers
+from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
 from farewind.streaming import boards, loads
 from farewind.streaming.runner import CATCH_UP, Pace, Stream
 from farewind.warehouse import Warehouse
@@ -118,7 +118,7 @@ def stream_fare_drops(
     """Keep a live list of the fares whose newest offer is at least ``drop_percent`` below the first one seen."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stream = Stream(warehouse, "fare_drops", pace)
-    offers = sound_offers(decode_offers(stream.read(OFFER_RESPONSES)))
+    offers = sound_offers(flatten_offers(decode_offers(stream.read(OFFER_RESPONSES))))
     stream.run(offers, lambda rows, _: boards.fold_fare_drops(warehouse, rows, drop_percent))
     return warehouse.table(boards.FARE_DROPS).read()
 

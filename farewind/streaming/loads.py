@@ -40,10 +40,11 @@ def fold_fares(warehouse: Warehouse, responses: DataFrame) -> None:
     """Add the sound offers of ``responses``, and quarantine the others."""
     table = warehouse.ensure_table(FARES.plus(provenance=PROVENANCE))
     with cached(offers.decode_offers(responses)) as decoded:
+        flattened = offers.flatten_offers(decoded)
         run_together(
             warehouse.spark,
-            lambda: insert_earliest(table, offers.fare_rows(decoded)),
-            lambda: warehouse.quarantine(REFUSED_OFFERS, offers.refused_offers(decoded)),
+            lambda: insert_earliest(table, offers.fare_rows(flattened)),
+            lambda: warehouse.quarantine(REFUSED_OFFERS, offers.refused_offers(decoded, flattened)),
         )
 
 

@@ -45,8 +45,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 class _Draws(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         tables = {
-            "city_codes": self.repeated(self.bridge, 16),
-            "locations": self.repeated(self.location, 14) + [make.location("x" * 33, "KOR", 7.0, 7.0)],
+            "city_codes": self.repeated(self.bridge, 18),
+            "locations": self.repeated(self.location, 24) + [make.location("x" * 33, "KOR", 7.0, 7.0)],
             "flight_history": self.repeated(self.flight, 900),
             "fare_history": self.repeated(self.fare, 1200),
             "weather_history": [self.forecast() for _ in range(2500)],
@@ -108,7 +108,9 @@ class _Draws(random.Random):
     def flight(self) -> dict:
         route = self.choice([*CODES, "AAA", "AAA", None]), self.choice(CODES[:4])
         names = {"arrival_airport": self.choice(NAMES), "departure_airport": self.choice(NAMES)}
-        return make.flight(self.choice(NUMBERS), self.moment(), *route, self.mostly(self.moment(), [None]), **names)
+        departs = self.moment()
+        arrives = self.mostly(departs + timedelta(hours=1), [self.moment(), self.moment(), None], 0.4)
+        return make.flight(self.choice(NUMBERS), departs, *route, arrives, **names)
 
     def fare(self) -> dict:
         return make.fare(self.choice(NUMBERS), self.moment(), self.choice(PRICES), self.choice(CABINS))

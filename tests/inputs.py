@@ -44,10 +44,10 @@ _ids = count(1)
 class Inputs:
     """An input folder in which each table is a folder of Parquet files, beside a warehouse folder."""
 
-    def __init__(self, root: Path):
+    def __init__(self, root: Path, empty_tables=tuple(INPUT_TABLES)):
         self.data_dir = str(root / "input")
         self.warehouse_dir = str(root / "warehouse")
-        self.add(**dict.fromkeys(INPUT_TABLES, []))
+        self.add(**dict.fromkeys(empty_tables, []))
 
     @property
     def dirs(self) -> tuple[str, str]:

@@ -1,12 +1,16 @@
-"""Comparing results."""
+"""Comparing results, reading plans and interrupting writes."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from farewind.sinks import files
 from farewind.statements import statement
 
 _SPARK_TYPES = {
@@ -57,6 +61,41 @@ def assert_matches_statement(frame: DataFrame, name: str, data_dir: str) -> None
     assert_rows(frame, expected.fetchall())
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode=mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before(table: str) -> Iterator[None]:
+    """Expect the block to fail at the worst moment: the files of ``table`` are written but not yet in effect."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if f"/{table}/" in path and '"folders": []' not in text:
+            raise RuntimeError("stopped by the test")
+        publish(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "publish_text", publish_or_stop)
+        yield
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
