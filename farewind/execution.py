@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -50,14 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+    """Compute ``rows`` once and keep them on the executors for a block. Lost partitions are recomputed from lineage."""
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal freshly read ``rows`` out over all cores if the scan alone would leave half of them idle.
+
+    Landed text compresses about twentyfold, so a few splits can hold a great deal of parsing. Large inputs pass as is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side, wait for all of them, and raise the first failure if there is one."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between two tables that grow with the data.
+
+    Spark judges size by the bytes on disk, and history tables compress so well that millions of rows can pass as small.
+    """
+    return rows.hint("merge")
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left equi-join to an aggregated ``table``, in a form that adaptive execution can split by hot key.
 
@@ -56,4 +64,4 @@ def asof_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str
         .where(is_asked & F.col("_in_force").isNotNull())
         .select(*keys, at, "_in_force.*")
     )
-    return lookup_join(rows, answers, [*keys, at], "left")
+    return lookup_join(rows, never_broadcast(answers), [*keys, at], "left")

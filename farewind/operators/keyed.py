@@ -1,10 +1,10 @@
 """Keeping the best rows of each key.
 
-Each task reduces its own rows first, so a key with millions of versions sends only its best few per task through
-the shuffle.
+Spark applies a limit on ``row_number`` within each task before the shuffle, so a key with millions of versions sends
+only its best few per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,37 +12,23 @@ from pyspark.sql import functions as F
 Ordering = Sequence[str | Column]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering, **totals: Column) -> DataFrame:
-    """Keep each key's row with the smallest ``order``, nulls first; ``totals`` are aggregates over all its rows."""
-    return _one_per_key(F.min_by, rows, keys, order, totals)
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering, count: int, rank: str = "rank") -> DataFrame:
+    """Keep each key's first ``count`` rows by ``order``, numbered from 1 in the column ``rank``."""
+    # The rows are sorted by key. Leading with its hash settles nearly every comparison on one machine word.
+    ranking = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering, **totals: Column) -> DataFrame:
-    """Keep each key's row with the greatest ``order``, nulls first; ``totals`` are aggregates over all its rows."""
-    return _one_per_key(F.max_by, rows, keys, order, totals)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
+    """Keep each key's first row by ``order``; unless that says otherwise, null is the smallest value."""
+    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering, count: int) -> DataFrame:
-    """Keep each key's first ``count`` rows by ``order``, numbered from 1 in ``rank``."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
+    """Keep each key's row with the greatest ``order``; null is the smallest value."""
+    return first_per_key(rows, keys, [F.desc(term) for term in order])
 
 
 def nulls_last(*names: str) -> list[Column]:
-    """An ordering by the named columns in which null comes after every value."""
-    return [term for name in names for term in (F.col(name).isNull(), F.col(name))]
-
-
-def _one_per_key(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Ordering,
-    totals: dict[str, Column],
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*values), F.struct(*order)).alias("_row")
-    # This aggregate sorts by its grouping columns. Leading with a hash settles nearly every comparison on one word.
-    groups = rows.groupBy(F.xxhash64(*keys), *keys)
-    picked = groups.agg(chosen, *(total.alias(name) for name, total in totals.items()))
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *totals)
+    """An ascending order by the named columns in which null comes after every value."""
+    return [F.asc_nulls_last(name) for name in names]

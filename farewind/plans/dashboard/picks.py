@@ -24,8 +24,8 @@ def cheapest_destinations(flights: DataFrame, fares: DataFrame, count: int) -> D
     priced = lookup_join(routed_flights(flights), cheapest_fares(fares), FLIGHT_KEY)
     offers = priced.select(*ROUTE, departure_date(), *FLIGHT_KEY, "price", "cabin")
     best = first_per_key(offers, [*ROUTE, "departure_date"], ["price", "departure_sched_time", "flight_iata", "cabin"])
-    return top_per_key(best, ["origin", "departure_date"], ["price", "city_code"], count).select(
-        "origin", "departure_date", F.col("rank").alias("price_rank"), "city_code", *FLIGHT_KEY, "price", "cabin"
+    return top_per_key(best, ["origin", "departure_date"], ["price", "city_code"], count, "price_rank").select(
+        "origin", "departure_date", "price_rank", "city_code", *FLIGHT_KEY, "price", "cabin"
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farewind.functions.times import MICROSECOND, epoch_micros
 from farewind.operators.columns import stack
+from farewind.operators.joins import never_broadcast
 from farewind.operators.keyed import latest_per_key
 from farewind.operators.timelines import nearest_event
 from farewind.plans.lookups import carrier, delete_incomplete, departure_date, one_fare_per_cabin
@@ -18,7 +19,7 @@ def fare_drift(offers: DataFrame, fares: DataFrame) -> DataFrame:
     quoted = offers.where(F.col("cabin").isNotNull()).select(*FARES.key, "price", *RESPONSE_ORDER, "offer_position")
     newest = latest_per_key(quoted, FARES.key, [*RESPONSE_ORDER, -F.col("offer_position")])
     stored = one_fare_per_cabin(fares).withColumnRenamed("price", "stored_price")
-    return stored.join(newest, list(FARES.key)).select(
+    return stored.join(never_broadcast(newest), list(FARES.key)).select(
         *FARES.key,
         "stored_price",
         F.col("price").alias("latest_price"),

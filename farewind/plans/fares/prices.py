@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewind.operators.joins import lookup_join
+from farewind.execution import materialize
+from farewind.operators.joins import lookup_join, never_broadcast
 from farewind.operators.ranks import values_at_ranks
 from farewind.plans.lookups import (
     ROUTE,
@@ -55,7 +56,7 @@ def observed_prices(flights: DataFrame, fares: DataFrame, by: Sequence[str]) ->
     # Both sides lose their copies before the join, where they would multiply.
     scheduled = routed_flights(flights).select(*by, *FLIGHT_KEY).distinct()
     offered = delete_incomplete(fares).select(*FLIGHT_KEY, "cabin", "price").distinct()
-    return scheduled.join(offered, list(FLIGHT_KEY))
+    return scheduled.join(never_broadcast(offered), list(FLIGHT_KEY))
 
 
 def fare_outliers(observations: DataFrame, factor: int, min_group_size: int) -> DataFrame:
@@ -65,7 +66,7 @@ def fare_outliers(observations: DataFrame, factor: int, min_group_size: int) ->
         observations, group, "price", lower=lambda size: F.ceil(size / 2), upper=lambda size: F.floor(size / 2) + 1
     )
     median = (F.col("lower").cast("double") + F.col("upper").cast("double")) / 2
-    medians = middles.where(F.col("group_size") >= min_group_size).withColumn("median_price", median)
+    medians = materialize(middles.where(F.col("group_size") >= min_group_size).withColumn("median_price", median))
     price = F.col("price").cast("double")
     direction = F.when(price > factor * F.col("median_price"), "high").when(price * factor < F.col("median_price"), "low")
     judged = lookup_join(observations, medians, group).withColumn("direction", direction)

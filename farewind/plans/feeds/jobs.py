@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewind.execution import run_together, scratch_path
+from farewind.execution import cached, materialize, run_together, scratch_path
 from farewind.operators.columns import stack
 from farewind.operators.filters import preview
 from farewind.plans.feeds import landing, requests
@@ -69,7 +69,8 @@ def land_csv_files(spark: SparkSession, data_dir: str, *, csv_dir: str) -> DataF
 def fare_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Plan the fare lookups: one request per schedule run and destination served on the day of its first flight."""
     (pages,) = read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES)
-    return offers.plan_fare_requests(schedule.decode_schedule(pages))
+    with cached(schedule.decode_schedule(pages)) as decoded:
+        return materialize(offers.plan_fare_requests(decoded))
 
 
 def lookup_offers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewind.operators.keyed import first_per_key, latest_per_key, nulls_last
 from farewind.schemas import FLIGHT_KEY, FLIGHTS, VERSION_ORDER, WEATHER
 
 
@@ -12,11 +11,19 @@ def compact_flights(flights: DataFrame) -> DataFrame:
 
     The table records no load order, so the first version by its values is kept, a known value before a missing one.
     """
+    values = [name for name in FLIGHTS.columns if name not in FLIGHT_KEY]
+    known_first = F.struct(*(term for name in values for term in (F.col(name).isNull(), F.col(name))))
     versions = flights.groupBy(*FLIGHTS.columns).agg(F.count("*").alias("copies"))
-    order = nulls_last(*(name for name in FLIGHTS.columns if name not in FLIGHT_KEY))
-    return first_per_key(versions, FLIGHT_KEY, order, stored_rows=F.sum("copies"), versions=F.count("*")).drop("copies")
+    kept = versions.groupBy(*FLIGHT_KEY).agg(
+        F.min(known_first).alias("kept"), F.sum("copies").alias("stored_rows"), F.count("*").alias("versions")
+    )
+    return kept.select(*FLIGHT_KEY, *(f"kept.{name}" for name in values), "stored_rows", "versions")
 
 
 def compact_weather(weather: DataFrame) -> DataFrame:
     """The last fetched forecast per date and place, with the number of ``versions`` that it stands for."""
-    return latest_per_key(weather, WEATHER.key, VERSION_ORDER, versions=F.count("*")).drop("row_id")
+    values = [name for name in weather.columns if name not in (*WEATHER.key, *VERSION_ORDER)]
+    kept = weather.groupBy("city", "country", "weather_date").agg(
+        F.max(F.struct(*VERSION_ORDER, *values)).alias("kept"), F.count("*").alias("versions")
+    )
+    return kept.select(*WEATHER.key, "kept.*", "versions").drop("row_id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewind.functions.geo import great_circle_km, is_on_earth
-from farewind.operators.joins import lookup_join
+from farewind.operators.joins import lookup_join, never_broadcast
 from farewind.operators.keyed import first_per_key, latest_per_key
 from farewind.schemas import FLIGHT_KEY, RATES, VERSION_ORDER, WEATHER
 
@@ -47,13 +47,14 @@ def one_fare_per_cabin(fares: DataFrame) -> DataFrame:
 
 
 def lowest_prices(fares: DataFrame) -> DataFrame:
-    """The lowest ``price`` of each flight among its complete fares."""
-    return delete_incomplete(fares).groupBy(*FLIGHT_KEY).agg(F.min("price").alias("price"))
+    """The lowest ``price`` of each flight among its complete fares, for joining to flights."""
+    return never_broadcast(delete_incomplete(fares).groupBy(*FLIGHT_KEY).agg(F.min("price").alias("price")))
 
 
 def cheapest_fares(fares: DataFrame) -> DataFrame:
-    """The ``price`` and ``cabin`` of each flight's cheapest complete fare; ties go to the first cabin by name."""
-    return first_per_key(delete_incomplete(fares).select(*FLIGHT_KEY, "price", "cabin"), FLIGHT_KEY, ["price", "cabin"])
+    """Like :func:`lowest_prices`, with the ``cabin`` that has that price; ties go to the first cabin by name."""
+    complete = delete_incomplete(fares).select(*FLIGHT_KEY, "price", "cabin")
+    return never_broadcast(first_per_key(complete, FLIGHT_KEY, ["price", "cabin"]))
 
 
 def route_day_prices(flights: DataFrame, fares: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from dataclasses import dataclass, field, replace
 MONEY = "decimal(38,0)"
 TIMESTAMP = "timestamp_ntz"
 
+# The layer of responses and files that have arrived but are not parsed yet.
+LANDING = "landing"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to Spark SQL types."""
@@ -144,7 +147,7 @@ PROVENANCE = f"struct<fetched_at:{TIMESTAMP},response_id:bigint,position:int>"
 
 def _responses(name: str, **request_keys: str) -> TableSpec:
     columns = {"response_id": "bigint", "fetched_at": TIMESTAMP, **request_keys, "body": "string"}
-    return TableSpec("landing", name, columns, key=("response_id",))
+    return TableSpec(LANDING, name, columns, key=("response_id",))
 
 
 SCHEDULE_PAGES = _responses("schedule_pages", batch_id="bigint", origin="string", page_offset="int")
@@ -156,7 +159,7 @@ RATE_RESPONSES = _responses("fx_responses")
 CATALOG_PAGES = _responses("catalog_pages", endpoint="string", page_offset="int")
 
 CSV_LINES = TableSpec(
-    "landing",
+    LANDING,
     "csv_lines",
     {
         "line_id": "bigint",

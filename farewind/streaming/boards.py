@@ -12,6 +12,7 @@ from farewind.operators.keyed import latest_per_key
 from farewind.plans.lookups import cheapest_fares, departure_date
 from farewind.schemas import FARES, FLIGHT_KEY, MONEY, RESPONSE_ORDER, TIMESTAMP, TableSpec
 from farewind.sinks.merges import append_missing, merge_days, touched_days, union_history_batch
+from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
 from farewind.warehouse import Warehouse
 
 _FLIGHT_COLUMNS = {"flight_iata": "string", "departure_sched_time": TIMESTAMP}
@@ -96,8 +97,9 @@ def fold_board(warehouse: Warehouse, events: DataFrame, city_codes: DataFrame) -
         waiting.replace(matched.where(~is_complete), days)
 
 
-def fold_fare_drops(warehouse: Warehouse, offers: DataFrame, drop_percent: int) -> None:
-    """Update each fare's first and latest quote from sound ``offers``, then the list of drops on the days concerned."""
+def fold_fare_drops(warehouse: Warehouse, responses: DataFrame, drop_percent: int) -> None:
+    """Update each fare's first and latest quote from ``responses``, then the list of drops on the days concerned."""
+    offers = sound_offers(flatten_offers(decode_offers(responses)))
     quote = F.struct(*RESPONSE_ORDER, "price")
     quoted = offers.where("cabin IS NOT NULL").select(*FARES.key, quote.alias("first"), quote.alias("latest"))
     quotes = warehouse.table(FARE_QUOTES)

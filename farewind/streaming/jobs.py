@@ -23,7 +23,6 @@ from farewind.schemas import (
     WEATHER,
 )
 from farewind.settings import DEFAULT_LOAD_RUN_TIME
-from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
 from farewind.streaming import boards, loads
 from farewind.streaming.runner import CATCH_UP, Pace, Stream
 from farewind.warehouse import Warehouse
@@ -35,7 +34,7 @@ def stream_flights(
     """Add new flights to the history as schedule pages land, and return the rows added so far."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stream = Stream(warehouse, "flights", pace)
-    stream.run(stream.read(SCHEDULE_PAGES), lambda pages, _: loads.fold_flights(warehouse, pages))
+    stream.follow(SCHEDULE_PAGES, lambda pages, _: loads.fold_flights(warehouse, pages))
     return loads.streamed_rows(warehouse, FLIGHTS)
 
 
@@ -45,7 +44,7 @@ def stream_fares(
     """Add first-seen fares to the history as offer responses land, and return the rows added so far."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stream = Stream(warehouse, "fares", pace)
-    stream.run(stream.read(OFFER_RESPONSES), lambda responses, _: loads.fold_fares(warehouse, responses))
+    stream.follow(OFFER_RESPONSES, lambda responses, _: loads.fold_fares(warehouse, responses))
     return loads.streamed_rows(warehouse, FARES)
 
 
@@ -67,7 +66,7 @@ def stream_weather(
         feeds.load_weather(warehouse, responses, refuse_by="response_id")
         builds.build_city_weather(warehouse, builds.CITY_WEATHER, [service_day(run_time + stream.uptime())])
 
-    stream.run(stream.read(FORECAST_RESPONSES), fold)
+    stream.follow(FORECAST_RESPONSES, fold)
     if not warehouse.table(WEATHER).exists():
         fold(warehouse.table(FORECAST_RESPONSES).read(), 0)
     return warehouse.read(WEATHER)
@@ -82,7 +81,7 @@ def stream_fx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
         feeds.load_rates(warehouse, responses)
         builds.build_latest_fx(warehouse)
 
-    stream.run(stream.read(RATE_RESPONSES), fold)
+    stream.follow(RATE_RESPONSES, fold)
     mart = warehouse.table(builds.LATEST_FX)
     return mart.read() if mart.exists() else builds.build_latest_fx(warehouse)
 
@@ -97,7 +96,7 @@ def stream_staged_files(
     def fold(lines: DataFrame, increment: int) -> None:
         loads.fold_staged_lines(warehouse, lines, stream.identity(), increment)
 
-    stream.run(stream.read(CSV_LINES), fold)
+    stream.follow(CSV_LINES, fold)
     return loads.read_ledger(warehouse)
 
 
@@ -118,8 +117,7 @@ def stream_fare_drops(
     """Keep a live list of the fares whose newest offer is at least ``drop_percent`` below the first one seen."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stream = Stream(warehouse, "fare_drops", pace)
-    offers = sound_offers(flatten_offers(decode_offers(stream.read(OFFER_RESPONSES))))
-    stream.run(offers, lambda rows, _: boards.fold_fare_drops(warehouse, rows, drop_percent))
+    stream.follow(OFFER_RESPONSES, lambda responses, _: boards.fold_fare_drops(warehouse, responses, drop_percent))
     return warehouse.table(boards.FARE_DROPS).read()
 
 

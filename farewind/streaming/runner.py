@@ -8,6 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from farewind.execution import spread
 from farewind.schemas import TableSpec, ddl
 from farewind.sinks import files
 from farewind.warehouse import Warehouse
@@ -58,6 +59,10 @@ class Stream:
         finally:
             query.stop()
 
+    def follow(self, landed: TableSpec, fold: Callable[[DataFrame, int], object]) -> None:
+        """Run over one table of landed responses or lines, spreading each increment over the cores that parse it."""
+        self.run(self.read(landed), lambda rows, increment: fold(spread(rows, landed.key), increment))
+
     def identity(self) -> str:
         """The id of the running stream, within which increment numbers never repeat. It survives restarts."""
         return json.loads(files.read_text(self.warehouse.spark, f"{self._progress_dir()}/metadata"))["id"]

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewind.execution import shared_dir
+from farewind.execution import shared_dir, spread
 from farewind.operators.constraints import check_constraints
 from farewind.operators.filters import filter_service_days
 from farewind.operators.joins import anti_join_existing
-from farewind.schemas import TableSpec, ddl
+from farewind.schemas import LANDING, TableSpec, ddl
 from farewind.sinks import files
 from farewind.sinks.table import Table
 
@@ -53,6 +53,8 @@ class Warehouse:
         if self._root is not None and (table := self.table(spec)).exists():
             return table.read(days)
         delivered = self.spark.read.schema(ddl(spec.columns)).parquet(self.input_path(spec))
+        if spec.layer == LANDING:
+            return spread(delivered, spec.key)
         return filter_service_days(delivered, spec.day_from, days)
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:

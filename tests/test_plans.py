@@ -34,7 +34,7 @@ def test_bodies_are_parsed_once(spark, sample_dir, name):
 
 def test_keys_are_reduced_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
-    assert "partial_max_by" in plan_of(latest_per_key(rows, ["key"], ["id"])).partition("Exchange")[2]
+    assert "WindowGroupLimit" in plan_of(latest_per_key(rows, ["key"], ["id"])).partition("Exchange")[2]
     assert "WindowGroupLimit" in plan_of(top_per_key(rows, ["key"], ["id"], 5)).partition("Exchange")[2]
 
 
