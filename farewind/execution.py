@@ -1,6 +1,7 @@
 """Helpers for running the steps of a job: caching, cutting lineage and overlapping independent writes."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,9 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_CHOOSING_SHARED_DIR = threading.Lock()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -17,11 +20,12 @@ def shared_dir(spark: SparkSession) -> str:
     A session on a single machine may leave the setting unset and gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder on storage that the whole cluster shares")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="farewind-"))
+    with _CHOOSING_SHARED_DIR:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if not configured and context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder on storage that the whole cluster shares")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="farewind-"))
     return context.getCheckpointDir()
 
 
@@ -30,12 +34,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Cut the lineage of ``rows`` in the shared folder, and compute the aggregates ``figures`` in the same pass."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage in the shared folder."""
     shared_dir(rows.sparkSession)
-    observation = Observation()
-    observed = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
-    return observed.checkpoint(), observation.get
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,10 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once and keep them on the executors for a block. Lost partitions are recomputed from lineage."""
+def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed from lineage.
+
+    Steps that run side by side would race to fill the cache, so it is filled up front unless ``eager`` is off.
+    """
+    rows.persist()
     try:
-        rows.persist().count()
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

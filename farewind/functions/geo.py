@@ -20,7 +20,7 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
 
 
 def cartesian_km(lat: Column, lon: Column) -> dict[str, Column]:
-    """A point's ``x``, ``y`` and ``z`` from the Earth's centre, in which the poles and the date line are not special."""
+    """A point's ``x``, ``y`` and ``z`` from the Earth's centre, where the poles and the date line are not special."""
     from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))
     return {
         "x": from_axis * F.cos(F.radians(lon)),

@@ -17,7 +17,7 @@ def is_json(body: Column) -> Column:
 
 
 def payload_array(body: Column, field: str | None, item_kind: str) -> Column:
-    """The array in the top-level ``field`` of a body, or the body itself for ``None``; null if there is no such array."""
+    """The array in the top-level ``field`` of a body, or the body itself for ``None``; null if there is none."""
     if field is None:
         return parse_payload(body, f"array<{item_kind}>")
     return parse_payload(body, f"struct<{field}:array<{item_kind}>>")[field]

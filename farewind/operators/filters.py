@@ -35,4 +35,5 @@ def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows by ``order``, numbered from 1 in ``row_no``. Each task passes on only its own first."""
     others = [name for name in rows.columns if name not in order]
     first = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("rows"))
-    return first.select(F.posexplode("rows").alias("index", "row")).select((F.col("index") + 1).alias("row_no"), "row.*")
+    numbered = first.select(F.posexplode("rows").alias("index", "row"))
+    return numbered.select((F.col("index") + 1).alias("row_no"), "row.*")

@@ -39,8 +39,8 @@ def best_labels(edges: DataFrame, source: str, start: Column, extend: Column) ->
             .groupBy("node")
             .agg(F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("known"))).alias("improved"))
         )
-        labels, figures = checkpoint(best, improved=F.count_if("improved"))
-        frontier_size = figures["improved"]
+        labels = checkpoint(best)
+        frontier_size = labels.where("improved").count()
     return labels.select("node", "label")
 
 
@@ -82,19 +82,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -
     received = (1 + F.sum(F.col("share") * F.col("mass"))).alias("mass")
     former = F.max(F.when(F.col("src") == F.col("dst"), F.col("mass"))).alias("former")
     masses = senders.select("src", F.lit(1.0).alias("mass"))
-    growth = float("inf")
-    while growth > tolerance:
+    is_settled = False
+    while not is_settled:
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
             stepped = between_senders.join(masses, "src").groupBy("dst").agg(received, former)
             masses = stepped.withColumnRenamed("dst", "src")
-        masses, figures = checkpoint(masses, growth=F.max(F.col("mass") - F.col("former")))
-        growth = figures["growth"] or 0.0
+        masses = checkpoint(masses)
+        is_settled = masses.where(F.col("mass") - F.col("former") > tolerance).isEmpty()
 
-    nodes = links.join(masses, "src").groupBy("dst").agg(received, F.sum("weight").alias("inbound_weight"))
-    nodes, figures = checkpoint(nodes, total=F.sum("mass"))
-    return nodes.select(
-        F.col("dst").alias("node"), (F.col("mass") / F.lit(figures["total"])).alias("score"), "inbound_weight"
-    )
+    nodes = checkpoint(links.join(masses, "src").groupBy("dst").agg(received, F.sum("weight").alias("inbound_weight")))
+    score = F.col("mass") / nodes.select(F.sum("mass")).scalar()
+    return nodes.select(F.col("dst").alias("node"), score.alias("score"), "inbound_weight")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

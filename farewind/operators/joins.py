@@ -6,7 +6,7 @@ Nothing here forces a broadcast. Spark broadcasts a side when its measured size
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,12 +38,13 @@ def anti_join_existing(
 
     Copies of a stored key are folded before the shuffle. Naming the ``never_null`` key columns lets the join reuse it.
     """
+
+    def same(name: str) -> Column:
+        own, other = F.col(name), F.col(f"_stored_{name}")
+        return own == other if name in never_null else own.eqNullSafe(other)
+
     known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in keys)).distinct()
-    same_key = [
-        F.col(name) == F.col(f"_stored_{name}") if name in never_null else F.col(name).eqNullSafe(F.col(f"_stored_{name}"))
-        for name in keys
-    ]
-    return batch.join(known, same_key, "left_anti")
+    return batch.join(known, [same(name) for name in keys], "left_anti")
 
 
 def asof_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:

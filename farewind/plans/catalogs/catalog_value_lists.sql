@@ -1,4 +1,5 @@
-SELECT field_name, if(field_name = 'country_name', regexp_replace(raw, '[\r\n]', '', 'g'), raw) AS field_value, count(*) AS records
+SELECT field_name, if(field_name = 'country_name', regexp_replace(raw, '[\r\n]', '', 'g'), raw) AS field_value,
+       count(*) AS records
 FROM (
     SELECT field_name, record ->> ('$.' || field_name) AS raw
     FROM (

@@ -1,11 +1,13 @@
 WITH cities AS (
-    SELECT record ->> '$.iata_code' AS city_code, record ->> '$.city_name' AS city_name, record ->> '$.country_iso2' AS country_code
+    SELECT record ->> '$.iata_code' AS city_code, record ->> '$.city_name' AS city_name,
+           record ->> '$.country_iso2' AS country_code
     FROM {{catalog_records}}
     WHERE endpoint = 'cities' AND city_code IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY city_code ORDER BY page_offset, position) = 1
 ),
 countries AS (
-    SELECT record ->> '$.country_iso2' AS code, record ->> '$.country_name' AS name, record ->> '$.currency_name' AS money
+    SELECT record ->> '$.country_iso2' AS code, record ->> '$.country_name' AS name,
+           record ->> '$.currency_name' AS money
     FROM {{catalog_records}}
     WHERE endpoint = 'countries'
     QUALIFY row_number() OVER (PARTITION BY code ORDER BY page_offset, position) = 1

@@ -26,7 +26,8 @@ UNION ALL
 SELECT 'city_weather', count(*), max(weather_date)
 FROM weather
 JOIN city_codes ON country = country_code AND city = weather_city
-WHERE weather_date = DATE '2024-01-17' AND length(country_code) <= 2 AND length(city_code) <= 3 AND length(weather_condition) <= 32
+WHERE weather_date = DATE '2024-01-17' AND length(country_code) <= 2 AND length(city_code) <= 3
+  AND length(weather_condition) <= 32
 UNION ALL
 SELECT 'route_map', count(*), max(departure_sched_time)::DATE FROM schedule JOIN {{city_coordinates}} USING (city_code)
 UNION ALL

@@ -5,8 +5,10 @@ WITH days AS (
     LEFT JOIN {{cheapest_fares}} USING (flight_iata, departure_sched_time)
     GROUP BY ALL
 ),
-codes AS (FROM city_codes QUALIFY row_number() OVER (PARTITION BY city_code ORDER BY country_code, weather_city, country_kor) = 1)
-SELECT departure_date, city_code, country_code, flights, priced_flights, min_price, avg_price, max_temp, rain_amount, exchange_rate
+codes AS (FROM city_codes
+    QUALIFY row_number() OVER (PARTITION BY city_code ORDER BY country_code, weather_city, country_kor) = 1)
+SELECT departure_date, city_code, country_code, flights, priced_flights, min_price, avg_price, max_temp, rain_amount,
+       exchange_rate
 FROM days
 JOIN codes USING (city_code)
 LEFT JOIN {{newest_forecasts}} w ON w.country = country_code AND w.city = weather_city AND weather_date = departure_date

@@ -85,7 +85,8 @@ def dashboard_rollup(flights: DataFrame, fares: DataFrame, city_codes: DataFrame
     """Each day's headline figures per city, per country and overall.
 
     A flight stored with two destinations counts once in a total. Marking its first row overall and in each country
-    turns those distinct counts into sums, so the rollup runs over small per-carrier subtotals and not over flights.
+    turns those distinct counts into sums, so the rollup runs over one subtotal per city and not over flights. The
+    sets that are carried along hold airline and airport codes, which do not grow with the flights.
     """
     codes = city_codes.select("city_code", "country_code").distinct()
     by_destination = Window.partitionBy(*FLIGHT_KEY).orderBy("country_code", "city_code")
@@ -93,11 +94,12 @@ def dashboard_rollup(flights: DataFrame, fares: DataFrame, city_codes: DataFrame
     subtotals = (
         lookup_join(_priced_arrivals(flights, fares), codes, ["city_code"])
         .withColumn("earlier_country", F.lag("country_code").over(by_destination))
-        .groupBy(departure_date(), "country_code", "city_code", carrier())
+        .groupBy(departure_date(), "country_code", "city_code")
         .agg(
             F.count("*").alias("city"),
             F.count_if(~earlier.eqNullSafe(F.col("country_code"))).alias("country"),
             F.count_if(earlier.isNull()).alias("all"),
+            F.collect_set(carrier()).alias("carriers"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )
@@ -108,8 +110,8 @@ def dashboard_rollup(flights: DataFrame, fares: DataFrame, city_codes: DataFrame
     totals = subtotals.groupingSets([groups, groups[:2], groups[:1]], *groups).agg(
         F.when(is_city, "city").when(is_country, "country").otherwise("all").alias("rollup_level"),
         F.when(is_city, F.sum("city")).when(is_country, F.sum("country")).otherwise(F.sum("all")).alias("flights"),
-        F.count_distinct("destination").alias("destinations"),
-        F.count_distinct("carrier").alias("carriers"),
+        F.size(F.collect_set("destination")).cast("bigint").alias("destinations"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("carriers")))).cast("bigint").alias("carriers"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
     )

@@ -1,5 +1,6 @@
 SELECT *, median(price::DOUBLE) OVER route AS median_price, count(*) OVER route AS group_size,
-       CASE WHEN price::DOUBLE > 3 * median_price THEN 'high' WHEN price::DOUBLE * 3 < median_price THEN 'low' END AS direction
+       CASE WHEN price::DOUBLE > 3 * median_price THEN 'high' WHEN price::DOUBLE * 3 < median_price
+           THEN 'low' END AS direction
 FROM (
     SELECT DISTINCT origin, arrival_city AS city_code, flight_iata, departure_sched_time, cabin, price
     FROM flight_history

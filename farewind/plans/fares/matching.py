@@ -44,7 +44,7 @@ def carrier_fare_coverage(flights: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def orphan_fares(flights: DataFrame, fares: DataFrame, reach: timedelta) -> DataFrame:
-    """The priced departures that the schedule lacks, with the nearest departure of that flight number within ``reach``."""
+    """The priced departures that the schedule lacks, each with its flight number's nearest one within ``reach``."""
     departures = _flights_on_either_side(flights, fares)
     matched = nearest_event(departures, ["flight_iata"], "departure_sched_time", F.col("is_scheduled"), reach)
     gap = epoch_micros(F.col("departure_sched_time")) - epoch_micros(F.col("nearest"))
@@ -60,5 +60,6 @@ def _flights_on_either_side(flights: DataFrame, fares: DataFrame) -> DataFrame:
     """A full outer join of the distinct flights of both tables, done as one aggregation with one shuffle."""
     keys = stack("side", {"flight": flights.select(*FLIGHT_KEY), "fare": fares.select(*FLIGHT_KEY)})
     return keys.groupBy(*FLIGHT_KEY).agg(
-        F.bool_or(F.col("side") == "flight").alias("is_scheduled"), F.count_if(F.col("side") == "fare").alias("fare_rows")
+        F.bool_or(F.col("side") == "flight").alias("is_scheduled"),
+        F.count_if(F.col("side") == "fare").alias("fare_rows"),
     )

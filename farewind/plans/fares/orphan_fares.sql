@@ -8,5 +8,7 @@ FROM (
 ) o
 LEFT JOIN flight_history f
   ON f.flight_iata = o.flight_iata
- AND f.departure_sched_time BETWEEN o.departure_sched_time - INTERVAL 60 MINUTE AND o.departure_sched_time + INTERVAL 60 MINUTE
-QUALIFY row_number() OVER (PARTITION BY o.flight_iata, o.departure_sched_time ORDER BY abs(gap_minutes), nearest_departure) = 1
+ AND f.departure_sched_time BETWEEN o.departure_sched_time - INTERVAL 60 MINUTE
+     AND o.departure_sched_time + INTERVAL 60 MINUTE
+QUALIFY row_number() OVER (
+    PARTITION BY o.flight_iata, o.departure_sched_time ORDER BY abs(gap_minutes), nearest_departure) = 1

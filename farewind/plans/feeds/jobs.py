@@ -59,7 +59,7 @@ def fetch_feed_responses(
 
 
 def land_csv_files(spark: SparkSession, data_dir: str, *, csv_dir: str) -> DataFrame:
-    """Add the new files under ``csv_dir/kind=<kind>/load_date=<date>/`` to the input as numbered lines, and return them.
+    """Add new files under ``csv_dir/kind=<kind>/load_date=<date>/`` to the input as numbered lines, and return those.
 
     The kinds are ``flights`` and ``fares`` for staged files, and ``city_codes`` and ``locations`` for uploads.
     """

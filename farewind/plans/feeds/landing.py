@@ -21,7 +21,7 @@ from farewind.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Poller:
-    """Sends requests and appends the responses to the input folder of ``landing``, where loads and streams find them."""
+    """Sends requests and appends the responses to the input folder of ``landing``, for loads and streams to find."""
 
     fetcher: Fetcher
     landing: Warehouse

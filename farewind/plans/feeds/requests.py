@@ -14,7 +14,7 @@ def format_key(lat: Column, lon: Column) -> Column:
 
 
 def forecast_requests(locations: DataFrame, responses: DataFrame) -> DataFrame:
-    """For every location and every date on which the feed was polled: the request, its attempts, and if one succeeded."""
+    """For every location and every date on which the feed was polled: the request, its attempts and their success."""
     run_date = F.to_date("fetched_at")
     has_days = F.coalesce(payload_length(F.col("body"), "daily") > 0, F.lit(False))
     polled = responses.groupBy(run_date.alias("run_date"), "lat", "lon").agg(

@@ -2,7 +2,8 @@ SELECT weather_date, country, city, weather_condition, max_temp, min_temp, rain_
 FROM (
     SELECT * FROM weather_history
     UNION ALL BY NAME
-    SELECT *, fetched_at AS created_date FROM {{listed_forecasts}} QUALIFY NOT bool_or(is_invalid) OVER (PARTITION BY batch_id)
+    SELECT *, fetched_at AS created_date FROM {{listed_forecasts}}
+    QUALIFY NOT bool_or(is_invalid) OVER (PARTITION BY batch_id)
 )
 QUALIFY row_number() OVER (
     PARTITION BY weather_date, country, city

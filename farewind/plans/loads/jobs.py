@@ -137,7 +137,8 @@ def staged_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Quarantine every staged flight or fare line that a load would pass over, with the reason, and load nothing."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     lines = warehouse.read(CSV_LINES)
-    flights, fares = (csv_lines.rejected_lines(csv_lines.scan_staged_csv(lines, kind)) for kind in csv_lines.STAGED_KINDS)
+    scanned = (csv_lines.scan_staged_csv(lines, kind) for kind in csv_lines.STAGED_KINDS)
+    flights, fares = map(csv_lines.rejected_lines, scanned)
     warehouse.quarantine(csv_files.REJECTED_LINES, flights.unionByName(fares))
     return warehouse.read(csv_files.REJECTED_LINES)
 

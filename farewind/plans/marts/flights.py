@@ -43,7 +43,7 @@ def priced_departures(schedule: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def origin_points(coordinates: DataFrame) -> DataFrame:
-    """Each airport as an ``origin`` with its number of distinct ``points``, and the point itself if there is just one."""
+    """Each airport as an ``origin`` with its number of distinct ``points``, and the point if there is just one."""
     is_unique = F.count("*") == 1
     distinct = coordinates.select(F.col("city_code").alias("origin"), "lat", "lon").distinct()
     return distinct.groupBy("origin").agg(

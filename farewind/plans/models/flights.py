@@ -40,7 +40,8 @@ def fare_model(examples: DataFrame, points: DataFrame, cutoff: date) -> DataFram
         upcoming = lookup_join(upcoming, table, keys, "left")
     level = F.coalesce("level", "route_level", _level_by_length(with_route_ends(route_levels, points, "left")))
     predicted = F.exp(level + F.coalesce("weekday_effect", F.lit(0.0)))
-    return with_route_ends(upcoming, points, "left").select(*FLIGHT_KEY, "actual_price", predicted.alias("predicted_price"))
+    located = with_route_ends(upcoming, points, "left")
+    return located.select(*FLIGHT_KEY, "actual_price", predicted.alias("predicted_price"))
 
 
 def departure_forecast(flights: DataFrame, cutoff: date, weeks: int) -> DataFrame:
@@ -87,9 +88,10 @@ def _fit_levels(training: DataFrame) -> tuple[DataFrame, DataFrame]:
     rough_levels = cells.groupBy(*_SERVICE).agg(F.avg("log_price").alias("level"))
     deviations = lookup_join(cells, rough_levels, _SERVICE).groupBy("departure_date")
     days = materialize(deviations.agg(F.avg(F.col("log_price") - F.col("level")).alias("day_effect")))
-    adjusted = F.col("log_price") - F.coalesce("day_effect", F.lit(0.0))
+    adjusted = F.col("log_price") - F.col("day_effect")
     # Each median runs over at most one value per calendar day.
-    levels = lookup_join(cells, days, ["departure_date"], "left").groupBy(*_SERVICE).agg(F.median(adjusted).alias("level"))
+    services = lookup_join(cells, days, ["departure_date"]).groupBy(*_SERVICE)
+    levels = services.agg(F.median(adjusted).alias("level"))
     weekdays = days.groupBy(F.weekday("departure_date").alias("weekday"))
     return materialize(levels), weekdays.agg(F.median("day_effect").alias("weekday_effect"))
 

@@ -2,7 +2,8 @@ WITH kept AS (
     SELECT *, (weather_date - created_date::DATE)::INT AS lead_days
     FROM weather_history
     WHERE isfinite(max_temp)
-    QUALIFY row_number() OVER (PARTITION BY weather_date, country, city, lead_days ORDER BY created_date DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY weather_date, country, city, lead_days ORDER BY created_date DESC, row_id DESC) = 1
 ),
 fitted AS (
     SELECT f.lead_days, f.max_temp AS x, o.max_temp AS y,

@@ -11,7 +11,8 @@ from farewind.plans.lookups import ROUTE, join_location_city, route_days, with_r
 
 def route_arcs(flights: DataFrame, points: DataFrame) -> DataFrame:
     """One arc per route whose ends both have a point, with its length, flights and service days."""
-    routes = route_days(flights).groupBy(*ROUTE).agg(F.sum("flights").alias("flights"), F.count("*").alias("service_days"))
+    days = route_days(flights)
+    routes = days.groupBy(*ROUTE).agg(F.sum("flights").alias("flights"), F.count("*").alias("service_days"))
     ends = ("departure_lat", "departure_lon", "arrival_lat", "arrival_lon")
     return with_route_ends(routes, points).select(*ROUTE, *ends, "distance_km", "flights", "service_days")
 
@@ -21,7 +22,8 @@ def place_clusters(city_codes: DataFrame, locations: DataFrame) -> DataFrame:
     names = city_codes.unpivot(["city_code", "country_code"], ["weather_city", "city_name"], "field", "name")
     points = join_location_city(locations, city_codes).drop("country_code")
     traits = stack("kind", {"name": names.where(F.col("name") != ""), "point": points})
-    holders = traits.select(F.col("city_code").alias("src"), F.struct("country_code", "field", "name", "lat", "lon").alias("trait"))
+    trait = F.struct("country_code", "field", "name", "lat", "lon")
+    holders = traits.select(F.col("city_code").alias("src"), trait.alias("trait"))
     # Linking each holder of a trait to the first connects them all, without an edge for every pair.
     first_holders = holders.groupBy("trait").agg(F.min("src").alias("dst"))
     links = lookup_join(holders, first_holders, ["trait"])

@@ -54,7 +54,8 @@ def dashboard_coverage(
     quoted = city_codes.join(first_quotes, "country_kor").groupBy("city_code").agg(F.min("since").alias("since"))
     rated = lookup_join(days, quoted, ["city_code"], "left").withColumn("with_rate", F.expr("since <= departure_date"))
     shares = (F.sum(F.when(F.col(name), F.col("flights")).otherwise(0)).alias(name) for name in (*found, "with_rate"))
-    return rated.groupBy("departure_date").agg(F.sum("flights").alias("flights"), F.sum("priced").alias("priced"), *shares)
+    totals = (F.sum(name).alias(name) for name in ("flights", "priced"))
+    return rated.groupBy("departure_date").agg(*totals, *shares)
 
 
 def weather_city_suggestions(city_codes: DataFrame, locations: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH keys(table_name, copies, versions) AS (
-    SELECT 'flight_history', count(*), count(DISTINCT (arrival_city, arrival_airport, departure_airport, arrival_sched_time, origin))
+    SELECT 'flight_history', count(*),
+           count(DISTINCT (arrival_city, arrival_airport, departure_airport, arrival_sched_time, origin))
     FROM flight_history GROUP BY flight_iata, departure_sched_time
     UNION ALL
     SELECT 'fare_history', count(*), count(DISTINCT row(price))
@@ -20,6 +21,7 @@ WITH keys(table_name, copies, versions) AS (
 SELECT table_name, coalesce(sum(copies), 0)::BIGINT AS row_count, count(copies) AS key_count,
        count(*) FILTER (copies > 1) AS repeated_keys, count(*) FILTER (versions > 1) AS conflicting_keys,
        coalesce(max(copies), 0) AS max_rows_per_key
-FROM unnest(['flight_history', 'fare_history', 'weather_history', 'fx_history', 'city_codes', 'locations']) names(table_name)
+FROM unnest(['flight_history', 'fare_history', 'weather_history', 'fx_history', 'city_codes',
+    'locations']) names(table_name)
 LEFT JOIN keys USING (table_name)
 GROUP BY ALL

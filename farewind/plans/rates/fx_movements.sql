@@ -1,4 +1,5 @@
-SELECT *, close_rate / lag(close_rate) OVER by_date AS change_ratio, avg(close_rate) OVER (by_date ROWS 4 PRECEDING) AS avg_close_5
+SELECT *, close_rate / lag(close_rate) OVER by_date AS change_ratio,
+       avg(close_rate) OVER (by_date ROWS 4 PRECEDING) AS avg_close_5
 FROM (
     SELECT country, exchange_date, count(*) AS polls, first(exchange_rate ORDER BY created_date, row_id) AS open_rate,
            max(exchange_rate) AS high_rate, min(exchange_rate) AS low_rate,

@@ -11,6 +11,7 @@ WITH days AS (
 SELECT city_code, country AS country_code, count(*) AS forecast_days, count(*) FILTER (rain_amount > 0) AS wet_days,
        max(max_temp) AS high_temp, min(min_temp) AS low_temp, sum(rain_amount) AS total_rain,
        list(weather_condition ORDER BY weather_date) AS conditions,
-       first(weather_condition ORDER BY days_alike DESC, weather_condition) FILTER (weather_condition <> '') AS main_condition
+       first(weather_condition ORDER BY days_alike DESC, weather_condition) FILTER (weather_condition <> '')
+           AS main_condition
 FROM days
 GROUP BY ALL

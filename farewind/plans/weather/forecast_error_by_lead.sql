@@ -2,7 +2,8 @@ WITH kept AS (
     SELECT *, (weather_date - created_date::DATE)::INT AS lead_days
     FROM weather_history
     WHERE isfinite(max_temp) AND isfinite(rain_amount)
-    QUALIFY row_number() OVER (PARTITION BY weather_date, country, city, lead_days ORDER BY created_date DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY weather_date, country, city, lead_days ORDER BY created_date DESC, row_id DESC) = 1
 )
 SELECT country, f.lead_days, count(*) AS pairs, avg(f.max_temp - o.max_temp) AS mean_error,
        avg(abs(f.max_temp - o.max_temp)) AS mean_abs_error, sqrt(avg((f.max_temp - o.max_temp) ** 2)) AS rms_error,

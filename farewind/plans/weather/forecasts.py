@@ -58,7 +58,8 @@ def forecasts_with_outcomes(weather: DataFrame, *measures: str) -> DataFrame:
     The same-day forecast is the closest that the feed comes to an observation.
     """
     lead_days = F.datediff("weather_date", F.to_date("created_date"))
-    in_range = weather.withColumn("lead_days", lead_days).where(all_finite(*measures) & lead_days.between(0, MAX_LEAD_DAYS))
+    measured = weather.where(all_finite(*measures)).withColumn("lead_days", lead_days)
+    in_range = measured.where(F.col("lead_days").between(0, MAX_LEAD_DAYS))
     per_lead = latest_per_key(in_range, [*WEATHER.key, "lead_days"], VERSION_ORDER).drop(*VERSION_ORDER)
     same_day = F.when(F.col("lead_days") == 0, F.struct(*measures))
     outcome = F.first(same_day, ignorenulls=True).over(Window.partitionBy("city", "country", "weather_date"))

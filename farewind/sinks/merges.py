@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewind.execution import cached
-from farewind.operators.constraints import check_constraints
+from farewind.operators.constraints import broken_rules, check_constraints, first_broken
 from farewind.operators.joins import anti_join_existing
 from farewind.operators.keyed import Ordering, first_per_key, latest_per_key
 from farewind.schemas import TableSpec
@@ -23,18 +23,25 @@ def touched_days(rows: DataFrame, spec: TableSpec) -> set[date]:
     return set(rows.agg(F.collect_set(F.to_date(spec.day_from))).first()[0])
 
 
+def checked_days(rows: DataFrame, spec: TableSpec) -> set[date]:
+    """Like :func:`touched_days`, but the same pass also makes sure that ``rows`` meet the table's constraints."""
+    broken = first_broken(broken_rules(spec))
+    days, violations = rows.agg(F.collect_set(F.to_date(spec.day_from)), F.count(broken)).first()
+    if violations:
+        check_constraints(rows, spec)
+    return set(days)
+
+
 def union_history_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored and incoming rows together, repeats kept; a column that one side lacks is null there."""
     return history.unionByName(batch, allowMissingColumns=True)
 
 
 def merge_days(table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[date]:
-    """Replace each day that ``batch`` touches by ``reduce`` of its stored and incoming rows, and return those days.
-
-    ``batch`` is read more than once, so it should be cached or cheap.
-    """
-    days = touched_days(batch, table.spec)
-    table.replace(reduce(union_history_batch(table.read_written(days), batch)), days)
+    """Replace each day that ``batch`` touches by ``reduce`` of its stored and incoming rows, and return those days."""
+    with cached(batch, eager=False):
+        days = touched_days(batch, table.spec)
+        table.replace(reduce(union_history_batch(table.read(days), batch)), days)
     return days
 
 
@@ -45,26 +52,24 @@ def append_missing(table: Table, rows: DataFrame, days: set[date]) -> None:
 
 def insert_new_keys(table: Table, batch: DataFrame, order: Ordering) -> None:
     """Append the first row by ``order`` of each key that the table lacks. Stored rows never change."""
-    with cached(first_per_key(batch, table.spec.key, order)) as firsts:
-        check_constraints(firsts, table.spec)
-        append_missing(table, firsts, touched_days(firsts, table.spec))
+    with cached(first_per_key(batch, table.spec.key, order), eager=False) as firsts:
+        append_missing(table, firsts, checked_days(firsts, table.spec))
 
 
 def insert_earliest(table: Table, batch: DataFrame) -> None:
-    """Like :func:`insert_new_keys` in ``provenance`` order, but a late arrival that was seen earlier takes its key over.
+    """Like :func:`insert_new_keys` in ``provenance`` order, but a late row that was seen earlier takes its key over.
 
     Rows stored without provenance never change. New keys are appended; a day is rewritten only if it loses a row.
     """
     spec = table.spec
     key = F.struct(*spec.key)
-    with cached(first_per_key(batch, spec.key, ["provenance"])) as firsts:
-        check_constraints(firsts, spec)
-        stored = table.read(touched_days(firsts, spec))
+    with cached(first_per_key(batch, spec.key, ["provenance"]), eager=False) as firsts:
+        stored = table.read(checked_days(firsts, spec))
         held_since = F.when(F.every(F.col("provenance").isNotNull()), F.min("provenance"))
         holders = stored.groupBy(*spec.key).agg(held_since.alias("held_since"))
         contests = firsts.join(holders.select(key.alias("held_key"), "held_since"), key == F.col("held_key"), "left")
         is_new = F.col("held_key").isNull()
-        with cached(contests.where(is_new | (F.col("provenance") < F.col("held_since")))) as winners:
+        with cached(contests.where(is_new | (F.col("provenance") < F.col("held_since"))), eager=False) as winners:
             displacing = winners.where(~is_new)
             days = touched_days(displacing, spec)
             survivors = anti_join_existing(table.read_written(days), displacing, spec.key, spec.required)
@@ -78,9 +83,9 @@ def upsert_latest(table: Table, batch: DataFrame, history: DataFrame) -> None:
     """
     spec = table.spec
     order = ["created_date", "provenance"]
-    with cached(latest_per_key(batch, spec.key, order)) as newest:
-        check_constraints(newest, spec)
+    with cached(latest_per_key(batch, spec.key, order), eager=False) as newest:
+        days = checked_days(newest, spec)
         if table.exists():
-            merge_days(table, newest, lambda rows: latest_per_key(rows, spec.key, order))
+            table.replace(latest_per_key(union_history_batch(table.read(days), newest), spec.key, order), days)
         else:
             table.replace(latest_per_key(union_history_batch(history, newest), spec.key, [*order, "row_id"]))

@@ -13,5 +13,6 @@ FROM (
            item ->> '$.departure.scheduled' AS departure_scheduled,
            left(item ->> '$.departure.scheduled', 19) AS departs,
            left(item ->> '$.arrival.scheduled', 19) AS arrives
-    FROM (SELECT * EXCLUDE (items), unnest(items) AS item, unnest(range(len(items))) AS item_position FROM {{schedule_arrays}})
+    FROM (SELECT * EXCLUDE (items), unnest(items) AS item, unnest(range(len(items))) AS item_position
+        FROM {{schedule_arrays}})
 )

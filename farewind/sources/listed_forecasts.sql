@@ -10,7 +10,8 @@ FROM (
            coalesce((item ->> '$.rain')::DOUBLE, 0) AS rain_amount
     FROM (
         SELECT * EXCLUDE (items), unnest(items) AS item, unnest(range(len(items))) AS day_position
-        FROM (SELECT * EXCLUDE (body), json_extract(CASE WHEN json_valid(body) THEN body END, '$.daily[*]') AS items FROM forecast_responses)
+        FROM (SELECT * EXCLUDE (body), json_extract(CASE WHEN json_valid(body) THEN body END, '$.daily[*]') AS items
+            FROM forecast_responses)
     )
     JOIN locations USING (lat, lon)
 )

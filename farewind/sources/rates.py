@@ -33,7 +33,11 @@ def decode_quotes(responses: DataFrame) -> DataFrame:
 def clean_fx_quotes(decoded: DataFrame) -> DataFrame:
     """One row per quote, dated by the service day of its poll. Aliases are not applied, and bad quotes stay."""
     return explode_items(decoded, "quote_position").select(
-        "response_id", "quote_position", "fetched_at", service_date(F.col("fetched_at")).alias("exchange_date"), "item.*"
+        "response_id",
+        "quote_position",
+        "fetched_at",
+        service_date(F.col("fetched_at")).alias("exchange_date"),
+        "item.*",
     )
 
 

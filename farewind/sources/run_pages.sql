@@ -6,6 +6,7 @@ FROM (
         SELECT batch_id, origin, page_offset, response_id, len(items) AS item_count
         FROM {{schedule_arrays}}
         WHERE items IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY batch_id, origin, page_offset ORDER BY fetched_at DESC, response_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY batch_id, origin, page_offset ORDER BY fetched_at DESC, response_id DESC) = 1
     )
 )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from farewind.functions.times import date_text, iso_prefix
 from farewind.operators.constraints import drop_null_keys
-from farewind.operators.joins import lookup_join
 from farewind.schemas import FLIGHTS, RESPONSE_ORDER
 from farewind.settings import PAGE_SIZE
 from farewind.sources.responses import decode, explode_items, provenance
@@ -37,7 +36,8 @@ def index_pages(decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("item_count").isNull()).alias("unreadable"),
     )
     # The window holds one small row per page, without its items.
-    last_offset = F.min(F.when(F.col("item_count") < PAGE_SIZE, F.col("page_offset"))).over(Window.partitionBy(*RUN_KEY))
+    short_page = F.when(F.col("item_count") < PAGE_SIZE, F.col("page_offset"))
+    last_offset = F.min(short_page).over(Window.partitionBy(*RUN_KEY))
     return (
         offsets.select(*RUN_KEY, "page_offset", "responses", "unreadable", "page.response_id", "page.item_count")
         .withColumn("last_offset", last_offset)

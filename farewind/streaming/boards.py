@@ -21,7 +21,14 @@ _QUOTE = f"struct<fetched_at:{TIMESTAMP},response_id:bigint,price:{MONEY}>"
 PRICED_BOARD = TableSpec(
     "analytics",
     "priced_board",
-    {**_FLIGHT_COLUMNS, "origin": "string", "city_code": "string", "country_code": "string", "price": MONEY, "cabin": "string"},
+    {
+        **_FLIGHT_COLUMNS,
+        "origin": "string",
+        "city_code": "string",
+        "country_code": "string",
+        "price": MONEY,
+        "cabin": "string",
+    },
     day_from="departure_sched_time",
 )
 # Flights that have no fare yet, and fares that have no flight yet.
@@ -91,7 +98,7 @@ def fold_board(warehouse: Warehouse, events: DataFrame, city_codes: DataFrame) -
     rows = union_history_batch(stored, _with_country(events, city_codes))
     routes = rows.where("country_code IS NOT NULL").drop("price", "cabin").distinct()
     is_complete = F.col("country_code").isNotNull() & F.col("price").isNotNull()
-    with cached(routes.join(cheapest_fares(rows), list(FLIGHT_KEY), "full")) as matched:
+    with cached(routes.join(cheapest_fares(rows), list(FLIGHT_KEY), "full"), eager=False) as matched:
         # A half leaves the waiting table only once it is safely on the board.
         board.replace(matched.where(is_complete), days)
         waiting.replace(matched.where(~is_complete), days)
@@ -103,8 +110,7 @@ def fold_fare_drops(warehouse: Warehouse, responses: DataFrame, drop_percent: in
     quote = F.struct(*RESPONSE_ORDER, "price")
     quoted = offers.where("cabin IS NOT NULL").select(*FARES.key, quote.alias("first"), quote.alias("latest"))
     quotes = warehouse.table(FARE_QUOTES)
-    with cached(quoted) as batch:
-        days = merge_days(quotes, batch, _first_and_latest)
+    days = merge_days(quotes, quoted, _first_and_latest)
 
     first, latest = F.col("first.price"), F.col("latest.price")
     dropped = quotes.read(days).where((first > 0) & (latest * 100 <= first * (100 - drop_percent)))
@@ -149,8 +155,7 @@ def feed_health(responses: DataFrame, window_minutes: int) -> DataFrame:
 
 def fold_feed_health(warehouse: Warehouse, updated: DataFrame) -> None:
     """Store the :func:`feed_health` windows that changed; of two states of a window, the fuller is the newer."""
-    with cached(updated) as batch:
-        merge_days(warehouse.table(FEED_HEALTH), batch, lambda rows: latest_per_key(rows, FEED_HEALTH.key, ["responses"]))
+    merge_days(warehouse.table(FEED_HEALTH), updated, lambda rows: latest_per_key(rows, FEED_HEALTH.key, ["responses"]))
 
 
 def _with_country(rows: DataFrame, city_codes: DataFrame) -> DataFrame:

@@ -3,4 +3,5 @@ SELECT flight_iata, departure_sched_time, arrival_city, arrival_airport, departu
 FROM {{listed_flights}}
 ANTI JOIN flight_history USING (flight_iata, departure_sched_time)
 WHERE flight_iata IS NOT NULL AND departure_sched_time IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY flight_iata, departure_sched_time ORDER BY fetched_at, response_id, item_position) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY flight_iata, departure_sched_time ORDER BY fetched_at, response_id, item_position) = 1

@@ -34,7 +34,7 @@ BAD_TIME_TEXTS = [
 CLOCKS = ["00:00", "00:30", "01:00", "02:30", "06:00", "06:00:00.000001", "07:00", "23:00", "23:30", "23:59:59.999999"]
 # 2024-03-10 02:30 does not exist in the test session's zone.
 DAYS = [*map(make.jan, (1, 2, 8, 9, 14, 15, 15, 15, 16, 17)), date(2023, 12, 31), date(2024, 3, 10)]
-POINTS = [(0.0, 0.0), (-0.0, 1.0), (1.25, 0.5), (89.5, 10.0), (89.25, -170.0), (5.0, 179.75), (5.5, -179.5), (95.0, 0.0)]
+POINTS = [(0.0, 0.0), (-0.0, 1), (1.25, 0.5), (89.5, 10), (89.25, -170), (5, 179.75), (5.5, -179.5), (95, 0)]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -146,7 +146,8 @@ class _Draws(random.Random):
     def offers(self) -> dict:
         def offer() -> dict:
             number, carrier = self.mostly(self.choice("12"), [None, ""]), self.mostly("ZZ", [None, "YY"])
-            sound = make.offer(number, self.price_text(), self.choice(CABINS), self.time_text(), self.price_text(), carrier)
+            price, total = self.price_text(), self.price_text()
+            sound = make.offer(number, price, self.choice(CABINS), self.time_text(), total, carrier)
             hollow = [{**sound, "itineraries": [{"segments": []}]}, {**sound, "travelerPricings": []}]
             return self.thinned(self.mostly(sound, hollow, 0.05))
 
@@ -156,8 +157,10 @@ class _Draws(random.Random):
 
     def forecasts(self) -> dict:
         def day() -> dict:
-            weather = self.mostly([{"main": self.choice(CONDITIONS)}], [[], [None], [{}], None, [{"main": "y" * 33}]], 0.2)
-            entry = make.daily(self.choice(DAYS), self.choice([5, 7.5]), weather=weather, rain=self.choice([None, 0, 1.5]))
+            odd_weather = [[], [None], [{}], None, [{"main": "y" * 33}]]
+            weather = self.mostly([{"main": self.choice(CONDITIONS)}], odd_weather, 0.2)
+            rain = self.choice([None, 0, 1.5])
+            entry = make.daily(self.choice(DAYS), self.choice([5, 7.5]), weather=weather, rain=rain)
             return self.thinned({**entry, "dt": entry["dt"] + self.choice([0, 43_199, 43_200])}, 0.03)
 
         body = self.body({"daily": [day() for _ in range(self.choice([0, 3, 5]))]})
@@ -174,7 +177,7 @@ class _Draws(random.Random):
 
     def catalog_page(self) -> dict:
         def record() -> dict:
-            names = {field: self.choice(NAMES) for field in ("airport_name", "city_name", "country_name", "currency_name")}
+            names = {f"{kind}_name": self.choice(NAMES) for kind in ("airport", "city", "country", "currency")}
             codes = {"iata_code": self.choice(CODES), "city_iata_code": self.choice(CODES)}
             return self.thinned({**names, **codes, "country_iso2": self.choice([*COUNTRIES, *CODES, None])}, 0.2)
 

@@ -112,7 +112,8 @@ def response(body, fetched=POLLED, **request) -> dict:
 
 
 def listing(number="ZZ1", departs="2024-01-15T09:00:00+09:00", to="NRT", arrives=None) -> dict:
-    return {"flight": {"iata": number}, "departure": {"scheduled": departs}, "arrival": {"iata": to, "scheduled": arrives}}
+    arrival = {"iata": to, "scheduled": arrives}
+    return {"flight": {"iata": number}, "departure": {"scheduled": departs}, "arrival": arrival}
 
 
 def page(listings, offset=0, fetched=POLLED, batch=1, origin="ICN") -> dict:

@@ -53,7 +53,8 @@ def test_distinct_flight_numbers_per_trailing_week(spark, data_dir):
 def test_a_week_is_answered_from_stored_sketches_without_the_earlier_flights(spark, inputs, tmp_path):
     inputs.add(flight_history=[make.flight(number, at(10)) for number in ("ZZ1", "ZZ2")])
     jobs.rolling_distinct_flights(spark, *inputs.dirs)
-    later = make.Inputs(tmp_path / "later").add(flight_history=[make.flight(number, at(16)) for number in ("ZZ2", "ZZ3")])
+    later = make.Inputs(tmp_path / "later")
+    later.add(flight_history=[make.flight(number, at(16)) for number in ("ZZ2", "ZZ3")])
     weeks = jobs.rolling_distinct_flights(spark, later.data_dir, inputs.warehouse_dir, days=[jan(16)])
     assert_rows(weeks, [("NRT", jan(10), 2, 2), ("NRT", jan(16), 2, 3)])
 

@@ -70,7 +70,8 @@ def test_paging_uses_the_last_good_page_up_to_the_first_short_one(spark, inputs)
 
 
 def test_new_flights_are_appended_without_copying_the_history(spark, inputs):
-    inputs.add(flight_history=[make.flight()] * 2, schedule_pages=[make.page([make.listing(to="KIX"), make.listing("ZZ2")])])
+    inputs.add(flight_history=[make.flight()] * 2)
+    inputs.add(schedule_pages=[make.page([make.listing(to="KIX"), make.listing("ZZ2")])])
     loaded = jobs.ingest_flights(spark, *inputs.dirs).select("flight_iata", "departure_sched_time", "arrival_city")
     assert_rows(loaded, [("ZZ1", MORNING, "NRT"), ("ZZ1", MORNING, "NRT"), ("ZZ2", MORNING, "NRT")])
     assert Warehouse(spark, *inputs.dirs).table(FLIGHTS).read_written().count() == 1
@@ -168,7 +169,8 @@ def test_staged_flights_load_past_bad_lines(spark, inputs):
 
 def test_staging_again_replaces_only_the_service_day(spark, inputs):
     jobs.stage_daily_csv(spark, *inputs.add(flight_history=[make.flight("ZZ1", at(day)) for day in (14, 15)]).dirs)
-    staged = jobs.stage_daily_csv(spark, *inputs.add(flight_history=[make.flight("ZZ2", at(day)) for day in (14, 15)]).dirs)
+    inputs.add(flight_history=[make.flight("ZZ2", at(day)) for day in (14, 15)])
+    staged = jobs.stage_daily_csv(spark, *inputs.dirs)
     assert_rows(staged.select("load_date", "flight_iata"), [(jan(14), "ZZ1"), (jan(15), "ZZ1"), (jan(15), "ZZ2")])
 
     (folder,) = Warehouse(spark, *inputs.dirs).table(csv_files.DAILY_CSV["flights"]).folders([jan(14)])

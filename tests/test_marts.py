@@ -21,8 +21,18 @@ def world(inputs):
     return inputs.add(
         city_codes=[make.bridge(), make.bridge("HND"), make.bridge("ICN", "KR", "Seoul", "한국")],
         locations=[make.location(), make.location("Tokyo", "US", 1.0, 1.0), make.location("Seoul", "KR", 37.5, 126.5)],
-        flight_history=[make.flight(), make.flight("ZZ2", to="HND"), make.flight("ZZ3", at(16)), make.flight("ZZ4", to="nrt")],
-        fare_history=[make.fare(price=900, cabin="BUSINESS"), make.fare(), make.fare("ZZ2", cabin=None), make.fare("ZZ3", at(16))],
+        flight_history=[
+            make.flight(),
+            make.flight("ZZ2", to="HND"),
+            make.flight("ZZ3", at(16)),
+            make.flight("ZZ4", to="nrt"),
+        ],
+        fare_history=[
+            make.fare(price=900, cabin="BUSINESS"),
+            make.fare(),
+            make.fare("ZZ2", cabin=None),
+            make.fare("ZZ3", at(16)),
+        ],
         weather_history=[make.forecast(), make.forecast(jan(16), high=12.0)],
         fx_history=[make.rate(), make.rate(jan(14), 1.0, "한국")],
     )
@@ -30,7 +40,8 @@ def world(inputs):
 
 def test_an_unpriced_flight_is_on_the_map_but_not_on_the_board(spark, world):
     priced = jobs.priced_departures(spark, *world.dirs)
-    assert_rows(priced.select("flight_iata", "departure_sched_time", "price", "cabin"), [("ZZ1", "09:00:00", 300, "ECONOMY")])
+    shown = priced.select("flight_iata", "departure_sched_time", "price", "cabin")
+    assert_rows(shown, [("ZZ1", "09:00:00", 300, "ECONOMY")])
     mapped = jobs.route_map(spark, *world.dirs).select("flight_iata", "departure_lat", "arrival_lat")
     assert_rows(mapped, [("ZZ1", 37.5, 35.5), ("ZZ2", 37.5, 35.5)])
 

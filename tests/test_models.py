@@ -98,7 +98,8 @@ def test_every_known_destination_gets_a_week_of_expected_flights(spark, data_dir
 
 def test_expected_flights_beat_the_monthly_mean(spark, sample_dir):
     errors = [abs(predicted - actual) for *_, actual, predicted in rows_of(jobs.departure_forecast(spark, sample_dir))]
-    assert np.mean(errors) <= 0.5 * np.mean([abs(mean - actual) for *_, actual, mean in query(sample_dir, DAILY_FLIGHTS)])
+    errors_of_the_mean = [abs(mean - actual) for *_, actual, mean in query(sample_dir, DAILY_FLIGHTS)]
+    assert np.mean(errors) <= 0.5 * np.mean(errors_of_the_mean)
 
 
 def test_weeks_before_the_history_begins_do_not_count_as_empty(spark, inputs):
@@ -122,7 +123,7 @@ def test_rows_from_the_cutoff_on_change_no_estimate(spark, inputs):
     inputs.add(
         fare_history=[make.fare(row["flight_iata"], row["departure_sched_time"], 1) for row in later_flights],
         weather_history=[
-            {**row, "row_id": row["row_id"] + 10**9, "created_date": at(row["weather_date"].day, "23:59"), "rain_amount": 9.0}
+            row | {"row_id": -row["row_id"], "created_date": at(row["weather_date"].day, "23:59"), "rain_amount": 9.0}
             for row in later_days
         ],
     )
@@ -159,4 +160,5 @@ def test_climates_are_means_of_the_newest_finite_forecasts(spark, data_dir):
 @pytest.mark.parametrize("cities", [["only"], ["same", "alike"]])
 def test_places_that_do_not_differ_share_one_climate(spark, inputs, cities):
     inputs.add(weather_history=[make.forecast(city=city) for city in cities])
-    assert_rows(jobs.climate_clusters(spark, inputs.data_dir).select("city", "cluster_id"), [(city, 0) for city in cities])
+    clusters = jobs.climate_clusters(spark, inputs.data_dir)
+    assert_rows(clusters.select("city", "cluster_id"), [(city, 0) for city in cities])

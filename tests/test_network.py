@@ -85,7 +85,8 @@ def assert_exact_ranks(spark, data_dir):
     for origin, destination, weight in routes:
         flights[codes.index(destination), codes.index(origin)] = weight
     shares = np.where(flights.any(axis=0), flights, 1.0)
-    exact = np.linalg.solve(np.eye(len(codes)) - 0.85 * shares / shares.sum(axis=0), np.full(len(codes), 0.15 / len(codes)))
+    size = len(codes)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * shares / shares.sum(axis=0), np.full(size, 0.15 / size))
 
     found_codes, scores, inbound = zip(*sorted(rows_of(jobs.airport_rank(spark, data_dir))))
     assert list(found_codes) == codes

@@ -37,14 +37,16 @@ def marks(draw):
     def instant():
         return at(14) + timedelta(minutes=30 * draw.randrange(144), microseconds=draw.choice([0, 0, 0, 1, -1]))
 
-    return [(*mark, events) for mark, events in {(draw.choice(KEYS), instant()): draw.randrange(3) for _ in range(400)}.items()]
+    events = {(draw.choice(KEYS), instant()): draw.randrange(3) for _ in range(400)}
+    return [(*mark, count) for mark, count in events.items()]
 
 
 def test_one_row_per_key_never_mixes_rows(spark):
-    rows = spark.createDataFrame([(None, None, "x"), (None, 1, None), (None, 2, "z")], "key string, rank int, value string")
+    versions = [(None, None, "x"), (None, 1, None), (None, 2, "z")]
+    rows = spark.createDataFrame(versions, "key string, rank int, value string")
     assert_rows(first_per_key(rows, ["key"], ["rank"]), [(None, None, "x")])
     assert_rows(first_per_key(rows, ["key"], nulls_last("rank")), [(None, 1, None)])
-    assert_rows(latest_per_key(rows, ["key"], ["rank"], rows_seen=F.count("*")), [(None, 2, "z", 3)])
+    assert_rows(latest_per_key(rows, ["key"], ["rank"]), [(None, 2, "z")])
 
 
 def test_null_keys_match_stored_keys_but_no_lookup(spark):
@@ -75,7 +77,8 @@ def test_asof_join(spark, draw):
         return (max(known), versions[key, max(known)]) if known else (None, None)
 
     rows = spark.createDataFrame(asked, "key string, time int")
-    table = spark.createDataFrame([(*key, value) for key, value in versions.items()], "key string, since int, value int")
+    flat_versions = [(*key, value) for key, value in versions.items()]
+    table = spark.createDataFrame(flat_versions, "key string, since int, value int")
     assert_rows(asof_join(rows, table, ["key"], "time", "since"), [(*row, *in_force(*row)) for row in asked])
 
 
@@ -147,5 +150,5 @@ def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark
         nearest = sorted((km(site, there), other) for other, there in points.items() if other != code)[:3]
         expected += [(code, rank, other, far) for rank, (far, other) in enumerate(nearest, 1) if far <= 300]
 
-    rows = spark.createDataFrame([(code, *site) for code, site in points.items()], "code string, lat double, lon double")
+    rows = spark.createDataFrame([(code, *site) for code, site in points.items()], ["code", "lat", "lon"])
     assert_rows(nearest_neighbours(rows, "code", 3, 300.0), expected)

@@ -49,9 +49,13 @@ def test_suggestions_among_many_near_ties(spark, inputs):
 
 
 def test_stored_rows_are_checked_against_their_tables(spark, inputs):
-    inputs.add(
-        weather_history=[make.forecast(country="JPN"), make.forecast(country="JPN", condition="x" * 33), make.forecast()],
+    inputs.add(weather_history=[make.forecast()]).add(
+        weather_history=[make.forecast(country="JPN"), make.forecast(country="JPN", condition="x" * 33)],
         locations=[make.location(lat=None)],
     )
-    expected = [("weather_history", "long_country", 2), ("weather_history", "long_weather_condition", 1), ("locations", "no_lat", 1)]
+    expected = [
+        ("weather_history", "long_country", 2),
+        ("weather_history", "long_weather_condition", 1),
+        ("locations", "no_lat", 1),
+    ]
     assert_rows(jobs.check_constraints(spark, inputs.data_dir).where("violations > 0"), expected)

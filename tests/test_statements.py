@@ -1,4 +1,6 @@
-"""Every job that SQL can state returns what DuckDB computes from that statement."""
+"""Every job that SQL can state returns what DuckDB computes from that statement, and every job takes empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,21 +9,35 @@ from farewind.statements import statement_files
 from tests.support import assert_matches_statement, plan_of
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
+OTHER_JOBS = [name for name in JOBS if name not in (*STATED_JOBS, "fetch_feed_responses", "land_csv_files")]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The comparisons of all selected tests, run several at a time because jobs on small input mostly wait."""
+
+    def compare(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_statement(result, name, data_dir)
+        return result
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_statement(result, name, data_dir)
-    plan = plan_of(result)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_statement_without_pairing_all_rows_or_calling_python(comparisons, name, tables):
+    plan = plan_of(comparisons[name, tables].result())
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in ("fetch_feed_responses", "land_csv_files")])
+@pytest.mark.parametrize("name", OTHER_JOBS)
 def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED_JOBS:
-        assert_matches_statement(result, name, empty_dir)
-    else:
-        expected_rows = {"fewest_legs": 1, "cheapest_routes": 1, "check_constraints": 25}
-        assert result.count() == expected_rows.get(name, 0)
+    expected_rows = {"fewest_legs": 1, "cheapest_routes": 1, "check_constraints": 25}
+    assert JOBS[name](spark, empty_dir).count() == expected_rows.get(name, 0)

@@ -105,7 +105,8 @@ def test_a_standing_stream_picks_up_files_until_it_is_stopped(spark, inputs):
         for responses in (1, 2):
             inputs.add(offer_responses=[make.offers([])])
             deadline = time.monotonic() + 120
-            while Warehouse(spark, *inputs.dirs).table(boards.FEED_HEALTH).read().where(f"responses = {responses}").isEmpty():
+            warehouse = Warehouse(spark, *inputs.dirs)
+            while warehouse.table(boards.FEED_HEALTH).read().where(f"responses = {responses}").isEmpty():
                 assert time.monotonic() < deadline
                 time.sleep(0.2)
     finally:
