@@ -24,6 +24,7 @@ _OPTION_FORMS = {
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},

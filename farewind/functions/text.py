@@ -1,6 +1,7 @@
 """Words and spellings."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ def plain_form(name: Column) -> Column:
     """A name in lower case with only its letters and digits, so that accents, spaces and punctuation drop out."""
 
     # Spark has no Unicode normalization. A nested function ships by value, so executors need not have this package.
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.astype("string").str.normalize("NFD")
+    @F.arrow_udf("string")
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFD")
 
     return F.regexp_replace(F.lower(decompose(name)), r"[^\p{L}\p{Nd}]", "")

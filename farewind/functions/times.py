@@ -62,6 +62,6 @@ def epoch_micros(timestamp: Column) -> Column:
     return ((timestamp - timestamp_literal(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
-def hour_number(timestamp: Column) -> Column:
-    """Whole hours from 1970 to a zone-less timestamp, on its own clock."""
-    return F.unix_date(F.to_date(timestamp)).cast("bigint") * 24 + F.hour(timestamp)
+def epoch_seconds(timestamp: Column) -> Column:
+    """Whole seconds from 1970 to a zone-less timestamp, on its own clock."""
+    return (timestamp - timestamp_literal(EPOCH)).cast("bigint")

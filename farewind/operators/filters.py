@@ -16,9 +16,15 @@ def filter_service_days(rows: DataFrame, name: str | None, days: Collection[date
         return rows
     if not days:
         return rows.limit(0)
-    kind = rows.schema[name].dataType
-    start, end = F.lit(min(days)).cast(kind), F.date_add(F.lit(max(days)), 1).cast(kind)
-    return rows.where((F.col(name) >= start) & (F.col(name) < end) & F.col(name).cast("date").isin(sorted(days)))
+    column, kind = F.col(name), rows.schema[name].dataType
+    listed = sorted(day.isoformat() for day in days)
+    start, end = F.lit(listed[0]).cast(kind), F.date_add(F.lit(listed[-1]), 1).cast(kind)
+    return rows.where((column >= start) & (column < end) & column.cast("date").isin(listed))
+
+
+def days_of(rows: DataFrame, name: str) -> set[date]:
+    """The days that the date or timestamp column ``name`` falls on; the calendar bounds their number."""
+    return set(rows.agg(F.collect_set(F.to_date(name))).first()[0])
 
 
 def max_date(rows: DataFrame, name: str) -> Column:

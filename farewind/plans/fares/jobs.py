@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from farewind.execution import materialize
+from farewind.operators.filters import days_of
 from farewind.plans.fares import matching, prices
 from farewind.plans.lookups import ROUTE
 from farewind.schemas import CITY_CODES, FARES, FLIGHTS, OFFER_RESPONSES, RATE_VERSIONS
 from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
-from farewind.warehouse import read_tables
+from farewind.warehouse import Warehouse, read_tables
 
 
 def cabin_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -43,8 +44,9 @@ def fares_in_local_currency(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 def fare_drift(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how far the stored first-seen fares have drifted from the newest landed offers."""
-    responses, fares = read_tables(spark, data_dir, warehouse_dir, OFFER_RESPONSES, FARES)
-    return matching.fare_drift(sound_offers(flatten_offers(decode_offers(responses))), fares)
+    read = Warehouse(spark, data_dir, warehouse_dir).read
+    newest = materialize(matching.newest_offers(sound_offers(flatten_offers(decode_offers(read(OFFER_RESPONSES))))))
+    return matching.fare_drift(newest, read(FARES, days_of(newest, FARES.day_from)))
 
 
 def carrier_fare_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -14,10 +14,15 @@ from farewind.plans.lookups import carrier, delete_incomplete, departure_date, o
 from farewind.schemas import FARES, FLIGHT_KEY, RESPONSE_ORDER
 
 
-def fare_drift(offers: DataFrame, fares: DataFrame) -> DataFrame:
-    """Each stored fare beside the newest sound offer for it; within a response, the offer listed first counts."""
-    quoted = offers.where(F.col("cabin").isNotNull()).select(*FARES.key, "price", *RESPONSE_ORDER, "offer_position")
+def newest_offers(offers: DataFrame) -> DataFrame:
+    """The newest of the sound ``offers`` for each flight and cabin; within a response, the one listed first."""
+    quoted = offers.where(F.col("cabin").isNotNull())
     newest = latest_per_key(quoted, FARES.key, [*RESPONSE_ORDER, -F.col("offer_position")])
+    return newest.select(*FARES.key, "price", "fetched_at")
+
+
+def fare_drift(newest: DataFrame, fares: DataFrame) -> DataFrame:
+    """Each stored fare beside its row of :func:`newest_offers`, and the change between the two."""
     stored = one_fare_per_cabin(fares).withColumnRenamed("price", "stored_price")
     return stored.join(never_broadcast(newest), list(FARES.key)).select(
         *FARES.key,

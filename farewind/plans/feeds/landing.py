@@ -18,6 +18,9 @@ from farewind.sources.offers import SEARCH_TERMS, plan_fare_requests
 from farewind.sources.schedule import RUN_KEY, decode_schedule
 from farewind.warehouse import Warehouse
 
+# A longer run goes on in the next wave, so that a wrong total cannot set off millions of requests.
+_PAGES_PER_WAVE = 1000
+
 
 @dataclass(frozen=True)
 class Poller:
@@ -76,7 +79,8 @@ def next_id(landing: Warehouse, spec: TableSpec, name: str) -> int:
 def next_pages(wave: DataFrame) -> DataFrame:
     """The pages to ask for after the responses ``wave``, for each run whose readable pages in it were all full.
 
-    A run with no readable page in the wave is given up, and the load reports its pages as missing.
+    A run is given up if the wave has no readable page of it or has passed its announced total. The load then reports
+    its further pages as missing.
     """
     page = parse_payload(F.col("body"), "struct<pagination: struct<total: int>, data: array<struct<>>>")
     runs = (
@@ -88,8 +92,10 @@ def next_pages(wave: DataFrame) -> DataFrame:
             (F.max("page_offset") + PAGE_SIZE).alias("next_offset"),
         )
     )
-    offsets = F.sequence("next_offset", F.greatest("next_offset", "total"), F.lit(PAGE_SIZE))
-    return runs.where(F.col("fewest_items") >= PAGE_SIZE).select(*RUN_KEY, F.explode(offsets).alias("page_offset"))
+    first = F.col("next_offset")
+    last = F.least(F.coalesce("total", first), first + (_PAGES_PER_WAVE - 1) * PAGE_SIZE)
+    unfinished = runs.where((F.col("fewest_items") >= PAGE_SIZE) & (first <= last))
+    return unfinished.select(*RUN_KEY, F.explode(F.sequence(first, last, F.lit(PAGE_SIZE))).alias("page_offset"))
 
 
 def _deliver(landing: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:

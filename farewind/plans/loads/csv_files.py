@@ -12,8 +12,8 @@ from farewind.schemas import TableSpec
 from farewind.sources import csv_lines
 from farewind.warehouse import Warehouse
 
-REJECTED_LINES = TableSpec("reports", "rejected_lines", key=("line_id",))
-REFUSED_UPLOADS = TableSpec("reports", "refused_uploads", key=("line_id",))
+REJECTED_LINES = TableSpec("reports", "rejected_lines", key=("line_id",), day_from="load_date")
+REFUSED_UPLOADS = TableSpec("reports", "refused_uploads", key=("line_id",), day_from="load_date")
 
 DAILY_CSV = {
     kind: replace(spec, layer="staging", name=kind, file_format="csv") for kind, spec in csv_lines.STAGED_KINDS.items()

@@ -1,8 +1,11 @@
 """Loads of the four JSON feeds. Each writes its table and its report of refused input side by side."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from farewind.execution import cached, run_together
+from farewind.execution import cached, materialize, run_together
+from farewind.operators.filters import days_of
 from farewind.operators.joins import anti_join_existing
 from farewind.operators.keyed import first_per_key
 from farewind.schemas import (
@@ -23,11 +26,11 @@ from farewind.sources import forecasts, offers, rates, schedule
 from farewind.sources.responses import unreadable_responses
 from farewind.warehouse import Warehouse
 
-UNREADABLE_PAGES = TableSpec("reports", "unreadable_pages", key=("response_id",))
 MISSING_PAGES = TableSpec("reports", "missing_pages")
-REFUSED_OFFERS = TableSpec("reports", "refused_offers", key=("response_id", "offer_position"))
-REFUSED_FORECASTS = TableSpec("reports", "refused_forecasts", key=("response_id", "reason"))
-REFUSED_QUOTES = TableSpec("reports", "refused_quotes", key=("response_id",))
+UNREADABLE_PAGES = TableSpec("reports", "unreadable_pages", key=("response_id",), day_from="fetched_at")
+REFUSED_OFFERS = TableSpec("reports", "refused_offers", key=("response_id", "offer_position"), day_from="fetched_at")
+REFUSED_FORECASTS = TableSpec("reports", "refused_forecasts", key=("response_id", "reason"), day_from="fetched_at")
+REFUSED_QUOTES = TableSpec("reports", "refused_quotes", key=("response_id",), day_from="fetched_at")
 
 
 def landed_schedule(warehouse: Warehouse) -> DataFrame:
@@ -35,9 +38,10 @@ def landed_schedule(warehouse: Warehouse) -> DataFrame:
     return schedule.decode_schedule(warehouse.read(SCHEDULE_PAGES))
 
 
-def requested_offers(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+def requested_offers(warehouse: Warehouse, pages: DataFrame, day: date | None = None) -> DataFrame:
     """The decoded offer responses that answer a request planned from the schedule ``pages``."""
-    return offers.lookup_offers(offers.plan_fare_requests(pages), offers.decode_offers(warehouse.read(OFFER_RESPONSES)))
+    requests = offers.plan_fare_requests(pages, day)
+    return offers.lookup_offers(requests, offers.decode_offers(warehouse.read(OFFER_RESPONSES)))
 
 
 def load_flights(warehouse: Warehouse, pages: DataFrame) -> None:
@@ -51,10 +55,10 @@ def load_flights(warehouse: Warehouse, pages: DataFrame) -> None:
     )
 
 
-def load_fares(warehouse: Warehouse, pages: DataFrame, party_total: bool = False) -> None:
+def load_fares(warehouse: Warehouse, pages: DataFrame, day: date | None = None, party_total: bool = False) -> None:
     """Append the first offer for every fare that is not stored, among the answers to the schedule's requests."""
     table = warehouse.ensure_table(FARES)
-    with cached(requested_offers(warehouse, pages)) as answers:
+    with cached(requested_offers(warehouse, pages, day)) as answers:
         flattened = offers.flatten_offers(answers, party_total)
         run_together(
             warehouse.spark,
@@ -65,8 +69,8 @@ def load_fares(warehouse: Warehouse, pages: DataFrame, party_total: bool = False
 
 def pending_rows(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
     """The rows that loading ``batch`` would add to the flight or fare table."""
-    firsts = first_per_key(batch, spec.key, ["provenance"])
-    return anti_join_existing(firsts, warehouse.read(spec), spec.key, spec.required).drop("provenance")
+    firsts = materialize(first_per_key(batch, spec.key, ["provenance"]).drop("provenance"))
+    return anti_join_existing(firsts, warehouse.read(spec, days_of(firsts, spec.day_from)), spec.key, spec.required)
 
 
 def load_weather(warehouse: Warehouse, responses: DataFrame, refuse_by: str = "batch_id", zone: str = "UTC") -> None:

@@ -1,6 +1,6 @@
 """Jobs that write the raw tables. A load returns its table as stored afterwards."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,30 +49,36 @@ def ingest_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def ingest_fares(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, party_total: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    day: date | None = None,
+    party_total: bool = False,
 ) -> DataFrame:
     """Add first-seen fares for each schedule run's destinations; a stored price never changes.
 
-    The price is the first traveler's, or with ``party_total`` that of all travelers in the offer.
+    Offers are taken for departures on ``day``, or else on the day of each run's first flight. The price is the first
+    traveler's, or with ``party_total`` that of all travelers in the offer.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     with cached(feeds.landed_schedule(warehouse)) as pages:
-        feeds.load_fares(warehouse, pages, party_total)
+        feeds.load_fares(warehouse, pages, day, party_total)
     return warehouse.read(FARES)
 
 
 def pending_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show the flights that ``ingest_flights`` would add, and write nothing."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    batch = schedule.flight_rows(schedule.scan_flight_pages(feeds.landed_schedule(warehouse)))
-    return feeds.pending_rows(warehouse, FLIGHTS, batch)
+    with cached(feeds.landed_schedule(warehouse)) as pages:
+        return feeds.pending_rows(warehouse, FLIGHTS, schedule.flight_rows(schedule.scan_flight_pages(pages)))
 
 
 def pending_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show the fares that ``ingest_fares`` would add, and write nothing."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    answers = feeds.requested_offers(warehouse, feeds.landed_schedule(warehouse))
-    return feeds.pending_rows(warehouse, FARES, offers.fare_rows(offers.flatten_offers(answers)))
+    with cached(feeds.landed_schedule(warehouse)) as pages:
+        answers = feeds.requested_offers(warehouse, pages)
+        return feeds.pending_rows(warehouse, FARES, offers.fare_rows(offers.flatten_offers(answers)))
 
 
 def ingest_weather(

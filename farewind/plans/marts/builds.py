@@ -39,7 +39,7 @@ CITY_WEATHER = TableSpec(
 CITY_WEATHER_BY_DAY = replace(CITY_WEATHER, name="city_weather_by_day", day_from="date")
 
 AMBIGUOUS_ORIGINS = TableSpec("reports", "ambiguous_origins")
-CITY_WEATHER_VIOLATIONS = TableSpec("reports", "city_weather_violations", key=(*_WEATHER_COLUMNS, "reason"))
+CITY_WEATHER_VIOLATIONS = TableSpec("reports", "city_weather_violations", key=tuple(_WEATHER_COLUMNS), day_from="date")
 
 
 def build_city_coordinates(warehouse: Warehouse, rebuild: bool = False) -> DataFrame:

@@ -96,12 +96,12 @@ def bridge_changes(old: DataFrame, new: DataFrame, flights: DataFrame) -> DataFr
         F.count_if("in_new").alias("new_rows"),
         F.bool_or(F.col("in_old") != F.col("in_new")).alias("differs"),
     )
-    distinct_flights = routed_flights(flights).select("city_code", *FLIGHT_KEY).distinct()
-    traffic = distinct_flights.groupBy("city_code").agg(F.count("*").alias("flights"))
+    changed = materialize(codes.where("differs"))
+    affected = routed_flights(flights).join(changed, "city_code", "left_semi").select("city_code", *FLIGHT_KEY)
+    traffic = affected.distinct().groupBy("city_code").agg(F.count("*").alias("flights"))
     change_type = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
     return (
-        codes.where("differs")
-        .join(traffic, "city_code", "left")
+        changed.join(traffic, "city_code", "left")
         .select("city_code", change_type.alias("change_type"), "old_rows", "new_rows", "flights")
         .fillna({"flights": 0})
     )

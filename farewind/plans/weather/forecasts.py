@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewind.functions.numbers import all_finite
-from farewind.functions.times import hour_number
+from farewind.functions.times import epoch_seconds
 from farewind.operators.joins import asof_join, lookup_join
 from farewind.operators.keyed import latest_per_key
 from farewind.operators.runs import value_runs
@@ -43,7 +43,7 @@ def forecast_revisions(weather: DataFrame) -> DataFrame:
     """The periods during which the expected condition for a date and place stayed the same; the last one is open."""
     versions = fetched_versions(weather.select(*WEATHER.key, "weather_condition", *VERSION_ORDER))
     fetched = F.col("created_date")
-    return value_runs(versions, WEATHER.key, fetched, F.col("weather_condition"), hour_number(fetched)).select(
+    return value_runs(versions, WEATHER.key, fetched, F.col("weather_condition"), epoch_seconds(fetched)).select(
         *WEATHER.key,
         F.col("start").alias("valid_from"),
         F.col("end").alias("valid_to"),

@@ -12,19 +12,15 @@ from pyspark.sql import functions as F
 
 from farewind.execution import cached
 from farewind.operators.constraints import broken_rules, check_constraints, first_broken
+from farewind.operators.filters import days_of
 from farewind.operators.joins import anti_join_existing
 from farewind.operators.keyed import Ordering, first_per_key, latest_per_key
 from farewind.schemas import TableSpec
 from farewind.sinks.table import Table
 
 
-def touched_days(rows: DataFrame, spec: TableSpec) -> set[date]:
-    """The days of the table that ``rows`` fall on; the calendar bounds their number."""
-    return set(rows.agg(F.collect_set(F.to_date(spec.day_from))).first()[0])
-
-
 def checked_days(rows: DataFrame, spec: TableSpec) -> set[date]:
-    """Like :func:`touched_days`, but the same pass also makes sure that ``rows`` meet the table's constraints."""
+    """The days of the table that ``rows`` fall on. The same pass makes sure that they meet its constraints."""
     broken = first_broken(broken_rules(spec))
     days, violations = rows.agg(F.collect_set(F.to_date(spec.day_from)), F.count(broken)).first()
     if violations:
@@ -40,7 +36,7 @@ def union_history_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_days(table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[date]:
     """Replace each day that ``batch`` touches by ``reduce`` of its stored and incoming rows, and return those days."""
     with cached(batch, eager=False):
-        days = touched_days(batch, table.spec)
+        days = days_of(batch, table.spec.day_from)
         table.replace(reduce(union_history_batch(table.read(days), batch)), days)
     return days
 
@@ -71,7 +67,7 @@ def insert_earliest(table: Table, batch: DataFrame) -> None:
         is_new = F.col("held_key").isNull()
         with cached(contests.where(is_new | (F.col("provenance") < F.col("held_since"))), eager=False) as winners:
             displacing = winners.where(~is_new)
-            days = touched_days(displacing, spec)
+            days = days_of(displacing, spec.day_from)
             survivors = anti_join_existing(table.read_written(days), displacing, spec.key, spec.required)
             table.replace(union_history_batch(survivors, winners), days)
 

@@ -123,10 +123,10 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{self._version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing sizes the files: a quiet day gets one, and a busy day is split over as many tasks as it needs.
         if self.spec.day_from is None:
-            writer = rows.write
+            writer = rows.hint("rebalance").write
         else:
-            # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as its size calls for.
             by_day = rows.withColumn("day", F.to_date(self.spec.day_from)).hint("rebalance", "day")
             writer = by_day.write.partitionBy("day")
         writer.format(self.spec.file_format).options(**_WRITE_OPTIONS[self.spec.file_format])

@@ -1,5 +1,8 @@
 """The fare feed: offers for one route and date per response, requested for the destinations in the schedule."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from farewind.functions.numbers import plain_decimal
 from farewind.functions.payloads import nested_first
 from farewind.functions.times import iso_prefix
 from farewind.operators.constraints import first_broken
+from farewind.operators.filters import filter_service_days
 from farewind.operators.joins import lookup_join
 from farewind.schemas import FARES, MONEY
 from farewind.sources.responses import decode, explode_items, provenance, unreadable_responses
@@ -14,7 +18,7 @@ from farewind.sources.schedule import RUN_KEY, identified_flights, scan_flight_p
 
 REQUEST_KEY = (*RUN_KEY, "destination", "departure_date")
 
-# What every fare request asks for: prices in won, for one adult, on non-stop flights.
+# What a fare request asks for by default: prices in won, for one adult, on non-stop flights.
 SEARCH_TERMS = {"currency_code": "KRW", "adults": 1, "non_stop": True}
 
 _OFFER = """struct<
@@ -43,11 +47,17 @@ def filter_first_row_day(destinations: DataFrame) -> DataFrame:
     return destinations.withColumn("first_day", first_day).where("departure_date = first_day").drop("first_day")
 
 
-def plan_fare_requests(pages: DataFrame) -> DataFrame:
-    """From decoded schedule pages, one request per run and destination served on the day of the run's first flight."""
-    destinations = distinct_destinations(identified_flights(scan_flight_pages(pages)))
+def plan_fare_requests(
+    pages: DataFrame, day: date | None = None, terms: Mapping[str, object] = SEARCH_TERMS
+) -> DataFrame:
+    """From decoded schedule pages, one request with ``terms`` per run and destination that is served on ``day``.
+
+    Without a ``day``, each run takes that of its first flight.
+    """
+    flights = identified_flights(scan_flight_pages(pages))
+    destinations = distinct_destinations(filter_service_days(flights, "departure_sched_time", [day] if day else None))
     served = filter_first_row_day(destinations).where(F.col("destination").isNotNull())
-    return served.select(*REQUEST_KEY, *(F.lit(value).alias(name) for name, value in SEARCH_TERMS.items()))
+    return served.select(*REQUEST_KEY, *(F.lit(value).alias(name) for name, value in terms.items()))
 
 
 def lookup_offers(requests: DataFrame, responses: DataFrame) -> DataFrame:

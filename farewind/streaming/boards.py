@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from farewind.execution import cached
 from farewind.functions.payloads import payload_length
+from farewind.operators.filters import days_of
 from farewind.operators.joins import lookup_join
 from farewind.operators.keyed import latest_per_key
 from farewind.plans.lookups import cheapest_fares, departure_date
 from farewind.schemas import FARES, FLIGHT_KEY, MONEY, RESPONSE_ORDER, TIMESTAMP, TableSpec
-from farewind.sinks.merges import append_missing, merge_days, touched_days, union_history_batch
+from farewind.sinks.merges import append_missing, merge_days, union_history_batch
 from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
 from farewind.warehouse import Warehouse
 
@@ -93,7 +94,7 @@ def board_events(flights: DataFrame, fares: DataFrame) -> DataFrame:
 def fold_board(warehouse: Warehouse, events: DataFrame, city_codes: DataFrame) -> None:
     """Match new :func:`board_events` with the board and with those still waiting for their other half."""
     board, waiting = warehouse.table(PRICED_BOARD), warehouse.table(BOARD_WAITING)
-    days = touched_days(events, PRICED_BOARD)
+    days = days_of(events, "departure_sched_time")
     stored = board.read(days).unionByName(waiting.read(days))
     rows = union_history_batch(stored, _with_country(events, city_codes))
     routes = rows.where("country_code IS NOT NULL").drop("price", "cabin").distinct()
@@ -122,7 +123,7 @@ def fold_departure_counts(warehouse: Warehouse, flights: DataFrame, city_codes:
     """Note the flights not seen before for their destination country, and count the days concerned afresh."""
     seen, counts = warehouse.table(COUNTED_FLIGHTS), warehouse.table(DEPARTURE_COUNTS)
     arrivals = _with_country(flights.withColumnRenamed("arrival_city", "city_code"), city_codes)
-    days = touched_days(flights, COUNTED_FLIGHTS)
+    days = days_of(flights, "departure_sched_time")
     append_missing(seen, arrivals.select(*COUNTED_FLIGHTS.columns).distinct(), days)
 
     recounted = (

@@ -68,6 +68,7 @@ def stream_weather(
 
     stream.follow(FORECAST_RESPONSES, fold)
     if not warehouse.table(WEATHER).exists():
+        # No file has landed yet, so an empty increment takes over the delivered history.
         fold(warehouse.table(FORECAST_RESPONSES).read(), 0)
     return warehouse.read(WEATHER)
 

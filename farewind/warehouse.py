@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewind.execution import shared_dir, spread
+from farewind.execution import cached, shared_dir, spread
 from farewind.operators.constraints import check_constraints
-from farewind.operators.filters import filter_service_days
-from farewind.operators.joins import anti_join_existing
+from farewind.operators.filters import days_of, filter_service_days
 from farewind.schemas import LANDING, TableSpec, ddl
 from farewind.sinks import files
+from farewind.sinks.merges import append_missing
 from farewind.sinks.table import Table
 
 
@@ -86,9 +86,13 @@ class Warehouse:
         return table.read()
 
     def quarantine(self, spec: TableSpec, refused: DataFrame) -> None:
-        """Add refused input to a report. Earlier entries stay, and a replay does not repeat them."""
+        """Add refused input to a report that is stored by day. Earlier entries stay, and a replay repeats none."""
         report = self.table(spec)
-        report.append(anti_join_existing(refused, report.read(), spec.key) if report.exists() else refused)
+        if report.exists():
+            with cached(refused, eager=False):
+                append_missing(report, refused, days_of(refused, spec.day_from))
+        else:
+            report.append(refused)
 
 
 def read_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *specs: TableSpec) -> list[DataFrame]:

@@ -48,6 +48,12 @@ def test_each_request_is_sent_once_and_paging_ends_on_a_short_page(spark, inputs
     assert len((tmp_path / "calls").read_text().split()) == len(expected)
 
 
+def test_paging_stops_at_the_announced_total_even_if_pages_stay_full(spark, inputs):
+    full_page = json.dumps({"pagination": {"total": 150}, "data": [{}] * 100})
+    landed = jobs.fetch_feed_responses(spark, inputs.data_dir, fetcher=Fetcher(lambda *_: full_page, connections=1))
+    assert_rows(landed.where("feed = 'schedule_pages'").select("page_offset"), [(0,), (100,)])
+
+
 def test_two_polls_land_beside_each_other_and_feed_the_daily_run(spark, inputs, tmp_path):
     inputs.add(locations=[make.location()], city_codes=[make.bridge()])
     fetcher = Fetcher(canned_fetch(tmp_path / "calls", 3), connections=2)

@@ -3,6 +3,7 @@
 The damaged bodies and lines are made up for the tests.
 """
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,23 @@ def test_new_flights_are_appended_without_copying_the_history(spark, inputs):
     assert Warehouse(spark, *inputs.dirs).table(FLIGHTS).read_written().count() == 1
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_load_once(spark, inputs):
+    times = ["0001-01-01T00:00:00", "1582-10-10T00:00:00", "9999-12-31T23:59:59"]
+    inputs.add(schedule_pages=[make.page([make.listing(departs=time) for time in times])])
+    inputs.add(flight_history=[make.flight(departs=datetime(1582, 10, 10))])
+    for _ in range(2):
+        assert_rows(jobs.ingest_flights(spark, *inputs.dirs).select("created_date"), [(time[:10],) for time in times])
+
+
+def test_fares_can_be_taken_for_a_given_day(spark, inputs):
+    tomorrow = "2024-01-16T09:00:00"
+    inputs.add(
+        schedule_pages=[make.page([make.listing(), make.listing("ZZ2", tomorrow)])],
+        offer_responses=[make.offers([make.offer()]), make.offers([make.offer("2", departs=tomorrow)], day=jan(16))],
+    )
+    assert_rows(jobs.ingest_fares(spark, *inputs.dirs, day=jan(16)).select("flight_iata"), [("ZZ2",)])
+
+
 def test_a_stored_price_never_changes_and_malformed_offers_are_quarantined(spark, inputs):
     offered = [
         make.offer(price="250"),
