@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from farewind import files
+
 _CHOOSING_SHARED_DIR = threading.Lock()
 
 
@@ -45,21 +47,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint this tells the planner the true size of the rows, and lets later steps read single columns.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block.
+
+    This suits rows that come out of a shuffle, where a cache would keep every shuffle partition however empty.
+    """
+    with files.temporary_folder(rows.sparkSession, shared_dir(rows.sparkSession)) as path:
+        yield _through_parquet(rows, path)
 
 
 @contextmanager
-def cached(rows: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost partitions are recomputed from lineage.
 
-    Steps that run side by side would race to fill the cache, so it is filled up front unless ``eager`` is off.
+    The cache is filled up front, because steps that run side by side would otherwise race to fill it.
     """
-    rows.persist()
     try:
-        if eager:
-            rows.count()
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
@@ -79,3 +87,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

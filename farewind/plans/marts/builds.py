@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from farewind.execution import cached, run_together
+from farewind.execution import materialized, run_together
 from farewind.operators.constraints import broken_rules, first_broken
 from farewind.plans.lookups import join_location_city
 from farewind.plans.marts import destinations, flights
@@ -62,7 +62,7 @@ def build_city_weather(warehouse: Warehouse, mart: TableSpec, days: Collection[d
     """
     table = warehouse.ensure_table(mart)
     rows = destinations.city_weather(warehouse.read(WEATHER_VERSIONS, days), warehouse.read(CITY_CODES))
-    with cached(rows.withColumn("reason", first_broken(broken_rules(mart)))) as checked:
+    with materialized(rows.withColumn("reason", first_broken(broken_rules(mart)))) as checked:
         run_together(
             warehouse.spark,
             lambda: table.replace(checked.where("reason IS NULL"), days if mart.day_from else None),

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewind.execution import cached
+from farewind.execution import materialized
 from farewind.operators.constraints import broken_rules, check_constraints, first_broken
 from farewind.operators.filters import days_of
 from farewind.operators.joins import anti_join_existing
@@ -35,9 +35,9 @@ def union_history_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_days(table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[date]:
     """Replace each day that ``batch`` touches by ``reduce`` of its stored and incoming rows, and return those days."""
-    with cached(batch, eager=False):
-        days = days_of(batch, table.spec.day_from)
-        table.replace(reduce(union_history_batch(table.read(days), batch)), days)
+    with materialized(batch) as incoming:
+        days = days_of(incoming, table.spec.day_from)
+        table.replace(reduce(union_history_batch(table.read(days), incoming)), days)
     return days
 
 
@@ -48,7 +48,7 @@ def append_missing(table: Table, rows: DataFrame, days: set[date]) -> None:
 
 def insert_new_keys(table: Table, batch: DataFrame, order: Ordering) -> None:
     """Append the first row by ``order`` of each key that the table lacks. Stored rows never change."""
-    with cached(first_per_key(batch, table.spec.key, order), eager=False) as firsts:
+    with materialized(first_per_key(batch, table.spec.key, order)) as firsts:
         append_missing(table, firsts, checked_days(firsts, table.spec))
 
 
@@ -59,13 +59,13 @@ def insert_earliest(table: Table, batch: DataFrame) -> None:
     """
     spec = table.spec
     key = F.struct(*spec.key)
-    with cached(first_per_key(batch, spec.key, ["provenance"]), eager=False) as firsts:
+    with materialized(first_per_key(batch, spec.key, ["provenance"])) as firsts:
         stored = table.read(checked_days(firsts, spec))
         held_since = F.when(F.every(F.col("provenance").isNotNull()), F.min("provenance"))
         holders = stored.groupBy(*spec.key).agg(held_since.alias("held_since"))
         contests = firsts.join(holders.select(key.alias("held_key"), "held_since"), key == F.col("held_key"), "left")
         is_new = F.col("held_key").isNull()
-        with cached(contests.where(is_new | (F.col("provenance") < F.col("held_since"))), eager=False) as winners:
+        with materialized(contests.where(is_new | (F.col("provenance") < F.col("held_since")))) as winners:
             displacing = winners.where(~is_new)
             days = days_of(displacing, spec.day_from)
             survivors = anti_join_existing(table.read_written(days), displacing, spec.key, spec.required)
@@ -79,7 +79,7 @@ def upsert_latest(table: Table, batch: DataFrame, history: DataFrame) -> None:
     """
     spec = table.spec
     order = ["created_date", "provenance"]
-    with cached(latest_per_key(batch, spec.key, order), eager=False) as newest:
+    with materialized(latest_per_key(batch, spec.key, order)) as newest:
         days = checked_days(newest, spec)
         if table.exists():
             table.replace(latest_per_key(union_history_batch(table.read(days), newest), spec.key, order), days)

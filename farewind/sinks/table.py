@@ -15,10 +15,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewind import files
 from farewind.operators.columns import add_columns, project_columns
 from farewind.operators.filters import filter_service_days
 from farewind.schemas import TableSpec, ddl
-from farewind.sinks import files
 
 log = logging.getLogger(__name__)
 

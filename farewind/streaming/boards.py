@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewind.execution import cached
+from farewind.execution import materialized
 from farewind.functions.payloads import payload_length
 from farewind.operators.filters import days_of
 from farewind.operators.joins import lookup_join
@@ -99,7 +99,7 @@ def fold_board(warehouse: Warehouse, events: DataFrame, city_codes: DataFrame) -
     rows = union_history_batch(stored, _with_country(events, city_codes))
     routes = rows.where("country_code IS NOT NULL").drop("price", "cabin").distinct()
     is_complete = F.col("country_code").isNotNull() & F.col("price").isNotNull()
-    with cached(routes.join(cheapest_fares(rows), list(FLIGHT_KEY), "full"), eager=False) as matched:
+    with materialized(routes.join(cheapest_fares(rows), list(FLIGHT_KEY), "full")) as matched:
         # A half leaves the waiting table only once it is safely on the board.
         board.replace(matched.where(is_complete), days)
         waiting.replace(matched.where(~is_complete), days)

@@ -8,9 +8,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from farewind import files
 from farewind.execution import spread
 from farewind.schemas import TableSpec, ddl
-from farewind.sinks import files
 from farewind.warehouse import Warehouse
 
 

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewind.execution import cached, shared_dir, spread
+from farewind import files
+from farewind.execution import materialized, shared_dir, spread
 from farewind.operators.constraints import check_constraints
 from farewind.operators.filters import days_of, filter_service_days
 from farewind.schemas import LANDING, TableSpec, ddl
-from farewind.sinks import files
 from farewind.sinks.merges import append_missing
 from farewind.sinks.table import Table
 
@@ -89,8 +89,8 @@ class Warehouse:
         """Add refused input to a report that is stored by day. Earlier entries stay, and a replay repeats none."""
         report = self.table(spec)
         if report.exists():
-            with cached(refused, eager=False):
-                append_missing(report, refused, days_of(refused, spec.day_from))
+            with materialized(refused) as entries:
+                append_missing(report, entries, days_of(entries, spec.day_from))
         else:
             report.append(refused)
 

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from farewind.sinks import files
+from farewind import files
 from farewind.statements import statement
 
 _SPARK_TYPES = {
