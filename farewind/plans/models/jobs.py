@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewind.execution import materialize
 from farewind.plans.lookups import code_points
-from farewind.plans.models import flights, weather
+from farewind.plans.models import departures, fares, weather
 from farewind.schemas import CITY_CODES, FARES, FLIGHTS, LOCATIONS, WEATHER_VERSIONS
 from farewind.settings import DEFAULT_FLIGHT_CUTOFF, DEFAULT_WEATHER_CUTOFF
 from farewind.warehouse import Warehouse, read_tables
@@ -17,19 +17,15 @@ def fare_model(
 ) -> DataFrame:
     """Estimate an economy fare for every flight from ``cutoff`` on, including those that have no fare."""
     read = Warehouse(spark, data_dir, warehouse_dir).read
-    examples = materialize(flights.economy_flights(read(FLIGHTS), read(FARES)))
-    return flights.fare_model(examples, code_points(read(CITY_CODES), read(LOCATIONS)), cutoff)
+    examples = materialize(fares.economy_flights(read(FLIGHTS), read(FARES)))
+    return fares.fare_model(examples, code_points(read(CITY_CODES), read(LOCATIONS)), cutoff)
 
 
 def departure_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    cutoff: date = DEFAULT_FLIGHT_CUTOFF,
-    weeks: int = 3,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = DEFAULT_FLIGHT_CUTOFF
 ) -> DataFrame:
     """Learn how many flights to expect per destination and day, so that a short or swollen load stands out."""
-    return flights.departure_forecast(*read_tables(spark, data_dir, warehouse_dir, FLIGHTS), cutoff, weeks)
+    return departures.departure_forecast(*read_tables(spark, data_dir, warehouse_dir, FLIGHTS), cutoff)
 
 
 def forecast_correction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
