@@ -1,19 +1,33 @@
-"""Strict decoding of JSON response bodies."""
+"""Strict decoding of JSON response bodies.
+
+On its own ``from_json`` stops after the first value and overlooks whatever follows it. A body is therefore parsed as
+the pair ``[body,null]``, and counts only if the parser reached the closing null.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
 def parse_payload(body: Column, kind: str) -> Column:
     """``body`` decoded as SQL type ``kind``, or null unless all of it is one valid JSON value of that shape."""
-    return F.get(_parse_framed(body, kind), 0)
+    framed = F.concat(F.lit('{"pair":['), body, F.lit(",null]}"))
+    parsed = F.from_json(framed, f"pair array<{kind}>, flaw string", _STRICT_JSON)
+
+    # Spark carries on after a bad field. Only then is a second look needed, to tell a wrong type from broken syntax.
+    def is_sound(result: Column) -> Column:
+        return _is_whole(result["pair"]) & (result["flaw"].isNull() | is_json(body))
+
+    return F.get(_keep_if(parsed, is_sound)["pair"], 0)
 
 
 def is_json(body: Column) -> Column:
     """Whether all of ``body`` is one valid JSON value of any shape."""
-    return _parse_framed(body, "string").isNotNull()
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), "array<string>", _STRICT_JSON)
+    return _keep_if(pair, _is_whole).isNotNull()
 
 
 def payload_array(body: Column, field: str | None, item_kind: str) -> Column:
@@ -35,11 +49,10 @@ def nested_first(value: Column, *arrays: str) -> Column:
     return value
 
 
-def _parse_framed(body: Column, kind: str) -> Column:
-    """Parse ``[body,null]`` and keep the pair only if the parser reached the closing null.
+def _is_whole(pair: Column) -> Column:
+    return (F.size(pair) == 2) & F.get(pair, 1).isNull()
+
 
-    On its own ``from_json`` stops after the first value and overlooks whatever follows it. The check sits in a lambda
-    so that the body is parsed once wherever the optimizer moves the expression.
-    """
-    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), f"array<{kind}>", _STRICT_JSON)
-    return F.get(F.filter(F.array(pair), lambda values: (F.size(values) == 2) & F.get(values, 1).isNull()), 0)
+def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """``value`` if it passes ``test``. Unlike ``when``, a lambda computes it once wherever the optimizer moves it."""
+    return F.get(F.filter(F.array(value), test), 0)

@@ -60,7 +60,7 @@ def destination_daily_summary(
     )
     names = ("country_code", "weather_city", "country_kor")
     codes = with_place(first_per_key(city_codes.select("city_code", *names), ["city_code"], nulls_last(*names)))
-    forecasts = newest_forecasts(weather.drop("weather_condition", "min_temp"))
+    forecasts = newest_forecasts(weather)
     with_weather = lookup_join(
         lookup_join(days, codes, ["city_code"]),
         forecasts.withColumnRenamed("weather_date", "departure_date"),

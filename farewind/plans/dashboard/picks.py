@@ -52,7 +52,7 @@ def return_trip_fares(flights: DataFrame, fares: DataFrame, min_nights: int, max
 
 def getaway_frontier(flights: DataFrame, fares: DataFrame, weather: DataFrame, city_codes: DataFrame) -> DataFrame:
     """The dry destinations for which no other is both as cheap and as warm, and better in one of the two."""
-    forecasts = newest_forecasts(weather.drop("weather_condition", "min_temp"))
+    forecasts = newest_forecasts(weather)
     is_dry = (F.col("rain_amount") == 0) & all_finite("max_temp")
     dry = forecasts.where(is_dry).join(code_places(city_codes), list(PLACE))
     dry_days = dry.select("city_code", F.col("weather_date").alias("departure_date"), "max_temp")

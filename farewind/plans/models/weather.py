@@ -12,7 +12,7 @@ from farewind.functions.numbers import all_finite
 from farewind.operators.joins import lookup_join
 from farewind.plans.lookups import PLACE, newest_forecasts
 from farewind.plans.weather.forecasts import forecasts_with_outcomes
-from farewind.schemas import VERSION_ORDER, WEATHER
+from farewind.schemas import WEATHER
 
 # A group's observed share of rain is blended with this many imagined days at the share of the group above it.
 _PRIOR_DAYS = 20
@@ -25,7 +25,7 @@ _ROUNDING_NOISE = 1e-12
 
 def forecast_correction(weather: DataFrame) -> DataFrame:
     """Per lead time, the least-squares line from the forecast high to the same-day high, and the error it saves."""
-    paired = forecasts_with_outcomes(weather.select(*WEATHER.key, "max_temp", *VERSION_ORDER), "max_temp")
+    paired = forecasts_with_outcomes(weather, "max_temp")
     forecast = F.col("max_temp")
     # Fitting the small miss rather than the outcome gives the same line without subtracting nearly equal variances.
     miss = F.col("outcome.max_temp") - forecast
@@ -51,7 +51,7 @@ def rain_probability(weather: DataFrame, cutoff: date) -> DataFrame:
     Similarity is narrowed step by step, by the amount of rain forecast, the condition and the lead time. Each step is
     pulled towards the one before, so that a rare combination falls back on a broader one.
     """
-    examples = forecasts_with_outcomes(weather.drop("max_temp", "min_temp"), "rain_amount").withColumns(
+    examples = forecasts_with_outcomes(weather, "rain_amount").withColumns(
         {
             "rained": F.col("outcome.rain_amount") > 0,
             "rain_band": F.ceil(F.log2(1 + F.greatest("rain_amount", F.lit(0.0)))),
@@ -76,7 +76,7 @@ def rain_probability(weather: DataFrame, cutoff: date) -> DataFrame:
 
 def climate_clusters(weather: DataFrame, kinds: int, seed: int) -> DataFrame:
     """Each place's mean temperatures and rain, and its ``cluster_id`` from k-means over those three, standardised."""
-    days = newest_forecasts(weather.drop("weather_condition").where(all_finite(*_CLIMATE_MEASURES.values())))
+    days = newest_forecasts(weather.where(all_finite(*_CLIMATE_MEASURES.values())))
     places = materialize(days.groupBy(*PLACE).agg(*(F.avg(of).alias(name) for name, of in _CLIMATE_MEASURES.items())))
     spreads = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _CLIMATE_MEASURES)
     overall = places.agg(F.count("*").alias("places"), *spreads).first()

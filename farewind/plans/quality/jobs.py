@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewind.operators.columns import stack
 from farewind.operators.constraints import count_violations
-from farewind.plans.quality import bridge, feeds, tables
+from farewind.plans.quality import bridge, feeds, spellings, tables
 from farewind.schemas import (
     CATALOG_PAGES,
     CITY_CODES,
@@ -94,7 +94,7 @@ def dashboard_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def weather_city_suggestions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Suggest the closest known location name for each bridge spelling that matches no location."""
-    return bridge.weather_city_suggestions(*read_tables(spark, data_dir, warehouse_dir, CITY_CODES, LOCATIONS))
+    return spellings.weather_city_suggestions(*read_tables(spark, data_dir, warehouse_dir, CITY_CODES, LOCATIONS))
 
 
 def bridge_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewind.functions.times import MICROSECOND, epoch_seconds
-from farewind.operators.joins import lookup_join
+from farewind.operators.joins import lookup_join, never_broadcast
 from farewind.operators.runs import value_runs
 from farewind.operators.timelines import look_ahead
 from farewind.plans.lookups import ROUTE, departure_date, lowest_prices, route_days, routed_flights
@@ -47,15 +47,15 @@ def codeshare_groups(flights: DataFrame, fares: DataFrame) -> DataFrame:
     return groups.where(F.size("flight_numbers") > 1)
 
 
-def departures_per_instant(flights: DataFrame) -> DataFrame:
-    """The number of distinct flight numbers that leave each origin at each time, as ``departures``."""
-    distinct = flights.select("origin", *FLIGHT_KEY).distinct()
-    return distinct.groupBy("origin", "departure_sched_time").agg(F.count("*").alias("departures"))
+def distinct_departures(flights: DataFrame) -> DataFrame:
+    """Each flight once per origin that it is stored with; codeshares count separately."""
+    return flights.select("origin", *FLIGHT_KEY).distinct()
 
 
 def peak_departure_windows(flights: DataFrame, length: timedelta) -> DataFrame:
     """Per origin and day, the earliest window of ``length`` with the most departures; it may run past midnight."""
-    instants = departures_per_instant(flights)
+    departures = distinct_departures(flights)
+    instants = departures.groupBy("origin", "departure_sched_time").agg(F.count("*").alias("departures"))
     windows = look_ahead(instants, ["origin"], "departure_sched_time", "departures", length - MICROSECOND)
     fullest_first = F.struct(-F.col("events_ahead"), "departure_sched_time")
     return windows.groupBy("origin", departure_date()).agg(
@@ -73,16 +73,12 @@ def onward_connections(flights: DataFrame, shortest_wait: timedelta, longest_wai
     """
     landings = routed_flights(flights).select(*FLIGHT_KEY, "city_code", "arrival_sched_time").dropna()
     ready = (F.col("arrival_sched_time") + F.lit(shortest_wait)).alias("instant")
-    timeline = (
-        departures_per_instant(flights)
-        .toDF("city_code", "instant", "departures")
-        .unionByName(landings.select("city_code", ready, F.lit(0).alias("departures")))
-        .groupBy("city_code", "instant")
-        .agg(F.sum("departures").alias("departures"))
-    )
+    departures = distinct_departures(flights).select("origin", "departure_sched_time", F.lit(1))
+    marks = landings.select("city_code", ready, F.lit(0).alias("departures")).union(departures)
+    timeline = marks.groupBy("city_code", "instant").agg(F.sum("departures").alias("departures"))
     options = look_ahead(timeline, ["city_code"], "instant", "departures", longest_wait - shortest_wait)
     arrivals = landings.distinct().select("*", ready)
-    return lookup_join(arrivals, options.where("events_ahead > 0"), ["city_code", "instant"], "left").select(
+    return lookup_join(arrivals, never_broadcast(options), ["city_code", "instant"], "left").select(
         *landings.columns,
         F.coalesce("events_ahead", F.lit(0)).alias("connections"),
         F.col("first_ahead").alias("first_connection"),

@@ -41,7 +41,7 @@ def fetched_versions(weather: DataFrame) -> DataFrame:
 
 def forecast_revisions(weather: DataFrame) -> DataFrame:
     """The periods during which the expected condition for a date and place stayed the same; the last one is open."""
-    versions = fetched_versions(weather.select(*WEATHER.key, "weather_condition", *VERSION_ORDER))
+    versions = fetched_versions(weather)
     fetched = F.col("created_date")
     return value_runs(versions, WEATHER.key, fetched, F.col("weather_condition"), epoch_seconds(fetched)).select(
         *WEATHER.key,
@@ -68,7 +68,7 @@ def forecasts_with_outcomes(weather: DataFrame, *measures: str) -> DataFrame:
 
 def forecast_error_by_lead(weather: DataFrame) -> DataFrame:
     """Per country and lead time: the error in the high temperature, and how often rain was called right."""
-    paired = forecasts_with_outcomes(weather.drop("weather_condition", "min_temp"), "max_temp", "rain_amount")
+    paired = forecasts_with_outcomes(weather, "max_temp", "rain_amount")
     error = F.col("max_temp") - F.col("outcome.max_temp")
     agrees = (F.col("rain_amount") > 0) == (F.col("outcome.rain_amount") > 0)
     return (
@@ -92,7 +92,8 @@ def forecast_before_departure(
     trips = lookup_join(routed_flights(flights), places, ["city_code"]).select(*FLIGHT_KEY, "city_code").distinct()
     departure = F.col("departure_sched_time")
     asked = trips.withColumns({"weather_date": F.to_date(departure), "cutoff": departure - F.lit(notice)})
-    versions = lookup_join(fetched_versions(weather.drop("min_temp")), places, PLACE).drop(*PLACE)
+    early_enough = weather.where(F.to_date(F.col("created_date") + F.lit(notice)) <= F.col("weather_date"))
+    versions = lookup_join(fetched_versions(early_enough), places, PLACE).drop(*PLACE, "min_temp")
     return asof_join(asked, versions, ["city_code", "weather_date"], at="cutoff", since="created_date").select(
         *FLIGHT_KEY,
         "city_code",

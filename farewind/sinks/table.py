@@ -26,11 +26,12 @@ log = logging.getLogger(__name__)
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": "true"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST"}}
 _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {

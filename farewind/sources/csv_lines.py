@@ -76,16 +76,27 @@ def cast_on_load(text: Column, kind: str) -> Column:
     return iso_prefix(text) if kind == TIMESTAMP else plain_decimal(text, kind)
 
 
-def _scan(lines: DataFrame, kind: str, layout: Sequence[str], spec: TableSpec, empty_text: str | None) -> DataFrame:
+def _split_line(layout: Sequence[str]) -> Column:
+    """A line's fields as text under the names in ``layout``, or null if their number or their quoting is wrong."""
+    line = F.col("line")
     # Spark's CSV parser repairs broken quoting silently, so the shape of the line is checked apart from it.
-    well_formed = F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
-    fields = F.from_csv("line", ddl(dict.fromkeys(layout, "string")), {"escape": '"'})
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
+    parsed = F.from_csv(line, ddl(dict.fromkeys(layout, "string")), {"escape": '"'})
+
+    # It also takes a few characters for line ends, even in quotes. The rare line with one is cut by the pattern.
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = (F.regexp_replace(pieces[at], r'\A"|"\z|(")"', "$1").alias(name) for at, name in enumerate(layout))
+    return F.when(well_formed, F.when(line.rlike(r"[\r\x00\uFFFF]"), F.struct(*unquoted)).otherwise(parsed))
+
+
+def _scan(lines: DataFrame, kind: str, layout: Sequence[str], spec: TableSpec, empty_text: str | None) -> DataFrame:
     # Filters do not pass through a generator, so later conditions on ``reason`` cannot cause a second parse.
     split = lines.where((F.col("kind") == kind) & ~is_skipped()).select(
-        *CSV_LINES.columns, F.explode(F.array(F.when(well_formed, fields))).alias("fields")
+        *CSV_LINES.columns, F.explode(F.array(_split_line(layout))).alias("fields")
     )
 
-    texts = {name: F.coalesce(F.col("fields")[name], F.lit(empty_text)) for name in spec.columns}
+    fields = {name: F.col("fields")[name] for name in spec.columns}
+    texts = {name: F.when(field != "", field).otherwise(empty_text) for name, field in fields.items()}
     values = {name: cast_on_load(texts[name], type_name) for name, type_name in spec.columns.items()}
     faults = {
         "field_count": F.col("fields").isNull(),

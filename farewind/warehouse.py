@@ -52,6 +52,8 @@ class Warehouse:
         """The current rows of a table, or of some of its days: as written by a job, or else as delivered."""
         if self._root is not None and (table := self.table(spec)).exists():
             return table.read(days)
+        if not spec.columns:
+            raise FileNotFoundError(f"no job has written {spec.layer}/{spec.name} in this warehouse")
         delivered = self.spark.read.schema(ddl(spec.columns)).parquet(self.input_path(spec))
         if spec.layer == LANDING:
             return spread(delivered, spec.key)
@@ -61,6 +63,16 @@ class Warehouse:
         """Like :meth:`read`, for a table that need not exist before its very first load."""
         return self.read(spec) if self.is_delivered(spec) else self.table(spec).read()
 
+    def create_views(self) -> list[str]:
+        """Let ``spark.sql`` read the written raw tables, marts and reports as ``<layer>_<table>``; return the names."""
+        views = []
+        for layer in ("raw", "analytics", "reports"):
+            for name in files.list_names(self.spark, f"{self.root}/{layer}"):
+                if (table := self.table(TableSpec(layer, name))).exists():
+                    views.append(f"{layer}_{name}")
+                    table.read().createOrReplaceTempView(views[-1])
+        return views
+
     def ensure_table(self, spec: TableSpec) -> Table:
         """Open a table, first creating it on top of its delivered history, or empty if there is none."""
         table = self.table(spec)

@@ -12,7 +12,7 @@ from tests import inputs as make
 
 CODES = ["ICN", "AAA", "BBB", "CCC", "DDD", "EEE", "aaa", "AAA ", "LONG", ""]
 COUNTRIES = ["KR", "KR", "NA", "NA", "DE", "KOR"]
-CITIES = ["Alba", "Alba", "Brno", "Zoë", "Zoë", "alba", "Al-ba ", "", "\U0001f334", "ﬁ", "x" * 33]
+CITIES = ["Alba", "Alba", "Brno", "Zoë", "Zoe\u0308", "alba", "Al-ba ", "", "\U0001f334", "\ufb01", "x" * 33]
 KOREAN = ["독일", "중국", "일본", "덴마크", "일본 "]
 NUMBERS = ["ZZ1", "ZZ2", "ZZ3", "YY1", "YY2", "zz1", "Z", ""]
 CABINS = ["ECONOMY", "ECONOMY", "ECONOMY", "BUSINESS", "FIRST", "PREMIUM_ECONOMY", "economy", "", None]
@@ -169,7 +169,7 @@ class _Draws(random.Random):
 
     def quotes(self) -> dict:
         def quote() -> dict:
-            name = self.choice(["유로", "위안화", "일본 옌", "　일본 엔 100", "덴마아크\t크로네", "독일\u0085마르크"])
+            name = self.choice(["유로", "위안화", "일본 옌", "\u3000일본\u00a0엔 100", "덴마아크\t크로네", "독일\u0085마르크"])
             value = self.mostly(self.choice(["1,440.5", "9", "0", "1,2,3", "-4.25"]), ["", "N/A", "1e3"], 0.03)
             return self.thinned(make.quote(self.mostly(name, ["", " "], 0.02), value), 0.02)
 

@@ -1,5 +1,6 @@
 """Column expressions at their boundaries. The damaged text is made up for the tests."""
 
+import json
 import math
 from datetime import date, datetime, timedelta, timezone
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from farewind.functions import geo, numbers, payloads, text, times
 from farewind.schemas import MONEY, TIMESTAMP
-from tests.inputs import at, jan
+from farewind.sources.schedule import decode_schedule
+from tests.inputs import at, jan, listing
 from tests.support import settings
 
 
@@ -62,11 +64,11 @@ def test_prices_take_halves_away_from_zero(check):
 
 
 def test_words_are_split_on_any_white_space(check):
-    check(lambda name: text.split_token(name, 1), {" 일본　옌 100": "옌", "유로 ": None, "": None, None: None})
+    check(lambda name: text.split_token(name, 1), {" 일본\u3000옌 100": "옌", "유로\u00a0": None, "": None, None: None})
 
 
 def test_plain_form_drops_accents_spaces_and_punctuation(check):
-    check(text.plain_form, {"São-Paulo 2": "saopaulo2", "Zoë": "zoe", "Ørsta": "ørsta", "?!": "", None: None})
+    check(text.plain_form, {"São-Paulo 2": "saopaulo2", "Zoe\u0308": "zoe", "Ørsta": "ørsta", "?!": "", None: None})
 
 
 def test_a_body_is_readable_only_as_a_whole(check):
@@ -77,6 +79,23 @@ def test_a_body_is_readable_only_as_a_whole(check):
     check(lambda body: payloads.payload_length(body, "data"), cases)
 
 
+def test_readable_bodies_are_those_that_a_strict_parser_accepts(spark):
+    def is_readable(body):
+        try:
+            return isinstance(json.loads(body).get("data"), list)
+        except ValueError:
+            return False
+
+    whole = json.dumps({"meta": [1.5, {"a": None}], "data": [listing(), listing(to='"é"')], "end": True})
+    edits = [("", len(whole)), ("", 1), *((letter, gap) for letter in '"\\,:{}[]x0\n' for gap in (0, 1))]
+    bodies = {whole[:cut] + letter + whole[cut + gap :] for cut in range(len(whole) + 1) for letter, gap in edits}
+    pages = spark.createDataFrame([(body, body) for body in bodies], "text string, body string")
+    decoded = decode_schedule(pages).where("items IS NOT NULL")
+    counted = pages.where(payloads.payload_length(F.col("body"), "data").isNotNull())
+    for readable in (decoded, counted):
+        assert {row.text for row in readable.collect()} == set(filter(is_readable, bodies))
+
+
 def test_is_json_accepts_any_single_value(check):
     check(payloads.is_json, {"null": True, "7": True, '"a"': True, "7 7": False, " ": False, "NaN": False, None: False})
 

@@ -136,6 +136,13 @@ def test_a_daily_run_completes_after_stops_at_one_table_after_another(spark, awk
     assert_matches_statement(daily_run(spark, awkward_dir, str(tmp_path)), "daily_run", awkward_dir)
 
 
+def test_written_tables_can_be_queried_with_sql(spark, world):
+    daily_run(spark, *world.dirs, at(15))
+    assert "reports_refused_offers" in Warehouse(spark, *world.dirs).create_views()
+    unpriced = "SELECT flight_iata FROM raw_flight_history EXCEPT SELECT flight_iata FROM analytics_priced_departures"
+    assert_rows(spark.sql(unpriced), [("ZZ2",), ("ZZ3",), ("ZZ4",)])
+
+
 def test_a_refresh_that_stopped_between_its_marts_is_completed(spark, awkward_dir, tmp_path):
     with stopped_before("route_map"):
         jobs.flight_marts_refresh(spark, awkward_dir, str(tmp_path))

@@ -11,7 +11,8 @@ from farewind.operators.joins import lookup_join
 from farewind.operators.keyed import latest_per_key, top_per_key
 from farewind.plans.marts import builds, flights
 from farewind.registry import JOBS
-from farewind.schemas import FARES
+from farewind.schemas import FARES, OFFER_RESPONSES
+from farewind.sources import offers
 from farewind.warehouse import Warehouse
 from tests.inputs import jan
 from tests.support import plan_of, settings
@@ -26,10 +27,15 @@ def test_a_service_day_and_the_needed_columns_reach_the_scans(spark, sample_dir)
 
 
 @pytest.mark.parametrize(
-    "name", ["flatten_flights", "flatten_forecasts", "clean_fx_quotes", "fare_drift", "catalog_value_lists"]
+    "name", ["flatten_flights", "flatten_forecasts", "clean_fx_quotes", "flatten_offers", "catalog_value_lists"]
 )
-def test_bodies_are_parsed_once(spark, sample_dir, name):
-    assert plan_of(JOBS[name](spark, sample_dir)).count("from_json(") == 1
+def test_bodies_are_decoded_once(spark, sample_dir, name):
+    assert plan_of(JOBS[name](spark, sample_dir)).count("from_json(StructField(pair") == 1
+
+
+def test_filtering_offers_does_not_decode_them_again(spark, sample_dir):
+    decoded = offers.decode_offers(Warehouse(spark, sample_dir).read(OFFER_RESPONSES))
+    assert plan_of(offers.fare_rows(offers.flatten_offers(decoded))).count("from_json(StructField(pair") == 1
 
 
 def test_keys_are_reduced_before_the_shuffle(spark):
