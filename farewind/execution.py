@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farewind import files
 
 _CHOOSING_SHARED_DIR = threading.Lock()
+_MAX_TASKS_PER_SPLIT = 32
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,12 +75,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Deal freshly read ``rows`` out over all cores if the scan alone would leave half of them idle.
+    """Deal freshly read ``rows`` out over more cores if the scan alone would leave half of them idle.
 
-    Landed text compresses about twentyfold, so a few splits can hold a great deal of parsing. Large inputs pass as is.
+    Landed text compresses so well that a few splits can hold a great deal of parsing. Large inputs pass as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), *key) if 0 < 2 * splits <= cores else rows
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

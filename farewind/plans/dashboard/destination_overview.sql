@@ -1,6 +1,5 @@
 SELECT DISTINCT flight_iata, departure_sched_time AS departure_datetime, origin, city_code, country_code, city_name,
-       country_kor,
-       price, cabin, weather_condition, max_temp, min_temp, rain_amount, exchange_rate, currency_unit
+       country_kor, price, cabin, weather_condition, max_temp, min_temp, rain_amount, exchange_rate, currency_unit
 FROM flight_history
 JOIN city_codes ON city_code = arrival_city
 JOIN {{cheapest_fares}} USING (flight_iata, departure_sched_time)

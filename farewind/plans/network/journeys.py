@@ -39,7 +39,8 @@ def earliest_arrivals(flights: DataFrame, home: str, ready_at: datetime, transfe
     Times are each airport's own clock, so a leg may land before it left. Airports are therefore revisited whenever an
     earlier arrival turns up, and legs before ``ready_at`` cannot be ruled out beforehand.
     """
-    legs = _legs(flights).select("src", "dst", "departure_sched_time", "arrival_sched_time").dropna().distinct()
+    departures = _legs(flights).groupBy("src", "dst", "departure_sched_time")
+    legs = departures.agg(F.min("arrival_sched_time").alias("arrival_sched_time")).dropna()
     is_caught = F.col("departure_sched_time") >= F.col("label") + F.lit(transfer)
     extend = F.when(is_caught, F.col("arrival_sched_time"))
     reached = best_labels(materialize(legs), home, timestamp_literal(ready_at - transfer), extend)

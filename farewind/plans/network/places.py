@@ -18,9 +18,12 @@ def route_arcs(flights: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def place_clusters(city_codes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Group the codes that are connected through a shared point, or a shared weather city or name within a country."""
+    """Group the codes that are connected through a shared point, or a shared weather city or name within a country.
+
+    A null or empty name links nothing, not even by way of a location.
+    """
     names = city_codes.unpivot(["city_code", "country_code"], ["weather_city", "city_name"], "field", "name")
-    points = join_location_city(locations, city_codes).drop("country_code")
+    points = join_location_city(locations.where(F.col("city") != ""), city_codes).drop("country_code")
     traits = stack("kind", {"name": names.where(F.col("name") != ""), "point": points})
     trait = F.struct("country_code", "field", "name", "lat", "lon")
     holders = traits.select(F.col("city_code").alias("src"), trait.alias("trait"))

@@ -29,8 +29,11 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Small tables crowded with ties, repeats, nulls and damaged input."""
-    return Inputs(tmp_path_factory.mktemp("awkward")).add(**awkward_tables(seed=1)).data_dir
+    """Small tables crowded with ties, repeats, nulls and damaged input, each spread over two files."""
+    inputs, tables = Inputs(tmp_path_factory.mktemp("awkward")), awkward_tables(seed=1)
+    for half in range(2):
+        inputs.add(**{name: rows[half::2] for name, rows in tables.items()})
+    return inputs.data_dir
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,8 @@ from farewind.plans.daily.jobs import daily_run
 from farewind.plans.feeds import jobs
 from farewind.plans.loads.jobs import load_locations
 from farewind.sources.fetch import Fetcher
+from farewind.sources.offers import plan_fare_requests
+from farewind.sources.schedule import decode_schedule
 from tests import inputs as make
 from tests.inputs import at
 from tests.support import assert_rows, settings
@@ -67,6 +69,13 @@ def test_two_polls_land_beside_each_other_and_feed_the_daily_run(spark, inputs,
     assert written == dict.fromkeys(written, 1) | {"ingest_flights": 3, "route_map": 3}
 
 
+def test_fare_requests_can_ask_on_other_terms(spark, inputs):
+    inputs.add(schedule_pages=[make.page([make.listing(), make.listing("ZZ2")])])
+    pages = decode_schedule(spark.read.parquet(f"{inputs.data_dir}/schedule_pages.parquet"))
+    requests = plan_fare_requests(pages, terms={"non_stop": False, "max_offers": 10})
+    assert_rows(requests.select("destination", "non_stop", "max_offers"), [("NRT", False, 10)])
+
+
 def test_network_errors_are_retried_and_then_land_without_a_body(spark):
     attempts = {}
 

@@ -111,7 +111,7 @@ def test_place_clusters(spark, data_dir):
         UNION SELECT city_code, ['name', country_code, city_name] FROM city_codes WHERE city_name <> ''
         UNION SELECT city_code, ['self', city_code] FROM city_codes
         UNION SELECT city_code, ['point', if(lat = 0, '0', lat::VARCHAR), lon::VARCHAR]
-        FROM city_codes JOIN locations ON country = country_code AND city = weather_city"""
+        FROM city_codes JOIN locations ON country = country_code AND city = weather_city AND city <> ''"""
     holders = defaultdict(set)
     for code, trait in duck(data_dir).sql(traits).fetchall():
         holders[tuple(trait)].add(code)
@@ -122,6 +122,11 @@ def test_place_clusters(spark, data_dir):
     assert_rows(jobs.place_clusters(spark, data_dir), [(code, min(own), len(own)) for code, own in clusters.items()])
 
 
+def test_empty_names_link_nothing(spark, inputs):
+    inputs.add(city_codes=[make.bridge(code, weather_city="") for code in "AB"], locations=[make.location("")])
+    assert_rows(jobs.place_clusters(spark, inputs.data_dir), [("A", "A", 1), ("B", "B", 1)])
+
+
 def test_a_long_chain_of_spellings_is_one_cluster(spark, inputs):
     rows = [make.bridge(f"C{n:03d}", weather_city=f"W{n // 2}", city_name=f"N{(n + 1) // 2}") for n in range(500)]
     random.Random(3).shuffle(rows)

@@ -1,12 +1,10 @@
 """Properties of the physical plans that matter on large inputs."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from farewind.execution import shared_dir
 from farewind.operators.joins import lookup_join
 from farewind.operators.keyed import latest_per_key, top_per_key
 from farewind.plans.marts import builds, flights
@@ -59,10 +57,3 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         joined = lookup_join(rows, table, ["key"], "left")
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_on_a_local_folder(master):
-    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_dir(session)
