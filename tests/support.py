@@ -1,4 +1,4 @@
-"""Comparing results, reading plans and interrupting writes."""
+"""Comparing results, reading plans and changing settings."""
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -7,10 +7,8 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from farewind import files
 from farewind.statements import statement
 
 _SPARK_TYPES = {
@@ -81,21 +79,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-@contextmanager
-def stopped_before(table: str) -> Iterator[None]:
-    """Expect the block to fail at the worst moment: the files of ``table`` are written but not yet in effect."""
-    publish = files.publish_text
-
-    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if f"/{table}/" in path and '"folders": []' not in text:
-            raise RuntimeError("stopped by the test")
-        publish(spark, path, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(files, "publish_text", publish_or_stop)
-        yield
-
-
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))

@@ -13,7 +13,8 @@ from farewind.schemas import CITY_CODES, FLIGHTS, RATES, WEATHER
 from farewind.warehouse import Warehouse
 from tests import inputs as make
 from tests.inputs import MORNING, at, jan
-from tests.support import assert_matches_statement, assert_rows, rows_of, stopped_before
+from tests.interruptions import stopped_before
+from tests.support import assert_matches_statement, assert_rows, rows_of
 
 REPEATABLE_LOADS = {
     "ingest_flights": "flight_history",

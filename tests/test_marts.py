@@ -12,7 +12,8 @@ from farewind.plans.marts import builds, jobs
 from farewind.warehouse import Warehouse
 from tests import inputs as make
 from tests.inputs import at, jan
-from tests.support import assert_matches_statement, assert_rows, rows_of, stopped_before
+from tests.interruptions import stopped_before
+from tests.support import assert_matches_statement, assert_rows, rows_of
 
 
 @pytest.fixture

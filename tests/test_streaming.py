@@ -15,7 +15,8 @@ from farewind.warehouse import Warehouse
 from tests import inputs as make
 from tests.awkward import awkward_tables
 from tests.inputs import at, jan
-from tests.support import assert_matches_statement, assert_rows, stopped_before
+from tests.interruptions import stopped_before
+from tests.support import assert_matches_statement, assert_rows
 
 # Each stream with the tables that it follows, and the last table that it writes in an increment.
 STREAMS = {

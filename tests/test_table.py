@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from farewind.schemas import TableSpec
 from farewind.sinks.table import Table
 from tests.inputs import jan
-from tests.support import assert_rows, stopped_before
+from tests.interruptions import stopped_before
+from tests.support import assert_rows
 
 NOTES = TableSpec("raw", "notes", {"written_on": "date", "note": "string"}, day_from="written_on")
 
