@@ -14,27 +14,24 @@ from farewind.schemas import FLIGHT_KEY
 _SERVICE = (*ROUTE, "flight_iata")
 
 
-def economy_flights(flights: DataFrame, fares: DataFrame) -> DataFrame:
-    """Each flight once, with one of its routes and ``actual_price``, its lowest positive economy fare or null."""
-    routes = flights.select(*FLIGHT_KEY, "origin", F.col("arrival_city").alias("city_code"))
-    prices = lowest_prices(fares.where("cabin = 'ECONOMY' AND price > 0")).withColumnRenamed("price", "actual_price")
-    distinct = first_per_key(routes, FLIGHT_KEY, nulls_last("city_code", "origin"))
-    return distinct.join(prices, list(FLIGHT_KEY), "left").select("*", departure_date())
-
-
-def fare_model(examples: DataFrame, points: DataFrame, cutoff: date) -> DataFrame:
-    """Estimate the fare of each of the stored :func:`economy_flights` from ``cutoff`` on.
+def fare_model(flights: DataFrame, fares: DataFrame, points: DataFrame, cutoff: date) -> DataFrame:
+    """Estimate the fare of each flight from ``cutoff`` on, beside its lowest positive economy fare if it has one.
 
     The log fare is the level of a flight number on its route plus a weekday effect. Both are medians over days, so
     that neither a holiday peak nor a mistyped price moves them. What was never priced falls back on its carrier's
     level on the route, then the route's, then one from the route's length, and last the overall level.
     """
-    training = examples.where((F.col("departure_date") < cutoff) & F.col("actual_price").isNotNull())
+    routed = flights.select(*FLIGHT_KEY, "origin", F.col("arrival_city").alias("city_code"), departure_date())
+    economy = fares.where("cabin = 'ECONOMY' AND price > 0")
+    is_past = departure_date() < cutoff
+    training = lookup_join(routed.where(is_past), lowest_prices(economy.where(is_past)), FLIGHT_KEY)
     services, weekdays = _fit_levels(training)
     carriers = services.groupBy(*ROUTE, carrier()).agg(F.avg("level").alias("carrier_level"))
     routes = services.groupBy(*ROUTE).agg(F.avg("level").alias("route_level"))
 
-    upcoming = examples.where(F.col("departure_date") >= cutoff).select("*", carrier(), _weekday())
+    later = first_per_key(routed.where(~is_past), FLIGHT_KEY, nulls_last("city_code", "origin"))
+    actual = lowest_prices(economy.where(~is_past)).withColumnRenamed("price", "actual_price")
+    upcoming = later.join(actual, list(FLIGHT_KEY), "left").select("*", carrier(), _weekday())
     learned = {_SERVICE: services, (*ROUTE, "carrier"): carriers, ROUTE: routes, ("weekday",): weekdays}
     for keys, table in learned.items():
         upcoming = lookup_join(upcoming, table, keys, "left")
@@ -51,15 +48,14 @@ def _weekday() -> Column:
 
 def _fit_levels(training: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split log fares into a ``level`` per flight number and route and a ``weekday_effect``."""
-    log_price = F.log(F.col("actual_price").cast("double"))
-    rough_levels = materialize(training.groupBy(*_SERVICE).agg(F.avg(log_price).alias("level")))
-    deviations = lookup_join(training, rough_levels, _SERVICE).groupBy("departure_date")
-    days = materialize(deviations.agg(F.avg(log_price - F.col("level")).alias("day_effect")))
-
+    log_price = F.avg(F.log(F.col("price").cast("double"))).alias("log_price")
     # Days are averaged first, so that the calendar bounds the number of values in each median.
-    service_days = training.join(days, "departure_date", "left").groupBy(*_SERVICE, "departure_date")
-    adjusted = service_days.agg(F.avg(log_price - F.coalesce("day_effect", F.lit(0.0))).alias("level"))
-    levels = adjusted.groupBy(*_SERVICE).agg(F.median("level").alias("level"))
+    daily = materialize(training.groupBy(*_SERVICE, "departure_date").agg(log_price))
+    rough_levels = daily.groupBy(*_SERVICE).agg(F.avg("log_price").alias("level"))
+    deviations = daily.join(rough_levels, list(_SERVICE)).groupBy("departure_date")
+    days = materialize(deviations.agg(F.avg(F.col("log_price") - F.col("level")).alias("day_effect")))
+    adjusted = F.col("log_price") - F.coalesce("day_effect", F.lit(0.0))
+    levels = daily.join(days, "departure_date", "left").groupBy(*_SERVICE).agg(F.median(adjusted).alias("level"))
     return materialize(levels), days.groupBy(_weekday()).agg(F.median("day_effect").alias("weekday_effect"))
 
 

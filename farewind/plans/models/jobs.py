@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewind.execution import materialize
 from farewind.plans.lookups import code_points
 from farewind.plans.models import departures, fares, weather
 from farewind.schemas import CITY_CODES, FARES, FLIGHTS, LOCATIONS, WEATHER_VERSIONS
@@ -17,8 +16,7 @@ def fare_model(
 ) -> DataFrame:
     """Estimate an economy fare for every flight from ``cutoff`` on, including those that have no fare."""
     read = Warehouse(spark, data_dir, warehouse_dir).read
-    examples = materialize(fares.economy_flights(read(FLIGHTS), read(FARES)))
-    return fares.fare_model(examples, code_points(read(CITY_CODES), read(LOCATIONS)), cutoff)
+    return fares.fare_model(read(FLIGHTS), read(FARES), code_points(read(CITY_CODES), read(LOCATIONS)), cutoff)
 
 
 def departure_forecast(

@@ -83,10 +83,14 @@ def _split_line(layout: Sequence[str]) -> Column:
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
     parsed = F.from_csv(line, ddl(dict.fromkeys(layout, "string")), {"escape": '"'})
 
-    # It also takes a few characters for line ends, even in quotes. The rare line with one is cut by the pattern.
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    unquoted = (F.regexp_replace(pieces[at], r'\A"|"\z|(")"', "$1").alias(name) for at, name in enumerate(layout))
-    return F.when(well_formed, F.when(line.rlike(r"[\r\x00\uFFFF]"), F.struct(*unquoted)).otherwise(parsed))
+    def unquote(pieces: Column) -> Column:
+        texts = (F.regexp_replace(pieces[at], r'\A"|"\z|(")"', "$1").alias(name) for at, name in enumerate(layout))
+        return F.struct(*texts)
+
+    # The parser also takes a few characters for line ends, even in quotes, so the rare line with one is cut by the
+    # pattern. A lambda keeps that branch out of the generated code, which would grow too large for the JIT compiler.
+    cut = F.transform(F.array(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))), unquote)[0]
+    return F.when(well_formed, F.when(line.rlike(r"[\r\x00\uFFFF]"), cut).otherwise(parsed))
 
 
 def _scan(lines: DataFrame, kind: str, layout: Sequence[str], spec: TableSpec, empty_text: str | None) -> DataFrame:
