@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark one side of a join between two tables that grow with the data.
 
-    Spark judges size by the bytes on disk, and history tables compress so well that millions of rows can pass as small.
+    Spark goes by the bytes on disk, and history tables compress so well that millions of rows can pass as small.
     """
     return rows.hint("merge")
 

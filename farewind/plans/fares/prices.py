@@ -69,8 +69,8 @@ def fare_outliers(observations: DataFrame, factor: int, min_group_size: int) ->
     medians = materialize(middles.where(F.col("group_size") >= min_group_size).withColumn("median_price", median))
     price = F.col("price").cast("double")
     direction = F.when(price > factor * median, "high").when(price * factor < median, "low")
-    judged = lookup_join(observations, medians, group).withColumn("direction", direction)
-    return judged.where("direction IS NOT NULL").select(
+    compared = lookup_join(observations, medians, group).withColumn("direction", direction)
+    return compared.where("direction IS NOT NULL").select(
         *ROUTE, *FLIGHT_KEY, "cabin", "price", "median_price", "group_size", "direction"
     )
 

@@ -26,7 +26,7 @@ LEDGER_ENTRIES = TableSpec(
 
 
 def fold_flights(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Add the flights of all readable ``pages``; a page may be judged only on its own, so strays count too."""
+    """Add the flights of all readable ``pages``; a page is seen without the rest of its run, so strays count too."""
     table = warehouse.ensure_table(FLIGHTS.plus(provenance=PROVENANCE))
     with cached(schedule.decode_schedule(pages)) as decoded:
         run_together(
@@ -64,16 +64,16 @@ def fold_staged_lines(warehouse: Warehouse, lines: DataFrame, stream: str, incre
         cached(csv_lines.scan_staged_csv(lines, "flights")) as flights,
         cached(csv_lines.scan_staged_csv(lines, "fares")) as fares,
     ):
-        judged = flights.drop("record").unionByName(fares.drop("record"))
+        checked = flights.drop("record").unionByName(fares.drop("record"))
         skipped = lines.where(F.col("kind").isin(*csv_lines.STAGED_KINDS) & csv_lines.is_skipped())
         run_together(
             warehouse.spark,
             partial(append, STAGED_TABLES["flights"], csv_lines.accepted_records(flights)),
             partial(append, STAGED_TABLES["fares"], csv_lines.accepted_records(fares)),
-            partial(warehouse.quarantine, REJECTED_LINES, csv_lines.rejected_lines(judged)),
+            partial(warehouse.quarantine, REJECTED_LINES, csv_lines.rejected_lines(checked)),
         )
         # The ledger comes last, so that it never shows lines that have not been stored.
-        append(LEDGER_ENTRIES, _count_lines(judged, skipped))
+        append(LEDGER_ENTRIES, _count_lines(checked, skipped))
 
 
 def read_ledger(warehouse: Warehouse) -> DataFrame:
@@ -82,9 +82,9 @@ def read_ledger(warehouse: Warehouse) -> DataFrame:
     return entries.groupBy("kind", *csv_lines.FILE_KEY).agg(*(F.sum(name).alias(name) for name in _LINE_COUNTS))
 
 
-def _count_lines(judged: DataFrame, skipped: DataFrame) -> DataFrame:
-    verdict = F.when(F.col("reason").isNull(), "accepted_lines").otherwise("rejected_lines")
-    lines = judged.withColumn("outcome", verdict).drop("reason")
+def _count_lines(checked: DataFrame, skipped: DataFrame) -> DataFrame:
+    outcome = F.when(F.col("reason").isNull(), "accepted_lines").otherwise("rejected_lines")
+    lines = checked.withColumn("outcome", outcome).drop("reason")
     return (
         lines.unionByName(skipped.withColumn("outcome", F.lit("skipped_lines")))
         .groupBy("kind", *csv_lines.FILE_KEY)
