@@ -140,7 +140,7 @@ class Table:
     def _publish(self, **changes) -> None:
         version = replace(self._version, number=self._version.number + 1, **changes)
         path = f"{self.path}/_versions/{version.number:010d}.json"
-        files.publish_text(self.spark, path, json.dumps(asdict(version), indent=1))
+        files.publish(self.spark, path, json.dumps(asdict(version), indent=1).encode())
         self._version = version
         log.info("%s is now at version %d", self.path, version.number)
 

@@ -12,7 +12,7 @@ from farewind import files
 @contextmanager
 def stopped_before(table: str) -> Iterator[None]:
     """Expect the block to fail at the worst moment: the files of ``table`` are written but not yet in effect."""
-    publish = files.publish_text
+    publish = files.publish
 
     def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
         if f"/{table}/" in path and '"folders": []' not in text:
@@ -20,5 +20,5 @@ def stopped_before(table: str) -> Iterator[None]:
         publish(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(files, "publish_text", publish_or_stop)
+        patch.setattr(files, "publish", publish_or_stop)
         yield
