@@ -21,9 +21,10 @@ from farewind.llm.support.tasks import Batches, Columns, map_batches
 from farewind.llm.support.words import Words
 from farewind.operators.joins import lookup_join
 
-# Each bucket of the target model starts with this count, and each of the raw model with as much relative to its size.
-# A bucket that the target is too small to judge so gets a ratio near 1.
-_PRIOR_COUNT = 8
+# Each bucket of the target model starts with a count, and each of the raw model with as much relative to its size, so a
+# bucket that the target is too small to judge gets a ratio near 1. Words need far more evidence than their shapes,
+# because they also follow the language and subject of the few documents that happen to be labelled.
+_WORD_PRIOR, _SHAPE_PRIOR = 512, 8
 _LONGEST_SHAPE = 8
 
 
@@ -86,7 +87,8 @@ def _log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
     raw, target = np.zeros((2, buckets))
     raw[totals["bucket"].to_numpy()], target[totals["bucket"].to_numpy()] = totals["raw"], totals["target"]
     expected = raw * target.sum() / max(raw.sum(), 1)
-    return np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT))
+    prior = np.where(np.arange(buckets) < buckets // 2, _WORD_PRIOR, _SHAPE_PRIOR)
+    return np.log((target + prior) / (expected + prior))
 
 
 def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -101,7 +103,7 @@ def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and bucket of every word, pair of words and triple of word shapes.
+    """The text and bucket of every word, pair of words and triple of word shapes; shapes take the upper buckets.
 
     A shape is a word's length, the kinds of its first and last character, and whether the pair that it opens was used
     before in the text. Shapes expose shouting, lists and repetition in words that neither model has seen.
@@ -115,7 +117,9 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     shape_hashes = mix((shapes[triples] << 32 | shapes[triples + 1] << 16 | shapes[triples + 2]).view(np.uint64))
     hashes = np.concatenate([words.hashes, pair_hashes[pairs], shape_hashes])
     text = np.concatenate([words.text_of, words.text_of[pairs], words.text_of[triples]])
-    return text, (hashes >> np.uint64(33)).view(np.int64) * buckets >> 31
+    bucket = (hashes >> np.uint64(33)).view(np.int64) * (buckets // 2) >> 31
+    bucket[len(bucket) - len(triples) :] += buckets // 2
+    return text, bucket
 
 
 def _character_kind(byte: int) -> int:
