@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def passing_path(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`scratch_path`, for files that nothing can use once the application has ended. They go with it."""
+    return f"{_application_dir(shared_dir(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage in the shared folder."""
     shared_dir(rows.sparkSession)
@@ -47,8 +53,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` through Parquet in the shared folder.
 
     Unlike a checkpoint this tells the planner the true size of the rows, and lets later steps read single columns.
+    The files last until the application ends, so this is for what a job's result is read from.
     """
-    return _through_parquet(rows, scratch_path(rows.sparkSession, "rows"))
+    return _through_parquet(rows, passing_path(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -90,6 +97,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+@lru_cache
+def _application_dir(parent: str) -> str:
+    return files.folder_until_exit(SparkSession.active(), parent)
+
+
 def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -61,6 +61,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a random name inside ``parent``, which is removed when the application ends."""
+    path = f"{parent}/application-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def add_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return apply_defaults(rows, {name: F.lit(None).cast(kind) for name, kind in columns.items()})
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table with the declared columns."""
+    return add_columns(spark.range(0).limit(0).drop("id"), columns)
+
+
 def project_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select exactly the declared columns, by name, in their declared order and types."""
     return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in columns.items()))

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Remove the checkpoint of a loop's step once the next step no longer refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A response body can be 70 kB, and the Parquet reader holds a whole batch of them per task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Recording the Python call site of every column expression dominates the time it takes to build a plan.

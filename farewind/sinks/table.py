@@ -8,41 +8,22 @@ one writer at a time: a write fails if the table changed after it was opened.
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewind import files
-from farewind.operators.columns import add_columns, project_columns
+from farewind.operators.columns import no_rows, project_columns
 from farewind.operators.filters import filter_service_days
 from farewind.schemas import TableSpec, ddl
 
 log = logging.getLogger(__name__)
 
-# CSV is written so that commas, quotes, line breaks, outer white space and microseconds all survive.
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST"}}
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV_DIALECT,
-        "quoteAll": "true",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        # A file whose records may span lines is read by one task, so files are kept small.
-        "maxRecordsPerFile": "1000000",
-    },
-}
-
 
 @dataclass(frozen=True)
 class _Version:
@@ -61,16 +42,41 @@ class Table:
         self.path = path
         self.spec = spec
         self._version = _Version()
-        if names := [name for name in files.list_names(spark, f"{path}/_versions") if name.endswith(".json")]:
-            self._version = _Version(**json.loads(files.read_text(spark, f"{path}/_versions/{names[-1]}")))
+        if number := self._newest_number():
+            self._version = _Version(**json.loads(files.read_text(spark, self._version_path(number))))
+
+    @property
+    def version(self) -> int:
+        """The number of changes that the table has seen."""
+        return self._version.number
 
     def exists(self) -> bool:
         """Whether the table was ever created or written."""
-        return self._version.number > 0
-
-    def folders(self, days: Collection[date] | None = None) -> list[str]:
-        """The current folders, for tools that read the files themselves. Any other data folder is safe to expire."""
-        return [f"{self.path}/{folder}" for folder in self._version.folders if days is None or _day_of(folder) in days]
+        return self.version > 0
+
+    def increment(self, source: str) -> int:
+        """The number of the last increment of ``source`` that a write has noted, or -1."""
+        return self._version.increments.get(source, -1)
+
+    def folders(self, days: Collection[date] | None = None, since: int = 0) -> list[str]:
+        """The current folders, or only those of ``days`` and those written after version ``since``."""
+        newer = (folder for folder in self._version.folders if _number_of(folder) > since)
+        return [f"{self.path}/{folder}" for folder in newer if days is None or _day_of(folder) in days]
+
+    def days(self) -> set[date] | None:
+        """The days that have rows, going by the folders; ``None`` if the table is absent or also has inherited rows."""
+        return set(map(_day_of, self._version.folders)) if self.exists() and self._version.inherited is None else None
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only older versions refer to. They can be expired once no reader uses those."""
+        current, found = set(self._version.folders), []
+        writes = {folder.partition("/")[0] for folder in current}
+        for name in files.list_names(self.spark, self.path):
+            if name in writes:
+                found += [folder for folder in self._day_folders(name) if folder not in current]
+            elif name[0].isdigit() and _number_of(name) <= self.version:
+                found.append(name)
+        return [f"{self.path}/{folder}" for folder in found]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of ``days`` without opening the folders of other days."""
@@ -80,15 +86,13 @@ class Table:
         inherited = self.spark.read.schema(written.schema).parquet(self._version.inherited)
         return filter_service_days(inherited, self.spec.day_from, days).unionByName(written)
 
-    def read_written(self, days: Collection[date] | None = None) -> DataFrame:
-        """Like :meth:`read`, but without the rows that the table inherited when it was created."""
+    def read_written(self, days: Collection[date] | None = None, since: int = 0) -> DataFrame:
+        """Like :meth:`read`, but without inherited rows, and without the folders that version ``since`` had already."""
         columns = self.spec.columns or self._version.columns
         if not columns:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        if not (folders := self.folders(days)):
-            return add_columns(self.spark.range(0).limit(0).drop("id"), columns)
-        reader = self.spark.read.schema(ddl(columns)).options(**_READ_OPTIONS[self.spec.file_format])
-        return reader.format(self.spec.file_format).load(folders)
+        folders = self.folders(days, since)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders) if folders else no_rows(self.spark, columns)
 
     def create_if_absent(self, inherit: str | None = None) -> None:
         """Create the table with its declared columns, empty or on top of the Parquet data at ``inherit``.
@@ -98,52 +102,80 @@ class Table:
         if not self.exists():
             self._publish(columns=dict(self.spec.columns), inherited=inherit and files.qualified(self.spark, inherit))
 
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """In one step, drop all rows, or only the written rows of ``days``, and add ``rows``.
+    def replace(
+        self, rows: DataFrame, days: Collection[date] | None = None, increments: Mapping[str, int] | None = None
+    ) -> None:
+        """In one step, drop all rows, or only the written rows of ``days``, add ``rows`` and note ``increments``.
 
         Declared columns are kept; a table without any takes the schema of ``rows``.
         """
+        changes = {"increments": {**self._version.increments, **(increments or {})}}
         if days is None:
-            self._commit(rows, keep=[], inherited=None)
-        else:
-            self._commit(rows, keep=[folder for folder in self._version.folders if _day_of(folder) not in days])
+            changes["inherited"] = None
+        if self.spec.columns:
+            rows = project_columns(rows, self.spec.columns)
+        kept = [folder for folder in self._version.folders if days is not None and _day_of(folder) not in days]
+        written = self._write(rows, F.to_date(self.spec.day_from) if self.spec.day_from else None)
+        self._publish(columns=dict(rows.dtypes), folders=[*kept, *written], **changes)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at keys."""
-        self._commit(rows, keep=self._version.folders)
+        self.replace(rows, days=())
 
     def append_once(self, rows: DataFrame, stream: str, increment: int) -> None:
         """Add a stream's numbered increment, unless a run that stopped before noting its progress already did."""
-        if increment > self._version.increments.get(stream, -1):
-            self._commit(rows, keep=self._version.folders, increments={**self._version.increments, stream: increment})
-
-    def _commit(self, rows: DataFrame, keep: list[str], **changes) -> None:
-        if self.spec.columns:
-            rows = project_columns(rows, self.spec.columns)
-        self._publish(columns=dict(rows.dtypes), folders=[*keep, *self._write(rows)], **changes)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{self._version.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        if increment > self.increment(stream):
+            self.replace(rows, days=(), increments={stream: increment})
+
+    def merge_folders(self) -> None:
+        """Rewrite each day that lies in several folders as one, with every row and every column of any of them."""
+        per_day = Counter(map(_day_of, self._version.folders))
+        if crowded := {day for day, folders in per_day.items() if folders > 1}:
+            rows = self.spark.read.option("mergeSchema", True).parquet(*self.folders(crowded))
+            day = None if None in crowded else F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1)
+            kept = [folder for folder in self._version.folders if _day_of(folder) not in crowded]
+            self._publish(folders=[*kept, *self._write(rows, day)])
+
+    def _write(self, rows: DataFrame, day: Column | None) -> list[str]:
+        folder = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing sizes the files: a quiet day gets one, and a busy day is split over as many tasks as it needs.
-        if self.spec.day_from is None:
-            writer = rows.hint("rebalance").write
-        else:
-            by_day = rows.withColumn("day", F.to_date(self.spec.day_from)).hint("rebalance", "day")
-            writer = by_day.write.partitionBy("day")
-        writer.format(self.spec.file_format).options(**_WRITE_OPTIONS[self.spec.file_format])
-        writer.save(f"{self.path}/{folder}")
-        if self.spec.day_from is None:
+        if day is None:
+            rows.hint("rebalance").write.parquet(f"{self.path}/{folder}")
             return [folder]
+        rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.path}/{folder}")
+        return self._day_folders(folder)
+
+    def _day_folders(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith("day=")]
 
     def _publish(self, **changes) -> None:
-        version = replace(self._version, number=self._version.number + 1, **changes)
-        path = f"{self.path}/_versions/{version.number:010d}.json"
-        files.publish(self.spark, path, json.dumps(asdict(version), indent=1).encode())
+        if self.exists() and replace(self._version, **changes) == self._version:
+            return
+        version = replace(self._version, number=self.version + 1, **changes)
+        files.publish(self.spark, self._version_path(version.number), json.dumps(asdict(version), indent=1).encode())
         self._version = version
         log.info("%s is now at version %d", self.path, version.number)
 
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so doubling and bisecting finds the newest without listing them."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._version_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
 
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("day=")[2])
+def _day_of(folder: str) -> date | None:
+    day = folder.partition("/day=")[2]
+    return date.fromisoformat(day) if day else None

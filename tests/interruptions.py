@@ -14,10 +14,10 @@ def stopped_before(table: str) -> Iterator[None]:
     """Expect the block to fail at the worst moment: the files of ``table`` are written but not yet in effect."""
     publish = files.publish
 
-    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if f"/{table}/" in path and '"folders": []' not in text:
+    def publish_or_stop(spark: SparkSession, path: str, content: bytes) -> None:
+        if f"/{table}/" in path and b'"folders": []' not in content:
             raise RuntimeError("stopped by the test")
-        publish(spark, path, text)
+        publish(spark, path, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(files, "publish", publish_or_stop)

@@ -1,11 +1,13 @@
 """Tables change in one step, and only where asked."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from farewind import files
 from farewind.schemas import TableSpec
 from farewind.sinks.table import Table
 from tests.inputs import jan
@@ -92,3 +94,15 @@ def test_an_increment_is_appended_once_per_stream(open_table, notes):
     for stream, increment in (("a", 0), ("a", 0), ("a", 1), ("b", 0)):
         open_table().append_once(notes((1, f"{stream}{increment}")), stream, increment)
     assert_rows(open_table().read(), [(jan(1), "a0"), (jan(1), "a1"), (jan(1), "b0")])
+
+
+@pytest.mark.parametrize("versions", [1, 2, 3, 1023, 1024, 1500])
+def test_opening_a_table_looks_at_few_of_its_versions(open_table, tmp_path, monkeypatch, versions):
+    (folder := tmp_path / NOTES.name / "_versions").mkdir(parents=True)
+    for number in range(1, versions + 1):
+        (folder / f"{number:010d}.json").write_text(json.dumps({"number": number}))
+    looked_at, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda spark, path: looked_at.append(path) or exists(spark, path))
+    monkeypatch.setattr(files, "list_names", None)
+    assert open_table().version == versions
+    assert len(looked_at) <= 22
