@@ -1,5 +1,6 @@
 """Jobs that fetch the feeds, and jobs that show landed responses as flat rows without loading them."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from farewind.execution import cached, materialize, run_together, scratch_path
 from farewind.operators.columns import stack
 from farewind.operators.filters import preview
-from farewind.plans.feeds import landing, requests
+from farewind.plans.feeds import deliveries, landing, requests
 from farewind.schemas import (
     CATALOG_PAGES,
     CSV_LINES,
@@ -18,13 +19,19 @@ from farewind.schemas import (
     RATE_RESPONSES,
     RESPONSE_ORDER,
     SCHEDULE_PAGES,
+    TableSpec,
 )
 from farewind.settings import HOME_AIRPORT
 from farewind.sources import catalogs, csv_lines, forecasts, offers, rates, schedule
 from farewind.sources.fetch import Fetcher
+from farewind.sources.offers import USUAL_TERMS, SearchTerms
 from farewind.sources.responses import explode_items
 from farewind.warehouse import Warehouse, read_tables
 
+log = logging.getLogger(__name__)
+
+INCOMPLETE_RUNS = TableSpec("reports", "incomplete_runs")
+
 
 def fetch_feed_responses(
     spark: SparkSession,
@@ -35,25 +42,33 @@ def fetch_feed_responses(
     landing_dir: str | None = None,
     origins: Sequence[str] = (HOME_AIRPORT,),
     forecast_batches: int = 64,
+    terms: SearchTerms = USUAL_TERMS,
+    runaway_pages: int = 100_000,
 ) -> DataFrame:
     """Poll the four feeds through ``fetcher``, land every response with its request keys, and return them by ``feed``.
 
     Schedules are fetched for ``origins`` and every origin that was polled before, fares for the destinations in those
     fresh schedules, and forecasts once per point. Points are spread over ``forecast_batches`` batches, since one bad
-    forecast refuses its whole batch.
+    forecast refuses its whole batch. Fares are searched on ``terms``.
+
+    A schedule run ends at its first short page, and fails the job if it has none after ``runaway_pages``. Unreadable
+    pages are asked for again; those that stay so are logged and listed in the report ``incomplete_runs``.
 
     Pass the input folder as ``landing_dir`` to feed the loads; without one, responses land in a trial folder.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    poller = landing.Poller(fetcher, Warehouse(spark, landing_dir or scratch_path(spark, "landing")))
+    poller = landing.Poller(fetcher, Warehouse(spark, landing_dir or scratch_path(spark, "landing")), terms)
     named = spark.range(1).select(F.explode(F.lit(list(origins)).cast("array<string>")).alias("origin"))
     airports = warehouse.read_or_empty(SCHEDULE_PAGES).select("origin").union(named)
     (pages, offered), forecast, quoted = run_together(
         spark,
-        lambda: poller.poll_flights(airports),
+        lambda: poller.poll_flights(airports, runaway_pages),
         lambda: poller.poll_weather(warehouse.read(LOCATIONS), forecast_batches),
         poller.poll_rates,
     )
+    lacking = schedule.missing_pages(schedule.index_pages(schedule.decode_schedule(pages)))
+    if gaps := warehouse.replace_table(INCOMPLETE_RUNS, lacking).count():
+        log.warning("%d stretches of schedule pages stayed unreadable; see the report %s", gaps, INCOMPLETE_RUNS.name)
     feeds = (SCHEDULE_PAGES.name, OFFER_RESPONSES.name, FORECAST_RESPONSES.name, RATE_RESPONSES.name)
     return stack("feed", dict(zip(feeds, (pages, offered, forecast, quoted))))
 
@@ -63,14 +78,16 @@ def land_csv_files(spark: SparkSession, data_dir: str, *, csv_dir: str) -> DataF
 
     The kinds are ``flights`` and ``fares`` for staged files, and ``city_codes`` and ``locations`` for uploads.
     """
-    return landing.land_csv_files(Warehouse(spark, data_dir), csv_dir)
+    return deliveries.land_csv_files(Warehouse(spark, data_dir), csv_dir)
 
 
-def fare_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fare_requests(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, terms: SearchTerms = USUAL_TERMS
+) -> DataFrame:
     """Plan the fare lookups: one request per schedule run and destination served on the day of its first flight."""
     (pages,) = read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES)
     with cached(schedule.decode_schedule(pages)) as decoded:
-        return materialize(offers.plan_fare_requests(decoded))
+        return materialize(offers.plan_fare_requests(decoded, terms=terms))
 
 
 def lookup_offers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -93,7 +110,7 @@ def flatten_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def scan_flight_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show each schedule run as a load reads it: its identified flights, without superseded retries and stray pages."""
     (pages,) = read_tables(spark, data_dir, warehouse_dir, SCHEDULE_PAGES)
-    return schedule.identified_flights(schedule.scan_flight_pages(schedule.decode_schedule(pages)))
+    return schedule.identified_flights(schedule.scan_flight_pages(materialize(schedule.decode_schedule(pages))))
 
 
 def flatten_offers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

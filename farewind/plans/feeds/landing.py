@@ -1,20 +1,20 @@
-"""Polling the feeds, and landing responses and files in the input folder."""
+"""Polling the feeds, and landing the responses in the input folder."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewind.execution import materialize
+from farewind.execution import checkpoint, materialized
 from farewind.functions.payloads import parse_payload
 from farewind.operators.columns import project_columns
-from farewind.operators.joins import anti_join_existing
+from farewind.operators.joins import lookup_join
 from farewind.plans.feeds.requests import format_key
-from farewind.schemas import CSV_LINES, FORECAST_RESPONSES, OFFER_RESPONSES, RATE_RESPONSES, SCHEDULE_PAGES, TableSpec
+from farewind.schemas import FORECAST_RESPONSES, OFFER_RESPONSES, RATE_RESPONSES, SCHEDULE_PAGES, TableSpec
 from farewind.settings import PAGE_SIZE
-from farewind.sources.csv_files import DELIVERY_KEY, number_lines, read_csv_files
 from farewind.sources.fetch import Fetcher
-from farewind.sources.offers import SEARCH_TERMS, plan_fare_requests
+from farewind.sources.offers import SearchTerms, plan_fare_requests
 from farewind.sources.schedule import RUN_KEY, decode_schedule
 from farewind.warehouse import Warehouse
 
@@ -28,26 +28,36 @@ class Poller:
 
     fetcher: Fetcher
     landing: Warehouse
+    terms: SearchTerms
 
     def land(self, feed: TableSpec, requests: DataFrame) -> DataFrame:
         """Send ``requests`` once, land the responses under ids above all earlier ones, and return them."""
         first_id = next_id(self.landing, feed, "response_id")
         responses = self.fetcher.send(feed.name, requests)
         numbered = responses.withColumn("response_id", F.monotonically_increasing_id() + first_id)
-        return _deliver(self.landing, feed, numbered).where(F.col("response_id") >= first_id)
+        return deliver(self.landing, feed, numbered).where(F.col("response_id") >= first_id)
 
-    def poll_flights(self, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def poll_flights(self, airports: DataFrame, runaway_pages: int) -> tuple[DataFrame, DataFrame]:
         """Page through the schedule of each ``origin``, then ask for its fares; return the pages and the offers.
 
-        The first page announces the total, so the remaining pages of even the busiest origin are fetched side by side.
+        Pages are fetched side by side in waves until each run has a short one. A run that is still going after
+        ``runaway_pages`` fails the poll, since its service evidently never ends.
         """
         batch_id = next_id(self.landing, SCHEDULE_PAGES, "batch_id")
         first_pages = airports.distinct().withColumns({"batch_id": F.lit(batch_id), "page_offset": F.lit(0)})
-        pages = wave = self.land(SCHEDULE_PAGES, first_pages)
-        while not (requests := materialize(next_pages(wave))).isEmpty():
-            wave = self.land(SCHEDULE_PAGES, requests)
-            pages = pages.unionByName(wave)
-        return pages, self.land(OFFER_RESPONSES, plan_fare_requests(decode_schedule(pages)))
+        waves = [self.land(SCHEDULE_PAGES, first_pages)]
+        answers = checkpoint(_page_sizes(waves[0]))
+        while True:
+            with materialized(next_pages(answers, self.fetcher.attempts)) as requests:
+                furthest_start = requests.groupBy(*RUN_KEY).agg(F.min("page_offset").alias("start")).agg(F.max("start"))
+                if (offset := furthest_start.first()[0]) is None:
+                    break
+                if offset >= runaway_pages * PAGE_SIZE:
+                    raise RuntimeError(f"a schedule run of batch {batch_id} has not ended after {runaway_pages} pages")
+                waves.append(self.land(SCHEDULE_PAGES, requests))
+            answers = checkpoint(answers.union(_page_sizes(waves[-1])))
+        pages = reduce(DataFrame.union, waves)
+        return pages, self.land(OFFER_RESPONSES, plan_fare_requests(decode_schedule(pages), terms=self.terms))
 
     def poll_weather(self, locations: DataFrame, batches: int) -> DataFrame:
         """Ask for the forecast of each distinct point, spreading the points over ``batches``."""
@@ -58,46 +68,49 @@ class Poller:
 
     def poll_rates(self) -> DataFrame:
         """Ask for the current quotes, which all come in one response."""
-        currency = F.lit(SEARCH_TERMS["currency_code"]).alias("currency_code")
+        currency = F.lit(self.terms.currency_code).alias("currency_code")
         return self.land(RATE_RESPONSES, self.landing.spark.range(1).select(currency))
 
 
-def land_csv_files(landing: Warehouse, csv_dir: str) -> DataFrame:
-    """Append the lines of the files in ``csv_dir`` that have not landed before, and return those lines."""
-    spec = CSV_LINES.plus(file_path="string", modified_micros="bigint")
-    first_line_id = next_id(landing, spec, "line_id")
-    new = anti_join_existing(read_csv_files(landing.spark, csv_dir), landing.read_or_empty(spec), DELIVERY_KEY)
-    landed = _deliver(landing, spec, number_lines(new, next_id(landing, spec, "file_id"), first_line_id))
-    return landed.where(F.col("line_id") >= first_line_id).drop(*DELIVERY_KEY)
-
-
 def next_id(landing: Warehouse, spec: TableSpec, name: str) -> int:
     """The first free value of a landing table's id column."""
     return (landing.read_or_empty(spec).agg(F.max(name)).first()[0] or 0) + 1
 
 
-def next_pages(wave: DataFrame) -> DataFrame:
-    """The pages to ask for after the responses ``wave``, for each run whose readable pages in it were all full.
+def next_pages(answers: DataFrame, attempts: int) -> DataFrame:
+    """The pages to ask for next, given the ``items`` and announced ``total`` of every response so far.
 
-    A run is given up if the wave has no readable page of it or has passed its announced total. The load then reports
-    its further pages as missing.
+    A page before the end of its run is asked for until it is readable, ``attempts`` times at most. A run without a
+    short page goes on as long as its last page was readable or its total promises more. The total only sizes the wave:
+    beyond it, each wave adds a quarter to the unannounced pages.
     """
-    page = parse_payload(F.col("body"), "struct<pagination: struct<total: int>, data: array<struct<>>>")
-    runs = (
-        wave.withColumn("page", page)
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.min(F.array_size("page.data")).alias("fewest_items"),
-            F.max("page.pagination.total").alias("total"),
-            (F.max("page_offset") + PAGE_SIZE).alias("next_offset"),
-        )
+    offset = F.col("page_offset")
+    pages = answers.groupBy(*RUN_KEY, offset).agg(
+        F.max("items").alias("items"), F.max("total").alias("total"), F.count("*").alias("tries")
+    )
+    runs = pages.groupBy(*RUN_KEY).agg(
+        F.min(F.when(F.col("items") < PAGE_SIZE, offset)).alias("end"),
+        F.max(F.when(F.col("items").isNotNull(), offset)).alias("last_readable"),
+        F.coalesce(F.max("total"), F.lit(PAGE_SIZE)).alias("announced"),
+        (F.max(offset) + PAGE_SIZE).alias("first"),
     )
-    first = F.col("next_offset")
-    last = F.least(F.coalesce("total", first), first + (_PAGES_PER_WAVE - 1) * PAGE_SIZE)
-    unfinished = runs.where((F.col("fewest_items") >= PAGE_SIZE) & (first <= last))
-    return unfinished.select(*RUN_KEY, F.explode(F.sequence(first, last, F.lit(PAGE_SIZE))).alias("page_offset"))
+    failed = lookup_join(pages.where(F.col("items").isNull() & (F.col("tries") < attempts)), runs, RUN_KEY)
+    again = failed.where("`end` IS NULL OR page_offset < `end`").select(*RUN_KEY, offset)
 
+    first, announced, widest = F.col("first"), F.col("announced"), (_PAGES_PER_WAVE - 1) * PAGE_SIZE
+    unread = first - F.col("last_readable") - PAGE_SIZE
+    going = runs.where(F.col("end").isNull() & ((unread == 0) | (first <= announced) & (unread <= widest)))
+    last = first + F.least(F.greatest(announced - first, (first - announced) / 4), F.lit(widest)).cast("int")
+    return again.union(going.select(*RUN_KEY, F.explode(F.sequence(first, last, F.lit(PAGE_SIZE)))))
 
-def _deliver(landing: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+
+def deliver(landing: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to a table of the input folder and return all of it."""
     project_columns(rows, spec.columns).write.mode("append").parquet(landing.input_path(spec))
     return landing.read(spec)
+
+
+def _page_sizes(wave: DataFrame) -> DataFrame:
+    page = parse_payload(F.col("body"), "struct<pagination: struct<total: bigint>, data: array<string>>")
+    sizes = F.array_size("page.data").alias("items"), "page.pagination.total"
+    return wave.withColumn("page", page).select(*RUN_KEY, "page_offset", *sizes)

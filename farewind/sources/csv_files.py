@@ -1,49 +1,60 @@
-"""Turning delivered CSV files into numbered lines."""
+"""Turning the files in ``<csv_dir>/kind=<kind>/load_date=<date>/`` into numbered lines."""
+
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farewind.execution import materialize
 from farewind.operators.joins import lookup_join
 
-# A file that is delivered again under the same name is a new file.
-DELIVERY_KEY = ("file_path", "modified_micros")
+# What a listing shows of a file. While it stays the same, the file is not opened again.
+LISTED_AS = ("file_path", "file_size", "modified_micros")
+
+
+def list_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Every delivered file by ``LISTED_AS`` and with the ``path`` to read it by. None is opened."""
+    return _with_file(spark.read.format("binaryFile").load(csv_dir), "path")
 
 
-def read_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The lines of the files in ``csv_dir/kind=<kind>/load_date=<date>/``, each with its file and place in the scan."""
-    text = spark.read.schema("value string, kind string, load_date date").text(csv_dir)
-    return text.select(
+def read_csv_files(spark: SparkSession, csv_dir: str, paths: Sequence[str]) -> DataFrame:
+    """The lines of some delivered files, each with its file and place in the scan.
+
+    Only a line feed ends a line, with or without a carriage return before it.
+    """
+    reader = spark.read.schema("value string, kind string, load_date date").option("basePath", csv_dir)
+    text = reader.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], lineSep="\n")
+    return _with_file(
+        text,
         "kind",
         "load_date",
-        "_metadata.file_path",
-        F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("scan_order"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
-def number_lines(lines: DataFrame, first_file_id: int, first_line_id: int) -> DataFrame:
-    """Give the lines from :func:`read_csv_files` a ``line_no`` in their file, a ``line_id`` and a ``file_id``.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give the stored lines from :func:`read_csv_files` their ``line_no`` in their file.
 
-    A large file is scanned in blocks by many tasks. Only the list of blocks, which Spark held to plan the scan, is
-    put in order; each line then adds its place within its block. Later deliveries get higher ids.
+    A large file is scanned in blocks by many tasks. Only its list of blocks is put in order; each line then adds its
+    place within its block.
     """
-    lines = materialize(lines)
-    block = [*DELIVERY_KEY, "file_block_start"]
+    block = ["file_path", "file_block_start"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.min("scan_order").alias("first_scanned"))
-    in_file = Window.partitionBy(*DELIVERY_KEY).orderBy("file_block_start")
-    placed = blocks.withColumns(
-        {
-            "lines_before": F.sum("lines").over(in_file) - F.col("lines"),
-            "file_rank": F.dense_rank().over(Window.orderBy("modified_micros", "file_path")).cast("bigint"),
-        }
-    )
-    return lookup_join(lines, placed, block).withColumns(
-        {
-            "line_id": F.col("scan_order") + first_line_id,
-            "file_id": F.col("file_rank") - 1 + first_file_id,
-            "line_no": F.col("lines_before") + F.col("scan_order") - F.col("first_scanned") + 1,
-        }
+    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = blocks.select(*block, (through - F.col("lines") - F.col("first_scanned") + 1).alias("shift"))
+    numbered = lookup_join(lines, shifts, block).withColumn("line_no", F.expr("int(scan_order + shift)"))
+    return numbered.drop("shift", "scan_order", "file_block_start")
+
+
+def file_contents(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per file, with its ``columns``, its number of ``lines`` and a hash of its ``content``."""
+    return lines.groupBy(*LISTED_AS, *columns).agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("content")
     )
+
+
+def _with_file(scan: DataFrame, *columns) -> DataFrame:
+    modified = F.unix_micros("_metadata.file_modification_time").alias("modified_micros")
+    return scan.select("_metadata.file_path", "_metadata.file_size", modified, *columns)

@@ -1,6 +1,6 @@
 """The fare feed: offers for one route and date per response, requested for the destinations in the schedule."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +18,6 @@ from farewind.sources.schedule import RUN_KEY, identified_flights, scan_flight_p
 
 REQUEST_KEY = (*RUN_KEY, "destination", "departure_date")
 
-# What a fare request asks for by default: prices in won, for one adult, on non-stop flights.
-SEARCH_TERMS = {"currency_code": "KRW", "adults": 1, "non_stop": True}
-
 _OFFER = """struct<
     itineraries: array<struct<segments: array<struct<
         carrierCode: string, number: string, departure: struct<at: string>>>>>,
@@ -29,6 +26,26 @@ _OFFER = """struct<
         price: struct<total: string>, fareDetailsBySegment: array<struct<cabin: string>>>>>"""
 
 
+@dataclass(frozen=True)
+class SearchTerms:
+    """What a fare request asks for. By default: all offers in won, for one adult, on non-stop flights."""
+
+    currency_code: str = "KRW"
+    adults: int = 1
+    allow_stops: bool = False
+    max_offers: int | None = None
+
+    def columns(self) -> list[Column]:
+        """The terms as columns of a request; there is no ``max_offers`` without a limit."""
+        terms = {"currency_code": self.currency_code, "adults": self.adults, "non_stop": not self.allow_stops}
+        if self.max_offers is not None:
+            terms["max_offers"] = self.max_offers
+        return [F.lit(value).alias(name) for name, value in terms.items()]
+
+
+USUAL_TERMS = SearchTerms()
+
+
 def decode_offers(responses: DataFrame) -> DataFrame:
     """Decode landed offer responses."""
     return decode(responses, "data", _OFFER)
@@ -47,9 +64,7 @@ def filter_first_row_day(destinations: DataFrame) -> DataFrame:
     return destinations.withColumn("first_day", first_day).where("departure_date = first_day").drop("first_day")
 
 
-def plan_fare_requests(
-    pages: DataFrame, day: date | None = None, terms: Mapping[str, object] = SEARCH_TERMS
-) -> DataFrame:
+def plan_fare_requests(pages: DataFrame, day: date | None = None, terms: SearchTerms = USUAL_TERMS) -> DataFrame:
     """From decoded schedule pages, one request with ``terms`` per run and destination that is served on ``day``.
 
     Without a ``day``, each run takes that of its first flight.
@@ -57,7 +72,7 @@ def plan_fare_requests(
     flights = identified_flights(scan_flight_pages(pages))
     destinations = distinct_destinations(filter_service_days(flights, "departure_sched_time", [day] if day else None))
     served = filter_first_row_day(destinations).where(F.col("destination").isNotNull())
-    return served.select(*REQUEST_KEY, *(F.lit(value).alias(name) for name, value in terms.items()))
+    return served.select(*REQUEST_KEY, *terms.columns())
 
 
 def lookup_offers(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -70,10 +85,11 @@ def flight_number(segment: Column) -> Column:
     return F.concat(segment["carrierCode"], segment["number"])
 
 
-def flatten_offers(decoded: DataFrame, party_total: bool = False) -> DataFrame:
+def flatten_offers(decoded: DataFrame, party_total: bool = False, **further: Column) -> DataFrame:
     """One row per offer, for its first segment and first traveler; ``reject_reason`` marks those that cannot load.
 
     ``price`` is that traveler's fare, or with ``party_total`` the same as ``offer_total``, that of all travelers.
+    ``further`` columns are computed from ``item``, the offer itself.
     """
     offer = F.col("item")
     segment = nested_first(offer, "itineraries", "segments")
@@ -88,6 +104,7 @@ def flatten_offers(decoded: DataFrame, party_total: bool = False) -> DataFrame:
         plain_decimal((offer if party_total else traveler)["price"]["total"], MONEY).alias("price"),
         plain_decimal(offer["price"]["total"], MONEY).alias("offer_total"),
         nested_first(traveler, "fareDetailsBySegment")["cabin"].alias("cabin"),
+        *(column.alias(name) for name, column in further.items()),
     )
     faults = {
         "no_flight": F.col("flight_iata").isNull(),
@@ -102,10 +119,10 @@ def sound_offers(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def fare_rows(flattened: DataFrame) -> DataFrame:
-    """The sound offers in the columns of the fare table, with their provenance."""
+def fare_rows(flattened: DataFrame, *kept: str) -> DataFrame:
+    """The sound offers in the columns of the fare table, with their provenance and the ``kept`` columns."""
     fares = sound_offers(flattened).withColumn("created_date", F.col("departure_date").cast("string"))
-    return fares.select(*FARES.columns, provenance("offer_position"))
+    return fares.select(*FARES.columns, provenance("offer_position"), *kept)
 
 
 def refused_offers(decoded: DataFrame, flattened: DataFrame) -> DataFrame:

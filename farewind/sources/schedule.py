@@ -92,10 +92,10 @@ def identified_flights(decoded: DataFrame) -> DataFrame:
     return drop_null_keys(flatten_flights(decoded), FLIGHTS)
 
 
-def flight_rows(decoded: DataFrame) -> DataFrame:
-    """Identified departures in the columns of the flight table, with their provenance."""
+def flight_rows(decoded: DataFrame, *kept: str) -> DataFrame:
+    """Identified departures in the columns of the flight table, with their provenance and the ``kept`` columns."""
     dated = identified_flights(decoded).withColumn("created_date", date_text(F.col("departure_sched_time")))
-    return dated.select(*FLIGHTS.columns, provenance("item_position"))
+    return dated.select(*FLIGHTS.columns, provenance("item_position"), *kept)
 
 
 def _is_within_run() -> Column:

@@ -1,23 +1,24 @@
 """Fetching feeds and landing files. The fetch functions make up their answers and use no network."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
 from farewind.plans.daily.jobs import daily_run
-from farewind.plans.feeds import jobs
+from farewind.plans.feeds import deliveries, jobs
 from farewind.plans.loads.jobs import load_locations
 from farewind.sources.fetch import Fetcher
-from farewind.sources.offers import plan_fare_requests
-from farewind.sources.schedule import decode_schedule
+from farewind.sources.offers import SearchTerms
+from farewind.warehouse import Warehouse
 from tests import inputs as make
 from tests.inputs import at
 from tests.support import assert_rows, settings
 
 
-def canned_fetch(call_log: Path, flights: int, announce_total: bool = True):
+def canned_fetch(call_log: Path, flights: int, total: int | None = None):
     """A fetch function that lists ``flights`` departures per origin and notes every call in ``call_log``."""
     listed = [make.listing(f"ZZ{number}") for number in range(flights)]
     bodies = {
@@ -31,16 +32,15 @@ def canned_fetch(call_log: Path, flights: int, announce_total: bool = True):
             calls.write(f"{feed}\n")
         if feed != "schedule_pages":
             return json.dumps(bodies[feed])
-        paging = {"total": flights} if announce_total else None
-        return json.dumps({"pagination": paging, "data": listed[request["page_offset"] :][:100]})
+        return json.dumps({"pagination": {"total": total}, "data": listed[request["page_offset"] :][:100]})
 
     return fetch
 
 
-@pytest.mark.parametrize("announce_total", [True, False])
-def test_each_request_is_sent_once_and_paging_ends_on_a_short_page(spark, inputs, tmp_path, announce_total):
+@pytest.mark.parametrize("total", [200, None])
+def test_each_request_is_sent_once_and_paging_ends_on_a_short_page(spark, inputs, tmp_path, total):
     inputs.add(locations=[make.location(), make.location("same point")], schedule_pages=[make.page([], origin="KIX")])
-    fetcher = Fetcher(canned_fetch(tmp_path / "calls", 200, announce_total), connections=2)
+    fetcher = Fetcher(canned_fetch(tmp_path / "calls", 200, total), connections=2)
     landed = jobs.fetch_feed_responses(spark, inputs.data_dir, fetcher=fetcher)
 
     expected = [("schedule_pages", origin, offset, None) for origin in ("ICN", "KIX") for offset in (0, 100, 200)]
@@ -50,10 +50,34 @@ def test_each_request_is_sent_once_and_paging_ends_on_a_short_page(spark, inputs
     assert len((tmp_path / "calls").read_text().split()) == len(expected)
 
 
-def test_paging_stops_at_the_announced_total_even_if_pages_stay_full(spark, inputs):
+def test_paging_goes_on_beyond_a_total_that_is_too_low(spark, inputs, tmp_path):
+    fetcher = Fetcher(canned_fetch(tmp_path / "calls", 450, total=150), connections=1)
+    pages = jobs.fetch_feed_responses(spark, inputs.data_dir, fetcher=fetcher).where("feed = 'schedule_pages'")
+    assert sum(len(json.loads(page.body)["data"]) for page in pages.collect()) == 450
+
+
+def test_a_schedule_that_never_ends_fails_the_poll(spark, inputs):
     full_page = json.dumps({"pagination": {"total": 150}, "data": [{}] * 100})
-    landed = jobs.fetch_feed_responses(spark, inputs.data_dir, fetcher=Fetcher(lambda *_: full_page, connections=1))
-    assert_rows(landed.where("feed = 'schedule_pages'").select("page_offset"), [(0,), (100,)])
+    with pytest.raises(RuntimeError, match="has not ended after 3 pages"):
+        jobs.fetch_feed_responses(spark, inputs.data_dir, fetcher=Fetcher(lambda *_: full_page), runaway_pages=3)
+
+
+def test_a_bad_first_page_is_asked_for_again_and_reported_if_it_stays_bad(spark, inputs, tmp_path):
+    answer, refused = canned_fetch(tmp_path / "calls", 3), tmp_path / "refused"
+
+    def fetch(feed, request):
+        if request.get("origin") == "ICN" and not refused.exists():
+            refused.touch()
+        elif request.get("origin") != "KIX":
+            return answer(feed, request)
+        return json.dumps({"error": "rate limit"})
+
+    landed = jobs.fetch_feed_responses(
+        spark, *inputs.dirs, fetcher=Fetcher(fetch, connections=1), origins=["ICN", "KIX"]
+    )
+    asked = landed.where("origin IS NOT NULL").groupBy("origin", "destination").count()
+    assert_rows(asked, [("ICN", None, 2), ("ICN", "NRT", 1), ("KIX", None, 3)])
+    assert_rows(Warehouse(spark, *inputs.dirs).read(jobs.INCOMPLETE_RUNS), [(1, "KIX", 0, None)])
 
 
 def test_two_polls_land_beside_each_other_and_feed_the_daily_run(spark, inputs, tmp_path):
@@ -69,11 +93,13 @@ def test_two_polls_land_beside_each_other_and_feed_the_daily_run(spark, inputs,
     assert written == dict.fromkeys(written, 1) | {"ingest_flights": 3, "route_map": 3}
 
 
-def test_fare_requests_can_ask_on_other_terms(spark, inputs):
-    inputs.add(schedule_pages=[make.page([make.listing(), make.listing("ZZ2")])])
-    pages = decode_schedule(spark.read.parquet(f"{inputs.data_dir}/schedule_pages.parquet"))
-    requests = plan_fare_requests(pages, terms={"non_stop": False, "max_offers": 10})
-    assert_rows(requests.select("destination", "non_stop", "max_offers"), [("NRT", False, 10)])
+def test_the_search_terms_reach_the_fetch_function(spark, inputs, tmp_path):
+    answer, terms = canned_fetch(tmp_path / "calls", 2), SearchTerms(allow_stops=True, max_offers=10)
+    echo = Fetcher(lambda feed, asked: repr(asked) if feed == "offer_responses" else answer(feed, asked), connections=1)
+    (offered,) = jobs.fetch_feed_responses(
+        spark, inputs.data_dir, fetcher=echo, terms=terms
+    ).dropna(subset="destination").collect()
+    assert "'non_stop': False, 'max_offers': 10" in offered.body
 
 
 def test_network_errors_are_retried_and_then_land_without_a_body(spark):
@@ -107,3 +133,22 @@ def test_csv_files_land_once_with_line_numbers_although_they_are_split(spark, in
     (folder / "a.csv").write_text("country,city,lat,lon\nKR,Seoul,37.5,127\n")
     assert jobs.land_csv_files(spark, inputs.data_dir, csv_dir=str(tmp_path / "delivered")).count() == 2
     assert_rows(load_locations(spark, *inputs.dirs), [("KR", "Seoul", 37.5, 127.0)])
+
+
+def test_a_file_lands_again_only_when_its_content_changes(spark, inputs, tmp_path, monkeypatch):
+    def land():
+        return jobs.land_csv_files(
+            spark, inputs.data_dir, csv_dir=str(tmp_path / "in")
+        ).select("file_id", "line_id", "line")
+
+    file = tmp_path / "in" / "kind=locations" / "load_date=2024-01-15" / "new [1] 50%.csv"
+    file.parent.mkdir(parents=True)
+    file.write_bytes(b'header\r\n"a\rb"\r\n')
+    assert_rows(land(), [(1, 1, "header"), (1, 2, '"a\rb"')])
+    os.utime(file, (1, 1))
+    assert_rows(land(), [])
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "read_csv_files", None)
+        assert_rows(land(), [])
+    file.write_bytes(b"header\nother")
+    assert_rows(land(), [(2, 3, "header"), (2, 4, "other")])
