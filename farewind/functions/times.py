@@ -65,3 +65,8 @@ def epoch_micros(timestamp: Column) -> Column:
 def epoch_seconds(timestamp: Column) -> Column:
     """Whole seconds from 1970 to a zone-less timestamp, on its own clock."""
     return (timestamp - timestamp_literal(EPOCH)).cast("bigint")
+
+
+def epoch_hours(timestamp: Column) -> Column:
+    """The number of the hour since 1970 in which a zone-less timestamp lies."""
+    return F.floor(epoch_seconds(timestamp) / 3600)

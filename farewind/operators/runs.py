@@ -13,7 +13,7 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Column, value: Colum
     ``end``, the next run's start. ``order`` is unique within a key. Neither it nor ``value`` may be null, so nullable
     values go in a struct.
 
-    ``chunk`` is a step that never falls as ``order`` rises, such as its second. Runs are first found within each
+    ``chunk`` is a step that never falls as ``order`` rises, such as its hour. Runs are first found within each
     chunk. Only those that touch a chunk's edge, two at most, then meet the other chunks of their key.
     """
     single = rows.select(*keys, chunk.alias("_chunk"), order.alias("start"), value.alias("value"))

@@ -3,26 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farewind.execution import materialize
-from farewind.plans.catalogs import lists
-from farewind.schemas import CATALOG_PAGES, TableSpec
+from farewind.plans.catalogs import drafts, lists
+from farewind.schemas import CATALOG_PAGES, CITY_CODES, FLIGHTS, LOCATIONS
+from farewind.sinks.csv import export_csv
 from farewind.sources.catalogs import scan_catalog_pages
 from farewind.warehouse import Warehouse, read_tables
 
-CITY_DIRECTORY_CSV = TableSpec("exports", "city_directory", file_format="csv")
-
 
 def city_directory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List each catalog city with its country's name and currency, and replace the CSV export of that list."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    pages = warehouse.read(CATALOG_PAGES)
-    cities = lists.first_records(scan_catalog_pages(pages, "cities"), "iata_code")
-    countries = lists.first_records(scan_catalog_pages(pages, "countries"), "country_iso2")
     # CSV cannot tell empty text from null, so the result is not read back from the export.
-    directory = materialize(lists.join_city_country(cities, countries))
-    warehouse.table(CITY_DIRECTORY_CSV).replace(directory)
+    directory = materialize(lists.city_directory(warehouse.read(CATALOG_PAGES)))
+    export_csv(directory, warehouse.root, "city_directory")
     return directory
 
 
+def draft_bridge_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Draft the bridge rows that stored flights lack, and export those found in the catalog in the upload format.
+
+    The bridge itself stays as it is until somebody has checked the export and uploaded the rows.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    read = warehouse.read
+    directory = lists.city_directory(read(CATALOG_PAGES))
+    drafted = materialize(drafts.draft_bridge_rows(read(FLIGHTS), directory, read(CITY_CODES), read(LOCATIONS)))
+    export_csv(drafted.where("in_catalog").select(*drafts.UPLOAD_FIELDS), warehouse.root, "draft_bridge_rows")
+    return drafted
+
+
 def catalog_value_lists(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the distinct country names, airport names and city codes of the airport catalog, with their counts."""
     (pages,) = read_tables(spark, data_dir, warehouse_dir, CATALOG_PAGES)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farewind.functions.text import strip_newlines
 from farewind.operators.joins import lookup_join
 from farewind.operators.keyed import first_per_key
-from farewind.sources.catalogs import CATALOG_FIELDS, RECORD_ORDER
+from farewind.sources.catalogs import CATALOG_FIELDS, RECORD_ORDER, scan_catalog_pages
 
 
 def first_records(records: DataFrame, code: str) -> DataFrame:
@@ -26,6 +26,12 @@ def join_city_country(cities: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def city_directory(pages: DataFrame) -> DataFrame:
+    """Each city of the landed catalog ``pages`` once, with its country's name and currency."""
+    cities = first_records(scan_catalog_pages(pages, "cities"), "iata_code")
+    return join_city_country(cities, first_records(scan_catalog_pages(pages, "countries"), "country_iso2"))
+
+
 def distinct_catalog_values(airports: DataFrame) -> DataFrame:
     """Count the airport records per field and value. Country names lose their line breaks, and null is not one."""
     cleaned = airports.withColumn("country_name", strip_newlines(F.col("country_name")))

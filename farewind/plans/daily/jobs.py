@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewind.execution import cached, run_together
+from farewind.execution import run_together
 from farewind.functions.times import service_day
 from farewind.operators.columns import stack
 from farewind.plans.loads import feeds
 from farewind.plans.marts import builds
-from farewind.schemas import FARES, FLIGHTS, FORECAST_RESPONSES, RATE_RESPONSES, RATES, WEATHER
+from farewind.schemas import FARES, FLIGHTS, RATES, WEATHER
 from farewind.settings import DEFAULT_LOAD_RUN_TIME
 from farewind.warehouse import Warehouse
 
@@ -31,23 +31,24 @@ WRITTEN_TABLES = {
 def daily_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_LOAD_RUN_TIME
 ) -> DataFrame:
-    """Load all four feeds, then build all five marts for the service day, and describe the nine tables.
+    """Load what is new in all four feeds, then build all five marts for the service day, and describe the nine tables.
 
     No mart is touched unless every load succeeded. Each step is atomic and can be repeated, so a run that stopped is
     completed by starting it again.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     day = service_day(run_time)
-    with cached(feeds.landed_schedule(warehouse)) as pages:
+    with feeds.due_runs(warehouse, feeds.FLIGHT_INTAKE, *feeds.fare_intakes()) as (pages, responses):
         run_together(
             spark,
             lambda: feeds.load_flights(warehouse, pages),
-            lambda: feeds.load_fares(warehouse, pages),
-            lambda: feeds.load_weather(warehouse, warehouse.read(FORECAST_RESPONSES)),
-            lambda: feeds.load_rates(warehouse, warehouse.read(RATE_RESPONSES)),
+            lambda: feeds.load_fares(warehouse, pages, responses),
+            lambda: feeds.load_new_weather(warehouse),
+            lambda: feeds.load_new_rates(warehouse),
         )
     run_together(
         spark,
+        lambda: builds.build_city_coordinates(warehouse),
         lambda: builds.build_flight_marts(warehouse, day),
         lambda: builds.build_city_weather(warehouse, builds.CITY_WEATHER, [day]),
         lambda: builds.build_latest_fx(warehouse),

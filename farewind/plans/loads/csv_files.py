@@ -1,7 +1,6 @@
 """Loads from CSV: uploaded place lists, and flights and fares staged by day."""
 
 from collections.abc import Callable, Collection
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,16 +8,13 @@ from pyspark.sql import functions as F
 
 from farewind.execution import cached, run_together
 from farewind.schemas import TableSpec
+from farewind.sinks.csv import DatedCsv
 from farewind.sources import csv_lines
 from farewind.warehouse import Warehouse
 
 REJECTED_LINES = TableSpec("reports", "rejected_lines", key=("line_id",), day_from="load_date")
 REFUSED_UPLOADS = TableSpec("reports", "refused_uploads", key=("line_id",), day_from="load_date")
 
-DAILY_CSV = {
-    kind: replace(spec, layer="staging", name=kind, file_format="csv") for kind, spec in csv_lines.STAGED_KINDS.items()
-}
-
 
 def refresh_from_upload(warehouse: Warehouse, spec: TableSpec, scanned: DataFrame) -> DataFrame:
     """Replace a list by its newest valid upload, report the lines that spoiled other uploads, and return the list."""
@@ -43,13 +39,13 @@ def load_staged(warehouse: Warehouse, scanned: DataFrame, store: Callable[[DataF
         )
 
 
-def write_daily_csv(warehouse: Warehouse, kind: str, days: Collection[date] | None = None) -> None:
-    """Stage the stored ``flights`` or ``fares`` as one CSV folder per day: all days, or just ``days`` afresh."""
-    warehouse.table(DAILY_CSV[kind]).replace(warehouse.read(csv_lines.STAGED_KINDS[kind], days), days)
+def daily_csv(warehouse: Warehouse, kind: str) -> DatedCsv:
+    """Where the stored ``flights`` or ``fares`` are staged by their day of departure."""
+    return DatedCsv(warehouse.spark, warehouse.root, "daily", kind, csv_lines.STAGED_KINDS[kind].columns)
 
 
-def read_daily_csv(warehouse: Warehouse, kind: str) -> DataFrame:
-    """The staged rows of one kind in their declared types, after ``load_date``."""
-    spec = DAILY_CSV[kind]
-    load_date = F.to_date(spec.day_from).alias("load_date")
-    return warehouse.table(spec).read().select(load_date, "*")
+def write_daily_csv(warehouse: Warehouse, kind: str, days: Collection[date] | None = None) -> None:
+    """Stage one kind as one CSV folder per day: all days, or just ``days`` afresh."""
+    spec = csv_lines.STAGED_KINDS[kind]
+    rows = warehouse.read(spec, days).withColumn("load_date", F.to_date(spec.day_from))
+    daily_csv(warehouse, kind).write(rows, all_days=days is None)

@@ -1,27 +1,33 @@
 """Loads of the four JSON feeds. Each writes its table and its report of refused input side by side."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farewind.execution import cached, materialize, run_together
+from farewind.execution import cached, materialize, materialized, run_together
 from farewind.operators.filters import days_of
 from farewind.operators.joins import anti_join_existing
 from farewind.operators.keyed import first_per_key
+from farewind.plans.loads.ledger import Intake, due_responses
 from farewind.schemas import (
     FARES,
     FLIGHTS,
+    FORECAST_RESPONSES,
     LOCATIONS,
     OFFER_RESPONSES,
     PROVENANCE,
-    RATE_VERSIONS,
+    RATE_LOG,
+    RATE_RESPONSES,
     RATES,
     SCHEDULE_PAGES,
     WEATHER,
-    WEATHER_VERSIONS,
+    WEATHER_LOG,
     TableSpec,
 )
-from farewind.sinks.merges import insert_new_keys, upsert_latest
+from farewind.sinks.merges import append_missing, checked_days, insert_new_keys, upsert_latest
 from farewind.sources import forecasts, offers, rates, schedule
 from farewind.sources.responses import unreadable_responses
 from farewind.warehouse import Warehouse
@@ -32,33 +38,54 @@ REFUSED_OFFERS = TableSpec("reports", "refused_offers", key=("response_id", "off
 REFUSED_FORECASTS = TableSpec("reports", "refused_forecasts", key=("response_id", "reason"), day_from="fetched_at")
 REFUSED_QUOTES = TableSpec("reports", "refused_quotes", key=("response_id",), day_from="fetched_at")
 
+FLIGHT_INTAKE = Intake("flights", SCHEDULE_PAGES)
+
+
+def fare_intakes(day: date | None = None, party_total: bool = False) -> list[Intake]:
+    """What the fare load reads. A new page counts too, since it can add a request that was answered long before."""
+    return [Intake("fares", feed, f"{day=} {party_total=}") for feed in (SCHEDULE_PAGES, OFFER_RESPONSES)]
+
+
+@contextmanager
+def due_runs(warehouse: Warehouse, *intakes: Intake) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    """The decoded pages, and the offer responses if asked for, of every schedule run that has a new response."""
+    with (
+        due_responses(warehouse, schedule.RUN_KEY, *intakes) as due,
+        cached(schedule.decode_schedule(due[SCHEDULE_PAGES.name])) as pages,
+    ):
+        yield pages, due.get(OFFER_RESPONSES.name)
+
 
 def landed_schedule(warehouse: Warehouse) -> DataFrame:
-    """The decoded schedule pages. The flight and fare loads read them several times, so callers cache them."""
+    """All decoded schedule pages. They are read several times, so callers cache them."""
     return schedule.decode_schedule(warehouse.read(SCHEDULE_PAGES))
 
 
-def requested_offers(warehouse: Warehouse, pages: DataFrame, day: date | None = None) -> DataFrame:
-    """The decoded offer responses that answer a request planned from the schedule ``pages``."""
-    requests = offers.plan_fare_requests(pages, day)
-    return offers.lookup_offers(requests, offers.decode_offers(warehouse.read(OFFER_RESPONSES)))
+def requested_offers(pages: DataFrame, responses: DataFrame, day: date | None = None) -> DataFrame:
+    """Those offer ``responses`` that answer a request planned from the schedule ``pages``; only they are decoded."""
+    return offers.decode_offers(offers.lookup_offers(offers.plan_fare_requests(pages, day), responses))
 
 
 def load_flights(warehouse: Warehouse, pages: DataFrame) -> None:
     """Append the first sighting of every flight that is not stored, and report unreadable and missing pages."""
-    table = warehouse.ensure_table(FLIGHTS)
+    table, report = warehouse.ensure_table(FLIGHTS), warehouse.table(MISSING_PAGES)
+    missing = schedule.missing_pages(schedule.index_pages(pages))
+    if report.exists():
+        missing = missing.unionByName(anti_join_existing(report.read(), pages, schedule.RUN_KEY))
     run_together(
         warehouse.spark,
         lambda: insert_new_keys(table, schedule.flight_rows(schedule.scan_flight_pages(pages)), ["provenance"]),
         lambda: warehouse.quarantine(UNREADABLE_PAGES, unreadable_responses(pages)),
-        lambda: warehouse.replace_table(MISSING_PAGES, schedule.missing_pages(schedule.index_pages(pages))),
+        lambda: report.replace(missing),
     )
 
 
-def load_fares(warehouse: Warehouse, pages: DataFrame, day: date | None = None, party_total: bool = False) -> None:
+def load_fares(
+    warehouse: Warehouse, pages: DataFrame, responses: DataFrame, day: date | None = None, party_total: bool = False
+) -> None:
     """Append the first offer for every fare that is not stored, among the answers to the schedule's requests."""
     table = warehouse.ensure_table(FARES)
-    with cached(requested_offers(warehouse, pages, day)) as answers:
+    with cached(requested_offers(pages, responses, day)) as answers:
         flattened = offers.flatten_offers(answers, party_total)
         run_together(
             warehouse.spark,
@@ -73,26 +100,46 @@ def pending_rows(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> Dat
     return anti_join_existing(firsts, warehouse.read(spec, days_of(firsts, spec.day_from)), spec.key, spec.required)
 
 
+def load_new_weather(warehouse: Warehouse, zone: str = "UTC") -> None:
+    """Load each forecast batch that has a new response. When the locations change, every batch is loaded again."""
+    places = warehouse.read(LOCATIONS).distinct().agg(F.bit_xor(F.xxhash64(*LOCATIONS.columns))).first()[0]
+    with due_responses(warehouse, ["batch_id"], Intake("weather", FORECAST_RESPONSES, f"{zone=} {places=}")) as due:
+        load_weather(warehouse, due[FORECAST_RESPONSES.name], zone=zone)
+
+
 def load_weather(warehouse: Warehouse, responses: DataFrame, refuse_by: str = "batch_id", zone: str = "UTC") -> None:
-    """Upsert the valid forecasts of ``responses``; rows that share ``refuse_by`` load together or not at all."""
-    history = warehouse.read_or_empty(WEATHER_VERSIONS)
-    table = warehouse.table(WEATHER.plus(provenance=PROVENANCE))
+    """Log and upsert the valid forecasts; rows that share ``refuse_by`` load together or not at all."""
     with cached(forecasts.decode_forecasts(responses)) as decoded:
-        flattened = forecasts.flatten_forecasts(decoded, warehouse.read(LOCATIONS), zone)
+        flattened = forecasts.flatten_forecasts(decoded, warehouse.read(LOCATIONS).distinct(), zone)
         run_together(
             warehouse.spark,
-            lambda: upsert_latest(table, forecasts.weather_rows(flattened, refuse_by), history),
+            lambda: _store_versions(warehouse, WEATHER, WEATHER_LOG, forecasts.weather_rows(flattened, refuse_by)),
             lambda: warehouse.quarantine(REFUSED_FORECASTS, forecasts.refused_forecasts(decoded, flattened)),
         )
 
 
+def load_new_rates(warehouse: Warehouse) -> None:
+    """Load the exchange responses that no earlier run has taken."""
+    with due_responses(warehouse, ["response_id"], Intake("rates", RATE_RESPONSES)) as due:
+        load_rates(warehouse, due[RATE_RESPONSES.name])
+
+
 def load_rates(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Upsert the quotes of the wholly valid ``responses``, and report the others."""
-    history = warehouse.read_or_empty(RATE_VERSIONS)
-    table = warehouse.table(RATES.plus(provenance=PROVENANCE))
+    """Log and upsert the quotes of the wholly valid ``responses``, and report the others."""
     with cached(rates.decode_quotes(responses)) as decoded:
         run_together(
             warehouse.spark,
-            lambda: upsert_latest(table, rates.rate_rows(decoded), history),
+            lambda: _store_versions(warehouse, RATES, RATE_LOG, rates.rate_rows(decoded)),
             lambda: warehouse.quarantine(REFUSED_QUOTES, rates.refused_quotes(decoded)),
         )
+
+
+def _store_versions(warehouse: Warehouse, spec: TableSpec, log: TableSpec, accepted: DataFrame) -> None:
+    """Add all versions to the log, and the newest of each key to the table."""
+    history = warehouse.read_or_empty(spec.plus(row_id="bigint"))
+    with materialized(accepted.withColumn("row_id", F.lit(None).cast("bigint"))) as versions:
+        run_together(
+            warehouse.spark,
+            lambda: append_missing(warehouse.ensure_table(log), versions, checked_days(versions, log)),
+            lambda: upsert_latest(warehouse.table(spec.plus(provenance=PROVENANCE)), versions, history),
+        )

@@ -3,30 +3,35 @@
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from farewind.execution import cached, run_together
 from farewind.functions.times import service_day
 from farewind.operators.columns import stack
-from farewind.plans.loads import csv_files, feeds, repairs
+from farewind.plans.loads import csv_files, feeds, repairs, staged_feeds, versions
 from farewind.schemas import (
     CITY_CODES,
     CSV_LINES,
     FARES,
     FLIGHTS,
-    FORECAST_RESPONSES,
     LOCATIONS,
+    OFFER_RESPONSES,
     PROVENANCE,
-    RATE_RESPONSES,
+    RATE_LOG,
     RATES,
     WEATHER,
+    WEATHER_LOG,
     WEATHER_VERSIONS,
+    TableSpec,
 )
 from farewind.settings import DEFAULT_MART_RUN_TIME
 from farewind.sinks.merges import insert_new_keys
 from farewind.sources import csv_lines, offers, schedule
 from farewind.warehouse import Warehouse
 
+SUPERSEDED_FOLDERS = TableSpec("reports", "superseded_folders")
+
 
 def load_city_codes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the bridge between the feeds' place names by its newest valid upload."""
@@ -43,7 +48,7 @@ def load_locations(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def ingest_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the flights of the landed schedule pages that the history does not hold yet."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with cached(feeds.landed_schedule(warehouse)) as pages:
+    with feeds.due_runs(warehouse, feeds.FLIGHT_INTAKE) as (pages, _):
         feeds.load_flights(warehouse, pages)
     return warehouse.read(FLIGHTS)
 
@@ -61,8 +66,8 @@ def ingest_fares(
     traveler's, or with ``party_total`` that of all travelers in the offer.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    with cached(feeds.landed_schedule(warehouse)) as pages:
-        feeds.load_fares(warehouse, pages, day, party_total)
+    with feeds.due_runs(warehouse, *feeds.fare_intakes(day, party_total)) as (pages, responses):
+        feeds.load_fares(warehouse, pages, responses, day, party_total)
     return warehouse.read(FARES)
 
 
@@ -77,7 +82,7 @@ def pending_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Show the fares that ``ingest_fares`` would add, and write nothing."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     with cached(feeds.landed_schedule(warehouse)) as pages:
-        answers = feeds.requested_offers(warehouse, pages)
+        answers = feeds.requested_offers(pages, warehouse.read(OFFER_RESPONSES))
         return feeds.pending_rows(warehouse, FARES, offers.fare_rows(offers.flatten_offers(answers)))
 
 
@@ -89,31 +94,50 @@ def ingest_weather(
     Forecast days are dated in ``zone``.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    feeds.load_weather(warehouse, warehouse.read(FORECAST_RESPONSES), zone=zone)
+    feeds.load_new_weather(warehouse, zone)
     return warehouse.read(WEATHER)
 
 
 def ingest_fx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed quotes into the rate history, newest version winning; a bad quote refuses its response."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    feeds.load_rates(warehouse, warehouse.read(RATE_RESPONSES))
+    feeds.load_new_rates(warehouse)
     return warehouse.read(RATES)
 
 
+def feed_version_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the new forecasts and rates, and list every version ever delivered or accepted, marking those in force."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    run_together(spark, partial(feeds.load_new_weather, warehouse), partial(feeds.load_new_rates, warehouse))
+    return versions.version_log(warehouse.read(WEATHER_LOG), warehouse.read(RATE_LOG))
+
+
+def stage_and_load_feeds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stage the landed flights and fares as dated CSV below ``staging/feeds``, and bulk-load those very files.
+
+    A row is dated by the first page of its schedule run. Every staged flight is appended, stored before or not, and a
+    fare only if its key is new. No staged row is loaded twice. The result is all that this job has added so far.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    staged_feeds.stage_and_load(warehouse)
+    added = {kind: warehouse.table(spec).read() for kind, spec in staged_feeds.ADDED_ROWS.items()}
+    return stack("kind", added).drop("load_number")
+
+
 def stage_daily_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_MART_RUN_TIME
 ) -> DataFrame:
-    """Stage flights and fares as one CSV folder per day, and read them back.
+    """Stage flights and fares as one CSV folder per day below ``staging/daily``, and read them back.
 
     The first run stages the whole history. Every run then writes its service day afresh and touches no other.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
 
     def stage(kind: str) -> DataFrame:
-        if not warehouse.table(csv_files.DAILY_CSV[kind]).exists():
+        if not csv_files.daily_csv(warehouse, kind).is_complete():
             csv_files.write_daily_csv(warehouse, kind)
         csv_files.write_daily_csv(warehouse, kind, [service_day(run_time)])
-        return csv_files.read_daily_csv(warehouse, kind)
+        return csv_files.daily_csv(warehouse, kind).read()
 
     flights, fares = run_together(spark, partial(stage, "flights"), partial(stage, "fares"))
     return stack("kind", {"flights": flights, "fares": fares})
@@ -152,12 +176,35 @@ def staged_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def compact_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite the flight history with one row per flight, noting how many rows and versions each had."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    compacted = repairs.compact_flights(warehouse.read(FLIGHTS))
-    return warehouse.replace_table(FLIGHTS.plus(stored_rows="bigint", versions="bigint"), compacted)
+    compacted = repairs.compact_flights(warehouse.read(FLIGHTS.plus(provenance=PROVENANCE)))
+    counted = FLIGHTS.plus(stored_rows="bigint", versions="bigint", provenance=PROVENANCE)
+    return warehouse.replace_table(counted, compacted).drop("provenance")
 
 
 def compact_weather(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rewrite the weather history without superseded forecasts, noting how many versions each had."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    compacted = repairs.compact_weather(warehouse.read(WEATHER_VERSIONS.plus(provenance=PROVENANCE)))
+    compacted = repairs.compact_weather(warehouse.read(WEATHER_VERSIONS))
     return warehouse.replace_table(WEATHER.plus(versions="bigint", provenance=PROVENANCE), compacted).drop("provenance")
+
+
+def tidy_stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the folders that repeated loads have left in each table's days, changing no row, and describe the tables.
+
+    Superseded copies are listed in the report ``superseded_folders`` and left for the storage's owner to expire, who
+    alone knows when their last reader has finished. Like any writer, the job must not run beside a load.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    described, superseded = [], []
+    for table in warehouse.written_tables("raw", "analytics", "reports", "state"):
+        before = len(table.folders())
+        table.merge_folders()
+        superseded += (own := table.superseded_folders())
+        described.append(
+            (table.spec.layer, table.spec.name, table.read().count(), before, len(table.folders()), len(own))
+        )
+    warehouse.replace_table(
+        SUPERSEDED_FOLDERS, spark.createDataFrame(pa.table({"path": pa.array(superseded, "string")}))
+    )
+    counts = "row_count bigint, folders_before bigint, folders_after bigint, superseded_folders bigint"
+    return spark.createDataFrame(described, f"layer string, table_name string, {counts}")

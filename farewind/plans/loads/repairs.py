@@ -10,14 +10,17 @@ def compact_flights(flights: DataFrame) -> DataFrame:
     """One row per flight, with the number of its ``stored_rows`` and of their distinct ``versions``.
 
     The table records no load order, so the first version by its values is kept, a known value before a missing one.
+    It keeps its ``provenance``, by which a stream knows the rows that it added.
     """
     values = [name for name in FLIGHTS.columns if name not in FLIGHT_KEY]
-    known_first = F.struct(*(term for name in values for term in (F.col(name).isNull(), F.col(name))))
-    versions = flights.groupBy(*FLIGHTS.columns).agg(F.count("*").alias("copies"))
+    known_first = F.struct(*(term for name in values for term in (F.col(name).isNull(), F.col(name))), "provenance")
+    versions = flights.groupBy(*FLIGHTS.columns).agg(
+        F.count("*").alias("copies"), F.min("provenance").alias("provenance")
+    )
     kept = versions.groupBy(*FLIGHT_KEY).agg(
         F.min(known_first).alias("kept"), F.sum("copies").alias("stored_rows"), F.count("*").alias("versions")
     )
-    return kept.select(*FLIGHT_KEY, *(f"kept.{name}" for name in values), "stored_rows", "versions")
+    return kept.select(*FLIGHT_KEY, *(f"kept.{name}" for name in values), "stored_rows", "versions", "kept.provenance")
 
 
 def compact_weather(weather: DataFrame) -> DataFrame:

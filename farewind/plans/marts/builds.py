@@ -50,8 +50,9 @@ def build_city_coordinates(warehouse: Warehouse, rebuild: bool = False) -> DataF
 
 
 def build_latest_fx(warehouse: Warehouse) -> DataFrame:
-    """Replace the exchange mart."""
-    quotes = destinations.current_rates(warehouse.read(RATE_VERSIONS))
+    """Replace the exchange mart. Where the rates are stored by day, only the newest is read."""
+    days = warehouse.table(RATE_VERSIONS).days()
+    quotes = destinations.current_rates(warehouse.read(RATE_VERSIONS, [max(days)] if days else None))
     return warehouse.replace_table(LATEST_FX, destinations.join_fx_country(quotes, warehouse.read(CITY_CODES)))
 
 
@@ -77,8 +78,8 @@ def schedule_of(warehouse: Warehouse, days: Collection[date] | None) -> DataFram
 
 
 def build_route_map(warehouse: Warehouse, schedule: DataFrame) -> DataFrame:
-    """Replace the map mart, first creating the coordinate mart if it is absent, and report ambiguous origins."""
-    coordinates = build_city_coordinates(warehouse)
+    """Replace the map mart from the current bridge and locations, and report ambiguous origins."""
+    coordinates = join_location_city(warehouse.read(LOCATIONS), warehouse.read(CITY_CODES))
     mart, _ = run_together(
         warehouse.spark,
         lambda: warehouse.replace_table(ROUTE_MAP, flights.route_map(schedule, coordinates)),

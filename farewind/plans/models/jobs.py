@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewind.plans.lookups import code_points
 from farewind.plans.models import departures, fares, weather
-from farewind.schemas import CITY_CODES, FARES, FLIGHTS, LOCATIONS, WEATHER_VERSIONS
+from farewind.schemas import CITY_CODES, FARES, FLIGHTS, LOCATIONS, WEATHER_LOG, WEATHER_VERSIONS
 from farewind.settings import DEFAULT_FLIGHT_CUTOFF, DEFAULT_WEATHER_CUTOFF
 from farewind.warehouse import Warehouse, read_tables
 
@@ -28,14 +28,14 @@ def departure_forecast(
 
 def forecast_correction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn a linear correction of the forecast high temperature for each lead time."""
-    return weather.forecast_correction(*read_tables(spark, data_dir, warehouse_dir, WEATHER_VERSIONS))
+    return weather.forecast_correction(*read_tables(spark, data_dir, warehouse_dir, WEATHER_LOG))
 
 
 def rain_probability(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = DEFAULT_WEATHER_CUTOFF
 ) -> DataFrame:
     """Learn the chance of rain at a destination from a forecast made one to seven days earlier."""
-    return weather.rain_probability(*read_tables(spark, data_dir, warehouse_dir, WEATHER_VERSIONS), cutoff)
+    return weather.rain_probability(*read_tables(spark, data_dir, warehouse_dir, WEATHER_LOG), cutoff)
 
 
 def climate_clusters(

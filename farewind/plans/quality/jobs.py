@@ -9,22 +9,22 @@ from farewind.schemas import (
     CATALOG_PAGES,
     CITY_CODES,
     CSV_LINES,
+    DELIVERED_RATES,
+    DELIVERED_WEATHER,
     FARES,
     FLIGHTS,
     FORECAST_RESPONSES,
     LOCATIONS,
     OFFER_RESPONSES,
     RATE_RESPONSES,
-    RATE_VERSIONS,
     RATES,
     SCHEDULE_PAGES,
     WEATHER,
-    WEATHER_VERSIONS,
 )
 from farewind.sources import csv_lines, forecasts, schedule
 from farewind.warehouse import Warehouse, read_tables
 
-HISTORIES = (FLIGHTS, FARES, WEATHER_VERSIONS, RATE_VERSIONS)
+HISTORIES = (FLIGHTS, FARES, DELIVERED_WEATHER, DELIVERED_RATES)
 STORED_TABLES = (*HISTORIES, CITY_CODES, LOCATIONS)
 
 # Each feed with the top-level field that holds its records; the exchange feed's body is the array itself.

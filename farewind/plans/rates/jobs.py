@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farewind.plans.rates import series
-from farewind.schemas import RATE_VERSIONS
+from farewind.schemas import RATE_LOG, RATE_VERSIONS
 from farewind.warehouse import read_tables
 
 
@@ -14,7 +14,7 @@ def fx_daily_series(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def fx_movements(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarise each country's polled rates per day, with the daily change and a five-quote moving average."""
-    return series.fx_movements(*read_tables(spark, data_dir, warehouse_dir, RATE_VERSIONS))
+    return series.fx_movements(*read_tables(spark, data_dir, warehouse_dir, RATE_LOG))
 
 
 def fx_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, horizon_days: int = 7) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewind.functions.times import MICROSECOND, epoch_seconds
+from farewind.functions.times import MICROSECOND, epoch_hours
 from farewind.operators.joins import lookup_join, never_broadcast
 from farewind.operators.runs import value_runs
 from farewind.operators.timelines import look_ahead
@@ -17,7 +17,7 @@ def schedule_changes(sightings: DataFrame) -> DataFrame:
     """The sightings of a flight in the feed whose destination or arrival time differs from the one before."""
     order = F.struct(*RESPONSE_ORDER, "item_position")
     arrival = F.struct("arrival_city", "arrival_sched_time")
-    runs = value_runs(sightings, FLIGHT_KEY, order, arrival, epoch_seconds(F.col("fetched_at")))
+    runs = value_runs(sightings, FLIGHT_KEY, order, arrival, epoch_hours(F.col("fetched_at")))
     return runs.where("previous IS NOT NULL").select(
         "start.response_id",
         "start.item_position",

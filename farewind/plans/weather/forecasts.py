@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewind.functions.numbers import all_finite
-from farewind.functions.times import epoch_seconds
+from farewind.functions.times import epoch_hours
 from farewind.operators.joins import asof_join, lookup_join
 from farewind.operators.keyed import latest_per_key
 from farewind.operators.runs import value_runs
 from farewind.plans.lookups import PLACE, code_places, newest_forecasts, routed_flights
-from farewind.schemas import FLIGHT_KEY, VERSION_ORDER, WEATHER
+from farewind.schemas import FLIGHT_KEY, LOAD_ORDER, VERSION_ORDER, WEATHER
 
 # A forecast covers the day it is fetched on and this many more.
 MAX_LEAD_DAYS = 7
@@ -34,16 +34,19 @@ def city_weather_outlook(weather: DataFrame, city_codes: DataFrame) -> DataFrame
     return outlooks.withColumnRenamed("country", "country_code").drop("city")
 
 
-def fetched_versions(weather: DataFrame) -> DataFrame:
-    """One forecast per date, place and fetch time: the last loaded of those fetched at the same instant."""
-    return latest_per_key(weather, [*WEATHER.key, "created_date"], ["row_id"]).drop("row_id")
+def fetched_versions(weather: DataFrame, *dealt_by: str) -> DataFrame:
+    """One forecast per date, place and fetch time: the last loaded of those fetched at the same instant.
+
+    ``dealt_by`` names columns that follow from those, by which ``weather`` is partitioned already.
+    """
+    return latest_per_key(weather, [*WEATHER.key, *dealt_by, "created_date"], LOAD_ORDER).drop(*LOAD_ORDER)
 
 
 def forecast_revisions(weather: DataFrame) -> DataFrame:
     """The periods during which the expected condition for a date and place stayed the same; the last one is open."""
-    versions = fetched_versions(weather)
-    fetched = F.col("created_date")
-    return value_runs(versions, WEATHER.key, fetched, F.col("weather_condition"), epoch_seconds(fetched)).select(
+    by_hour = weather.withColumn("hour", epoch_hours(F.col("created_date"))).repartition(*WEATHER.key, "hour")
+    versions = fetched_versions(by_hour, "hour")
+    return value_runs(versions, WEATHER.key, F.col("created_date"), F.col("weather_condition"), F.col("hour")).select(
         *WEATHER.key,
         F.col("start").alias("valid_from"),
         F.col("end").alias("valid_to"),

@@ -1,4 +1,4 @@
-"""Reports on forecasts. All but the outlook need a history that still has its superseded versions."""
+"""Reports on forecasts. All but the outlook read the log, which keeps the superseded versions."""
 
 from datetime import datetime, timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewind.functions.times import service_day
 from farewind.plans.weather import forecasts
-from farewind.schemas import CITY_CODES, FLIGHTS, WEATHER_VERSIONS
+from farewind.schemas import CITY_CODES, FLIGHTS, WEATHER_LOG, WEATHER_VERSIONS
 from farewind.settings import DEFAULT_MART_RUN_TIME
 from farewind.warehouse import Warehouse, read_tables
 
@@ -22,17 +22,17 @@ def city_weather_outlook(
 
 def forecast_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn forecast versions into validity periods that show when the expected condition changed."""
-    return forecasts.forecast_revisions(*read_tables(spark, data_dir, warehouse_dir, WEATHER_VERSIONS))
+    return forecasts.forecast_revisions(*read_tables(spark, data_dir, warehouse_dir, WEATHER_LOG))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure per country how far forecasts made one to seven days ahead differ from the same-day forecast."""
-    return forecasts.forecast_error_by_lead(*read_tables(spark, data_dir, warehouse_dir, WEATHER_VERSIONS))
+    return forecasts.forecast_error_by_lead(*read_tables(spark, data_dir, warehouse_dir, WEATHER_LOG))
 
 
 def forecast_before_departure(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, notice_hours: int = 72
 ) -> DataFrame:
     """Give each flight the destination forecast that a traveler could have seen ``notice_hours`` before leaving."""
-    tables = read_tables(spark, data_dir, warehouse_dir, FLIGHTS, CITY_CODES, WEATHER_VERSIONS)
+    tables = read_tables(spark, data_dir, warehouse_dir, FLIGHTS, CITY_CODES, WEATHER_LOG)
     return forecasts.forecast_before_departure(*tables, timedelta(hours=notice_hours))

@@ -26,6 +26,7 @@ class TableSpec:
 
     A table without declared ``columns`` takes the schema of whatever is written to it. ``day_from`` names a date or
     timestamp column; such a table is stored in one folder per day, so that days can be read and replaced singly.
+    ``delivered_as`` names the input table that it starts from, where that is not its own name.
     """
 
     layer: str
@@ -35,7 +36,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     day_from: str | None = None
-    file_format: str = "parquet"
+    delivered_as: str | None = None
 
     def plus(self, **columns: str) -> TableSpec:
         """The same table seen with bookkeeping columns, which are null in files that were written without them."""
@@ -134,16 +135,27 @@ RATES = TableSpec(
     day_from="exchange_date",
 )
 
-# A history that still holds every loaded version orders equal fetch times by ``row_id``, its load order.
-WEATHER_VERSIONS = WEATHER.plus(row_id="bigint")
-RATE_VERSIONS = RATES.plus(row_id="bigint")
-VERSION_ORDER = ("created_date", "row_id")
-
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
 # A row's place in its feed. Stored beside the row, it makes a merge independent of the order in which batches arrive.
 PROVENANCE = f"struct<fetched_at:{TIMESTAMP},response_id:bigint,position:int>"
 
+# The delivered histories hold every version, and ``row_id`` is their load order.
+DELIVERED_WEATHER = WEATHER.plus(row_id="bigint")
+DELIVERED_RATES = RATES.plus(row_id="bigint")
+
+# Of versions fetched at the same time, a loaded one follows all delivered ones, whose provenance is null.
+LOAD_ORDER = ("provenance", "row_id")
+VERSION_ORDER = ("created_date", *LOAD_ORDER)
+
+# The tables with the columns that find their newest versions. After the first load they hold no others.
+WEATHER_VERSIONS = DELIVERED_WEATHER.plus(provenance=PROVENANCE)
+RATE_VERSIONS = DELIVERED_RATES.plus(provenance=PROVENANCE)
+
+# Every version that was ever delivered or loaded, for the reports on how forecasts and rates changed.
+WEATHER_LOG = replace(WEATHER_VERSIONS, name="weather_log", key=(*WEATHER.key, "provenance"), delivered_as=WEATHER.name)
+RATE_LOG = replace(RATE_VERSIONS, name="fx_log", key=(*RATES.key, "provenance"), delivered_as=RATES.name)
+
 
 def _responses(name: str, **request_keys: str) -> TableSpec:
     columns = {"response_id": "bigint", "fetched_at": TIMESTAMP, **request_keys, "body": "string"}

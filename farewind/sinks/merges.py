@@ -4,15 +4,16 @@ The day is part of every key, so a merge reads and rewrites only the days that t
 the batch, not the history. Each merge is one atomic write, and repeating it changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewind.execution import materialized
+from farewind.operators.columns import stack
 from farewind.operators.constraints import broken_rules, check_constraints, first_broken
-from farewind.operators.filters import days_of
+from farewind.operators.filters import days_of, filter_service_days
 from farewind.operators.joins import anti_join_existing
 from farewind.operators.keyed import Ordering, first_per_key, latest_per_key
 from farewind.schemas import TableSpec
@@ -33,14 +34,34 @@ def union_history_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     return history.unionByName(batch, allowMissingColumns=True)
 
 
-def merge_days(table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> set[date]:
+def merge_days(
+    table: Table,
+    batch: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    increments: Mapping[str, int] | None = None,
+) -> set[date]:
     """Replace each day that ``batch`` touches by ``reduce`` of its stored and incoming rows, and return those days."""
     with materialized(batch) as incoming:
         days = days_of(incoming, table.spec.day_from)
-        table.replace(reduce(union_history_batch(table.read(days), incoming)), days)
+        table.replace(reduce(union_history_batch(table.read(days), incoming)), days, increments)
     return days
 
 
+def exchange_rows(table: Table, stored: DataFrame, wanted: DataFrame, increments: Mapping[str, int]) -> None:
+    """Put ``wanted`` in the place of ``stored``, some of the table's rows. Neither repeats a row.
+
+    Rows that are new are appended; a day is rewritten only if it loses a row.
+    """
+    columns = list(table.spec.columns)
+    sides = stack("side", {"stored": stored, "wanted": wanted}).groupBy(*columns)
+    compared = sides.agg(F.count("*").alias("sides"), F.every(F.col("side") == "wanted").alias("is_new"))
+    with materialized(compared.where("sides = 1")) as changes:
+        lost = changes.where("NOT is_new")
+        days = days_of(lost, table.spec.day_from)
+        survivors = anti_join_existing(table.read(days), lost, columns)
+        table.replace(union_history_batch(survivors, changes.where("is_new")), days, increments)
+
+
 def append_missing(table: Table, rows: DataFrame, days: set[date]) -> None:
     """Append those of ``rows``, which have distinct keys and fall on ``days``, whose key the table lacks."""
     table.append(anti_join_existing(rows, table.read(days), table.spec.key, table.spec.required))
@@ -76,12 +97,19 @@ def upsert_latest(table: Table, batch: DataFrame, history: DataFrame) -> None:
     """Keep the version of each key with the greatest ``created_date``; ties go to the later place in the feed.
 
     A table that does not exist yet starts from ``history``, which may hold many versions per key in ``row_id`` order.
+    After that, only the days on which an incoming version wins are rewritten. ``batch`` is read several times.
     """
     spec = table.spec
     order = ["created_date", "provenance"]
-    with materialized(latest_per_key(batch, spec.key, order)) as newest:
-        days = checked_days(newest, spec)
-        if table.exists():
-            table.replace(latest_per_key(union_history_batch(table.read(days), newest), spec.key, order), days)
-        else:
-            table.replace(latest_per_key(union_history_batch(history, newest), spec.key, [*order, "row_id"]))
+
+    def merged(days: set[date]) -> DataFrame:
+        stored = table.read(days).withColumn("is_stored", F.lit(True))
+        both = union_history_batch(stored, filter_service_days(batch, spec.day_from, days))
+        return latest_per_key(both, spec.key, [*order, "is_stored"])
+
+    touched = checked_days(batch, spec)
+    if table.exists():
+        changed = days_of(merged(touched).where("is_stored IS NULL"), spec.day_from)
+        table.replace(merged(changed), changed)
+    else:
+        table.replace(latest_per_key(union_history_batch(history, batch), spec.key, [*order, "row_id"]))

@@ -38,7 +38,7 @@ class Warehouse:
 
     def input_path(self, spec: TableSpec) -> str:
         """The file or folder in which a table is delivered."""
-        return f"{self.data_dir}/{spec.name}.parquet"
+        return f"{self.data_dir}/{spec.delivered_as or spec.name}.parquet"
 
     def is_delivered(self, spec: TableSpec) -> bool:
         """Whether the input folder has the table."""
@@ -63,14 +63,17 @@ class Warehouse:
         """Like :meth:`read`, for a table that need not exist before its very first load."""
         return self.read(spec) if self.is_delivered(spec) else self.table(spec).read()
 
+    def written_tables(self, *layers: str) -> list[Table]:
+        """Every table that exists in the given layers, with the columns that were last written to it."""
+        names = ((layer, name) for layer in layers for name in files.list_names(self.spark, f"{self.root}/{layer}"))
+        return [table for layer, name in names if (table := self.table(TableSpec(layer, name))).exists()]
+
     def create_views(self) -> list[str]:
         """Let ``spark.sql`` read the written raw tables, marts and reports as ``<layer>_<table>``; return the names."""
         views = []
-        for layer in ("raw", "analytics", "reports"):
-            for name in files.list_names(self.spark, f"{self.root}/{layer}"):
-                if (table := self.table(TableSpec(layer, name))).exists():
-                    views.append(f"{layer}_{name}")
-                    table.read().createOrReplaceTempView(views[-1])
+        for table in self.written_tables("raw", "analytics", "reports"):
+            views.append(f"{table.spec.layer}_{table.spec.name}")
+            table.read().createOrReplaceTempView(views[-1])
         return views
 
     def ensure_table(self, spec: TableSpec) -> Table:

@@ -17,8 +17,8 @@ INPUT_TABLES = {
         schemas.LOCATIONS,
         schemas.FLIGHTS,
         schemas.FARES,
-        schemas.WEATHER_VERSIONS,
-        schemas.RATE_VERSIONS,
+        schemas.DELIVERED_WEATHER,
+        schemas.DELIVERED_RATES,
         schemas.SCHEDULE_PAGES,
         schemas.OFFER_RESPONSES,
         schemas.FORECAST_RESPONSES,
@@ -147,6 +147,10 @@ def quote(name="일본 옌", value="9.0") -> dict:
     return {"cur_nm": name, "deal_bas_r": value}
 
 
+def catalog(endpoint: str, *records: dict, offset=0) -> dict:
+    return response({"pagination": {"total": 3}, "data": records}, endpoint=endpoint, page_offset=offset)
+
+
 def csv_file(kind: str, lines: list[str], day=jan(15)) -> list[dict]:
     """The rows of one landed file: a header and then ``lines``."""
     file = {"file_id": next(_ids), "kind": kind, "load_date": day}

@@ -192,8 +192,7 @@ def test_staging_again_replaces_only_the_service_day(spark, inputs):
     staged = jobs.stage_daily_csv(spark, *inputs.dirs)
     assert_rows(staged.select("load_date", "flight_iata"), [(jan(14), "ZZ1"), (jan(15), "ZZ1"), (jan(15), "ZZ2")])
 
-    (folder,) = Warehouse(spark, *inputs.dirs).table(csv_files.DAILY_CSV["flights"]).folders([jan(14)])
-    (file,) = Path(folder).glob("*.csv")
+    (file,) = Path(inputs.warehouse_dir).glob("staging/daily/kind=flights/load_date=2024-01-15/*.csv")
     assert file.read_text().replace('"', "").splitlines()[0] == ",".join(FLIGHTS.columns)
 
 

@@ -112,19 +112,16 @@ def test_overview_filters_only_remove_rows(spark, sample_dir):
 
 
 def test_a_new_directory_export_replaces_the_old(spark, inputs):
-    def catalog(endpoint, *records):
-        return make.response({"pagination": {"total": 2}, "data": records}, endpoint=endpoint, page_offset=0)
-
-    inputs.add(catalog_pages=[catalog("cities", {"iata_code": "OLD"})])
+    inputs.add(catalog_pages=[make.catalog("cities", {"iata_code": "OLD"})])
     catalogs.city_directory(spark, *inputs.dirs)
     tokyo = {"iata_code": "TYO", "city_name": "Tokyo, East", "country_iso2": "JP"}
     japan = {"country_iso2": "JP", "country_name": "Japan"}
-    inputs.add(catalog_pages=[catalog("cities", tokyo, {"iata_code": "XXX"}), catalog("countries", japan)])
+    inputs.add(catalog_pages=[make.catalog("cities", tokyo, {"iata_code": "XXX"}), make.catalog("countries", japan)])
     directory = catalogs.city_directory(spark, *inputs.dirs)
     assert_rows(directory, [("TYO", "Tokyo, East", "JP", "Japan", None), ("XXX", None, None, "", "")])
 
-    (folder,) = Warehouse(spark, *inputs.dirs).table(catalogs.CITY_DIRECTORY_CSV).folders()
-    exported = [row for file in Path(folder).glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    files = Path(inputs.warehouse_dir, "exports", "city_directory").rglob("*.csv")
+    exported = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     assert [list(row) for row in exported] == [directory.columns] * 2
     assert sorted(row["city_name"] for row in exported) == ["", "Tokyo, East"]
 

@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter on large inputs."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from farewind.operators import runs
 from farewind.operators.joins import lookup_join
 from farewind.operators.keyed import latest_per_key, top_per_key
 from farewind.plans.marts import builds, flights
@@ -12,7 +14,7 @@ from farewind.registry import JOBS
 from farewind.schemas import FARES, OFFER_RESPONSES
 from farewind.sources import offers
 from farewind.warehouse import Warehouse
-from tests.inputs import jan
+from tests.inputs import at, forecast, jan
 from tests.support import plan_of, settings
 
 
@@ -36,6 +38,24 @@ def test_filtering_offers_does_not_decode_them_again(spark, sample_dir):
     assert plan_of(offers.fare_rows(offers.flatten_offers(decoded))).count("from_json(StructField(pair") == 1
 
 
+def test_a_key_with_versions_minutes_apart_is_split_in_two_shuffles(spark, inputs, monkeypatch):
+    minutes = range(0, 3 * 24 * 60, 2)
+    inputs.add(
+        weather_history=[forecast(fetched=at(12) + timedelta(minutes=n), condition=str(n // 10)) for n in minutes]
+    )
+    largest_groups, join_up = [], runs._join_up
+
+    def measure(pieces, keys):
+        largest_groups.append(pieces.groupBy(*keys, "_chunk").count().agg(F.max("count")).first()[0])
+        return join_up(pieces, keys)
+
+    monkeypatch.setattr(runs, "_join_up", measure)
+    revisions = JOBS["forecast_revisions"](spark, inputs.data_dir)
+    assert plan_of(revisions).count("Exchange") == 2
+    assert revisions.count() == len(minutes) / 5
+    assert largest_groups == [30, 2 * 3 * 24]
+
+
 def test_keys_are_reduced_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     assert "WindowGroupLimit" in plan_of(latest_per_key(rows, ["key"], ["id"])).partition("Exchange")[2]
