@@ -1,7 +1,5 @@
 """Live tables, and how one increment changes each of them."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,10 @@ from farewind.execution import materialized
 from farewind.functions.payloads import payload_length
 from farewind.operators.filters import days_of
 from farewind.operators.joins import lookup_join
-from farewind.operators.keyed import latest_per_key
 from farewind.plans.lookups import cheapest_fares, departure_date
-from farewind.schemas import FARES, FLIGHT_KEY, MONEY, RESPONSE_ORDER, TIMESTAMP, TableSpec
-from farewind.sinks.merges import append_missing, merge_days, union_history_batch
+from farewind.schemas import FARES, FLIGHT_KEY, FLIGHTS, MONEY, RESPONSE_ORDER, TIMESTAMP, TableSpec
+from farewind.sinks.merges import append_missing, exchange_rows, merge_days
+from farewind.sinks.table import Table
 from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
 from farewind.warehouse import Warehouse
 
@@ -32,8 +30,13 @@ PRICED_BOARD = TableSpec(
     },
     day_from="departure_sched_time",
 )
-# Flights that have no fare yet, and fares that have no flight yet.
-BOARD_WAITING = replace(PRICED_BOARD, layer="state", name="priced_board_waiting")
+# The delivered flights and fares that the board has taken in. Loaded ones are read from their own tables.
+BOARD_EVENTS = TableSpec(
+    "state",
+    "priced_board_events",
+    {name: kind for name, kind in PRICED_BOARD.columns.items() if name != "country_code"},
+    day_from="departure_sched_time",
+)
 
 FARE_QUOTES = TableSpec(
     "state",
@@ -92,17 +95,20 @@ def board_events(flights: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def fold_board(warehouse: Warehouse, events: DataFrame, city_codes: DataFrame) -> None:
-    """Match new :func:`board_events` with the board and with those still waiting for their other half."""
-    board, waiting = warehouse.table(PRICED_BOARD), warehouse.table(BOARD_WAITING)
-    days = days_of(events, "departure_sched_time")
-    stored = board.read(days).unionByName(waiting.read(days))
-    rows = union_history_batch(stored, _with_country(events, city_codes))
-    routes = rows.where("country_code IS NOT NULL").drop("price", "cabin").distinct()
-    is_complete = F.col("country_code").isNotNull() & F.col("price").isNotNull()
-    with materialized(routes.join(cheapest_fares(rows), list(FLIGHT_KEY), "full")) as matched:
-        # A half leaves the waiting table only once it is safely on the board.
-        board.replace(matched.where(is_complete), days)
-        waiting.replace(matched.where(~is_complete), days)
+    """Price the flights afresh that the delivered :func:`board_events`, or the loads since the last fold, concern.
+
+    Other flights are never shuffled. New rows are appended, and a day is rewritten only when a shown row changes.
+    """
+    board, delivered, flights, fares = map(warehouse.table, (PRICED_BOARD, BOARD_EVENTS, FLIGHTS, FARES))
+    delivered.append(events)
+    news = _unseen(delivered, board).unionByName(board_events(_unseen(flights, board), _unseen(fares, board)))
+    with materialized(news.select(*FLIGHT_KEY).distinct()) as keys:
+        days = days_of(keys, "departure_sched_time")
+        known = delivered.read(days).unionByName(board_events(flights.read_written(days), fares.read_written(days)))
+        concerned, shown = (rows.join(keys, list(FLIGHT_KEY), "left_semi") for rows in (known, board.read(days)))
+        routes = _with_country(concerned.drop("price", "cabin"), city_codes).where("country_code IS NOT NULL")
+        priced = routes.distinct().join(cheapest_fares(concerned), list(FLIGHT_KEY))
+        exchange_rows(board, shown, priced, _versions(delivered, flights, fares))
 
 
 def fold_fare_drops(warehouse: Warehouse, responses: DataFrame, drop_percent: int) -> None:
@@ -120,14 +126,20 @@ def fold_fare_drops(warehouse: Warehouse, responses: DataFrame, drop_percent: in
 
 
 def fold_departure_counts(warehouse: Warehouse, flights: DataFrame, city_codes: DataFrame) -> None:
-    """Note the flights not seen before for their destination country, and count the days concerned afresh."""
-    seen, counts = warehouse.table(COUNTED_FLIGHTS), warehouse.table(DEPARTURE_COUNTS)
-    arrivals = _with_country(flights.withColumnRenamed("arrival_city", "city_code"), city_codes)
+    """Note the delivered flights not seen before, and recount the days of those and of newly loaded flights."""
+    seen, counts, loaded = map(warehouse.table, (COUNTED_FLIGHTS, DEPARTURE_COUNTS, FLIGHTS))
+
+    def by_country(rows: DataFrame) -> DataFrame:
+        return _with_country(rows.withColumnRenamed("arrival_city", "city_code"), city_codes).select(*seen.spec.columns)
+
     days = days_of(flights, "departure_sched_time")
-    append_missing(seen, arrivals.select(*COUNTED_FLIGHTS.columns).distinct(), days)
+    append_missing(seen, by_country(flights).distinct(), days)
+    days |= days_of(_unseen(loaded, counts), "departure_sched_time")
 
     recounted = (
         seen.read(days)
+        .unionByName(by_country(loaded.read_written(days)))
+        .distinct()
         .groupBy(departure_date(), "country_code")
         .agg(
             F.count("*").alias("flights"),
@@ -135,28 +147,37 @@ def fold_departure_counts(warehouse: Warehouse, flights: DataFrame, city_codes:
             F.max("departure_sched_time").alias("last_departure"),
         )
     )
-    counts.replace(counts.read().where(~F.col("departure_date").isin(sorted(days))).unionByName(recounted))
+    other_days = counts.read().where(~F.col("departure_date").isin(sorted(days)))
+    counts.replace(other_days.unionByName(recounted), increments=_versions(loaded))
+
+
+def fold_feed_health(warehouse: Warehouse, responses: DataFrame, minutes: int, stream: str, increment: int) -> None:
+    """Add ``responses`` to the counts per origin and window of ``minutes``, unless this increment was added already."""
+    table, offers = warehouse.table(FEED_HEALTH), F.col("offers")
+    single = responses.withColumn("offers", payload_length(F.col("body"), "data")).select(
+        "origin",
+        F.window("fetched_at", f"{minutes} minutes")["start"].alias("window_start"),
+        F.lit(1).alias("responses"),
+        offers.isNull().cast("int").alias("failed"),
+        offers.eqNullSafe(0).cast("int").alias("empty_responses"),
+        F.coalesce(offers, F.lit(0)).alias("offers"),
+    )
+    if increment > table.increment(stream):
+        merge_days(table, _add_up_health(single), _add_up_health, {stream: increment})
 
 
-def feed_health(responses: DataFrame, window_minutes: int) -> DataFrame:
-    """Count offer responses per origin and window. As a stream, its state grows with time but not with traffic."""
-    offers = F.col("offers")
-    windows = (
-        responses.withColumn("offers", payload_length(F.col("body"), "data"))
-        .groupBy("origin", F.window("fetched_at", f"{window_minutes} minutes")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(offers.isNull()).alias("failed"),
-            F.count_if(offers == 0).alias("empty_responses"),
-            F.coalesce(F.sum(offers), F.lit(0)).alias("offers"),
-        )
-    )
-    return windows.withColumn("failure_rate", F.col("failed") / F.col("responses"))
+def _add_up_health(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("responses", "failed", "empty_responses", "offers"))
+    return counts.groupBy(*FEED_HEALTH.key).agg(*sums).withColumn("failure_rate", F.col("failed") / F.col("responses"))
+
+
+def _unseen(source: Table, reader: Table) -> DataFrame:
+    """The rows written to ``source`` after the version that ``reader`` last noted with :func:`_versions`."""
+    return source.read_written(since=reader.increment(source.spec.name))
 
 
-def fold_feed_health(warehouse: Warehouse, updated: DataFrame) -> None:
-    """Store the :func:`feed_health` windows that changed; of two states of a window, the fuller is the newer."""
-    merge_days(warehouse.table(FEED_HEALTH), updated, lambda rows: latest_per_key(rows, FEED_HEALTH.key, ["responses"]))
+def _versions(*sources: Table) -> dict[str, int]:
+    return {source.spec.name: source.version for source in sources}
 
 
 def _with_country(rows: DataFrame, city_codes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farewind.functions.times import service_day
+from farewind.operators.columns import stack
 from farewind.plans.loads import feeds
 from farewind.plans.marts import builds
 from farewind.schemas import (
@@ -29,25 +30,49 @@ from farewind.warehouse import Warehouse
 
 
 def stream_flights(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    run_time: datetime = DEFAULT_LOAD_RUN_TIME,
 ) -> DataFrame:
-    """Add new flights to the history as schedule pages land, and return the rows added so far."""
+    """Add new flights as schedule pages land, refresh the flight marts each time, and return the rows added so far."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    stream = Stream(warehouse, "flights", pace)
-    stream.follow(SCHEDULE_PAGES, lambda pages, _: loads.fold_flights(warehouse, pages))
+    loads.follow_flight_feeds(Stream(warehouse, "flights", pace), run_time, SCHEDULE_PAGES)
     return loads.streamed_rows(warehouse, FLIGHTS)
 
 
 def stream_fares(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    run_time: datetime = DEFAULT_LOAD_RUN_TIME,
 ) -> DataFrame:
-    """Add first-seen fares to the history as offer responses land, and return the rows added so far."""
+    """Add first-seen fares as offers land, refresh the flight marts each time, and return the rows added so far."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    stream = Stream(warehouse, "fares", pace)
-    stream.follow(OFFER_RESPONSES, lambda responses, _: loads.fold_fares(warehouse, responses))
+    loads.follow_flight_feeds(Stream(warehouse, "fares", pace), run_time, OFFER_RESPONSES)
     return loads.streamed_rows(warehouse, FARES)
 
 
+def stream_flight_marts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    run_time: datetime = DEFAULT_LOAD_RUN_TIME,
+) -> DataFrame:
+    """Load schedule pages and offers as they land, keep the map and flight marts current, and return both by ``mart``.
+
+    A mart has one writer at a time, so this is the job to keep running for both feeds.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    loads.follow_flight_feeds(Stream(warehouse, "flight_marts", pace), run_time, SCHEDULE_PAGES, OFFER_RESPONSES)
+    marts = stack("mart", {spec.name: warehouse.read(spec) for spec in (builds.PRICED_DEPARTURES, builds.ROUTE_MAP)})
+    shared = ["mart", "flight_iata", "departure_sched_time", "city_code", "country_code", "today"]
+    return marts.select(*shared, *(name for name in marts.columns if name not in shared))
+
+
 def stream_weather(
     spark: SparkSession,
     data_dir: str,
@@ -104,10 +129,10 @@ def stream_staged_files(
 def stream_priced_board(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a live board of priced departures from separate flight and fare streams, whichever side arrives first."""
+    """Keep a live board of priced departures from delivered and loaded flights and fares, whichever arrives first."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stream = Stream(warehouse, "priced_board", pace)
-    events = boards.board_events(stream.read(FLIGHTS), stream.read(FARES))
+    events = boards.board_events(stream.read_and_watch(FLIGHTS), stream.read_and_watch(FARES))
     stream.run(events, lambda rows, _: boards.fold_board(warehouse, rows, warehouse.read(CITY_CODES)))
     return warehouse.table(boards.PRICED_BOARD).read()
 
@@ -132,17 +157,20 @@ def stream_feed_health(
     """Watch the fare feed per origin and time window for failed and empty responses."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stream = Stream(warehouse, "feed_health", pace)
-    windows = boards.feed_health(stream.read(OFFER_RESPONSES), window_minutes)
-    stream.run(windows, lambda updated, _: boards.fold_feed_health(warehouse, updated), output_mode="update")
+
+    def fold(responses: DataFrame, increment: int) -> None:
+        boards.fold_feed_health(warehouse, responses, window_minutes, stream.identity(), increment)
+
+    stream.follow(OFFER_RESPONSES, fold)
     return warehouse.table(boards.FEED_HEALTH).read()
 
 
 def stream_departure_counts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep live daily flight counts per destination country from a flight stream with repeated and late rows."""
+    """Keep live daily flight counts per destination country from delivered and loaded flights, however late."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stream = Stream(warehouse, "departure_counts", pace)
-    flights = stream.read(FLIGHTS).select(*FLIGHT_KEY, "arrival_city")
+    flights = stream.read_and_watch(FLIGHTS).select(*FLIGHT_KEY, "arrival_city")
     stream.run(flights, lambda rows, _: boards.fold_departure_counts(warehouse, rows, warehouse.read(CITY_CODES)))
     return warehouse.table(boards.DEPARTURE_COUNTS).read()

@@ -1,18 +1,23 @@
 """Folding one increment of a feed into the raw tables."""
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewind.execution import cached, run_together
+from farewind.execution import cached, run_together, spread
+from farewind.functions.times import service_day
+from farewind.operators.columns import stack
 from farewind.plans.loads.csv_files import REJECTED_LINES
 from farewind.plans.loads.feeds import REFUSED_OFFERS, UNREADABLE_PAGES
-from farewind.schemas import FARES, FLIGHTS, PROVENANCE, TableSpec
+from farewind.plans.marts.builds import build_flight_marts
+from farewind.schemas import FARES, FLIGHTS, OFFER_RESPONSES, PROVENANCE, SCHEDULE_PAGES, TableSpec
 from farewind.sinks.merges import insert_earliest
 from farewind.sources import csv_lines, offers, schedule
 from farewind.sources.responses import unreadable_responses
+from farewind.streaming.runner import Stream
 from farewind.warehouse import Warehouse
 
 STAGED_TABLES = {kind: replace(spec, name=f"staged_{kind}") for kind, spec in csv_lines.STAGED_KINDS.items()}
@@ -25,6 +30,34 @@ LEDGER_ENTRIES = TableSpec(
 )
 
 
+def follow_flight_feeds(stream: Stream, run_time: datetime, *feeds: TableSpec) -> None:
+    """Fold schedule pages, offers or both into their tables, and rebuild the flight marts after each increment.
+
+    An increment is complete only with its marts. A run that finds none builds them too, as the day may have turned.
+    """
+    warehouse, folds = stream.warehouse, {SCHEDULE_PAGES.name: fold_flights, OFFER_RESPONSES.name: fold_fares}
+    is_refreshed = False
+
+    def refresh() -> None:
+        nonlocal is_refreshed
+        build_flight_marts(warehouse, service_day(run_time + stream.uptime()))
+        is_refreshed = True
+
+    def fold_feed(responses: DataFrame, feed: TableSpec) -> None:
+        own = responses.where(F.col("feed") == feed.name).select(*feed.columns)
+        folds[feed.name](warehouse, spread(own, feed.key))
+
+    def fold(responses: DataFrame, _: int) -> None:
+        run_together(warehouse.spark, *(partial(fold_feed, responses, feed) for feed in feeds))
+        refresh()
+
+    for spec in (FLIGHTS, FARES):
+        warehouse.ensure_table(spec)
+    stream.run(stack("feed", {feed.name: stream.read(feed) for feed in feeds}), fold)
+    if not is_refreshed:
+        refresh()
+
+
 def fold_flights(warehouse: Warehouse, pages: DataFrame) -> None:
     """Add the flights of all readable ``pages``; a page is seen without the rest of its run, so strays count too."""
     table = warehouse.ensure_table(FLIGHTS.plus(provenance=PROVENANCE))

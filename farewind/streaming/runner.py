@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farewind import files
 from farewind.execution import spread
@@ -49,10 +50,15 @@ class Stream:
         folder, _, name = self.warehouse.input_path(spec).rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")
 
-    def run(self, rows: DataFrame, fold: Callable[[DataFrame, int], object], output_mode: str = "append") -> None:
+    def read_and_watch(self, spec: TableSpec) -> DataFrame:
+        """Like :meth:`read`, with a further increment, empty if need be, whenever a load has changed the table."""
+        versions = self.warehouse.spark.readStream.text(f"{self.warehouse.table(spec).path}/_versions/*.json")
+        return self.read(spec).unionByName(versions.where(F.lit(False)), allowMissingColumns=True).drop("value")
+
+    def run(self, rows: DataFrame, fold: Callable[[DataFrame, int], object]) -> None:
         """Pass each increment of ``rows`` and its number to ``fold``, resuming after the last one that completed."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(fold).trigger(**trigger)
+        writer = rows.writeStream.foreachBatch(fold).trigger(**trigger)
         query = writer.option("checkpointLocation", self._progress_dir()).start()
         try:
             query.awaitTermination()

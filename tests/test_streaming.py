@@ -22,10 +22,11 @@ from tests.support import assert_matches_statement, assert_rows
 STREAMS = {
     "stream_flights": (["schedule_pages"], "unreadable_pages"),
     "stream_fares": (["offer_responses"], "refused_offers"),
+    "stream_flight_marts": (["schedule_pages", "offer_responses"], "route_map"),
     "stream_weather": (["forecast_responses"], "city_weather"),
     "stream_fx": (["fx_responses"], "latest_fx"),
     "stream_staged_files": (["csv_lines"], "staged_file_ledger"),
-    "stream_priced_board": (["flight_history", "fare_history"], "priced_board_waiting"),
+    "stream_priced_board": (["flight_history", "fare_history"], "priced_board"),
     "stream_fare_drops": (["offer_responses"], "fare_drops"),
     "stream_feed_health": (["offer_responses"], "fare_feed_health"),
     "stream_departure_counts": (["flight_history"], "departure_counts"),
