@@ -1,5 +1,6 @@
 """Numbers that arrive as text, and checks on measured values."""
 
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 
@@ -22,6 +23,17 @@ def strip_thousands(text: Column) -> Column:
     return F.replace(text, F.lit(","))
 
 
+def sign_of_sum(*terms: tuple[int, Column]) -> Column:
+    """The exact sign of a sum of whole 38-digit decimals with small whole factors, even where that sum would overflow.
+
+    The upper and the lower digits are added apart. Once the upper sum is large, the lower one cannot change the sign.
+    """
+    base, decisive = F.lit(Decimal(10**20)), F.lit(Decimal(10**12))
+    upper = sum(factor * F.call_function("div", value, base).cast("decimal(19,0)") for factor, value in terms)
+    lower = sum(factor * (value % base) for factor, value in terms)
+    return F.signum(F.greatest(F.least(upper, decisive), -decisive).cast("decimal(13,0)") * base + lower)
+
+
 def all_finite(*names: str) -> Column:
     """Whether none of the named double columns is infinite or NaN, which Spark orders above infinity."""
     return reduce(and_, (F.abs(name) < float("inf") for name in names))

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewind.execution import materialize
+from farewind.operators.joins import lookup_join
 
 # Each band of values is about 3% wide, so a group has a few thousand bands at most, whatever its range.
 _BANDS_PER_LOG_UNIT = 32
@@ -16,18 +16,19 @@ _BANDS_PER_LOG_UNIT = 32
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: Callable[[Column], Column]) -> DataFrame:
     """One row per group with its ``group_size`` and, for each of ``ranks``, the value at that position.
 
-    Each of ``ranks`` turns the group's size into a position from 1 in ascending order. Keys and values are not null.
+    Each of ``ranks`` turns the group's size into a position from 1 in ascending order. Keys and values are not null,
+    and ``rows`` has each of their combinations once, with the ``count`` of its occurrences.
 
     Spark's exact ``percentile`` holds a whole group in one task's memory. Here a histogram finds the narrow band of
     values that each position falls in, and only the distinct values of those bands are sorted. ``rows`` is read twice.
     """
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    banded = rows.select(*keys, value, band.alias("_band"))
+    banded = rows.select(*keys, value, "count", band.alias("_band"))
     positions = {name: rank(F.col("group_size")) for name, rank in ranks.items()}
 
     group = Window.partitionBy(*keys)
-    histogram = banded.groupBy(*keys, "_band").agg(F.count("*").alias("_in_band"))
+    histogram = banded.groupBy(*keys, "_band").agg(F.sum("count").alias("_in_band"))
     placed = histogram.withColumns(
         {
             "_below": F.sum("_in_band").over(group.orderBy("_band")) - F.col("_in_band"),
@@ -36,10 +37,9 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: C
     )
     is_wanted = reduce(or_, ((at - F.col("_below")).between(1, F.col("_in_band")) for at in positions.values()))
 
-    candidates = banded.join(materialize(placed.where(is_wanted)), [*keys, "_band"])
-    counts = candidates.groupBy(*keys, "_band", "_below", "group_size", value).agg(F.count("*").alias("_rows"))
-    through = F.col("_below") + F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    ranked = counts.withColumn("_through", through)
+    candidates = lookup_join(banded, placed.where(is_wanted), [*keys, "_band"])
+    through = F.col("_below") + F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    ranked = candidates.withColumn("_through", through)
     return ranked.groupBy(*keys, "group_size").agg(
         *(F.min(F.when(F.col("_through") >= at, F.col(value))).alias(name) for name, at in positions.items())
     )

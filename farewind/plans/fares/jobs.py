@@ -6,13 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewind.execution import materialize
 from farewind.operators.filters import days_of
-from farewind.plans.fares import matching, prices
+from farewind.plans.fares import matching, prices, search
 from farewind.plans.lookups import ROUTE
 from farewind.schemas import CITY_CODES, FARES, FLIGHTS, OFFER_RESPONSES, RATE_VERSIONS
 from farewind.sources.offers import decode_offers, flatten_offers, sound_offers
 from farewind.warehouse import Warehouse, read_tables
 
 
+def fare_search(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    non_stop: bool = False,
+    max_offers: int | None = 10,
+) -> DataFrame:
+    """Search the newest landed offers of every route and date for the cheapest totals.
+
+    ``non_stop`` leaves out offers with stops, and ``max_offers`` is the limit per search, or ``None`` for none.
+    """
+    return search.fare_search(*read_tables(spark, data_dir, warehouse_dir, OFFER_RESPONSES), non_stop, max_offers)
+
+
 def cabin_fares(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep one fare per flight and cabin, and show the cabins side by side."""
     return prices.cabin_fares(*read_tables(spark, data_dir, warehouse_dir, FARES))
@@ -28,7 +42,7 @@ def fare_outliers(
 ) -> DataFrame:
     """Flag fares far from the median of their route and cabin, which would mislead a cheapest-fare display."""
     observations = prices.observed_prices(*read_tables(spark, data_dir, warehouse_dir, FLIGHTS, FARES), ROUTE)
-    return prices.fare_outliers(materialize(observations), factor, min_group_size)
+    return prices.fare_outliers(observations, factor, min_group_size)
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewind.execution import materialize
+from farewind.functions.numbers import sign_of_sum
 from farewind.operators.joins import lookup_join, never_broadcast
 from farewind.operators.ranks import values_at_ranks
 from farewind.plans.lookups import (
@@ -23,10 +24,6 @@ from farewind.schemas import FLIGHT_KEY
 CABINS = ("ECONOMY", "PREMIUM_ECONOMY", "BUSINESS", "FIRST")
 PRICE_BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-# The quantile sketch is off by at most one position in this many.
-_SKETCH_ACCURACY = 1000
-_LARGEST_EXACT_DOUBLE = 2**53
-
 
 def cabin_fares(fares: DataFrame) -> DataFrame:
     """Each flight's lowest fare per cabin in one row, and what business costs relative to economy."""
@@ -62,33 +59,33 @@ def observed_prices(flights: DataFrame, fares: DataFrame, by: Sequence[str]) ->
 def fare_outliers(observations: DataFrame, factor: int, min_group_size: int) -> DataFrame:
     """The observations more than ``factor`` times above or below the exact median of their route and cabin."""
     group = [*ROUTE, "cabin"]
+    prices = materialize(observations.groupBy(*group, "price").count())
     middles = values_at_ranks(
-        observations, group, "price", lower=lambda size: F.ceil(size / 2), upper=lambda size: F.floor(size / 2) + 1
+        prices, group, "price", lower=lambda size: F.ceil(size / 2), upper=lambda size: F.floor(size / 2) + 1
+    )
+    price, lower, upper = F.col("price"), F.col("lower"), F.col("upper")
+    is_high = sign_of_sum((2, price), (-factor, lower), (-factor, upper)) > 0
+    is_low = sign_of_sum((2 * factor, price), (-1, lower), (-1, upper)) < 0
+    judged = lookup_join(prices, middles.where(F.col("group_size") >= min_group_size), group).withColumns(
+        {
+            "median_price": (lower.cast("double") + upper.cast("double")) / 2,
+            "direction": F.when(is_high, "high").when(is_low, "low"),
+        }
     )
-    median = (F.col("lower").cast("double") + F.col("upper").cast("double")) / 2
-    medians = materialize(middles.where(F.col("group_size") >= min_group_size).withColumn("median_price", median))
-    price = F.col("price").cast("double")
-    direction = F.when(price > factor * median, "high").when(price * factor < median, "low")
-    compared = lookup_join(observations, medians, group).withColumn("direction", direction)
-    return compared.where("direction IS NOT NULL").select(
+    return observations.join(materialize(judged.where("direction IS NOT NULL")), [*group, "price"]).select(
         *ROUTE, *FLIGHT_KEY, "cabin", "price", "median_price", "group_size", "direction"
     )
 
 
 def approx_fare_quantiles(flights: DataFrame, fares: DataFrame) -> DataFrame:
-    """The low, typical and high fare per destination and cabin, each one of the prices seen, from mergeable sketches.
+    """The low, typical and high fare per destination and cabin, each one of the prices seen.
 
-    The sketch works in doubles. If some price is too large for that, exact positions are looked up instead.
+    They are read from mergeable counts per price, which unlike a sketch in doubles hold for prices of any size.
     """
-    observations = observed_prices(flights, fares, ["city_code"])
     group = ["city_code", "cabin"]
-    if not fares.where(~F.col("price").between(-_LARGEST_EXACT_DOUBLE, _LARGEST_EXACT_DOUBLE)).isEmpty():
-        ranks = {name: lambda size, share=share: F.ceil(size * share) for name, share in PRICE_BANDS.items()}
-        return values_at_ranks(observations, group, "price", **ranks).withColumnRenamed("group_size", "fares")
-    bands = F.percentile_approx("price", list(PRICE_BANDS.values()), _SKETCH_ACCURACY)
-    return observations.groupBy(*group).agg(
-        F.count("*").alias("fares"), *(bands[index].alias(name) for index, name in enumerate(PRICE_BANDS))
-    )
+    prices = materialize(observed_prices(flights, fares, ["city_code"]).groupBy(*group, "price").count())
+    ranks = {name: lambda size, share=share: F.ceil(size * share) for name, share in PRICE_BANDS.items()}
+    return values_at_ranks(prices, group, "price", **ranks).withColumnRenamed("group_size", "fares")
 
 
 def fares_in_local_currency(flights: DataFrame, fares: DataFrame, city_codes: DataFrame, rates: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def test_values_at_ranks(spark, draw):
     rows = spark.createDataFrame([*values, ("single", 4)], "key string, value bigint")
     ranks = {"least": lambda size: F.lit(1), "middle": lambda size: F.ceil(size / 2), "most": lambda size: size}
     expected = [(key, len(own), own[0], own[(len(own) - 1) // 2], own[-1]) for key, own in groups.items()]
-    assert_rows(values_at_ranks(rows, ["key"], "value", **ranks), expected)
+    assert_rows(values_at_ranks(rows.groupBy("key", "value").count(), ["key"], "value", **ranks), expected)
 
 
 def test_nearest_neighbours_in_crowds_at_the_pole_and_across_the_date_line(spark, draw):
