@@ -1,68 +1,68 @@
 """Expected numbers of flights."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewind.execution import materialize
-from farewind.operators.filters import filter_service_days
+from farewind.functions.times import timestamp_literal
 from farewind.plans.lookups import departure_date, routed_flights
 from farewind.schemas import FLIGHT_KEY
 
-_WEEK = 7
-
-# How many past weeks a median may span. Few follow a changing timetable best, and many smooth out patchy loads.
-_CANDIDATE_WEEKS = (3, 5, 7)
+_WEEK = timedelta(days=7)
 
 
 def departure_forecast(flights: DataFrame, cutoff: date) -> DataFrame:
-    """Expected and actual flights per destination for the week from ``cutoff``.
+    """Expected and actual flights per destination for the week from ``cutoff``, learnt from all days before it.
 
-    Timetables repeat weekly, so a day is expected to match the median of the same weekday in recent weeks, which one
-    short or swollen load does not move. The number of weeks is the one that predicts the week before ``cutoff`` best.
+    Timetables repeat weekly, so a day is expected to match the median of the same weekday in past weeks, which one
+    short or swollen load does not move. Few weeks follow a changing timetable best and many smooth out patchy loads;
+    of the spans up to the whole history, the one that predicts the week before ``cutoff`` best is taken.
     """
-    days = [cutoff + timedelta(days=offset) for offset in range(-(max(_CANDIDATE_WEEKS) + 1) * _WEEK, _WEEK)]
-    calendars = _calendars(flights, cutoff, days)
-    actual = _flights_on(F.col("departure_date"))
+    calendars = materialize(_calendars(flights, cutoff))
+    start = calendars.agg(F.min("first_day")).first()[0] or cutoff
+    actual = F.coalesce(F.try_element_at("calendar", "departure_date"), F.lit(0))
 
-    def week_of(dates: list[date]) -> DataFrame:
-        return calendars.withColumn("departure_date", F.explode(F.lit(dates)))
+    def week_from(day: date) -> DataFrame:
+        return calendars.withColumn("departure_date", F.explode(F.sequence(F.lit(day), F.date_add(F.lit(day), 6))))
 
-    errors = (F.coalesce(F.sum(F.abs(_expected(weeks) - actual)), F.lit(0.0)) for weeks in _CANDIDATE_WEEKS)
-    _, best_weeks = min(zip(week_of(days[-2 * _WEEK : -_WEEK]).agg(*errors).first(), _CANDIDATE_WEEKS))
-    return week_of(days[-_WEEK:]).select(
-        "city_code", "departure_date", actual.alias("actual_flights"), _expected(best_weeks).alias("predicted_flights")
-    )
+    spans = look_backs(ceil((cutoff - start) / _WEEK))
+    errors = (F.coalesce(F.sum(F.abs(_expected(weeks, start) - actual)), F.lit(0.0)) for weeks in spans)
+    _, best_weeks = min(zip(week_from(cutoff - _WEEK).agg(*errors).first(), spans))
+    predicted = _expected(best_weeks, start).alias("predicted_flights")
+    return week_from(cutoff).select("city_code", "departure_date", actual.alias("actual_flights"), predicted)
 
 
-def _calendars(flights: DataFrame, cutoff: date, days: Sequence[date]) -> DataFrame:
-    """Each destination served before ``cutoff`` with its ``calendar`` of flights on ``days``, and ``history_start``."""
-    routed = routed_flights(flights).select("city_code", *FLIGHT_KEY)
-    past = routed.where(departure_date() < cutoff)
-    destinations = past.groupBy("city_code").agg(F.min(departure_date()).alias("first_day"))
-    counts = (
-        filter_service_days(routed, "departure_sched_time", days)
-        .distinct()
-        .groupBy("city_code", departure_date())
-        .count()
-        .groupBy("city_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("departure_date", "count"))).alias("calendar"))
-    )
-    calendars = materialize(destinations.join(counts, "city_code", "left"))
-    return calendars.withColumn("history_start", calendars.select(F.min("first_day")).scalar())
+def look_backs(history_weeks: int) -> list[int]:
+    """Odd numbers of weeks from 3, each about half as long again, until one covers the whole history."""
+    spans = [3]
+    while spans[-1] < history_weeks:
+        spans.append(spans[-1] * 3 // 2 | 1)
+    return spans
 
 
-def _flights_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at("calendar", day), F.lit(0))
+def _calendars(flights: DataFrame, cutoff: date) -> DataFrame:
+    """Each destination served before ``cutoff`` with its ``first_day`` and its ``calendar`` of flights per day."""
+    routed = routed_flights(flights).where(F.col("departure_sched_time") < timestamp_literal(cutoff + _WEEK))
+    counts = routed.select("city_code", *FLIGHT_KEY).distinct().groupBy("city_code", departure_date()).count()
+    calendar = F.map_from_entries(F.collect_list(F.struct("departure_date", "count"))).alias("calendar")
+    calendars = counts.groupBy("city_code").agg(F.min("departure_date").alias("first_day"), calendar)
+    return calendars.where(F.col("first_day") < cutoff)
 
 
-def _expected(weeks: int) -> Column:
-    """The median count on the weekday of ``departure_date`` over the ``weeks`` before it, as far as history reaches."""
-    same_weekdays = F.array(*(F.date_sub("departure_date", back * _WEEK) for back in range(1, weeks + 1)))
-    on_record = F.filter(same_weekdays, lambda day: day >= F.col("history_start"))
-    counts = F.sort_array(F.transform(on_record, _flights_on))
-    middle = (F.size(counts) - 1) / 2
-    median = (F.get(counts, F.floor(middle).cast("int")) + F.get(counts, F.ceil(middle).cast("int"))) / 2
-    return F.coalesce(median, F.lit(0.0))
+def _expected(weeks: int, start: date) -> Column:
+    """The median count on the weekday of ``departure_date`` over the ``weeks`` before it, back to ``start`` at most."""
+
+    def is_looked_at(day: Column, _: Column) -> Column:
+        age = F.datediff("departure_date", day)
+        return age.between(1, weeks * _WEEK.days) & (age % _WEEK.days == 0)
+
+    on_record = F.least(F.lit(weeks), F.floor(F.datediff("departure_date", F.lit(start)) / _WEEK.days))
+    # Days without flights are not in the calendar. In descending order they would follow the others, as zeros.
+    counts = F.sort_array(F.map_values(F.map_filter("calendar", is_looked_at)), asc=False)
+    lower, upper = (
+        F.coalesce(F.get(counts, to((on_record - 1) / 2).cast("int")), F.lit(0)) for to in (F.floor, F.ceil)
+    )
+    return (lower + upper) / 2

@@ -108,6 +108,13 @@ def test_weeks_before_the_history_begins_do_not_count_as_empty(spark, inputs):
     assert_rows(expected, [("NRT", jan(9), 0, 2.0)])
 
 
+def test_a_long_outage_is_outvoted_by_weeks_from_far_back(spark, inputs):
+    served_weeks = [1, *range(9, 21)]
+    inputs.add(flight_history=[make.flight(departs=at(9) - timedelta(weeks=back)) for back in served_weeks])
+    expected = jobs.departure_forecast(spark, inputs.data_dir).where("predicted_flights > 0")
+    assert_rows(expected, [("NRT", jan(9), 0, 1.0)])
+
+
 def test_rows_from_the_cutoff_on_change_no_estimate(spark, inputs):
     def estimates():
         return (
