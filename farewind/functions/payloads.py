@@ -1,33 +1,39 @@
 """Strict decoding of JSON response bodies.
 
 On its own ``from_json`` stops after the first value and overlooks whatever follows it. A body is therefore parsed as
-the pair ``[body,null]``, and counts only if the parser reached the closing null.
+the pair ``[body,null]``, and counts only if the parser reached the closing null and the body did not supply it.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# No body can know this name, so none can open a second pair. To close the first early, it needs a null of its own.
+_PAIR = f"pair_{uuid.uuid4().hex}"
+_CLOSING_NULL = r"null\s*\]"
 
 
 def parse_payload(body: Column, kind: str) -> Column:
     """``body`` decoded as SQL type ``kind``, or null unless all of it is one valid JSON value of that shape."""
-    framed = F.concat(F.lit('{"pair":['), body, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"pair array<{kind}>, flaw string", _STRICT_JSON)
+    framed = F.concat(F.lit(f'{{"{_PAIR}":['), body, F.lit(",null]}"))
+    parsed = F.from_json(framed, f"{_PAIR} array<{kind}>, flaw string", _STRICT_JSON)
 
-    # Spark carries on after a bad field. Only then is a second look needed, to tell a wrong type from broken syntax.
+    # Spark carries on after a bad field. Only then, or if the body may have closed the pair, is a second look needed.
     def is_sound(result: Column) -> Column:
-        return _is_whole(result["pair"]) & (result["flaw"].isNull() | is_json(body))
+        is_plain = result["flaw"].isNull() & ~body.rlike(_CLOSING_NULL)
+        return _ends_with(result[_PAIR], F.lit(None)) & (is_plain | is_json(body))
 
-    return F.get(_keep_if(parsed, is_sound)["pair"], 0)
+    return F.get(_keep_if(parsed, is_sound)[_PAIR], 0)
 
 
 def is_json(body: Column) -> Column:
-    """Whether all of ``body`` is one valid JSON value of any shape."""
-    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), "array<string>", _STRICT_JSON)
-    return _keep_if(pair, _is_whole).isNotNull()
+    """Whether all of ``body`` is one valid JSON value. It is paired with its hash, which it cannot hold."""
+    seal = F.sha2(body, 256)
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return _keep_if(pair, lambda parsed: _ends_with(parsed, seal)).isNotNull()
 
 
 def payload_array(body: Column, field: str | None, item_kind: str) -> Column:
@@ -49,8 +55,8 @@ def nested_first(value: Column, *arrays: str) -> Column:
     return value
 
 
-def _is_whole(pair: Column) -> Column:
-    return (F.size(pair) == 2) & F.get(pair, 1).isNull()
+def _ends_with(pair: Column, closing: Column) -> Column:
+    return (F.size(pair) == 2) & F.get(pair, 1).eqNullSafe(closing)
 
 
 def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:

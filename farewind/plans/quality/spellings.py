@@ -32,19 +32,30 @@ def _within_one_edit(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """Settle the usual slips with an equi-join: names one edit apart become equal when each loses a letter or none."""
     known_variants = known.withColumn("variant", _variants("suggested_plain"))
     pairs = unknown.withColumn("variant", _variants("plain")).join(known_variants, ["country", "variant"])
-    return _closest(pairs).where("edit_distance <= 1")
+    return _closest(pairs, F.lit(1))
 
 
 def _at_any_distance(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """Measure the remaining spellings against their whole country, since no index finds a far name exactly.
+    """Settle the remaining spellings exactly: a few guesses bound each one's distance, and so the lengths to look at.
 
-    A country's names are cut into blocks so that a large one is shared out, and only each task's best match leaves it.
+    The guesses are one name of the country, and one for each three letters that the spelling shares with some name.
+    Each length is looked at by a task of its own, which stops measuring a pair as soon as it exceeds the bound.
     """
-    blocks = known.sparkSession.sparkContext.defaultParallelism
-    in_blocks = known.withColumn("block", F.pmod(F.hash("suggested_city"), F.lit(blocks)))
-    per_block = unknown.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    keys = ["country", "block"]
-    return _closest(per_block.repartition(blocks, *keys).join(in_blocks.repartition(blocks, *keys), keys))
+    samples = known.select("*", _fragments("suggested_plain")).groupBy("country", "fragment")
+    guesses = unknown.select("*", _fragments("plain")).join(
+        samples.agg(F.min("suggested_plain").alias("guess")), ["country", "fragment"]
+    )
+    bounded = guesses.groupBy(*unknown.columns).agg(F.min(F.levenshtein("plain", "guess")).alias("bound"))
+    length, bound = F.length("plain"), F.col("bound")
+    wanted = bounded.withColumn("length", F.explode(F.sequence(F.greatest(length - bound, F.lit(0)), length + bound)))
+    pairs = wanted.join(known.withColumn("length", F.length("suggested_plain")), ["country", "length"])
+    return _closest(pairs, bound)
+
+
+def _fragments(name: str) -> Column:
+    """One row for the empty text, and one for each run of three characters of the text in column ``name``."""
+    runs = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.substr(name, at, F.lit(3)))
+    return F.explode(F.array_distinct(runs)).alias("fragment")
 
 
 def _variants(name: str) -> Column:
@@ -55,6 +66,7 @@ def _variants(name: str) -> Column:
     return F.explode(F.array_distinct(without))
 
 
-def _closest(pairs: DataFrame) -> DataFrame:
-    distance = F.levenshtein("plain", "suggested_plain").alias("edit_distance")
-    return first_per_key(pairs.select(*PLACE, "suggested_city", distance), PLACE, ["edit_distance", "suggested_city"])
+def _closest(pairs: DataFrame, bound: Column) -> DataFrame:
+    distance = F.call_function("levenshtein", "plain", "suggested_plain", bound).alias("edit_distance")
+    within = pairs.select(*PLACE, "suggested_city", distance).where("edit_distance >= 0")
+    return first_per_key(within, PLACE, ["edit_distance", "suggested_city"])

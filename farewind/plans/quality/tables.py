@@ -9,16 +9,9 @@ from farewind.schemas import VERSION_ORDER
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row on how far a table breaks ``key``. Rows that differ only in when they were loaded do not conflict.
-
-    Rows are compared by a 64-bit hash, so that only keys and three numbers are shuffled.
-    """
-    values = [F.col(name) for name in rows.columns if name not in (*key, *VERSION_ORDER)]
-    # The hash passes over nulls, so their places are hashed as well.
-    hashed = rows.withColumn("content", F.xxhash64(*values, *(value.isNull() for value in values)))
-    keys = hashed.groupBy(*key).agg(
-        F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("conflicts")
-    )
+    """One row on how far a table breaks ``key``. Rows that differ only in when they were loaded do not conflict."""
+    content = F.struct(*(name for name in rows.columns if name not in (*key, *VERSION_ORDER)))
+    keys = rows.groupBy(*key).agg(F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("conflicts"))
     return keys.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.count("*").alias("key_count"),
