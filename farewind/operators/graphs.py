@@ -1,15 +1,17 @@
 """Iterative algorithms over a table of edges with the columns ``src`` and ``dst``.
 
 Each runs until its answer is final, with no limit on depth. Lineage is cut in the shared folder as it goes, so a lost
-executor costs one step at most. ``edges`` is read again and again, so pass it stored rather than as a long plan.
+executor costs one step at most.
 """
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewind.execution import checkpoint, materialize
+from farewind import files
+from farewind.execution import checkpoint, materialize, materialized, shared_dir
 from farewind.operators.joins import lookup_join
 
 # A frontier of at most this many nodes is sent to the edges, so that the edges need not be shuffled.
@@ -17,22 +19,38 @@ _MAX_BROADCAST_NODES = 200_000
 _RANK_STEPS_PER_CHECKPOINT = 6
 
 
-def best_labels(edges: DataFrame, source: str, start: Column, extend: Column) -> DataFrame:
+def best_labels(edges: DataFrame, source: str, start: Column, extend: Column, parts: int = 1) -> DataFrame:
     """The smallest ``label`` with which each reachable ``node`` can be reached from ``source``.
 
     ``start`` is the label of the source. ``extend`` gives the label at the far end of an edge from ``label`` and the
     edge's columns, or null if the edge cannot be taken; a smaller label must never extend to a worse one. Only nodes
-    whose label has just improved are expanded.
+    whose label has just improved are expanded. The edges are stored in ``parts`` folders by a hash of ``src``, and a
+    step reads only the folders of those nodes.
     """
+    spark = edges.sparkSession
+    with files.temporary_folder(spark, shared_dir(spark)) as path:
+        parted = edges.withColumn("part", _part_of("src", parts))
+        parted.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        return _improve_labels(spark.read.schema(parted.schema).parquet(path), source, start, extend, parts)
+
+
+def _part_of(node: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(parts))
+
+
+def _improve_labels(edges: DataFrame, source: str, start: Column, extend: Column, parts: int) -> DataFrame:
     labels = edges.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(source).alias("node"), start.alias("label"), F.lit(True).alias("improved")
     )
-    frontier_size = 1
-    while frontier_size:
+    while True:
         frontier = labels.where("improved").select(F.col("node").alias("src"), "label")
+        frontier_size, its_parts = frontier.agg(F.count("*"), F.collect_set(_part_of("src", parts))).first()
+        if not frontier_size:
+            return labels.select("node", "label")
         if frontier_size <= _MAX_BROADCAST_NODES:
             frontier = F.broadcast(frontier)
-        offered = edges.join(frontier, "src").select(F.col("dst").alias("node"), extend.alias("label")).dropna()
+        leaving = edges.where(F.col("part").isin(its_parts)).join(frontier, "src")
+        offered = leaving.select(F.col("dst").alias("node"), extend.alias("label")).dropna()
         best = (
             labels.select("node", "label", F.col("label").alias("known"))
             .unionByName(offered, allowMissingColumns=True)
@@ -40,8 +58,6 @@ def best_labels(edges: DataFrame, source: str, start: Column, extend: Column) ->
             .agg(F.min("label").alias("label"), (~F.min("label").eqNullSafe(F.min("known"))).alias("improved"))
         )
         labels = checkpoint(best)
-        frontier_size = labels.where("improved").count()
-    return labels.select("node", "label")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,14 +67,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     shrinks even a long chain by a constant share, so the number of steps is logarithmic.
     """
     members = nodes.select("node", F.col("node").alias("group"))
-    links = _both_ways(edges)
-    for step in count():
-        if links.isEmpty():
-            break
-        src, dst = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in ("src", "dst"))
-        merges = materialize(links.groupBy("src").agg(F.min(F.least(src, dst))["node"].alias("into")))
-        members = _follow(members, "group", merges)
-        links = _both_ways(_follow(_follow(links, "src", merges), "dst", merges))
+    with ExitStack() as stored:
+        links = stored.enter_context(materialized(_both_ways(edges)))
+        for step in count():
+            if links.isEmpty():
+                break
+            src, dst = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in ("src", "dst"))
+            lowest = links.groupBy("src").agg(F.min(F.least(src, dst))["node"].alias("into"))
+            merges = stored.enter_context(materialized(lowest))
+            members = _follow(members, "group", merges)
+            links = _both_ways(_follow(_follow(links, "src", merges), "dst", merges))
+            links = stored.enter_context(materialized(links))
+        members = materialize(members)
     groups = members.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(members, groups, ["group"]).drop("group")
 
@@ -69,6 +89,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -
     A node without outgoing edges spreads its score evenly, just as the random jump does, so the scores are
     proportional to the solution of ``mass = 1 + damping * received``. Only nodes with outgoing edges take part in the
     iteration. Once no mass grows by more than ``tolerance`` in a step, every score is within that share of exact.
+    ``edges`` is read several times, so pass it stored rather than as a long plan.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
@@ -98,7 +119,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -
 def _both_ways(edges: DataFrame) -> DataFrame:
     forward = F.struct("src", "dst")
     backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return materialize(edges.where("src != dst").select(F.inline(F.array(forward, backward))).distinct())
+    return edges.where("src != dst").select(F.inline(F.array(forward, backward))).distinct()
 
 
 def _follow(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:

@@ -12,10 +12,13 @@ from farewind.operators.joins import lookup_join
 from farewind.plans.lookups import lowest_prices
 from farewind.schemas import FLIGHT_KEY, MONEY
 
+# Legs are as many as flights, so a step should read only those that leave from the airports it has reached.
+_LEG_FOLDERS = 64
+
 
 def fewest_legs(flights: DataFrame, home: str) -> DataFrame:
     """Every airport that ``home`` leads to, with the fewest ``legs`` and the first airport by code to come via."""
-    routes = materialize(_legs(flights).select("src", "dst").distinct())
+    routes = _legs(flights).select("src", "dst").distinct()
     start = F.struct(F.lit(0).alias("legs"), F.lit(None).cast("string").alias("via_code"))
     extend = F.struct((F.col("label.legs") + 1).alias("legs"), F.col("src").alias("via_code"))
     return best_labels(routes, home, start, extend).select(F.col("node").alias("city_code"), "label.*")
@@ -43,7 +46,7 @@ def earliest_arrivals(flights: DataFrame, home: str, ready_at: datetime, transfe
     legs = departures.agg(F.min("arrival_sched_time").alias("arrival_sched_time")).dropna()
     is_caught = F.col("departure_sched_time") >= F.col("label") + F.lit(transfer)
     extend = F.when(is_caught, F.col("arrival_sched_time"))
-    reached = best_labels(materialize(legs), home, timestamp_literal(ready_at - transfer), extend)
+    reached = best_labels(legs, home, timestamp_literal(ready_at - transfer), extend, _LEG_FOLDERS)
     return reached.where(F.col("node") != home).toDF("city_code", "earliest_arrival")
 
 
