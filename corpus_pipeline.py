@@ -4,7 +4,6 @@ Every stage takes a session, the documents that the stage before it kept, and th
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farewind.llm.contamination import drop_contaminated
 from farewind.llm.credentials import redact_credentials
