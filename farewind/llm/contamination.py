@@ -30,7 +30,7 @@ _PROBES = "array<struct<shingle: long, position: int, context_start: int, contex
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, changed_words: int = 0, filter_bits: int = 24
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the hit ``spans`` and sorted ``item_ids``.
+    """One row per document: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, ``spans`` and sorted ``item_ids``.
 
     Words are runs of ASCII letters, digits and other than ASCII characters, with A-Z in lower case. The windows of a
     benchmark item (``item_id``, ``text``) are its runs of ``window`` words; a shorter item is one window. A word is hit
@@ -86,7 +86,9 @@ class _ShingleFilter:
         found = []
         for width in self.widths:
             hashes = words.gram_hashes(width).view(np.int64)
-            starts = np.flatnonzero(self.bits.take(hashes >> 3 & len(self.bits) - 1) >> (hashes.astype(np.uint8) & 7) & 1)
+            starts = np.flatnonzero(
+                self.bits.take(hashes >> 3 & len(self.bits) - 1) >> (hashes.astype(np.uint8) & 7) & 1
+            )
             starts = starts[starts + width <= words.firsts[np.searchsorted(words.firsts, starts, "right")]]
             found.append([starts, hashes[starts], np.full_like(starts, width)])
         found = np.concatenate(found, axis=1)
@@ -113,7 +115,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _window_shingles(windows: DataFrame, changed_words: int) -> DataFrame:
-    """Each window's ``text``, ``size`` and ``slack``, the words that may differ, with each ``shingle`` and ``offset``."""
+    """Each window's ``text``, ``size`` and ``slack`` (words that may differ) by ``shingle`` and ``offset``."""
 
     def cut_shingles(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -147,7 +149,9 @@ def _corpus_frequencies(texts: DataFrame, wanted: _ShingleFilter) -> DataFrame:
 
 def _prefixes(shingles: DataFrame) -> DataFrame:
     """The rarest shingles of each window: one more than its changed words can spoil, less those that never occur."""
-    rarity = F.row_number().over(Window.partitionBy("text").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset"))
+    rarity = F.row_number().over(
+        Window.partitionBy("text").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    )
     ranked = shingles.withColumn("rarity", rarity)
     return ranked.where("rarity <= slack * width + 1 AND frequency > 0").drop("rarity", "frequency")
 
@@ -161,11 +165,18 @@ def _probe(texts: DataFrame, wanted: _ShingleFilter, window: int) -> DataFrame:
             starts, shingles, widths = wanted.matches(words)
             text = np.searchsorted(words.firsts, starts, "right") - 1
             margins, firsts = np.where(widths < _SHINGLE_WORDS, 0, window - widths), words.firsts[text]
-            lows, highs = np.maximum(starts - margins, firsts), np.minimum(starts + widths + margins, words.firsts[text + 1])
+            lows, highs = np.maximum(starts - margins, firsts), np.minimum(
+                starts + widths + margins, words.firsts[text + 1]
+            )
             fields = shingles, starts - firsts, lows - firsts, words.phrases(lows, highs)
             probes = pa.StructArray.from_arrays(fields, ["shingle", "position", "context_start", "context"])
             by_text = lists_of(probes, offsets_of(np.bincount(text, minlength=len(batch))))
-            yield {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_words": words.counts, "probes": by_text}
+            yield {
+                "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
+                "n_words": words.counts,
+                "probes": by_text,
+            }
 
     return map_batches(texts, probe_batches, f"doc_id long, text_hash long, n_words long, probes {_PROBES}")
 
@@ -176,7 +187,9 @@ def _verify(candidates: DataFrame) -> DataFrame:
     def words(name: str) -> Column:
         return F.split(name, " ")
 
-    placed = candidates.withColumn("start", F.col("position") - F.col("offset")).withColumn("end", F.expr("start + size"))
+    placed = candidates.withColumn(
+        "start", F.col("position") - F.col("offset")
+    ).withColumn("end", F.expr("start + size"))
     fits = (F.col("size") <= F.col("n_words")) & (F.col("start") >= 0) & (F.col("end") <= F.col("n_words"))
     standing = F.slice(words("context"), F.col("start") - F.col("context_start") + 1, F.col("size"))
     changed = F.size(F.array_remove(F.zip_with(standing, words("text"), lambda found, wanted: found == wanted), True))

@@ -26,7 +26,9 @@ _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _TOKEN = "[A-Za-z0-9+/_-]"
 _URL_PART = r"[^\s:/@]"
 
-_ASSIGNMENT = _Rule("assign", rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)", True, False)
+_ASSIGNMENT = _Rule(
+    "assign", rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)", True, False
+)
 _PASSCODE = _Rule(
     "passcode",
     rf"(?i)(?<![a-z0-9])(?:(?:pwd|pin|pass(?:code|phrase)?){_IS_SET_TO}[^\s\"';,]++"
@@ -47,8 +49,8 @@ _RULES = (
     ),
     _Rule(
         "identifier",
-        rf"(?<![A-Za-z0-9])(?:(?i:user(?:_?name)?|login|uid|(?:client|app|account|tenant|key)_?s?id){_IS_SET_TO}[\w.@-]++"
-        rf"|ASIA[A-Z0-9]{{12,}}|(?<=://){_URL_PART}++(?=:{_URL_PART}++@))",
+        rf"(?<![A-Za-z0-9])(?:(?i:user(?:_?name)?|login|uid|(?:client|app|account|tenant|key)_?s?id)"
+        rf"{_IS_SET_TO}[\w.@-]++|ASIA[A-Z0-9]{{12,}}|(?<=://){_URL_PART}++(?=:{_URL_PART}++@))",
         is_secret=False,
         is_weak=True,
     ),

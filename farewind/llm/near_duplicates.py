@@ -52,7 +52,11 @@ class _Test:
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss_rate: float = 1e-6, block_bytes: int = 2 << 20
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    miss_rate: float = 1e-6,
+    block_bytes: int = 2 << 20,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``is_first``.
 
@@ -96,7 +100,9 @@ def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield {**{name: batch[name] for name in (*KEY, "digest")}, "n_shingles": sizes, "registers": registers}
 
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    return map_batches(texts, sketch_batches, "doc_id long, text_hash long, digest binary, n_shingles long, registers binary")
+    return map_batches(
+        texts, sketch_batches, "doc_id long, text_hash long, digest binary, n_shingles long, registers binary"
+    )
 
 
 def _connect(docs: DataFrame, nodes: DataFrame, test: _Test, block_bytes: int, stage: Stage) -> DataFrame:
@@ -104,7 +110,9 @@ def _connect(docs: DataFrame, nodes: DataFrame, test: _Test, block_bytes: int, s
     members = stage(_bucket_members(nodes, test))
     central = F.struct("centrality", F.col("node").alias("pivot"))
     pivots = lookup_join(members, members.groupBy("bucket").agg(F.max(central).alias("central")), ["bucket"])
-    homes = pivots.groupBy("node").agg(F.max("central")["pivot"].alias("pivot"), F.max("centrality").alias("centrality"))
+    homes = pivots.groupBy("node").agg(
+        F.max("central")["pivot"].alias("pivot"), F.max("centrality").alias("centrality")
+    )
     found = texts_with(docs, nodes.drop("digest").join(homes, "node")).drop(*KEY).dropDuplicates(["node"])
     contents = stage(found.withColumn("bytes", F.octet_length("text") + _NODE_BYTES))
 
@@ -118,7 +126,9 @@ def _connect(docs: DataFrame, nodes: DataFrame, test: _Test, block_bytes: int, s
     labelled = contents.select("node", "pivot", "bytes").join(unsettled.select("node", "label").distinct(), "node")
     order = ["pivot", F.col("label") != F.col("pivot"), "label"]
     placed = stage(_blocks(stage(labelled), order, block_bytes, stage).select("node", "label", "block"))
-    far_links = stage(_compare(_meetings(unsettled.drop("label").join(placed, "node")).join(placed, "node"), contents, test))
+    far_links = stage(
+        _compare(_meetings(unsettled.drop("label").join(placed, "node")).join(placed, "node"), contents, test)
+    )
 
     # A pivot sits in several blocks, and so links the labels that it got in them.
     shared_pivots = near_links.toDF("node", "root").join(labels, "node").select("label", "root")

@@ -59,7 +59,7 @@ def unpack(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class _Grid:
-    """Blocks as rows of equal length, each section as wide as in the widest block; ``is_stored`` marks the real bytes."""
+    """Blocks as rows of equal length, each section at its widest; ``is_stored`` marks the real bytes."""
 
     def __init__(self, headers: np.ndarray):
         blocks = len(headers)

@@ -91,7 +91,7 @@ class PieceTransducer:
         return self._words.encode(content, offsets, is_space & ~np.roll(is_space, 1))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids. The inverse transducer is deterministic: it has an opening and a running state."""
+        """The text of each list of ids. The inverse transducer is deterministic, with an opening and a main state."""
         size, offsets = len(self._model.surfaces), offsets_of(lengths_of(ids))
         arcs = ids.flatten().fill_null(-1).to_numpy()
         arcs = np.where((arcs >= 0) & (arcs < size), arcs, self._model.unknown_id)

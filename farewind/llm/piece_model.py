@@ -7,7 +7,6 @@ encoding of its text exactly if every two neighbours, merged on their own, come
 
 import hashlib
 import struct
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
@@ -109,7 +108,9 @@ class PieceModel:
             is_joined = (middle < left) & (middle <= right)
             can_follow[undecided[is_joined]] = False
             goes_on = np.flatnonzero(~is_joined & (np.minimum(left, right) < inf))
-            undecided, own, other = undecided[goes_on], (own + (left <= right))[goes_on], (other + (left > right))[goes_on]
+            undecided, own, other = undecided[goes_on], (own + (left <= right))[goes_on], (
+                other + (left > right)
+            )[goes_on]
         return np.packbits(can_follow, bitorder="little")
 
     def _index_merges(self, histories: list[list[tuple[str, str, float]]]) -> None:

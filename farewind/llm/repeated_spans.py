@@ -121,7 +121,9 @@ def _edges(excerpts: DataFrame, window: int) -> DataFrame:
             before = np.where(positions > 0, np.roll(edges, 1), 0)
             yield {"excerpt": batch["excerpt"].take(text), "position": positions, "edge": edges, "before": before}
 
-    return map_batches(excerpts.select("excerpt", "text"), list_edges, "excerpt long, position int, edge long, before long")
+    return map_batches(
+        excerpts.select("excerpt", "text"), list_edges, "excerpt long, position int, edge long, before long"
+    )
 
 
 def _repeated_edges(edges: DataFrame) -> DataFrame:
@@ -148,7 +150,9 @@ def _walks(edges: DataFrame, ends: DataFrame) -> DataFrame:
     def positions(is_head: bool):
         return F.sort_array(F.collect_list(F.when(F.col("is_head") == is_head, F.col("position"))))
 
-    return edges.join(ends, "edge").groupBy("excerpt").agg(positions(True).alias("heads"), positions(False).alias("tails"))
+    return edges.join(ends, "edge").groupBy("excerpt").agg(
+        positions(True).alias("heads"), positions(False).alias("tails")
+    )
 
 
 def _read_walks(walks: DataFrame, window: int) -> DataFrame:

@@ -51,7 +51,7 @@ def assign_shards(rows: DataFrame, size: Column, group: Column, order: Column, s
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one new folder per shard, whose files hold its rows in slot order. A large shard is written by many tasks."""
+    """Write one new folder per shard, whose files hold its rows in slot order. Many tasks share a large shard."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

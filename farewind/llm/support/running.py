@@ -9,7 +9,7 @@ from farewind.llm.support.staging import Stage
 
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``rows`` sorted across partitions. Rows that tie are split by where they came from, so no tie makes a hot range."""
+    """``rows`` sorted across partitions. Ties are split by where the rows came from, so no range gets hot."""
     salted = rows.withColumn("_source", F.spark_partition_id())
     return salted.repartitionByRange(*order, "_source").sortWithinPartitions(*order).drop("_source")
 

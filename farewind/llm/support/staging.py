@@ -1,5 +1,7 @@
 """Cutting lineage between the steps of an operator, without letting their disk use add up."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -7,11 +9,14 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from farewind import files
-from farewind.execution import scratch_path, shared_dir
+from farewind.execution import passing_path, shared_dir
 
 Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Operators may run side by side in one session. The last of them to finish a write puts the setting back.
+_writers: Counter[SparkSession] = Counter()
+_counting_writers = threading.Lock()
 
 
 @contextmanager
@@ -23,19 +28,24 @@ def workspace(spark: SparkSession) -> Iterator[Stage]:
 
 
 def store_result(rows: DataFrame) -> DataFrame:
-    """Store rows that must outlast a workspace."""
-    return _store(rows, scratch_path(rows.sparkSession, "result"))
+    """Store rows that must outlast a workspace, until the application ends."""
+    return _store(rows, passing_path(rows.sparkSession, "result"))
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark drop the shuffle files of each write in the block when it ends, not at a garbage collection."""
+    with _counting_writers:
+        if is_ours := bool(_writers[spark]) or spark.conf.get(_SHUFFLE_CLEANUP) != "true":
+            _writers[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _counting_writers:
+            _writers[spark] -= is_ours
+            if is_ours and not _writers[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farewind import files
-from farewind.execution import scratch_path
+from farewind.execution import passing_path
 from farewind.llm.support.arrays import cuts_by_weight
 
 Batches = Iterator[pa.RecordBatch]
@@ -68,6 +68,6 @@ def ship_package(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             modules.write(module, module.relative_to(package.parent))
     spark = SparkSession.active()
-    path = f"{scratch_path(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+    path = f"{passing_path(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
     files.publish(spark, path, archive.getvalue())
     context.addPyFile(path)

@@ -140,7 +140,7 @@ class CountingTransducer:
         self._arcs[source, symbol] = target << _COUNT_BITS | certain
 
     def _read(self, state: State, char: str) -> State:
-        """Extend each reading by ``char``. Exactly one completes a token, as the text so far has exactly one encoding."""
+        """Extend each reading by ``char``. Exactly one completes a token, as the text so far has one encoding."""
         prefixes, still_open, fresh = self._model.prefixes, [], []
         for reading, tokens in state:
             begun, pieces = self._readings[reading]

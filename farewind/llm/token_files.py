@@ -1,6 +1,6 @@
 """Write a corpus as one ordered stream of token ids in patched frame-of-reference blocks, and read it back.
 
-``<path>/segments`` holds the stream in ``doc_id`` order, in one file per part. A segment packs a run of whole documents:
+``<path>/segments`` holds the stream in ``doc_id`` order, in one file per part. A segment packs whole documents:
 
     part, offset                 its file's number, and the ids before it in that file
     first_doc_id, last_doc_id    what lets a reader skip it
@@ -172,7 +172,9 @@ _BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"].encode()) & {*b" \n", *_STOPS}
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(
+            token["content"].encode()
+        ) & {*b" \n", *_STOPS}
         for token in definition.get("added_tokens", [])
     )
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)

@@ -23,7 +23,7 @@ def quantise(vector: Column, scale: int) -> Column:
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
-    """The ``k`` candidates with the largest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` candidates with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of integers. Each is dealt into blocks of about ``block_rows`` rows,
     and a task searches one block of candidates for one block of queries, so neither side has to fit in memory.
