@@ -1,4 +1,5 @@
-WITH missing AS (
+WITH directory AS ({{city_directory}}),
+missing AS (
     SELECT city_code, count(DISTINCT (flight_iata, departure_sched_time)) AS flights
     FROM (SELECT *, unnest([origin, arrival_city]) AS city_code FROM flight_history)
     ANTI JOIN city_codes USING (city_code)
@@ -13,6 +14,6 @@ usual_names AS (
 SELECT m.city_code, d.city_code IS NOT NULL AS in_catalog, d.country_code, city_name, country_name, currency,
        city AS weather_city, country_kor, flights
 FROM missing m
-LEFT JOIN {{city_directory}} d ON m.city_code = d.city_code
+LEFT JOIN directory d ON m.city_code = d.city_code
 LEFT JOIN (SELECT DISTINCT country, city FROM locations) ON country = d.country_code AND city = city_name
 LEFT JOIN usual_names u ON u.country_code = d.country_code
