@@ -48,7 +48,7 @@ def resample_by_importance(
     """
     judged = labels.select(F.col("doc_id").cast("long"), (F.col(label).cast("int") > 0).alias("good")).dropna()
     judged = judged.groupBy("doc_id").agg(F.bool_and("good").alias("good"))
-    target = judged.where("good").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_target_docs)
+    target = _sample(judged.where("good"), max_target_docs, seed)
     texts = texts_of(docs)
     log_ratios = _log_ratios(texts.join(F.broadcast(target), "doc_id", "left").select("text", "good"), buckets)
 
@@ -69,6 +69,12 @@ def keep_selected(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     return only(docs, resample_by_importance(docs, labels, **options).where("selected"))
 
 
+def _sample(ids: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` ids, those with the lowest hashes. Only about twice as many ever leave their tasks."""
+    lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(ids.count(), 1)))
+    return ids.where(lot < 2 * size).orderBy(lot, "doc_id").limit(size)
+
+
 def _log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
     """For each bucket, the log of its probability in the target model over that in the raw model."""
 
