@@ -98,7 +98,7 @@ def redact_credentials(
 
     If ``docs`` has the ``length_column``, it is set to the new number of code points wherever the text changes.
     """
-    found = merge_spans(scan_credentials(docs, reach).select(*KEY, F.inline("spans")).distinct(), KEY)
+    found = merge_spans(scan_credentials(docs, reach).select(*KEY, F.inline("spans")), KEY)
     document, is_clean = F.col("document"), F.col("spans").isNull()
     redacted = F.when(~is_clean, _replace_spans(document["text"], F.col("spans"), marker))
     changed = document.withField("text", F.col("redacted"))

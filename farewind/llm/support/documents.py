@@ -49,12 +49,17 @@ def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, document: list[str]) -> DataFrame:
-    """Per document, the union of its half-open intervals from ``start`` to ``end``, as the sorted array ``spans``."""
+    """Per document, the union of its half-open intervals from ``start`` to ``end``, as the sorted array ``spans``.
+
+    Equal intervals are folded first, so a row that is repeated very often does not overload the task of its document.
+    """
     in_order = Window.partitionBy(*document).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reached.isNull() | (F.col("start") > reached), F.col("start"))
     stretches = (
-        spans.withColumn("opening", opening)
+        spans.select(*document, "start", "end")
+        .distinct()
+        .withColumn("opening", opening)
         .withColumn("opening", F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*document, F.col("opening").alias("start"))
         .agg(F.max("end").alias("end"))
