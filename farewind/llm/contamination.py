@@ -86,9 +86,8 @@ class _ShingleFilter:
         found = []
         for width in self.widths:
             hashes = words.gram_hashes(width).view(np.int64)
-            starts = np.flatnonzero(
-                self.bits.take(hashes >> 3 & len(self.bits) - 1) >> (hashes.astype(np.uint8) & 7) & 1
-            )
+            byte, bit = (hashes >> 3) & (len(self.bits) - 1), hashes.astype(np.uint8) & 7
+            starts = np.flatnonzero((self.bits.take(byte) >> bit) & 1)
             starts = starts[starts + width <= words.firsts[np.searchsorted(words.firsts, starts, "right")]]
             found.append([starts, hashes[starts], np.full_like(starts, width)])
         found = np.concatenate(found, axis=1)
@@ -149,10 +148,8 @@ def _corpus_frequencies(texts: DataFrame, wanted: _ShingleFilter) -> DataFrame:
 
 def _prefixes(shingles: DataFrame) -> DataFrame:
     """The rarest shingles of each window: one more than its changed words can spoil, less those that never occur."""
-    rarity = F.row_number().over(
-        Window.partitionBy("text").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
-    )
-    ranked = shingles.withColumn("rarity", rarity)
+    rarest_first = Window.partitionBy("text").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    ranked = shingles.withColumn("rarity", F.row_number().over(rarest_first))
     return ranked.where("rarity <= slack * width + 1 AND frequency > 0").drop("rarity", "frequency")
 
 
@@ -165,9 +162,8 @@ def _probe(texts: DataFrame, wanted: _ShingleFilter, window: int) -> DataFrame:
             starts, shingles, widths = wanted.matches(words)
             text = np.searchsorted(words.firsts, starts, "right") - 1
             margins, firsts = np.where(widths < _SHINGLE_WORDS, 0, window - widths), words.firsts[text]
-            lows, highs = np.maximum(starts - margins, firsts), np.minimum(
-                starts + widths + margins, words.firsts[text + 1]
-            )
+            lows = np.maximum(starts - margins, firsts)
+            highs = np.minimum(starts + widths + margins, words.firsts[text + 1])
             fields = shingles, starts - firsts, lows - firsts, words.phrases(lows, highs)
             probes = pa.StructArray.from_arrays(fields, ["shingle", "position", "context_start", "context"])
             by_text = lists_of(probes, offsets_of(np.bincount(text, minlength=len(batch))))
@@ -187,9 +183,8 @@ def _verify(candidates: DataFrame) -> DataFrame:
     def words(name: str) -> Column:
         return F.split(name, " ")
 
-    placed = candidates.withColumn(
-        "start", F.col("position") - F.col("offset")
-    ).withColumn("end", F.expr("start + size"))
+    start = F.col("position") - F.col("offset")
+    placed = candidates.withColumns({"start": start, "end": start + F.col("size")})
     fits = (F.col("size") <= F.col("n_words")) & (F.col("start") >= 0) & (F.col("end") <= F.col("n_words"))
     standing = F.slice(words("context"), F.col("start") - F.col("context_start") + 1, F.col("size"))
     changed = F.size(F.array_remove(F.zip_with(standing, words("text"), lambda found, wanted: found == wanted), True))

@@ -27,8 +27,12 @@ _TOKEN = "[A-Za-z0-9+/_-]"
 _URL_PART = r"[^\s:/@]"
 
 _ASSIGNMENT = _Rule(
-    "assign", rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)", True, False
+    "assign",
+    rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)",
+    is_secret=True,
+    is_weak=False,
 )
+# A value under a vaguer name, or the password in an address.
 _PASSCODE = _Rule(
     "passcode",
     rf"(?i)(?<![a-z0-9])(?:(?:pwd|pin|pass(?:code|phrase)?){_IS_SET_TO}[^\s\"';,]++"
@@ -41,6 +45,7 @@ _RULES = (
     _Rule("access", "AKIA[A-Z0-9]{12,}", is_secret=False, is_weak=False),
     _Rule("hex", "[0-9a-f]{32,}", is_secret=True, is_weak=False),
     _PASSCODE,
+    # Twenty or more characters that mix digits and both cases.
     _Rule(
         "key",
         rf"(?<![A-Za-z0-9+/_.-])(?={_TOKEN}{{20}})(?={_TOKEN}*[0-9])(?={_TOKEN}*[A-Z])(?={_TOKEN}*[a-z]){_TOKEN}++=?=?",

@@ -35,7 +35,7 @@ _NODE_BYTES = 2048
 
 
 @dataclass(frozen=True)
-class _Test:
+class _LinkRule:
     """When two texts are linked, and how often the sketches may overlook a link."""
 
     shingle_words: int
@@ -69,12 +69,12 @@ def group_near_duplicates(
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
-    test = _Test(shingle_words, similarity, miss_rate)
+    rule = _LinkRule(shingle_words, similarity, miss_rate)
     with workspace(docs.sparkSession) as stage:
         sketched = stage(_sketch(docs, shingle_words).withColumn("row", F.monotonically_increasing_id()))
         copy = F.min_by(F.struct(F.col("row").alias("node"), *KEY, "registers"), "row").alias("copy")
         nodes = stage(sketched.where("n_shingles > 0").groupBy("digest").agg(copy).select("digest", "copy.*"))
-        groups = _connect(docs, nodes, test, block_bytes, stage)
+        groups = _connect(docs, nodes, rule, block_bytes, stage)
 
         group_of_text = nodes.join(groups, "node", "left").select("digest", F.coalesce("group", "node").alias("group"))
         rows = lookup_join(sketched.drop("registers"), group_of_text, ["digest"], "left")
@@ -100,35 +100,31 @@ def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield {**{name: batch[name] for name in (*KEY, "digest")}, "n_shingles": sizes, "registers": registers}
 
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    return map_batches(
-        texts, sketch_batches, "doc_id long, text_hash long, digest binary, n_shingles long, registers binary"
-    )
+    schema = "doc_id long, text_hash long, digest binary, n_shingles long, registers binary"
+    return map_batches(texts, sketch_batches, schema)
 
 
-def _connect(docs: DataFrame, nodes: DataFrame, test: _Test, block_bytes: int, stage: Stage) -> DataFrame:
+def _connect(docs: DataFrame, nodes: DataFrame, rule: _LinkRule, block_bytes: int, stage: Stage) -> DataFrame:
     """The ``group`` of every ``node`` that shares a bucket with another."""
-    members = stage(_bucket_members(nodes, test))
-    central = F.struct("centrality", F.col("node").alias("pivot"))
-    pivots = lookup_join(members, members.groupBy("bucket").agg(F.max(central).alias("central")), ["bucket"])
-    homes = pivots.groupBy("node").agg(
-        F.max("central")["pivot"].alias("pivot"), F.max("centrality").alias("centrality")
-    )
-    found = texts_with(docs, nodes.drop("digest").join(homes, "node")).drop(*KEY).dropDuplicates(["node"])
+    members = stage(_bucket_members(nodes, rule))
+    found = texts_with(docs, nodes.drop("digest").join(_pivots(members), "node")).drop(*KEY).dropDuplicates(["node"])
     contents = stage(found.withColumn("bytes", F.octet_length("text") + _NODE_BYTES))
+    sized = contents.select("node", "pivot", "bytes")
 
-    homes = _blocks(contents.select("node", "pivot", "bytes"), ["pivot"], block_bytes, stage)
+    # First pass: each block meets itself and its pivots. Nodes that get the same label are known to be connected.
+    homes = _blocks(sized, ["pivot"], block_bytes, stage)
     seats = homes.select("block", F.explode(F.array("node", "pivot")).alias("node")).distinct()
     seats = seats.withColumns({"low": F.col("block"), "high": F.col("block"), "label": F.col("node")})
-    near_links = stage(_compare(seats, contents, test))
+    near_links = stage(_compare(seats, contents, rule))
     labels = near_links.groupBy(F.col("label").alias("node")).agg(F.min("root").alias("label"))
 
+    # Second pass: nodes that did not join their pivot are put together, so that few blocks have to travel.
     unsettled = stage(_unsettled_members(members.join(labels, "node")))
-    labelled = contents.select("node", "pivot", "bytes").join(unsettled.select("node", "label").distinct(), "node")
+    labelled = stage(sized.join(unsettled.select("node", "label").distinct(), "node"))
     order = ["pivot", F.col("label") != F.col("pivot"), "label"]
-    placed = stage(_blocks(stage(labelled), order, block_bytes, stage).select("node", "label", "block"))
-    far_links = stage(
-        _compare(_meetings(unsettled.drop("label").join(placed, "node")).join(placed, "node"), contents, test)
-    )
+    placed = stage(_blocks(labelled, order, block_bytes, stage).select("node", "label", "block"))
+    meetings = _meetings(unsettled.drop("label").join(placed, "node"))
+    far_links = stage(_compare(meetings.join(placed, "node"), contents, rule))
 
     # A pivot sits in several blocks, and so links the labels that it got in them.
     shared_pivots = near_links.toDF("node", "root").join(labels, "node").select("label", "root")
@@ -136,16 +132,23 @@ def _connect(docs: DataFrame, nodes: DataFrame, test: _Test, block_bytes: int, s
     return lookup_join(labels, roots, ["label"], "left").select("node", F.coalesce("root", "label").alias("group"))
 
 
-def _bucket_members(nodes: DataFrame, test: _Test) -> DataFrame:
+def _bucket_members(nodes: DataFrame, rule: _LinkRule) -> DataFrame:
     """Each ``node`` of each ``bucket`` with several, and its ``centrality``: the total size of its buckets."""
-    band_bytes = test.band_width * REGISTER_TYPE.itemsize
-    starts = F.explode(F.sequence(F.lit(1), F.lit(test.bands * band_bytes), F.lit(band_bytes))).alias("start")
+    band_bytes = rule.band_width * REGISTER_TYPE.itemsize
+    starts = F.explode(F.sequence(F.lit(1), F.lit(rule.bands * band_bytes), F.lit(band_bytes))).alias("start")
     bucket = F.xxhash64("start", F.substring("registers", "start", F.lit(band_bytes))).alias("bucket")
     banded = nodes.select("node", "registers", starts).select("node", bucket)
     shared = lookup_join(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"])
     return shared.select("bucket", "node", F.sum("count").over(Window.partitionBy("node")).alias("centrality"))
 
 
+def _pivots(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``centrality`` and its ``pivot``, the most central node in any of its buckets."""
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    by_node = lookup_join(members, centres, ["bucket"]).groupBy("node")
+    return by_node.agg(F.max("centre")["node"].alias("pivot"), F.max("centrality").alias("centrality"))
+
+
 def _blocks(nodes: DataFrame, order: list, block_bytes: int, stage: Stage) -> DataFrame:
     lined = running_totals(nodes, [*order, "node"], {"end": F.col("bytes")}, stage)
     return lined.withColumn("block", F.expr(f"(`end` - bytes) div {block_bytes}"))
@@ -171,24 +174,24 @@ def _meetings(members: DataFrame) -> DataFrame:
     return meetings.select("low", "high", F.explode("nodes").alias("node"))
 
 
-def _compare(seats: DataFrame, contents: DataFrame, test: _Test) -> DataFrame:
+def _compare(seats: DataFrame, contents: DataFrame, rule: _LinkRule) -> DataFrame:
     """Every ``label`` of every meeting, with the label that is the ``root`` of its group there."""
 
     def compare_blocks(meeting: pa.Table) -> pa.Table:
-        return _spanning_forest(meeting.sort_by([("centrality", "descending"), ("node", "descending")]), test)
+        return _spanning_forest(meeting.sort_by([("centrality", "descending"), ("node", "descending")]), rule)
 
     seated = seats.join(contents.select("node", "centrality", "registers", "text"), "node")
     return seated.groupBy("low", "high").applyInArrow(compare_blocks, "label long, root long")
 
 
-def _spanning_forest(meeting: pa.Table, test: _Test) -> pa.Table:
+def _spanning_forest(meeting: pa.Table, rule: _LinkRule) -> pa.Table:
     """Link the nodes of the low block to those of the high one, skipping pairs that are connected by then."""
     registers = bytes_of(meeting["registers"].combine_chunks())[0].view(REGISTER_TYPE).reshape(-1, REGISTERS)
-    banded = registers[:, : test.bands * test.band_width].reshape(-1, test.bands, test.band_width)
-    buckets = banded @ mix(np.arange(1, test.band_width + 1, dtype=np.uint64))
-    sizes, members, hashes = Words.split(meeting["text"].combine_chunks(), lower=True).shingle_sets(test.shingle_words)
+    banded = registers[:, : rule.bands * rule.band_width].reshape(-1, rule.bands, rule.band_width)
+    buckets = banded @ mix(np.arange(1, rule.band_width + 1, dtype=np.uint64))
+    sizes, members, hashes = Words.split(meeting["text"].combine_chunks(), lower=True).shingle_sets(rule.shingle_words)
     offsets, is_own = offsets_of(sizes), np.zeros(len(hashes), bool)
-    numerator, denominator = Fraction(test.similarity).limit_denominator(10**6).as_integer_ratio()
+    numerator, denominator = Fraction(rule.similarity).limit_denominator(10**6).as_integer_ratio()
 
     groups, labels = pd.factorize(meeting["label"].to_numpy())
     blocks = meeting["block"].to_numpy()
@@ -199,7 +202,7 @@ def _spanning_forest(meeting: pa.Table, test: _Test) -> pa.Table:
         others = others[(buckets[others] == buckets[node]).any(axis=1)]
         if len(others):
             likelihood = JointLikelihood(registers[node], sizes[node], registers[others], sizes[others])
-            others = others[likelihood.could_reach(test.similarity, test.miss_rate)]
+            others = others[likelihood.could_reach(rule.similarity, rule.miss_rate)]
         if len(others):
             own = members[offsets[node] : offsets[node + 1]]
             is_own[own] = True

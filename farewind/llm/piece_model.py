@@ -108,9 +108,8 @@ class PieceModel:
             is_joined = (middle < left) & (middle <= right)
             can_follow[undecided[is_joined]] = False
             goes_on = np.flatnonzero(~is_joined & (np.minimum(left, right) < inf))
-            undecided, own, other = undecided[goes_on], (own + (left <= right))[goes_on], (
-                other + (left > right)
-            )[goes_on]
+            own, other = own + (left <= right), other + (left > right)
+            undecided, own, other = undecided[goes_on], own[goes_on], other[goes_on]
         return np.packbits(can_follow, bitorder="little")
 
     def _index_merges(self, histories: list[list[tuple[str, str, float]]]) -> None:

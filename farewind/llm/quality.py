@@ -118,9 +118,7 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     pairs, triples, pair_hashes = words.gram_starts(2), words.gram_starts(3), words.gram_hashes(2)
     is_repeat = np.zeros(len(pair_hashes), bool)
     is_repeat[pairs] = pd.Series((pair_hashes + words.text_of.view(np.uint64))[pairs]).duplicated().to_numpy()
-    first, last = _CHARACTER_KINDS[words.content[words.starts[:-1]]], _CHARACTER_KINDS[
-        words.content[words.starts[1:] - 2]
-    ]
+    first, last = (_CHARACTER_KINDS[words.content[at]] for at in (words.starts[:-1], words.starts[1:] - 2))
     shapes = np.minimum(words.lengths, _LONGEST_SHAPE) << 7 | first << 4 | last << 1 | is_repeat
     shape_hashes = mix((shapes[triples] << 32 | shapes[triples + 1] << 16 | shapes[triples + 2]).view(np.uint64))
     hashes = np.concatenate([words.hashes, pair_hashes[pairs], shape_hashes])

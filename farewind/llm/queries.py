@@ -49,9 +49,8 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product in steps of 1/256."""
-    vectors = read_table(spark, data_dir, "embeddings").select(
-        "vec_id", quantise(F.col("embedding"), 256).alias("vector")
-    )
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantise(F.col("embedding"), 256).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
@@ -89,9 +88,8 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
-        )
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return scan_credentials(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -103,9 +101,8 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a run of ten words of a benchmark item, and of which items."""
-    found = find_contamination(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10
-    )
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = find_contamination(docs, benchmark, window=10)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

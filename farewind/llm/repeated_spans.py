@@ -121,9 +121,8 @@ def _edges(excerpts: DataFrame, window: int) -> DataFrame:
             before = np.where(positions > 0, np.roll(edges, 1), 0)
             yield {"excerpt": batch["excerpt"].take(text), "position": positions, "edge": edges, "before": before}
 
-    return map_batches(
-        excerpts.select("excerpt", "text"), list_edges, "excerpt long, position int, edge long, before long"
-    )
+    schema = "excerpt long, position int, edge long, before long"
+    return map_batches(excerpts.select("excerpt", "text"), list_edges, schema)
 
 
 def _repeated_edges(edges: DataFrame) -> DataFrame:
@@ -146,13 +145,9 @@ def _path_ends(repeated: DataFrame) -> DataFrame:
 
 def _walks(edges: DataFrame, ends: DataFrame) -> DataFrame:
     """For each excerpt, the sorted positions of its ``heads`` and its ``tails``."""
-
-    def positions(is_head: bool):
-        return F.sort_array(F.collect_list(F.when(F.col("is_head") == is_head, F.col("position"))))
-
-    return edges.join(ends, "edge").groupBy("excerpt").agg(
-        positions(True).alias("heads"), positions(False).alias("tails")
-    )
+    heads, tails = (F.collect_list(F.when(F.col("is_head") == is_head, F.col("position"))) for is_head in (True, False))
+    by_excerpt = edges.join(ends, "edge").groupBy("excerpt")
+    return by_excerpt.agg(F.sort_array(heads).alias("heads"), F.sort_array(tails).alias("tails"))
 
 
 def _read_walks(walks: DataFrame, window: int) -> DataFrame:

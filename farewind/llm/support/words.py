@@ -114,6 +114,5 @@ class Words:
     def filter(self, is_kept: np.ndarray) -> "Words":
         """The same texts with only the marked words."""
         spans = self.lengths + 1
-        return Words(
-            self.content[np.repeat(is_kept, spans)], offsets_of(spans[is_kept]), offsets_of(is_kept)[self.firsts]
-        )
+        content = self.content[np.repeat(is_kept, spans)]
+        return Words(content, offsets_of(spans[is_kept]), offsets_of(is_kept)[self.firsts])

@@ -41,6 +41,12 @@ _BATCH_BYTES = 4 << 20
 # Segments are large, so row groups are kept small and the writer must weigh them after every row.
 _FRAMING = {"compression": "none", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
+# The kinds of bytes that decide where a text can be cut into words.
+_UNSURE, _SPACE, _LINE_FEED, _VISIBLE, _LETTER, _STOP = range(6)
+_STOPS = b",.;:!?"
+# The first bytes of the white-space characters beyond ASCII.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, folder: str | None = None, percentile: int = 90
@@ -150,12 +156,6 @@ class TextEncoder:
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
-_UNSURE, _SPACE, _LINE_FEED, _VISIBLE, _LETTER, _STOP = range(6)
-_STOPS = b",.;:!?"
-# The first bytes of the white-space characters beyond ASCII.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-
-
 def _byte_kind(byte: int) -> int:
     if byte in _STOPS:
         return _STOP
@@ -170,13 +170,9 @@ _BYTE_KINDS = bytes(map(_byte_kind, range(256)))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(
-            token["content"].encode()
-        ) & {*b" \n", *_STOPS}
-        for token in definition.get("added_tokens", [])
-    )
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    looks_around = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    spans_a_cut = looks_around or any(set(token["content"].encode()) & {*b" \n", *_STOPS} for token in added)
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or spans_a_cut)
 

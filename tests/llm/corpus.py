@@ -105,6 +105,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     vectors += [(vec_id, vectors[50][1], None) for vec_id in range(195, 205)] + [vectors[100], (None, vectors[0][1], 0)]
     vectors += [(250, None, 0), (300, [1.0, None], 0), (350, [float("nan")], 0), (351, [float("inf")] * 40, 0)]
     vectors += [(400, [], 0), (450, [0.0] * 40, 0), (-50, [2.0, -2.0], 0)]
+    good = [(doc_id, 1, 0) for doc_id in range(17, 47, 2)]
     return {
         "documents": rows,
         "benchmark": [
@@ -117,11 +118,6 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (5, "?!"),
         ]
         + [(None, passage), (6, "echo " * 12), (7, prose(15, 40))],
-        "labels": [(doc_id, 1, 0) for doc_id in range(17, 47, 2)] + [
-            (16, 0, 0),
-            (16, 1, 0),
-            (None, 1, 0),
-            (18, None, None),
-        ],
+        "labels": [*good, (16, 0, 0), (16, 1, 0), (None, 1, 0), (18, None, None)],
         "embeddings": vectors,
     }
