@@ -24,9 +24,8 @@ def draft_bridge_rows(
     votes = named.groupBy("country_code", "country_kor").count()
     usual_names = first_per_key(votes, ["country_code"], [F.desc("count"), "country_kor"])
 
-    listed = counted.join(
-        directory.withColumn("in_catalog", F.lit(True)), "city_code", "left"
-    ).fillna({"in_catalog": False})
+    catalog = directory.withColumn("in_catalog", F.lit(True))
+    listed = counted.join(catalog, "city_code", "left").fillna({"in_catalog": False})
     located = lookup_join(listed, places, ["country_code", "city_name"], "left")
     return lookup_join(located, usual_names, ["country_code"], "left").select(
         "city_code", "in_catalog", *(name for name in UPLOAD_FIELDS if name != "city_code"), "flights"

@@ -199,12 +199,10 @@ def tidy_stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str |
     for table in warehouse.written_tables("raw", "analytics", "reports", "state"):
         before = len(table.folders())
         table.merge_folders()
-        superseded += (own := table.superseded_folders())
-        described.append(
-            (table.spec.layer, table.spec.name, table.read().count(), before, len(table.folders()), len(own))
-        )
-    warehouse.replace_table(
-        SUPERSEDED_FOLDERS, spark.createDataFrame(pa.table({"path": pa.array(superseded, "string")}))
-    )
+        outdated, after = table.superseded_folders(), len(table.folders())
+        superseded += outdated
+        described.append((table.spec.layer, table.spec.name, table.read().count(), before, after, len(outdated)))
+    paths = pa.table({"path": pa.array(superseded, pa.string())})
+    warehouse.replace_table(SUPERSEDED_FOLDERS, spark.createDataFrame(paths))
     counts = "row_count bigint, folders_before bigint, folders_after bigint, superseded_folders bigint"
     return spark.createDataFrame(described, f"layer string, table_name string, {counts}")

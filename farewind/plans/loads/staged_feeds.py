@@ -23,11 +23,10 @@ from farewind.warehouse import Warehouse
 # The rows that the staged files have added. They are entered here first, under the number of their load.
 ADDED_ROWS = {
     kind: TableSpec(
-        "state", f"{kind}_from_staging", {
-            "load_date": "date",
-            **spec.columns,
-            "load_number": "bigint",
-        }, day_from="load_date"
+        "state",
+        f"{kind}_from_staging",
+        {"load_date": "date", **spec.columns, "load_number": "bigint"},
+        day_from="load_date",
     )
     for kind, spec in STAGED_KINDS.items()
 }

@@ -57,7 +57,5 @@ class DatedCsv:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, {"load_date": "date", **columns})
         reader = self.spark.read.schema(ddl({**columns, "load_date": "date"})).options(**_DIALECT, multiLine=True)
-        rows = reader.csv(
-            self.path, mode="PERMISSIVE" if malformed else "FAILFAST", columnNameOfCorruptRecord=malformed
-        )
-        return rows.select("load_date", *columns)
+        mode = "PERMISSIVE" if malformed else "FAILFAST"
+        return reader.csv(self.path, mode=mode, columnNameOfCorruptRecord=malformed).select("load_date", *columns)

@@ -96,9 +96,8 @@ def test_two_polls_land_beside_each_other_and_feed_the_daily_run(spark, inputs,
 def test_the_search_terms_reach_the_fetch_function(spark, inputs, tmp_path):
     answer, terms = canned_fetch(tmp_path / "calls", 2), SearchTerms(allow_stops=True, max_offers=10)
     echo = Fetcher(lambda feed, asked: repr(asked) if feed == "offer_responses" else answer(feed, asked), connections=1)
-    (offered,) = jobs.fetch_feed_responses(
-        spark, inputs.data_dir, fetcher=echo, terms=terms
-    ).dropna(subset="destination").collect()
+    landed = jobs.fetch_feed_responses(spark, inputs.data_dir, fetcher=echo, terms=terms)
+    (offered,) = landed.where("feed = 'offer_responses'").collect()
     assert "'non_stop': False, 'max_offers': 10" in offered.body
 
 
@@ -137,9 +136,8 @@ def test_csv_files_land_once_with_line_numbers_although_they_are_split(spark, in
 
 def test_a_file_lands_again_only_when_its_content_changes(spark, inputs, tmp_path, monkeypatch):
     def land():
-        return jobs.land_csv_files(
-            spark, inputs.data_dir, csv_dir=str(tmp_path / "in")
-        ).select("file_id", "line_id", "line")
+        landed = jobs.land_csv_files(spark, inputs.data_dir, csv_dir=str(tmp_path / "in"))
+        return landed.select("file_id", "line_id", "line")
 
     file = tmp_path / "in" / "kind=locations" / "load_date=2024-01-15" / "new [1] 50%.csv"
     file.parent.mkdir(parents=True)

@@ -11,6 +11,7 @@ from farewind.plans.dashboard.jobs import destination_overview
 from farewind.plans.marts import builds, jobs
 from farewind.warehouse import Warehouse
 from tests import inputs as make
+from tests.awkward import awkward_tables
 from tests.inputs import at, jan
 from tests.interruptions import stopped_before
 from tests.support import assert_matches_statement, assert_rows, rows_of
@@ -126,12 +127,14 @@ def test_a_new_directory_export_replaces_the_old(spark, inputs):
     assert sorted(row["city_name"] for row in exported) == ["", "Tokyo, East"]
 
 
-def test_a_daily_run_completes_after_stops_at_one_table_after_another(spark, awkward_dir, tmp_path):
-    for table in ("flight_history", "fx_history", "priced_departures"):
-        assert not (tmp_path / "analytics").exists()
+def test_a_daily_run_completes_after_stops_at_one_table_after_another(spark, inputs):
+    inputs.add(**awkward_tables(seed=1))
+    for day, table in enumerate(("flight_history", "fx_history", "priced_departures"), start=20):
+        assert not Path(inputs.warehouse_dir, "analytics").exists()
+        inputs.add(fx_responses=[make.response([make.quote()], at(day))])
         with stopped_before(table):
-            daily_run(spark, awkward_dir, str(tmp_path))
-    assert_matches_statement(daily_run(spark, awkward_dir, str(tmp_path)), "daily_run", awkward_dir)
+            daily_run(spark, *inputs.dirs)
+    assert_matches_statement(daily_run(spark, *inputs.dirs), "daily_run", inputs.data_dir)
 
 
 def test_written_tables_can_be_queried_with_sql(spark, world):

@@ -103,9 +103,8 @@ def test_a_late_page_loads_by_the_rules_of_its_old_run(spark, inputs, warehouse,
 
 
 def test_a_new_location_gets_the_forecasts_that_landed_before_it(spark, inputs):
-    assert loads.ingest_weather(
-        spark, *inputs.add(forecast_responses=[make.forecasts([make.daily()])]).dirs
-    ).count() == 0
+    inputs.add(forecast_responses=[make.forecasts([make.daily()])])
+    assert loads.ingest_weather(spark, *inputs.dirs).count() == 0
     assert loads.ingest_weather(spark, *inputs.add(locations=[make.location()]).dirs).count() == 1
 
 
@@ -150,13 +149,10 @@ def test_staged_files_land_and_load_as_the_rows_they_were_written_from(spark, in
     assert spark.read.csv(f"{staging}/kind=flights/load_date=2024-01-15", header=True).count() == 1
 
     elsewhere = make.Inputs(tmp_path / "elsewhere")
-    landed = land_csv_files(
-        spark, elsewhere.data_dir, csv_dir=staging
-    ).select("file_id", "kind", "load_date").distinct()
-    assert_rows(landed, [(1, "flights", jan(14)), (2, "fares", jan(15)), (3, "flights", jan(15))])
-    assert_rows(
-        loads.load_staged_flights(spark, *elsewhere.dirs), rows_of(Warehouse(spark, *inputs.dirs).read(FLIGHTS))
-    )
+    landed = land_csv_files(spark, elsewhere.data_dir, csv_dir=staging).select("file_id", "kind", "load_date")
+    assert_rows(landed.distinct(), [(1, "flights", jan(14)), (2, "fares", jan(15)), (3, "flights", jan(15))])
+    written_from = rows_of(Warehouse(spark, *inputs.dirs).read(FLIGHTS))
+    assert_rows(loads.load_staged_flights(spark, *elsewhere.dirs), written_from)
     assert_rows(loads.load_staged_fares(spark, *elsewhere.dirs).select("price"), [(300,)])
 
 
@@ -187,9 +183,8 @@ def test_drafted_bridge_rows_are_exported_as_an_upload(spark, inputs):
 
 def test_tidying_merges_folders_and_lists_the_old_ones_without_changing_a_row(spark, inputs, warehouse):
     table, numbered = warehouse.table(FLIGHTS), FLIGHTS.plus(stored_rows="bigint")
-    rows = Warehouse(
-        spark, inputs.add(flight_history=[make.flight(), make.flight(departs=at(1))]).data_dir
-    ).read(FLIGHTS)
+    inputs.add(flight_history=[make.flight(), make.flight(departs=at(1))])
+    rows = warehouse.read(FLIGHTS)
     table.append(rows)
     warehouse.table(numbered).append(rows.where("created_date = '2024-01-15'").selectExpr("*", "7 AS stored_rows"))
     before, crowded = rows_of(warehouse.read(numbered)), warehouse.table(FLIGHTS).folders([jan(15)])
