@@ -7,10 +7,15 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
 ),
 sizes AS (SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0),
-runs AS (
-    SELECT doc, id, is_item, size, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[place:place + size - 1], ' ') FOR place IN range(1, len(words) - size + 2)]) AS run
-    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 10)
+words AS (
+    SELECT doc, id, is_item, len(words) AS n_words, generate_subscripts(words, 1) AS start, unnest(words) AS word
+    FROM texts
+),
+runs AS MATERIALIZED (
+    SELECT doc, id, is_item, size, start, string_agg(word, ' ') OVER ahead AS run
+    FROM words JOIN sizes ON NOT is_item OR size = least(n_words, 10)
+    WINDOW ahead AS (PARTITION BY doc, size ORDER BY start ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = size
 ),
 hits AS (
     SELECT own.doc, item.id AS item_id, unnest(range(own.start, own.start + own.size)) AS place

@@ -6,11 +6,11 @@ docs AS MATERIALIZED (
     ) AS words
     FROM documents
 ),
-shingles AS (
-    SELECT doc, unnest(list_distinct(
-        [array_to_string(words[place:place + 2], ' ') FOR place IN range(1, greatest(len(words) - 1, 2))]
-    )) AS shingle
-    FROM docs WHERE len(words) > 0
+words AS (SELECT doc, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM docs),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc, string_agg(word, ' ') OVER ahead AS shingle FROM words
+    WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 3 OR place = 1
 ),
 sizes AS (SELECT doc, count(*) AS size FROM shingles GROUP BY doc),
 shared AS (
