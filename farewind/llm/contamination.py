@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewind.llm.support.arrays import lists_of, offsets_of, owners, ranges
+from farewind.llm.support.bit_filter import BitFilter
 from farewind.llm.support.documents import KEY, merge_spans, texts_of, whole_text, without
 from farewind.llm.support.staging import store_result, workspace
 from farewind.llm.support.tasks import Batches, Columns, map_batches
@@ -68,26 +69,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 @dataclass(frozen=True)
 class _ShingleFilter:
-    """The numbers of words that the wanted shingles have, and one bit for the low end of each one's hash."""
+    """The numbers of words that the wanted shingles have, and a filter for their hashes."""
 
     widths: list[int]
-    bits: np.ndarray
+    hashes: BitFilter
 
     @classmethod
     def of(cls, shingles: DataFrame, filter_bits: int) -> "_ShingleFilter":
-        bits = np.zeros(max(2**filter_bits // 64, 1), "<i8")
-        word = F.shiftright("shingle", 6).bitwiseAND(len(bits) - 1).alias("word")
-        set_bits = shingles.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits")).toArrow()
-        bits[set_bits["word"].to_numpy()] = set_bits["bits"]
-        return cls(shingles.select(F.collect_set("width")).first()[0] or [_SHINGLE_WORDS], bits.view(np.uint8))
+        widths = shingles.select(F.collect_set("width")).first()[0] or [_SHINGLE_WORDS]
+        return cls(widths, BitFilter.of(shingles, "shingle", filter_bits))
 
     def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, hash and width of each shingle that passes, in the order of the words."""
         found = []
         for width in self.widths:
             hashes = words.gram_hashes(width).view(np.int64)
-            byte, bit = (hashes >> 3) & (len(self.bits) - 1), hashes.astype(np.uint8) & 7
-            starts = np.flatnonzero((self.bits.take(byte) >> bit) & 1)
+            starts = self.hashes.passing(hashes)
             starts = starts[starts + width <= words.firsts[np.searchsorted(words.firsts, starts, "right")]]
             found.append([starts, hashes[starts], np.full_like(starts, width)])
         found = np.concatenate(found, axis=1)
