@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewind.execution import materialize
+from farewind.execution import materialize, materialized
 from farewind.functions.numbers import sign_of_sum
 from farewind.operators.joins import lookup_join, never_broadcast
 from farewind.operators.ranks import values_at_ranks
@@ -57,24 +57,26 @@ def observed_prices(flights: DataFrame, fares: DataFrame, by: Sequence[str]) ->
 
 
 def fare_outliers(observations: DataFrame, factor: int, min_group_size: int) -> DataFrame:
-    """The observations more than ``factor`` times above or below the exact median of their route and cabin."""
+    """The observations more than ``factor`` times above or below the exact median of their route and cabin.
+
+    Medians are found from counts per price, and only the outliers are left in the shared folder.
+    """
     group = [*ROUTE, "cabin"]
-    prices = materialize(observations.groupBy(*group, "price").count())
-    middles = values_at_ranks(
-        prices, group, "price", lower=lambda size: F.ceil(size / 2), upper=lambda size: F.floor(size / 2) + 1
-    )
     price, lower, upper = F.col("price"), F.col("lower"), F.col("upper")
     is_high = sign_of_sum((2, price), (-factor, lower), (-factor, upper)) > 0
     is_low = sign_of_sum((2 * factor, price), (-1, lower), (-1, upper)) < 0
-    judged = lookup_join(prices, middles.where(F.col("group_size") >= min_group_size), group).withColumns(
-        {
-            "median_price": (lower.cast("double") + upper.cast("double")) / 2,
-            "direction": F.when(is_high, "high").when(is_low, "low"),
-        }
-    )
-    return observations.join(materialize(judged.where("direction IS NOT NULL")), [*group, "price"]).select(
-        *ROUTE, *FLIGHT_KEY, "cabin", "price", "median_price", "group_size", "direction"
-    )
+    median = (lower.cast("double") + upper.cast("double")) / 2
+    # Exact decimals are slow, so prices that are inside the limits beyond any rounding are let go first.
+    is_usual = (median > 0) & price.cast("double").between(median / factor * 1.001, median * factor / 1.001)
+    with materialized(observations) as stored:
+        prices = stored.groupBy(*group, "price").count()
+        middles = values_at_ranks(
+            prices, group, "price", lower=lambda size: F.ceil(size / 2), upper=lambda size: F.floor(size / 2) + 1
+        )
+        compared = lookup_join(stored, middles.where(F.col("group_size") >= min_group_size), group).where(~is_usual)
+        direction = F.when(is_high, "high").when(is_low, "low").alias("direction")
+        columns = *ROUTE, *FLIGHT_KEY, "cabin", "price", median.alias("median_price"), "group_size", direction
+        return materialize(compared.select(*columns).where("direction IS NOT NULL"))
 
 
 def approx_fare_quantiles(flights: DataFrame, fares: DataFrame) -> DataFrame:
