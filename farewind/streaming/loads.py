@@ -12,8 +12,17 @@ from farewind.functions.times import service_day
 from farewind.operators.columns import stack
 from farewind.plans.loads.csv_files import REJECTED_LINES
 from farewind.plans.loads.feeds import REFUSED_OFFERS, UNREADABLE_PAGES
-from farewind.plans.marts.builds import build_flight_marts
-from farewind.schemas import FARES, FLIGHTS, OFFER_RESPONSES, PROVENANCE, SCHEDULE_PAGES, TableSpec
+from farewind.plans.marts.builds import DAY_SCHEDULE, build_flight_marts
+from farewind.schemas import (
+    CITY_CODES,
+    FARES,
+    FLIGHTS,
+    LOCATIONS,
+    OFFER_RESPONSES,
+    PROVENANCE,
+    SCHEDULE_PAGES,
+    TableSpec,
+)
 from farewind.sinks.merges import insert_earliest
 from farewind.sources import csv_lines, offers, schedule
 from farewind.sources.responses import unreadable_responses
@@ -34,13 +43,15 @@ def follow_flight_feeds(stream: Stream, run_time: datetime, *feeds: TableSpec) -
     """Fold schedule pages, offers or both into their tables, and rebuild the flight marts after each increment.
 
     An increment is complete only with its marts. A run that finds none builds them too, as the day may have turned.
+    Feeds may load before there are place lists; the marts then start once there are.
     """
     warehouse, folds = stream.warehouse, {SCHEDULE_PAGES.name: fold_flights, OFFER_RESPONSES.name: fold_fares}
     is_refreshed = False
 
     def refresh() -> None:
         nonlocal is_refreshed
-        build_flight_marts(warehouse, service_day(run_time + stream.uptime()))
+        if warehouse.has(DAY_SCHEDULE) or (warehouse.has(CITY_CODES) and warehouse.has(LOCATIONS)):
+            build_flight_marts(warehouse, service_day(run_time + stream.uptime()))
         is_refreshed = True
 
     def fold_feed(responses: DataFrame, feed: TableSpec) -> None:

@@ -44,6 +44,10 @@ class Warehouse:
         """Whether the input folder has the table."""
         return files.exists(self.spark, self.input_path(spec))
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table was delivered or written."""
+        return self.is_delivered(spec) or self.table(spec).exists()
+
     def table(self, spec: TableSpec) -> Table:
         """Open a written table, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)

@@ -150,3 +150,20 @@ def test_a_file_lands_again_only_when_its_content_changes(spark, inputs, tmp_pat
         assert_rows(land(), [])
     file.write_bytes(b"header\nother")
     assert_rows(land(), [(2, 3, "header"), (2, 4, "other")])
+
+
+def test_lines_do_not_land_twice_after_a_stop_before_their_file_was_noted(spark, inputs, tmp_path, monkeypatch):
+    folder, deliver = tmp_path / "in" / "kind=fares" / "load_date=2024-01-15", deliveries.deliver
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("header\nline\n")
+
+    def deliver_or_stop(landing, spec, rows):
+        if spec is deliveries.LANDED_FILES:
+            raise RuntimeError("stopped by the test")
+        return deliver(landing, spec, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(deliveries, "deliver", deliver_or_stop)
+        jobs.land_csv_files(spark, inputs.data_dir, csv_dir=str(tmp_path / "in"))
+    jobs.land_csv_files(spark, inputs.data_dir, csv_dir=str(tmp_path / "in"))
+    assert spark.read.parquet(f"{inputs.data_dir}/csv_lines.parquet").count() == 2

@@ -65,6 +65,11 @@ def test_new_flights_are_appended_without_rewriting_their_day(spark, inputs):
     assert first in Warehouse(spark, *inputs.dirs).table(FLIGHTS).folders()
 
 
+def test_flights_load_before_there_are_place_lists(spark, tmp_path):
+    inputs = make.Inputs(tmp_path, empty_tables=()).add(schedule_pages=[make.page([make.listing()])])
+    assert jobs.stream_flights(spark, *inputs.dirs).count() == 1
+
+
 def test_the_board_waits_for_whichever_side_comes_second(spark, inputs):
     inputs.add(city_codes=[make.bridge()], flight_history=[make.flight()], fare_history=[make.fare("ZZ2")])
     assert_rows(jobs.stream_priced_board(spark, *inputs.dirs), [])
