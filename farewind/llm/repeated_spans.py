@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewind.llm.support.arrays import flat, lengths_of, owners
+from farewind.llm.support.bit_filter import BitFilter
 from farewind.llm.support.documents import KEY, merge_spans, texts_of, texts_with
 from farewind.llm.support.staging import store_result, workspace
 from farewind.llm.support.tasks import Batches, Columns, map_batches
@@ -30,12 +31,14 @@ _SPANS = "array<struct<start: long, end: long>>"
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, window: int = 50, filter_bits: int = 25) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans and the ``kept_text``.
 
     Words are runs of anything but ASCII white space. A word goes if it lies in ``window`` consecutive words that also
     start anywhere else in the input, be it in the same document or a repeat of its row; no occurrence is spared. Spans
     count words from 0 and exclude their end. The kept words are joined by one space, and a null text has none.
+
+    A filter of ``2 ** filter_bits`` bits keeps the inner edges of paths out of a shuffle. It never changes the result.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
@@ -43,8 +46,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
         suspects = _recurring(stage(_minimizer_runs(docs, window)), "minimizer")
         excerpts = _excerpts(texts_with(docs, stage(merge_spans(suspects, KEY))))
         excerpts = stage(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
-        edges = _edges(excerpts, window)
-        walks = stage(_walks(edges, stage(_path_ends(stage(_repeated_edges(edges))))))
+        ends = stage(_path_ends(stage(_repeated_edges(_edges(excerpts, window)))))
+        walks = stage(_walks(_edges(excerpts, window, BitFilter.of(ends, "edge", filter_bits)), ends))
         verified = _recurring(stage(_read_walks(excerpts.join(walks, "excerpt"), window)), "digest")
         repeated = store_result(merge_spans(verified, KEY))
     return _cut_out(texts_with(docs, repeated, "left"))
@@ -109,8 +112,8 @@ def _excerpts(suspects: DataFrame) -> DataFrame:
     return map_batches(suspects, cut_excerpts, "doc_id long, text_hash long, offset int, text string")
 
 
-def _edges(excerpts: DataFrame, window: int) -> DataFrame:
-    """Every occurrence of an ``edge``, with the edge ``before`` it, or 0 at the start of an excerpt."""
+def _edges(excerpts: DataFrame, window: int, wanted: BitFilter | None = None) -> DataFrame:
+    """Every occurrence of a ``wanted`` or any ``edge``, with the edge ``before`` it in the excerpt, or 0."""
 
     def list_edges(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -119,7 +122,9 @@ def _edges(excerpts: DataFrame, window: int) -> DataFrame:
             edges, text = words.gram_hashes(window)[starts].view(np.int64), words.text_of[starts]
             positions = starts - words.firsts[text]
             before = np.where(positions > 0, np.roll(edges, 1), 0)
-            yield {"excerpt": batch["excerpt"].take(text), "position": positions, "edge": edges, "before": before}
+            kept = wanted.passing(edges) if wanted else slice(None)
+            excerpt = batch["excerpt"].take(text[kept])
+            yield {"excerpt": excerpt, "position": positions[kept], "edge": edges[kept], "before": before[kept]}
 
     schema = "excerpt long, position int, edge long, before long"
     return map_batches(excerpts.select("excerpt", "text"), list_edges, schema)
