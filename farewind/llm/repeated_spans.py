@@ -25,7 +25,7 @@ from farewind.llm.support.documents import KEY, merge_spans, texts_of, texts_wit
 from farewind.llm.support.staging import store_result, workspace
 from farewind.llm.support.tasks import Batches, Columns, map_batches
 from farewind.llm.support.words import Words
-from farewind.operators.joins import lookup_join
+from farewind.operators.joins import lookup_join, never_broadcast
 
 _SPANS = "array<struct<start: long, end: long>>"
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
@@ -44,13 +44,13 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, filter_bits: int =
         raise ValueError(f"window must be at least 1, not {window}")
     with workspace(docs.sparkSession) as stage:
         suspects = _recurring(stage(_minimizer_runs(docs, window)), "minimizer")
-        excerpts = _excerpts(texts_with(docs, stage(merge_spans(suspects, KEY))))
+        excerpts = _excerpts(texts_with(docs, never_broadcast(stage(merge_spans(suspects, KEY)))))
         excerpts = stage(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
         ends = stage(_path_ends(stage(_repeated_edges(_edges(excerpts, window)))))
         walks = stage(_walks(_edges(excerpts, window, BitFilter.of(ends, "edge", filter_bits)), ends))
         verified = _recurring(stage(_read_walks(excerpts.join(walks, "excerpt"), window)), "digest")
         repeated = store_result(merge_spans(verified, KEY))
-    return _cut_out(texts_with(docs, repeated, "left"))
+    return _cut_out(texts_with(docs, never_broadcast(repeated), "left"))
 
 
 def _recurring(spans: DataFrame, name: str) -> DataFrame:
