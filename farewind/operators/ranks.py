@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewind.execution import materialize
 from farewind.operators.joins import lookup_join
 
 # Each band of values is about 3% wide, so a group has a few thousand bands at most, whatever its range.
@@ -17,10 +18,11 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: C
     """One row per group with its ``group_size`` and, for each of ``ranks``, the value at that position.
 
     Each of ``ranks`` turns the group's size into a position from 1 in ascending order. Keys and values are not null,
-    and ``rows`` has each of their combinations once, with the ``count`` of its occurrences.
+    and each of ``rows`` stands for ``count`` occurrences of its value.
 
     Spark's exact ``percentile`` holds a whole group in one task's memory. Here a histogram finds the narrow band of
     values that each position falls in, and only the distinct values of those bands are sorted. ``rows`` is read twice.
+    The bands are stored, so that Spark knows their size and need not shuffle ``rows`` while they are few.
     """
     number = F.col(value).cast("double")
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
@@ -37,7 +39,8 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: C
     )
     is_wanted = reduce(or_, ((at - F.col("_below")).between(1, F.col("_in_band")) for at in positions.values()))
 
-    candidates = lookup_join(banded, placed.where(is_wanted), [*keys, "_band"])
+    in_bands = lookup_join(banded, materialize(placed.where(is_wanted)), [*keys, "_band"])
+    candidates = in_bands.groupBy(*keys, "group_size", "_band", "_below", value).agg(F.sum("count").alias("count"))
     through = F.col("_below") + F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy(value))
     ranked = candidates.withColumn("_through", through)
     return ranked.groupBy(*keys, "group_size").agg(

@@ -59,7 +59,8 @@ def observed_prices(flights: DataFrame, fares: DataFrame, by: Sequence[str]) ->
 def fare_outliers(observations: DataFrame, factor: int, min_group_size: int) -> DataFrame:
     """The observations more than ``factor`` times above or below the exact median of their route and cabin.
 
-    Medians are found from counts per price, and only the outliers are left in the shared folder.
+    The observations are stored only while the job runs. They are not shuffled again as long as the medians, whose
+    size is measured, can be broadcast.
     """
     group = [*ROUTE, "cabin"]
     price, lower, upper = F.col("price"), F.col("lower"), F.col("upper")
@@ -68,11 +69,11 @@ def fare_outliers(observations: DataFrame, factor: int, min_group_size: int) ->
     median = (lower.cast("double") + upper.cast("double")) / 2
     # Exact decimals are slow, so prices that are inside the limits beyond any rounding are let go first.
     is_usual = (median > 0) & price.cast("double").between(median / factor * 1.001, median * factor / 1.001)
-    with materialized(observations) as stored:
-        prices = stored.groupBy(*group, "price").count()
-        middles = values_at_ranks(
-            prices, group, "price", lower=lambda size: F.ceil(size / 2), upper=lambda size: F.floor(size / 2) + 1
-        )
+    ranks = {"lower": lambda size: F.ceil(size / 2), "upper": lambda size: F.floor(size / 2) + 1}
+    with (
+        materialized(observations) as stored,
+        materialized(values_at_ranks(stored.withColumn("count", F.lit(1)), group, "price", **ranks)) as middles,
+    ):
         compared = lookup_join(stored, middles.where(F.col("group_size") >= min_group_size), group).where(~is_usual)
         direction = F.when(is_high, "high").when(is_low, "low").alias("direction")
         columns = *ROUTE, *FLIGHT_KEY, "cabin", "price", median.alias("median_price"), "group_size", direction
