@@ -38,14 +38,12 @@ def daily_run(
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     day = service_day(run_time)
-    with feeds.due_runs(warehouse, feeds.FLIGHT_INTAKE, *feeds.fare_intakes()) as (pages, responses):
-        run_together(
-            spark,
-            lambda: feeds.load_flights(warehouse, pages),
-            lambda: feeds.load_fares(warehouse, pages, responses),
-            lambda: feeds.load_new_weather(warehouse),
-            lambda: feeds.load_new_rates(warehouse),
-        )
+    run_together(
+        spark,
+        lambda: feeds.load_new_runs(warehouse),
+        lambda: feeds.load_new_weather(warehouse),
+        lambda: feeds.load_new_rates(warehouse),
+    )
     run_together(
         spark,
         lambda: builds.build_city_coordinates(warehouse),

@@ -94,6 +94,14 @@ def load_fares(
         )
 
 
+def load_new_runs(warehouse: Warehouse) -> None:
+    """Load the flights and fares of each schedule run that has a new response, decoding its pages once for both."""
+    with due_runs(warehouse, FLIGHT_INTAKE, *fare_intakes()) as (pages, responses):
+        run_together(
+            warehouse.spark, lambda: load_flights(warehouse, pages), lambda: load_fares(warehouse, pages, responses)
+        )
+
+
 def pending_rows(warehouse: Warehouse, spec: TableSpec, batch: DataFrame) -> DataFrame:
     """The rows that loading ``batch`` would add to the flight or fare table."""
     firsts = materialize(first_per_key(batch, spec.key, ["provenance"]).drop("provenance"))
