@@ -74,10 +74,10 @@ def onward_connections(flights: DataFrame, shortest_wait: timedelta, longest_wai
     landings = routed_flights(flights).select(*FLIGHT_KEY, "city_code", "arrival_sched_time").dropna()
     ready = (F.col("arrival_sched_time") + F.lit(shortest_wait)).alias("instant")
     departures = distinct_departures(flights).select("origin", "departure_sched_time", F.lit(1))
-    marks = landings.select("city_code", ready, F.lit(0).alias("departures")).union(departures)
+    arrivals = landings.distinct().select("*", ready)
+    marks = arrivals.select("city_code", "instant", F.lit(0).alias("departures")).union(departures)
     timeline = marks.groupBy("city_code", "instant").agg(F.sum("departures").alias("departures"))
     options = look_ahead(timeline, ["city_code"], "instant", "departures", longest_wait - shortest_wait)
-    arrivals = landings.distinct().select("*", ready)
     return lookup_join(arrivals, never_broadcast(options), ["city_code", "instant"], "left").select(
         *landings.columns,
         F.coalesce("events_ahead", F.lit(0)).alias("connections"),

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from farewind.operators import runs
 from farewind.operators.joins import lookup_join
 from farewind.operators.keyed import latest_per_key, top_per_key
+from farewind.operators.ranks import values_at_ranks
 from farewind.plans.marts import builds, flights
 from farewind.registry import JOBS
 from farewind.schemas import FARES, OFFER_RESPONSES
 from farewind.sources import offers
 from farewind.warehouse import Warehouse
 from tests.inputs import at, forecast, jan
-from tests.support import plan_of, settings
+from tests.support import assert_rows, plan_of, settings
 
 
 def test_a_service_day_and_the_needed_columns_reach_the_scans(spark, sample_dir):
@@ -56,6 +57,31 @@ def test_a_key_with_versions_minutes_apart_is_split_in_two_shuffles(spark, input
     assert largest_groups == [30, 2 * 3 * 24]
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("cheapest_destinations", 2, 5),
+        ("forecast_before_departure", 5, 8),
+        ("onward_connections", 2, 6),
+        ("schedule_changes", 1, 3),
+    ],
+)
+def test_reports_keep_to_their_scans_and_shuffles(spark, sample_dir, name, scans, shuffles):
+    report = JOBS[name](spark, sample_dir)
+    report.collect()
+    executed = plan_of(report).partition("== Initial Plan ==")[0]
+    assert 0 < executed.count("- FileScan ") <= scans
+    assert 0 < executed.count("- Exchange ") <= shuffles
+
+
+def test_only_the_values_near_a_wanted_rank_are_shuffled(spark):
+    rows = spark.range(9000).select((F.col("id") % 3).alias("key"), "id", F.lit(1).alias("count"))
+    medians = values_at_ranks(rows, ["key"], "id", median=lambda size: size / 2)
+    before_any_shuffle = plan_of(medians).rpartition("- Exchange ")[2]
+    assert "BroadcastHashJoin" in before_any_shuffle and "Range" in before_any_shuffle
+    assert_rows(medians, [(key, 3000, 3 * 1499 + key) for key in range(3)])
+
+
 def test_keys_are_reduced_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     assert "WindowGroupLimit" in plan_of(latest_per_key(rows, ["key"], ["id"])).partition("Exchange")[2]
