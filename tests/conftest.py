@@ -14,8 +14,8 @@ from tests.inputs import Inputs
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, because no result may depend on the zone."""
-    session = local_session(4, "4g", {"spark.sql.session.timeZone": "America/New_York"})
+    """A session that retries a failed task, as a cluster does. No result may depend on its zone's daylight saving."""
+    session = local_session(4, "4g", {"spark.master": "local[4,2]", "spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
