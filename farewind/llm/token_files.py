@@ -38,6 +38,7 @@ _SEGMENT = (
 )
 _SEGMENT_TOKENS = 1 << 17
 _BATCH_BYTES = 4 << 20
+_MAX_BROADCAST_PARTS = 1_000_000
 # Segments are large, so row groups are kept small and the writer must weigh them after every row.
 _FRAMING = {"compression": "none", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -118,8 +119,8 @@ def read_token_files(
     segments = spark.read.parquet(f"{path}/segments")
     if between:
         segments = segments.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
-    # There is one row per file, far less than the listing of those files that Spark holds anyway.
-    placed = segments.join(F.broadcast(spark.read.parquet(f"{path}/parts")), "part")
+    parts = spark.read.parquet(f"{path}/parts")
+    placed = segments.join(parts.hint("broadcast" if parts.count() <= _MAX_BROADCAST_PARTS else "merge"), "part")
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
     return map_batches(placed, unpack_segments, schema, sized_by="blocks")
 
