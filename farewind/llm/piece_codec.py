@@ -8,7 +8,7 @@ which one pass in the tropical semiring finds the lightest path.
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -26,6 +26,8 @@ from farewind.llm.support.vocabulary import WordCache, read_tokenizer
 
 _SPACE, _CODE_POINTS = ord(" "), 0x110000
 _BATCH_BYTES = 4 << 20
+# A step over arrays costs about as much as relaxing the arcs of this many parts of the lattice one by one.
+_MIN_PARTS_PER_STEP = 16
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -136,7 +138,7 @@ class PieceTransducer:
 
         The lattice falls into parts where no arc spans a gap, and step n relaxes the arcs that leave the nth character
         of every part. One state per character is enough: under BPE just one path to it has a finite weight, and
-        unigram weights do not depend on the piece before.
+        unigram weights do not depend on the piece before. The last few long parts are finished arc by arc.
         """
         reach = np.zeros(size, np.int32)
         np.maximum.at(reach, firsts, lasts)
@@ -147,12 +149,15 @@ class PieceTransducer:
         firsts, lasts, labels = firsts[order], lasts[order], labels[order]
 
         distances, best = np.full(size, np.inf), np.zeros(size, np.int64)
-        for low, high in pairwise(offsets_of(np.bincount(arc_depths)).tolist()):
+        wide_steps = max(np.count_nonzero(np.bincount(depths) >= _MIN_PARTS_PER_STEP), 1)
+        bounds = offsets_of(np.bincount(arc_depths)[:wide_steps]).tolist()
+        for low, high in pairwise(bounds):
             sources, targets, offers = firsts[low:high] - 1, lasts[low:high], self._weights[labels[low:high]]
             if low:
                 offers += distances[sources] + self._grammar_weights(labels[best[sources]], labels[low:high])
             lighter = np.flatnonzero(offers < distances[targets])
             distances[targets[lighter]], best[targets[lighter]] = offers[lighter], low + lighter
+        self._relax_singly(bounds[-1], *map(memoryview, (firsts, lasts, labels, distances, best)))
 
         path, at = np.full(size, -1), part_ends
         while len(at):
@@ -160,7 +165,34 @@ class PieceTransducer:
             at = starts[depths[starts] > 0] - 1
         return path
 
+    def _relax_singly(
+        self,
+        first_arc: int,
+        firsts: memoryview,
+        lasts: memoryview,
+        labels: memoryview,
+        distances: memoryview,
+        best: memoryview,
+    ) -> None:
+        """Relax the arcs from ``first_arc`` on in their order, updating ``distances`` and ``best`` in place."""
+
+        @cache
+        def followers(piece: int) -> bytes:
+            (row,) = self._grammar_rows(np.array([piece]))
+            return self._grammar[row].tobytes()
+
+        weights = memoryview(self._weights)
+        for arc in range(first_arc, len(labels)):
+            source, target, label = firsts[arc] - 1, lasts[arc], labels[arc]
+            offer = distances[source] + weights[label]
+            if offer < distances[target] and followers(labels[best[source]])[label >> 3] >> (label & 7) & 1:
+                distances[target], best[target] = offer, arc
+
     def _grammar_weights(self, previous: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        rows = self._grammar_rows(previous)
+        return np.where(self._grammar[rows, labels >> 3] >> (labels & 7) & 1, 0, np.inf)
+
+    def _grammar_rows(self, previous: np.ndarray) -> np.ndarray:
         rows = self._grammar_row[previous]
         if rows.min() < 0:
             for row, piece in enumerate(np.unique(previous[rows < 0]), self._grammar_row.max() + 1):
@@ -169,7 +201,7 @@ class PieceTransducer:
                 followers = self._model.followers(piece)
                 self._grammar[row, : len(followers)], self._grammar_row[piece] = followers, row
             rows = self._grammar_row[previous]
-        return np.where(self._grammar[rows, labels >> 3] >> (labels & 7) & 1, 0, np.inf)
+        return rows
 
 
 @lru_cache(maxsize=1)

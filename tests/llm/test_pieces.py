@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from farewind.llm import queries, token_counts
+from farewind.llm import piece_codec, queries, token_counts
 from farewind.llm.piece_codec import PieceTransducer, decode_pieces
 from farewind.llm.piece_model import PieceModel, compile_model
 from farewind.llm.support import vocabulary
@@ -69,6 +69,18 @@ def test_runs_whose_tokens_depend_on_a_far_start_are_counted_across_chunks(count
     assert counter.count(pa.array(texts)).tolist() == [len(sentencepiece.encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("min_parts", [1, 16, 10**9])
+def test_relaxing_arcs_side_by_side_or_singly_gives_the_same_path(model_file, sentencepiece, monkeypatch, min_parts):
+    monkeypatch.setattr(piece_codec, "_MIN_PARTS_PER_STEP", min_parts)
+    texts = [*TEXTS, prose(1, 300), prose(2, 300).replace(" ", "")]
+    assert PieceTransducer(compile_model(model_file)).encode(pa.array(texts)).to_pylist() == sentencepiece.encode(texts)
+
+
+def test_very_long_unbroken_runs_are_encoded_whole(codec, sentencepiece):
+    texts = ["a" * 300_001, "x" + " " * 50_000, "ab" * 100_000]
+    assert codec.encode(pa.array(texts)).to_pylist() == sentencepiece.encode(texts)
+
+
 def test_results_do_not_depend_on_how_much_is_remembered(model_file, sentencepiece, monkeypatch):
     monkeypatch.setattr(token_counts, "_MAX_TABLE_BYTES", 0)
     monkeypatch.setattr(vocabulary, "_MAX_WORDS", 20)
