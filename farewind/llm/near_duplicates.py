@@ -23,7 +23,7 @@ from farewind.llm import set_sketch
 from farewind.llm.set_sketch import REGISTER_TYPE, REGISTERS, JointLikelihood
 from farewind.llm.support.arrays import bytes_of, mix, offsets_of, ranges
 from farewind.llm.support.components import smallest_reachable
-from farewind.llm.support.documents import KEY, texts_of, texts_with, with_findings
+from farewind.llm.support.documents import KEY, texts_of, texts_with, with_findings, without
 from farewind.llm.support.running import running_totals
 from farewind.llm.support.staging import Stage, store_result, workspace
 from farewind.llm.support.tasks import Batches, Columns, map_batches
@@ -86,10 +86,16 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The first document of each group of :func:`group_near_duplicates`; of rows with the same id and text, one."""
-    firsts = group_near_duplicates(docs, **options).where("is_first").select(*KEY)
-    kept = with_findings(docs, firsts, "left_semi").select("document", "document.doc_id", F.xxhash64("document.text"))
-    return kept.dropDuplicates(kept.columns[1:]).select("document.*")
+    """The first document of each group of :func:`group_near_duplicates`; of rows with the same id and text, one.
+
+    Only the keys of surplus rows are joined to the documents, and only repeated rows are grouped with their texts.
+    """
+    by_key = group_near_duplicates(docs, **options).groupBy(*KEY)
+    counted = by_key.agg(F.bool_or("is_first").alias("is_kept"), F.count("*").alias("copies"))
+    surplus = store_result(counted.where("NOT is_kept OR copies > 1"))
+    repeated = with_findings(docs, store_result(surplus.where("is_kept").select(*KEY)), "left_semi")
+    keyed = repeated.select("document", "document.doc_id", F.xxhash64("document.text").alias("text_hash"))
+    return without(docs, surplus).union(keyed.dropDuplicates(KEY).select("document.*"))
 
 
 def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:

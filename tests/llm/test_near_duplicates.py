@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from farewind.llm.near_duplicates import group_near_duplicates
+from farewind.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from farewind.llm.set_sketch import REGISTERS, JointLikelihood, band_width, sketch
 from farewind.llm.support.arrays import mix
 from tests.llm.corpus import documents, edited, prose
@@ -61,3 +61,13 @@ def test_crowded_buckets_chains_and_pairs_at_the_threshold_are_grouped_exactly_i
     groups = group_near_duplicates(documents(spark, texts), block_bytes=20_000)
     firsts = [(doc_id, group, doc_id == group) for doc_id, group in enumerate(expected)]
     assert_rows(groups.select("doc_id", "component_id", "is_first"), firsts)
+
+
+def test_dropping_keeps_one_row_of_each_group_and_of_each_repeated_row(spark):
+    first, second, third, fourth = (prose(seed, 200) for seed in range(4))
+    kept = [(1, first), (3, second), (3, third), (None, fourth), (7, None), (7, ""), (8, None)]
+    surplus = [(1, first), (2, first), (2, first), (4, edited(second, 77)), (None, fourth), (None, third), (7, None)]
+    docs = spark.createDataFrame(
+        [(*row, "own", "own") for row in surplus + kept], "doc_id long, text string, is_kept string, text_hash string"
+    )
+    assert_rows(drop_near_duplicates(docs), [(*row, "own", "own") for row in kept])
