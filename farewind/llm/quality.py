@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewind.llm.support.arrays import mix
-from farewind.llm.support.documents import KEY, only, texts_of
+from farewind.llm.support.documents import KEY, texts_of, without
 from farewind.llm.support.running import running_totals
 from farewind.llm.support.staging import store_result, workspace
 from farewind.llm.support.tasks import Batches, Columns, map_batches
@@ -66,7 +66,8 @@ def resample_by_importance(
 
 def keep_selected(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The documents that :func:`resample_by_importance` selects; repeats of a selected row stay with it."""
-    return only(docs, resample_by_importance(docs, labels, **options).where("selected"))
+    by_key = resample_by_importance(docs, labels, **options).groupBy(*KEY)
+    return without(docs, store_result(by_key.agg(F.bool_or("selected").alias("selected")).where("NOT selected")))
 
 
 def _sample(ids: DataFrame, size: int, seed: int) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Ids may be null or repeat, so findings name their document by the id together with a hash of the text.
 KEY = ["doc_id", "text_hash"]
+# At this load a bit filter still clears three in four of the documents that it does not hold.
+_MAX_KEYS_PER_WORD = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,14 +40,28 @@ def texts_with(docs: DataFrame, findings: DataFrame, how: str = "inner") -> Data
     return with_findings(texts_of(docs), findings, how).select("document.*", "*").drop("document")
 
 
-def only(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents that ``findings`` names."""
-    return with_findings(docs, findings.select(*KEY), "left_semi").select("document.*")
+def without(docs: DataFrame, findings: DataFrame, filter_words: int = 1 << 18) -> DataFrame:
+    """The documents that ``findings`` does not name. ``findings`` is read several times.
 
-
-def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents that ``findings`` does not name."""
-    return with_findings(docs, findings.select(*KEY), "left_anti").select("document.*")
+    A broadcast bit filter of at most ``filter_words`` longs clears most documents where they lie, so that only the
+    other texts are shuffled for the exact join. Findings too many for the filter to help are joined to all documents.
+    """
+    keys = findings.select(*KEY)
+
+    def unnamed(rows: DataFrame) -> DataFrame:
+        return with_findings(rows, keys, "left_anti").select("document.*")
+
+    def place(*key: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*key)
+        return F.pmod(hashed, filter_words).alias("word"), F.shiftrightunsigned(hashed, 58).cast("int").alias("bit")
+
+    if keys.count() > _MAX_KEYS_PER_WORD * filter_words:
+        return unnamed(docs)
+    words = keys.select(*place(*KEY)).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    packed = docs.select(F.struct("*").alias("document"), *place(*_key_columns()))
+    marked, is_suspect = packed.join(F.broadcast(words), "word", "left"), F.getbit("bits", "bit").eqNullSafe(1)
+    cleared, suspects = (marked.where(condition).select("document.*") for condition in (~is_suspect, is_suspect))
+    return cleared.union(unnamed(suspects))
 
 
 def merge_spans(spans: DataFrame, document: list[str]) -> DataFrame:
