@@ -8,7 +8,7 @@ which one pass in the tropical semiring finds the lightest path.
 
 import re
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -23,6 +23,7 @@ from farewind.llm.support.arrays import bytes_of, lengths_of, lists_of, offsets_
 from farewind.llm.support.documents import texts_of
 from farewind.llm.support.tasks import Batches, Columns, map_batches
 from farewind.llm.support.vocabulary import WordCache, read_tokenizer
+from farewind.llm.support.worker_memory import kept_while_used
 
 _SPACE, _CODE_POINTS = ord(" "), 0x110000
 _BATCH_BYTES = 4 << 20
@@ -204,7 +205,7 @@ class PieceTransducer:
         return rows
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _transducer(model: PieceModel) -> PieceTransducer:
     return PieceTransducer(model)
 

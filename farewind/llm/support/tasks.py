@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from farewind import files
 from farewind.execution import passing_path
 from farewind.llm.support.arrays import cuts_by_weight
+from farewind.llm.support.worker_memory import task_memory
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -27,6 +28,7 @@ Columns = Mapping[str, Any]
 _BATCH_BYTES = 1 << 20
 # What a row counts towards a batch besides its text, so that short texts cannot crowd one.
 _ROW_BYTES = 1 << 10
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def map_batches(
@@ -38,8 +40,11 @@ def map_batches(
 ) -> DataFrame:
     """Like ``mapInArrow``, but ``work`` yields plain arrays by column name and gets small batches.
 
-    A batch holds ``batch_bytes`` of the string or array column ``sized_by``, plus one row at most.
+    A batch holds ``batch_bytes`` of the string or array column ``sized_by``, plus one row at most. Unless the session
+    has its own limit, it is set to send Python a few megabytes at a time, since both sides buffer them off the heap.
     """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     ship_package(rows.sparkSession.sparkContext)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -53,8 +58,9 @@ def map_batches(
 
     @wraps(work, assigned=("__name__",))
     def run(batches):
-        for columns in work(bounded(batches)):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        with task_memory():
+            for columns in work(bounded(batches)):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 

@@ -6,7 +6,6 @@ count, and a parallel prefix scan composes these maps. One very long text so tak
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from farewind.llm.support.arrays import bytes_of, offsets_of, owners, ranges
 from farewind.llm.support.documents import texts_of
 from farewind.llm.support.tasks import Batches, Columns, map_batches
 from farewind.llm.support.vocabulary import read_tokenizer
+from farewind.llm.support.worker_memory import kept_while_used
 
 # A prime, so that chunks meet a long run of one character in all its phases within a few rounds.
 _CHUNK_CHARS = 127
@@ -169,7 +169,7 @@ class CountingTransducer:
         self._arcs = np.full((1024, len(self._characters)), -1, np.int32)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _transducer(model: PieceModel) -> CountingTransducer:
     return CountingTransducer(model)
 

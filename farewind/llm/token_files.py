@@ -14,7 +14,6 @@ unfinished. Uncompressed Parquet frames both, which leaves retries and every kin
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -31,6 +30,7 @@ from farewind.llm.support.running import in_ranges, totals_before
 from farewind.llm.support.staging import releasing_shuffles
 from farewind.llm.support.tasks import Batches, Columns, map_batches
 from farewind.llm.support.vocabulary import WordCache, read_tokenizer
+from farewind.llm.support.worker_memory import kept_while_used
 
 _SEGMENT = (
     "offset long, first_doc_id long, last_doc_id long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
@@ -178,7 +178,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     return is_byte_level and not (splitter["add_prefix_space"] or definition.get("normalizer") or spans_a_cut)
 
 
-@lru_cache(maxsize=1)
+@kept_while_used
 def _encoder(definition: bytes) -> TextEncoder:
     return TextEncoder(definition)
 
